@@ -1,25 +1,27 @@
 """Strict decoding of JSON objects into text fields, without leaving the JVM.
 
-`from_json` alone is not enough for a raw layer. It ignores whatever follows the first object, and it respells
-unquoted values, so that 1.50 would land as 1.5. Nearly all payloads are flat objects of strings, which one pattern
-proves safe for it; only the others pay for the checks and the quoting below.
+`from_json` alone is not enough for a raw layer. It ignores whatever follows the first object, it returns the fields
+that it could read of a damaged one, and it respells unquoted values, so that 1.50 would land as 1.5.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stridelake.functions.parsing import matches
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_damage"}
+_WHITE_SPACE = " \t\r\n"
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_KEY = f"{_SPACE}{_STRING}{_SPACE}:{_SPACE}"
-_PLAIN_MEMBER = rf"{_KEY}(?:{_STRING}|null|0|-?[1-9]\d{{0,17}}+){_SPACE}"
-_PLAIN_OBJECT = rf"{_SPACE}\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}{_SPACE}"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# A value that `from_json` might respell: a container, a negative zero, or a number with a point or an exponent.
+_RESPELLED_VALUE = rf'"{_SPACE}:{_SPACE}(?:[\[{{]|-0|-?\d++[.eE])'
 
 # Objects nested deeper than this are still decoded, but their unquoted values come out in Spark's spelling.
 _VERBATIM_DEPTH = 16
@@ -27,20 +29,31 @@ _VERBATIM_DEPTH = 16
 
 def _container(depth: int) -> str:
     inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|"(?:[^"\\]++|\\.)*+"{inner})*+[\]}}]'
+    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
 
 
-_MEMBER = rf"{_SPACE}[{{,]({_KEY})({_STRING}|[-+.\w]++|{_container(_VERBATIM_DEPTH)})"
+_MEMBER = rf"{_SPACE}[{{,]({_SPACE}{_STRING}{_SPACE}:{_SPACE})({_STRING}|[-+.\w]++|{_container(_VERBATIM_DEPTH)})"
 
 
-def _is_one_object(text: Column) -> Column:
-    """Whether the text is a well-formed object and nothing more.
+def _parse_whole(text: Column, keys: Sequence[str]) -> Column:
+    """`from_json`, but null unless the text is one well-formed object and nothing more.
 
-    Trailing text could close an enclosing array or an enclosing object, but never both.
+    A seal is put in as a last member, before the text's final brace. It is read back only if that brace closes the
+    first object, and the text cannot forge it, since it is the text's own hash.
     """
-    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
-    in_object = F.from_json(F.concat(F.lit('{"":'), text, F.lit("}")), "map<string,string>", _STRICT)
-    return text.rlike(rf"\A{_SPACE}\{{") & (F.array_size(in_array) == 1) & in_object.isNotNull()
+    body, seal = F.rtrim(text, F.lit(_WHITE_SPACE)), F.xxhash64(text).cast("string")
+    members = F.substring(body.cast("binary"), 1, F.octet_length(body) - 1).cast("string")
+    separator = F.when(text.contains('"'), ",").otherwise("")
+    sealed = F.when(body.endswith("}"), F.concat(members, separator, F.lit('"_seal":"'), seal, F.lit('"}')))
+    parsed = F.from_json(sealed, ", ".join(f"`{key}` string" for key in (*keys, "_seal", "_damage")), _OPTIONS)
+    return F.get(F.filter(F.array(parsed), lambda found: (found["_seal"] == seal) & found["_damage"].isNull()), 0)
+
+
+def _might_be_respelled(text: Column) -> Column:
+    """Searching by pattern costs as much as parsing, so objects of strings, the usual case, are ruled out first."""
+    rest = F.replace(F.replace(text, F.lit('": "')), F.lit('":"'))
+    spaced_colon = reduce(operator.or_, [text.contains(f"{space}:") for space in _WHITE_SPACE])
+    return (rest.contains('":') | spaced_colon) & text.rlike(_RESPELLED_VALUE)
 
 
 def _as_json_string(value: Column) -> Column:
@@ -63,9 +76,8 @@ def parse_object(payload: Column, keys: Sequence[str]) -> Column:
     value its JSON text as written, and a missing key or JSON null gives null.
     """
     text = payload.cast("string")
-    safe_text = (
+    return (
         F.when(~F.is_valid_utf8(text), None)
-        .when(matches(text, _PLAIN_OBJECT), text)
-        .when(_is_one_object(text), _with_quoted_values(text))
+        .when(~_might_be_respelled(text), _parse_whole(text, keys))
+        .when(_parse_whole(text, ()).isNotNull(), _parse_whole(_with_quoted_values(text), keys))
     )
-    return F.from_json(safe_text, ", ".join(f"`{key}` string" for key in keys), _STRICT)

@@ -19,8 +19,6 @@ _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
 _TIME_12H = r"(?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M"
 _TIME_24H = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
-ACTIVITY_DATE_FORMAT = "M/d/yyyy"
-
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text, a final line break included, matches the pattern."""
@@ -48,17 +46,22 @@ def parse_decimal(text: Column) -> Column:
     return F.when(matches(text, _DECIMAL), finite(text.try_cast("double")))
 
 
+def _from_slashed(text: Column) -> Column:
+    """Reorder month/day/year for a cast, which is faster than a format and ignores the session's parser policy."""
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    return F.concat(F.substring_index(text, "/", -1), F.lit("-"), month_and_day).try_cast("date")
+
+
 def parse_activity_date(text: Column) -> Column:
-    """A real date written month/day/year, with a four-digit year."""
-    return F.when(matches(text, _SLASHED_DATE), F.try_to_date(text, ACTIVITY_DATE_FORMAT))
+    """A real date written M/d/yyyy."""
+    return F.when(matches(text, _SLASHED_DATE), _from_slashed(text))
 
 
 def parse_sleep_date(text: Column) -> Column:
-    """The calendar date of a sleep day, in slashed or ISO form, with or without a time of day."""
+    """The calendar date of a sleep day written `M/d/yyyy[ h:mm:ss AM]` or `yyyy-MM-dd[ HH:mm:ss]`."""
     date_part = F.substring_index(text, " ", 1)
-    return F.when(matches(text, f"{_SLASHED_DATE}(?: {_TIME_12H})?"), F.try_to_date(date_part, ACTIVITY_DATE_FORMAT)).when(
-        matches(text, f"{_ISO_DATE}(?: {_TIME_24H})?"), date_part.try_cast("date")
-    )
+    slashed, iso = matches(text, f"{_SLASHED_DATE}(?: {_TIME_12H})?"), matches(text, f"{_ISO_DATE}(?: {_TIME_24H})?")
+    return F.when(slashed, _from_slashed(date_part)).when(iso, date_part.try_cast("date"))
 
 
 def is_midnight(sleep_day: Column) -> Column:

@@ -45,24 +45,29 @@ _REFITS = 2
 
 
 def _user_days(activity: DataFrame) -> DataFrame:
-    """The fullest report of each user-day, so that a flooding account teaches the model no more than any other."""
+    """One row per user-day, so that a flooding account teaches the model no more than any other.
+
+    Measures only grow during a day, so each takes its largest value. `variants` counts the different step totals
+    through one hashed bit for each, which is all but exact for the small numbers that matter and needs no shuffle
+    of its own.
+    """
+    steps = F.col("total_steps")
+    step_bit = F.when(steps.isNotNull(), F.expr("shiftleft(1L, hash(total_steps) & 63)"))
+    days = (
+        activity.where(has_user_day())
+        .groupBy(*USER_DAY)
+        .agg(F.bit_count(F.bit_or(step_bit)).alias("variants"), *[F.max(name).alias(name) for name in MEASURES])
+    )
     zones = sum((F.col(name) for name in MEASURES if name.endswith("_active_distance")), F.lit(0.0))
-    measured = (F.col("total_steps"), F.col("tracker_distance"), zones, active_minutes(), F.col("calories"))
+    measured = (steps, F.col("tracker_distance"), zones, active_minutes(), F.col("calories"))
     impossible = (F.least(*MEASURES) < 0) | (active_minutes() + F.col("sedentary_minutes") > MINUTES_PER_DAY)
-    report = F.struct(
-        "total_steps",
+    return days.select(
+        *USER_DAY,
+        steps,
+        "variants",
         impossible.alias("impossible"),
         (F.col("logged_activities_distance") > 0).alias("logged"),
-        *[
-            F.when((F.col("total_steps") > 0) & (value >= 0), F.log(value + 0.01)).alias(axis)
-            for axis, value in zip(_AXES, measured)
-        ],
-    )
-    return (
-        activity.where(has_user_day())
-        .groupBy(*USER_DAY)
-        .agg(F.max(report).alias("report"), F.count_distinct("total_steps").alias("variants"))
-        .select(*USER_DAY, "variants", "report.*")
+        *[F.when((steps > 0) & (value >= 0), F.log(value + 0.01)).alias(axis) for axis, value in zip(_AXES, measured)],
     )
 
 

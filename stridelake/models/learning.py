@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,26 +20,27 @@ _MIN_EXAMPLES = 50
 _PRIOR_EXAMPLES = 2.0
 
 
-def _linear_score(estimator, examples: DataFrame, features: Sequence[str], label: Column) -> Column | None:
+def _linear_score(family: str, examples: DataFrame, features: Sequence[str], label: Column) -> Column | None:
     """Fit a linear model and return its score as a plain expression; None if there is nothing to learn from."""
     training = examples.select(*features, label.cast("double").alias("label"))
     count, informative = training.agg(F.count("*"), varies("label")).first()
     if count < _MIN_EXAMPLES or not informative:
         return None
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-    model = estimator.setRegParam(_PRIOR_EXAMPLES / count).fit(assembled)
+    # Reweighted least squares needs a handful of passes where a quasi-Newton solver needs dozens.
+    model = GeneralizedLinearRegression(family=family, regParam=_PRIOR_EXAMPLES / count, tol=1e-3).fit(assembled)
     return weighted_sum([F.col(name) for name in features], model.coefficients.toArray(), model.intercept)
 
 
 def learn_probability(examples: DataFrame, features: Sequence[str], outcome: Column, fallback: Column) -> Column:
     """The probability of a boolean outcome by logistic regression on the feature columns."""
-    score = _linear_score(LogisticRegression(), examples, features, outcome)
+    score = _linear_score("binomial", examples, features, outcome)
     return fallback if score is None else 1 / (1 + F.exp(-score))
 
 
 def learn_estimate(examples: DataFrame, features: Sequence[str], target: Column, baseline: Column) -> Column:
     """The baseline plus a linear correction, fitted on the feature columns to what the baseline misses."""
-    correction = _linear_score(LinearRegression(solver="normal"), examples, features, target - baseline)
+    correction = _linear_score("gaussian", examples, features, target - baseline)
     return baseline if correction is None else baseline + correction
 
 

@@ -1,12 +1,12 @@
 """Checks of primary and foreign keys, which Parquet tables do not enforce.
 
-Every check returns rows of `rule_name`, `violations` and the checked table's `row_count`. Keys are counted before
-they are compared, so a key that fills a third of a table is a single row by the time it is shuffled.
+A check returns `table_name`, `rule_name`, `violations` and the table's `row_count`. All tables share each shuffle, and
+keys are counted before they are compared, so a key that fills a third of a table is a single row by then.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,62 +15,72 @@ from pyspark.sql import functions as F
 from stridelake.functions.aggregates import total, total_if
 from stridelake.functions.dates import date_from_key
 from stridelake.operators.star import DIM_DATE, DIM_USER, STAR_TABLES
+from stridelake.sources.tables import small_table
 
 
-def _key_counts(table: DataFrame, column: str) -> DataFrame:
-    return table.groupBy(F.col(column).alias("key")).agg(F.count("*").alias("rows"))
+def stacked(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several tables as one, each with its `table_name` and a `weight` of 1.
+
+    Every table also gets one row of nulls, without weight, so that an empty table still forms a group.
+    """
+    parts = [rows.withColumns({"table_name": F.lit(name), "weight": F.lit(1)}) for name, rows in tables.items()]
+    parts.append(small_table(parts[0].sparkSession, [(name,) for name in tables], "table_name string"))
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
+def _key_counts(keys: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of `rows` of each `key`, from one single-column table per name."""
+    all_keys = stacked({name: rows.toDF("key") for name, rows in keys.items()})
+    return all_keys.groupBy("table_name", "key").agg(total("weight").alias("rows"))
 
 
 def _report(key_counts: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     found = [F.struct(F.lit(name).alias("rule_name"), count.alias("violations")) for name, count in rules.items()]
-    totals = key_counts.agg(F.array(*found).alias("rules"), total("rows").alias("row_count"))
-    return totals.select(F.inline("rules"), "row_count")
+    totals = key_counts.groupBy("table_name").agg(F.array(*found).alias("rules"), F.sum("rows").alias("row_count"))
+    return totals.select("table_name", F.inline("rules"), "row_count")
 
 
 def _unmatched(rule_name: str, key_counts: DataFrame, match: Column) -> DataFrame:
     return _report(key_counts, {rule_name: total_if(F.col("key").isNotNull() & match.isNull(), F.col("rows"))})
 
 
-def check_primary_key(table: DataFrame, column: str) -> DataFrame:
+def check_primary_keys(tables: Mapping[str, DataFrame], key_columns: Mapping[str, str]) -> DataFrame:
     """Count the rows without a key ('null_key') and those beyond the first of each key ('repeated_key')."""
     key, rows = F.col("key"), F.col("rows")
     rules = {"null_key": total_if(key.isNull(), rows), "repeated_key": total_if(key.isNotNull(), rows - 1)}
-    return _report(_key_counts(table, column), rules)
+    keys = {name: tables[name].select(F.col(column).cast("string")) for name, column in key_columns.items()}
+    return _report(_key_counts(keys), rules)
 
 
-def check_foreign_key(table: DataFrame, column: str, parent: DataFrame, rule_name: str) -> DataFrame:
-    """Count the rows whose non-null `column` does not occur in the same column of `parent`."""
-    known = parent.select(F.col(column).alias("known")).distinct()
-    matched = _key_counts(table, column).join(known, F.col("key") == F.col("known"), "left")
-    return _unmatched(rule_name, matched, F.col("known"))
+def check_foreign_key(facts: Mapping[str, DataFrame], column: str, dimension: DataFrame, rule_name: str) -> DataFrame:
+    """Count the rows whose non-null `column` does not occur in the same column of the dimension."""
+    known = dimension.select(F.col(column).alias("known")).distinct()
+    counts = _key_counts({name: rows.select(column) for name, rows in facts.items()})
+    return _unmatched(rule_name, counts.join(known, F.col("key") == F.col("known"), "left"), F.col("known"))
 
 
-def check_real_dates(table: DataFrame) -> DataFrame:
+def check_real_dates(facts: Mapping[str, DataFrame]) -> DataFrame:
     """Count the rows whose non-null `date_key` no calendar could hold ('unknown_date')."""
-    return _unmatched("unknown_date", _key_counts(table, "date_key"), date_from_key(F.col("key")))
-
-
-def _by_table(checks: Iterable[tuple[str, DataFrame]]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [check.select(F.lit(name).alias("table_name"), "*") for name, check in checks])
+    counts = _key_counts({name: rows.select("date_key") for name, rows in facts.items()})
+    return _unmatched("unknown_date", counts, date_from_key(F.col("key")))
 
 
 def star_violations(star: Mapping[str, DataFrame]) -> DataFrame:
     """Check the four primary and six foreign keys of the five star tables, given by name."""
-    checks = []
-    for name, _, primary_key, is_fact in STAR_TABLES:
-        if primary_key:
-            checks.append((name, check_primary_key(star[name], primary_key)))
-        if is_fact:
-            checks.append((name, check_foreign_key(star[name], "user_id", star[DIM_USER.name], "unknown_user")))
-            checks.append((name, check_foreign_key(star[name], "date_key", star[DIM_DATE.name], "unknown_date")))
-    return _by_table(checks)
+    facts = {table.name: star[table.name] for table in STAR_TABLES if table.is_fact}
+    return (
+        check_primary_keys(star, {table.name: table.primary_key for table in STAR_TABLES if table.primary_key})
+        .unionByName(check_foreign_key(facts, "user_id", star[DIM_USER.name], "unknown_user"))
+        .unionByName(check_foreign_key(facts, "date_key", star[DIM_DATE.name], "unknown_date"))
+    )
 
 
 def stored_violations(users: DataFrame, activity: DataFrame, sleep: DataFrame) -> DataFrame:
     """Check the keys of the stored user dimension and facts, which come without a calendar."""
-    checks = [("stored_users", check_primary_key(users, "user_id"))]
-    for name, fact, primary_key in (("stored_activity", activity, "activity_id"), ("stored_sleep", sleep, "sleep_id")):
-        checks.append((name, check_primary_key(fact, primary_key)))
-        checks.append((name, check_foreign_key(fact, "user_id", users, "unknown_user")))
-        checks.append((name, check_real_dates(fact)))
-    return _by_table(checks)
+    facts = {"stored_activity": activity, "stored_sleep": sleep}
+    primary_keys = {"stored_users": "user_id", "stored_activity": "activity_id", "stored_sleep": "sleep_id"}
+    return (
+        check_primary_keys({"stored_users": users, **facts}, primary_keys)
+        .unionByName(check_foreign_key(facts, "user_id", users, "unknown_user"))
+        .unionByName(check_real_dates(facts))
+    )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.operators.skew import join_null_safe, lookup_join
+from stridelake.operators.skew import HotKeys, join_null_safe, lookup_join
 from stridelake.sources.scratch import materialize
 
 # A band spans about a thousandth of its values' magnitude. No pass over the data is needed to place the bands.
@@ -68,7 +68,7 @@ def quantile(probability: float) -> Column:
 def with_standing(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """Add each row's `peer_count`, `rank` from the top (ties share it) and `share_below` within its group.
 
-    The column must not be null. The rows are read twice, so they should be a written table.
+    Neither the column nor the group may be null. The rows are read twice, so they should be a written table.
     """
     standings = with_ranks(value_counts(rows, by, F.col(column)), by).select(
         *by,
@@ -78,5 +78,5 @@ def with_standing(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
         (F.col("size") - F.col("below") - F.col("weight") + 1).alias("rank"),
         (F.col("below") / F.col("size")).alias("share_below"),
     )
-    standings = materialize(standings)
-    return lookup_join(rows, standings.drop("row_count"), [*by, column], key_sizes=standings)
+    standings, keys = materialize(standings), [*by, column]
+    return lookup_join(rows, standings.drop("row_count"), keys, HotKeys.among(standings, keys))

@@ -30,9 +30,12 @@ def active_minutes() -> Column:
     return F.col("very_active_minutes").cast("long") + F.col("fairly_active_minutes") + F.col("lightly_active_minutes")
 
 
-def step_segments(activity: DataFrame, cuts: Cuts = STEP_CUTS) -> DataFrame:
-    """Each user's mean steps over all their typed rows, and the segment that follows from it."""
-    return _by_user(activity).agg(
+def step_segments(activity: DataFrame, cuts: Cuts = STEP_CUTS, keep_missing_id: bool = False) -> DataFrame:
+    """Each user's mean steps over all their typed rows, and the segment that follows from it.
+
+    With `keep_missing_id` the rows without an id form one more group.
+    """
+    return (activity.groupBy("user_id") if keep_missing_id else _by_user(activity)).agg(
         F.count("*").alias("row_count"),
         F.count("total_steps").alias("step_rows"),
         F.avg("total_steps").alias("mean_steps"),

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stridelake.operators.cleaning import has_user_day
 from stridelake.operators.statistics import QUARTILES
+from stridelake.sources.tables import small_table
 
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_LOG_REGISTERS = 14
@@ -18,23 +19,36 @@ _HLL_LOG_REGISTERS = 14
 _MERGE_GROUPS = 256
 
 
+def _by_merge_group(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group")
+
+
 def approximate_quartiles(rows: DataFrame, measures: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """Per measure: the exact count and extremes, and quartiles whose rank is off by at most `rank_error`."""
-    # Half the error is held in reserve for the merging of summaries.
-    accuracy = math.ceil(2 / rank_error)
+    """Per measure: the exact count and extremes, and quartiles from a KLL sketch, off by less than `rank_error`."""
+    # A sketch of size k stays within about 2.3 / k^0.97 in 99 of 100 cases; this leaves a threefold margin.
+    size = min(math.ceil(10 / rank_error), 65_535)
 
-    def summary(measure: str):
-        value = F.col(measure).cast("double")
-        estimates = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
+    def sketch(measure: str) -> Column:
         return F.struct(
             F.lit(measure).alias("measure"),
-            F.count(value).alias("value_count"),
-            F.min(value).alias("min_value"),
-            *[estimates[index].alias(name) for index, name in enumerate(QUARTILES)],
-            F.max(value).alias("max_value"),
+            F.count(measure).alias("values"),
+            F.min(measure).alias("low"),
+            F.max(measure).alias("high"),
+            F.kll_sketch_agg_double(measure, size).alias("sketch"),
         )
 
-    return rows.agg(F.array(*map(summary, measures)).alias("summaries")).select(F.inline("summaries"))
+    values = rows.select(*[F.col(measure).cast("double") for measure in measures])
+    parts = _by_merge_group(values).agg(F.array(*map(sketch, measures)).alias("parts")).select(F.inline("parts"))
+    merged = F.kll_merge_agg_double("sketch", size)
+    estimates = F.when(F.sum("values") > 0, F.kll_sketch_get_quantile_double(merged, F.lit(list(QUARTILES.values()))))
+    figures = parts.groupBy("measure").agg(
+        F.sum("values").alias("value_count"),
+        F.min("low").alias("min_value"),
+        *[estimates[index].alias(name) for index, name in enumerate(QUARTILES)],
+        F.max("high").alias("max_value"),
+    )
+    names = small_table(rows.sparkSession, [(measure,) for measure in measures], "measure string")
+    return names.join(figures, "measure", "left").fillna({"value_count": 0})
 
 
 def active_user_estimates(activity: DataFrame, periods: Sequence[int] = (1, 7, 28)) -> DataFrame:
@@ -68,11 +82,8 @@ def heavy_senders(bronze: DataFrame, share: float = 0.01, error: float = 0.001)
     """
     # The sketch's error is at most 3.5 / tracked items.
     tracked, candidates = math.ceil(4 / error), math.ceil(1 / (share - 2 * error))
-    sketches = (
-        bronze.where(F.col("user_id") != "")
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(user_id, {tracked})").alias("sketch"), F.count("*").alias("rows"))
+    sketches = _by_merge_group(bronze.select("user_id").where(F.col("user_id") != "")).agg(
+        F.expr(f"approx_top_k_accumulate(user_id, {tracked})").alias("sketch"), F.count("*").alias("rows")
     )
     # Grouping by a constant gives no row for no input; an ungrouped merge of no sketches would fail.
     merged = sketches.groupBy(F.lit("all")).agg(

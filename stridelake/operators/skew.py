@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,34 @@ from pyspark.sql import functions as F
 from stridelake.sources.tables import small_table
 
 # Keys with fewer rows than this are not worth splitting, whatever their share.
-MIN_ROWS_PER_PIECE = 10_000
+MIN_ROWS_PER_PIECE = 20_000
+
+
+class HotKeys(NamedTuple):
+    """The values of `columns` that would fill over half of an average shuffle partition.
+
+    `pieces` maps the hash of each to the number of tasks that should share its rows. There are at most twice as many
+    such values as shuffle partitions, which bounds what is collected and broadcast.
+    """
+
+    columns: tuple[str, ...]
+    pieces: dict[int, int]
+
+    @classmethod
+    def among(cls, sizes: DataFrame, columns: Sequence[str], min_rows_per_piece: int = MIN_ROWS_PER_PIECE) -> HotKeys:
+        """Find them in a written table that has each value with its `row_count`."""
+        slots = 2 * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        largest = (
+            sizes.where(F.col("row_count") > min_rows_per_piece)
+            .select(F.xxhash64(*columns), "row_count")
+            .orderBy(F.desc("row_count"))
+            .limit(slots)
+            .collect()
+        )
+        if not largest:
+            return cls(tuple(columns), {})
+        piece = max(min_rows_per_piece, sizes.agg(F.sum("row_count")).first()[0] / slots)
+        return cls(tuple(columns), {key: math.ceil(rows / piece) for key, rows in reversed(largest) if rows > piece})
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,52 +53,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _hot_keys(key_sizes: DataFrame, keys: Sequence[str], min_rows_per_piece: int) -> list[tuple[int, int]]:
-    """The hash and the number of pieces of each key that would fill over half of an average shuffle partition.
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "left") -> DataFrame:
+    """Join `rows` (inner, left, semi or anti) to a lookup with one row per key. `keys` must include `hot.columns`.
 
-    There can be no more than twice as many such keys as partitions, which bounds what is collected and broadcast.
-    """
-    pieces = 2 * int(key_sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    largest = (
-        key_sizes.where(F.col("row_count") > min_rows_per_piece)
-        .select(F.xxhash64(*keys), "row_count")
-        .orderBy(F.desc("row_count"))
-        .limit(pieces)
-        .collect()
-    )
-    if not largest:
-        return []
-    rows_per_piece = max(min_rows_per_piece, key_sizes.agg(F.sum("row_count")).first()[0] / pieces)
-    hot = {key: math.ceil(rows / rows_per_piece) for key, rows in reversed(largest) if rows > rows_per_piece}
-    return list(hot.items())
-
-
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    key_sizes: DataFrame | None = None,
-    min_rows_per_piece: int = MIN_ROWS_PER_PIECE,
-) -> DataFrame:
-    """Join `rows` (inner, left, semi or anti) to a lookup with one row per key; null keys match each other.
-
-    The rows of a hot key are dealt out over several tasks, and its lookup row is copied to each. Any deal gives the
-    same result. `key_sizes` has the keys and their `row_count` in `rows`; pass it if it is known, to save a scan.
+    The rows of a hot key are dealt out over several tasks, and its lookup rows are copied to each. Any deal gives the
+    same result.
     """
-    if key_sizes is None:
-        key_sizes = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
-    hot = _hot_keys(key_sizes, keys, min_rows_per_piece)
-    if not hot:
-        return join_null_safe(rows, lookup, keys, how)
-
-    hot_table = F.broadcast(small_table(rows.sparkSession, hot, "_key_hash bigint, _pieces int"))
-    pieces = F.coalesce("_pieces", F.lit(1))
-    # The partition id parts exact copies of a row. Row order plays no part, so a retried task deals the same way.
-    turn = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces).cast("int")
-    is_hot = F.xxhash64(*keys) == F.col("_key_hash")
-    dealt = rows.join(hot_table, is_hot, "left").select(*rows.columns, turn.alias("_piece"))
-    copied = lookup.join(hot_table, is_hot, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece")
-    )
-    return join_null_safe(dealt, copied, [*keys, "_piece"], how).drop("_piece")
+    columns = rows.columns
+    if hot.pieces:
+        hot_table = F.broadcast(small_table(rows.sparkSession, hot.pieces.items(), "_key_hash bigint, _pieces int"))
+        is_hot, pieces = F.xxhash64(*hot.columns) == F.col("_key_hash"), F.coalesce("_pieces", F.lit(1))
+        # The partition id parts exact copies of a row. Row order plays no part, so a retried task deals the same way.
+        piece = F.pmod(F.hash(*columns).cast("long") + F.spark_partition_id(), pieces).cast("int")
+        rows = rows.join(hot_table, is_hot, "left").select(*columns, piece.alias("_piece"))
+        copies = F.explode(F.sequence(F.lit(0), pieces - 1))
+        lookup = lookup.join(hot_table, is_hot, "left").select(*lookup.columns, copies.alias("_piece"))
+        keys = [*keys, "_piece"]
+    joined = rows.join(lookup, list(keys), how).drop("_piece")
+    return joined.select(*columns, *[column for column in joined.columns if column not in columns])

@@ -66,7 +66,8 @@ def with_activity_date(fact: DataFrame) -> DataFrame:
     return fact.withColumn("activity_date", date_from_key(F.col("date_key"), first_year=1))
 
 
-def _keyed(user_days: DataFrame) -> DataFrame:
+def with_date_key(user_days: DataFrame) -> DataFrame:
+    """The rows whose id fits the star, with the `date_key` of their date."""
     return user_days.where(id_fits()).withColumn("date_key", date_key(F.col("activity_date")))
 
 
@@ -76,20 +77,20 @@ def _row_id(name: str) -> Column:
 
 def activity_fact(user_days: DataFrame) -> DataFrame:
     """The rows of `fact_daily_activity`, from one typed row per user-day."""
-    return _keyed(user_days).select(_row_id("activity_id"), *FACT_KEY, *MEASURES)
+    return with_date_key(user_days).select(_row_id("activity_id"), *FACT_KEY, *MEASURES)
 
 
 def sleep_fact(sleep_days: DataFrame) -> DataFrame:
     """The rows of `fact_sleep`, from daily totals. A total beyond 32 bits is null."""
     totals = [F.col(measure).try_cast("int").alias(measure) for measure in SLEEP_MEASURES]
-    return _keyed(sleep_days).select(_row_id("sleep_id"), *FACT_KEY, *totals)
+    return with_date_key(sleep_days).select(_row_id("sleep_id"), *FACT_KEY, *totals)
 
 
 def wellness_fact(user_days: DataFrame, sleep_days: DataFrame) -> DataFrame:
     """The rows of `fact_wellness_kpi`: one per activity user-day, with missing sleep scored as none."""
     days = user_days.join(sleep_days.select(*USER_DAY, "total_minutes_asleep"), list(USER_DAY), "left")
     steps = F.col("total_steps")
-    return _keyed(days).select(
+    return with_date_key(days).select(
         *FACT_KEY,
         steps_sleep_score(steps, or_zero("total_minutes_asleep")).alias("wellness_score"),
         activity_level(steps).alias("activity_level"),

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.errors import MissingInput
-from stridelake.functions.aggregates import or_zero, total
-from stridelake.functions.labels import or_unknown, user_segment
+from stridelake.functions.aggregates import or_zero
+from stridelake.functions.labels import or_unknown
 from stridelake.functions.scores import activity_score, composite_score
 from stridelake.operators.ranks import quantile, value_counts, with_ranks
-from stridelake.operators.skew import lookup_join
+from stridelake.operators.segments import step_segments
+from stridelake.operators.skew import HotKeys, lookup_join
 from stridelake.operators.sleep import NIGHT_MEASURES
 from stridelake.schemas import ACTIVITY_FIELDS, SLEEP_FIELDS, USER_DAY, Field
 from stridelake.sources.scratch import materialize
@@ -57,33 +58,6 @@ def daily_kpi(silver: DataFrame) -> DataFrame:
     return kpi_of_each_row(silver.groupBy(*USER_DAY).agg(*[F.sum(measure).alias(measure) for measure in KPI_MEASURES]))
 
 
-def _user_day_context(activity: DataFrame, sleep_days: DataFrame | None) -> DataFrame:
-    """For each id and date of the activity rows, null ones included: its size, its sleep and its user's segment.
-
-    Segment and sleep travel together so that the activity rows are shuffled at most once.
-    """
-    days = activity.groupBy(*USER_DAY).agg(
-        F.count("*").alias("row_count"), F.count("total_steps").alias("step_rows"), total("total_steps").alias("steps")
-    )
-    if sleep_days is None:
-        days = days.withColumns({measure: F.lit(None).cast("long") for measure in NIGHT_MEASURES})
-    else:
-        days = days.join(sleep_days.select(*USER_DAY, *NIGHT_MEASURES), list(USER_DAY), "left")
-    user = Window.partitionBy("user_id")
-    mean_steps = F.try_divide(F.sum("steps").over(user), F.sum("step_rows").over(user))
-    return materialize(
-        days.withColumns({measure: or_zero(measure) for measure in NIGHT_MEASURES}).withColumn(
-            "user_segment", F.when(F.col("user_id").isNotNull(), user_segment(mean_steps))
-        )
-    )
-
-
-def _scored_rows(activity: DataFrame, context: DataFrame, score_cap: float | None = None) -> DataFrame:
-    rows = lookup_join(activity, context, USER_DAY, key_sizes=context)
-    inputs = (F.col(name) for name in ("total_steps", "very_active_minutes", "total_minutes_asleep"))
-    return rows.withColumn("wellness_score", composite_score(*inputs, cap=score_cap))
-
-
 def _extract_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*[field.column for field in EXTRACT_FIELDS if field.column in rows.columns])
 
@@ -91,32 +65,38 @@ def _extract_columns(rows: DataFrame) -> DataFrame:
 def wellness_extract(activity: DataFrame, sleep_days: DataFrame | None, score_cap: float | None = None) -> DataFrame:
     """Every typed activity row with its day's sleep (else 0), its user's segment and the composite score.
 
-    Nothing is validated or deduplicated here. Extract columns that the activity rows lack are left out.
+    Nothing is validated or deduplicated here. Extract columns that the activity rows lack are left out. The pass that
+    finds the segments also finds the flooding accounts, the missing id among them, so that both joins can split them.
     """
     if lacking := [_FEED_FIELDS[name].header for name in _ESSENTIAL_COLUMNS if name not in activity.columns]:
         raise MissingInput(f"the activity input has no column {', '.join(lacking)}")
-    activity = _extract_columns(activity)
-    return _extract_columns(_scored_rows(activity, _user_day_context(activity, sleep_days), score_cap))
+    users = materialize(step_segments(activity, keep_missing_id=True))
+    hot = HotKeys.among(users, ["user_id"])
+    rows = _extract_columns(activity)
+    if sleep_days is None:
+        rows = rows.withColumns({measure: F.lit(0).cast("long") for measure in NIGHT_MEASURES})
+    else:
+        rows = lookup_join(rows, sleep_days.select(*USER_DAY, *NIGHT_MEASURES), USER_DAY, hot)
+        rows = rows.withColumns({measure: or_zero(measure) for measure in NIGHT_MEASURES})
+    rows = lookup_join(rows, users.select("user_id", "user_segment"), ["user_id"], hot)
+    inputs = (F.col(name) for name in ("total_steps", "very_active_minutes", "total_minutes_asleep"))
+    return _extract_columns(rows.withColumn("wellness_score", composite_score(*inputs, cap=score_cap)))
 
 
-def daily_trend_by_segment(activity: DataFrame, sleep_days: DataFrame) -> DataFrame:
+def daily_trend_by_segment(extract: DataFrame) -> DataFrame:
     """The extract condensed by date and segment: rows, users, mean steps and sleep, and mean and median score."""
     cell = ["activity_date", "user_segment"]
-    context = _user_day_context(activity, sleep_days)
-    context = context.where(F.col("activity_date").isNotNull()).withColumn(
-        "user_segment", or_unknown(F.col("user_segment"))
-    )
-    minutes_asleep = F.sum(F.col("total_minutes_asleep").cast("double") * F.col("row_count"))
-    volumes = context.groupBy(*cell).agg(
-        F.sum("row_count").alias("row_count"),
-        F.count("user_id").alias("user_count"),
-        F.try_divide(F.sum("steps"), F.sum("step_rows")).alias("mean_steps"),
-        (minutes_asleep / F.sum("row_count")).alias("mean_minutes_asleep"),
+    rows = materialize(
+        extract.dropna(subset="activity_date")
+        .withColumn("user_segment", or_unknown(F.col("user_segment")))
+        .select(*cell, "user_id", "total_steps", "total_minutes_asleep", "wellness_score")
     )
-    rows = _scored_rows(activity.select(*_ESSENTIAL_COLUMNS).dropna(subset="activity_date"), context)
-    scores = (
-        with_ranks(value_counts(rows, cell, F.col("wellness_score")), cell)
-        .groupBy(*cell)
-        .agg(F.max("mean").alias("mean_score"), quantile(0.5).alias("median_score"))
+    volumes = rows.groupBy(*cell).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("user_id").alias("user_count"),
+        F.avg("total_steps").alias("mean_steps"),
+        F.avg("total_minutes_asleep").alias("mean_minutes_asleep"),
+        F.avg("wellness_score").alias("mean_score"),
     )
-    return volumes.join(scores, cell)
+    scores = with_ranks(value_counts(rows, cell, F.col("wellness_score")), cell)
+    return volumes.join(scores.groupBy(*cell).agg(quantile(0.5).alias("median_score")), cell)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.skew import lookup_join
-from stridelake.operators.star import FACT_KEY, merged_users
+from stridelake.operators.skew import HotKeys, lookup_join
+from stridelake.operators.star import FACT_KEY, date_dimension, merged_users
 from stridelake.sources.parquet_table import ParquetTable
 from stridelake.sources.scratch import materialize
 
@@ -15,27 +15,31 @@ def merge_users(dimension: ParquetTable, new_users: DataFrame) -> DataFrame:
     """Add new users and move first-seen dates back; return the merged rows, each with its `merge_action`."""
     spark = new_users.sparkSession
     dimension.recover(spark)
-    merged = materialize(merged_users(dimension.read(spark), new_users))
-    dimension.rewrite(merged)
-    return merged
+    return dimension.rewrite_and_report(merged_users(dimension.read(spark), new_users))
+
+
+def extend_calendar(calendar: ParquetTable, seen: DataFrame) -> None:
+    """Add the dates that it takes to cover every `activity_date` of `seen` without a gap."""
+    known = calendar.read(seen.sparkSession)
+    dates = seen.select("activity_date").unionByName(known.select(F.col("full_date").alias("activity_date")))
+    calendar.append(date_dimension(dates).join(known, "date_key", "left_anti"))
 
 
 def upsert_fact(fact: ParquetTable, new_rows: DataFrame) -> DataFrame:
     """Let each new row replace all stored rows of its user and date key, or join them if there are none.
 
-    Only the date partitions that get new rows are read and rewritten. Returns the keys of the new rows with their
-    `merge_action`, 'replaced' or 'inserted'.
+    Only the date partitions that get new rows are read and rewritten. Returns the whole fact afterwards, each row
+    with its `merge_action`: 'replaced', 'inserted' or 'kept'.
     """
-    fact.recover(new_rows.sparkSession)
+    spark = new_rows.sparkSession
+    fact.recover(spark)
     new_rows = materialize(new_rows)
-    stored = fact.read_partitions_of(new_rows)
-    stored_keys = materialize(stored.groupBy(*FACT_KEY).agg(F.count("*").alias("row_count")))
-    new_keys = new_rows.select(*FACT_KEY)
-    fact.rewrite(lookup_join(stored, new_keys, FACT_KEY, "left_anti", key_sizes=stored_keys).unionByName(new_rows))
-    action = F.when(F.col("row_count").isNull(), "inserted").otherwise("replaced")
-    return new_keys.join(stored_keys, list(FACT_KEY), "left").select(*FACT_KEY, action.alias("merge_action"))
+    stored, touched = fact.read(spark), fact.in_partitions_of(new_rows)
+    stored_keys = materialize(stored.where(touched).groupBy(*FACT_KEY).agg(F.count("*").alias("row_count")))
 
-
-def with_merge_actions(fact_rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """Label every row of a fact with what `upsert_fact` did to it; the rows that it left alone are 'kept'."""
-    return lookup_join(fact_rows, changes, FACT_KEY).fillna({"merge_action": "kept"})
+    action = F.when(F.col("row_count").isNull(), "inserted").otherwise("replaced")
+    written = new_rows.join(stored_keys, list(FACT_KEY), "left").select(*fact.columns, action.alias("merge_action"))
+    stored = stored.withColumn("merge_action", F.lit("kept"))
+    hot = HotKeys.among(stored_keys, FACT_KEY)
+    kept = lookup_join(stored.where(touched), new_rows.select(*FACT_KEY), FACT_KEY, hot, "left_anti")
+    return fact.rewrite_and_report(kept.unionByName(written)).unionByName(stored.where(~touched))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,12 @@ from pyspark.sql.types import StructType
 
 from stridelake.errors import StrideLakeError
 from stridelake.operators import star
-from stridelake.operators.cleaning import first_reports, valid_reports
-from stridelake.operators.keys import star_violations
+from stridelake.operators.cleaning import first_reports, stored_days, valid_reports
+from stridelake.operators.keys import stacked, star_violations
 from stridelake.operators.sleep import daily_sleep, dated_sleep
 from stridelake.operators.star import DIM_DATE, DIM_USER, FACT_ACTIVITY, FACT_SLEEP, FACT_WELLNESS, StarTable
+from stridelake.plans.merging import extend_calendar, merge_users, upsert_fact
+from stridelake.schemas import USER_DAY
 from stridelake.session import side_by_side
 from stridelake.sources import files
 from stridelake.sources.parquet_table import ParquetTable
@@ -125,31 +127,51 @@ def load_star(bronze: DataFrame, sleep_rows: DataFrame, warehouse: Warehouse) ->
     log.info("loaded the star at %s", warehouse.root)
 
 
-def _table_totals(table: StarTable, rows: DataFrame) -> DataFrame:
-    date = _DIMENSION_DATES.get(table, "activity_date")
-    users = F.count_distinct("user_id") if "user_id" in rows.columns else F.lit(None)
-    control = F.sum(_CONTROL_MEASURES[table]) if table.is_fact else F.lit(None)
-    return (star.with_activity_date(rows) if table.is_fact else rows).agg(
-        F.lit(table.name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        users.cast("long").alias("user_count"),
-        F.min(date).alias("first_date"),
-        F.max(date).alias("last_date"),
-        control.cast("double").alias("control_total"),
-    )
+def update_star(bronze: DataFrame, sleep_rows: DataFrame, warehouse: Warehouse) -> None:
+    """Merge new input into a loaded star; its user-days replace the stored ones, and other dates are not rewritten.
+
+    Dimensions go first, so no fact is ever without its user or date. The wellness fact is rescored from the merged
+    facts, because a night may arrive long after its day.
+    """
+    spark = bronze.sparkSession
+    user_days, sleep_days = materialize(first_reports(bronze)), materialize(daily_sleep(sleep_rows))
+    seen = star.sightings(user_days, sleep_days)
+    merge_users(warehouse.table(DIM_USER), star.user_dimension(seen))
+    extend_calendar(warehouse.table(DIM_DATE), seen)
+    activity = upsert_fact(warehouse.table(FACT_ACTIVITY), star.activity_fact(user_days))
+    sleep = upsert_fact(warehouse.table(FACT_SLEEP), star.sleep_fact(sleep_days))
+
+    wellness = warehouse.table(FACT_WELLNESS)
+    wellness.recover(spark)
+    touched = wellness.in_partitions_of(star.with_date_key(seen))
+    nights = stored_days(sleep.where(touched), ["total_minutes_asleep"])
+    wellness.rewrite(star.wellness_fact(stored_days(activity.where(touched), ["total_steps"]), nights))
+    log.info("updated the star at %s", warehouse.root)
+
+
+def _control_columns(table: StarTable, rows: DataFrame) -> DataFrame:
+    if table.is_fact:
+        return star.with_activity_date(rows).select(*USER_DAY, F.col(_CONTROL_MEASURES[table]).alias("amount"))
+    dated = rows.withColumnRenamed(_DIMENSION_DATES[table], "activity_date")
+    return dated.select(*[column for column in USER_DAY if column in dated.columns])
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per star table: rows, users, date range, a sum to reconcile with the source, and breaches of its keys."""
-    totals = reduce(DataFrame.unionByName, [_table_totals(table, tables[table.name]) for table in star.STAR_TABLES])
+    rows = stacked({table.name: _control_columns(table, tables[table.name]) for table in star.STAR_TABLES})
+    totals = rows.groupBy("table_name").agg(
+        F.count("weight").alias("row_count"),
+        F.when(F.col("table_name") != DIM_DATE.name, F.count_distinct("user_id")).alias("user_count"),
+        F.min("activity_date").alias("first_date"),
+        F.max("activity_date").alias("last_date"),
+        F.sum("amount").alias("control_total"),
+    )
     violations = star_violations(tables).groupBy("table_name").agg(F.sum("violations").alias("key_violations"))
     return totals.join(violations, "table_name")
 
 
-def publish_star(bronze: DataFrame, sleep_rows: DataFrame, warehouse: Warehouse, database: str) -> DataFrame:
-    """Load the star, open it to SQL as `database` and under its plain table names, and return its control totals."""
-    spark = bronze.sparkSession
-    load_star(bronze, sleep_rows, warehouse)
+def publish_star(spark: SparkSession, warehouse: Warehouse, database: str) -> DataFrame:
+    """Open the star to SQL, as `database` and under its plain table names, and return its control totals."""
     tables, _ = side_by_side(spark, partial(warehouse.read, spark), partial(create_tables, spark, warehouse, database))
     register_views(tables)
     return control_totals(tables)

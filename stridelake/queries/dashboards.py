@@ -51,8 +51,7 @@ GOLD_KPI_SQL = f"WITH {sql.SILVER} SELECT {sql.GOLD_COLUMNS} FROM silver"
 
 def segment_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main chart: steps, sleep and composite score by date and user segment."""
-    activity = inputs.exported_activity(spark, tables_dir)
-    return wellness.daily_trend_by_segment(activity, inputs.exported_sleep_days(spark, tables_dir))
+    return wellness.daily_trend_by_segment(daily_wellness_table(spark, tables_dir))
 
 
 SEGMENT_DAILY_TREND_SQL = f"""

@@ -1,21 +1,27 @@
-"""Named queries that replay stored history through a streaming job, in a new lake, and return what it wrote."""
+"""Named queries that run stored history through a streaming job, in a new lake, and return what it wrote.
+
+Where the order of arrival matters the history is replayed in that order. Elsewhere its files are streamed in place.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.functions.parsing import parse_sleep_date
 from stridelake.plans.warehouse import Warehouse
 from stridelake.queries import sql_parts as sql
 from stridelake.schemas import ACTIVITY_COLUMNS, BRONZE, MESSAGE_COLUMNS, USER_DAY
+from stridelake.sources.batch_folder import read_folder
 from stridelake.sources.scratch import run_folder
+from stridelake.sources.tables import stream_table
 from stridelake.sources.topic import FolderTopic
 from stridelake.streaming import live_tables
 from stridelake.streaming.alerts import decode_alerts, start_goal_alerts
 from stridelake.streaming.lake import Lake, start_bronze, start_lake
 from stridelake.streaming.replay import Replay, play
-from stridelake.streaming.runtime import StreamGroup
+from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
 from stridelake.streaming.sessions import read_sessions, start_sessions
 from stridelake.streaming.silver import lag_days, start_bounded_silver, start_late_reports, start_silver
 from stridelake.streaming.star_feed import activity_with_dimensions, start_star_feed
@@ -25,13 +31,20 @@ def _prepare(spark: SparkSession, tables_dir: str, table: str) -> tuple[Replay,
     return Replay.of_table(spark, tables_dir, table), Lake(run_folder(spark, "lake"))
 
 
+def _new_layer(spark: SparkSession, name: str) -> Layer:
+    return Lake(run_folder(spark, "lake"), UNTIL_DONE).layer(name)
+
+
+def _catch_up(name: str, query: StreamingQuery) -> None:
+    with StreamGroup(one_by_one=True) as streams:
+        streams.add(name, query)
+
+
 def _live_table(spark: SparkSession, tables_dir: str, source: str, table: live_tables.LiveTable, name: str) -> DataFrame:
-    """Keep a table current straight from a source."""
-    replay, lake = _prepare(spark, tables_dir, source)
-    with StreamGroup() as streams:
-        streams.add(name, table.start(lake.layer(name), replay.stream()))
-        play(streams, replay)
-    return table.read(spark, lake.layer(name))
+    """Keep a table current straight from a source, read in any order."""
+    layer = _new_layer(spark, name)
+    _catch_up(name, table.start(layer, stream_table(spark, tables_dir, source)))
+    return table.read(spark, layer)
 
 
 def _live_table_over_silver(spark: SparkSession, tables_dir: str, table: live_tables.LiveTable, name: str) -> DataFrame:
@@ -46,11 +59,9 @@ def _live_table_over_silver(spark: SparkSession, tables_dir: str, table: live_ta
 
 def bronze_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every topic message in Bronze as 16 raw text fields and its arrival time."""
-    topic, lake = _prepare(spark, tables_dir, "topic_messages")
-    with StreamGroup() as streams:
-        streams.add("bronze", start_bronze(topic.stream(), lake.layer("bronze")))
-        play(streams, topic)
-    return lake.read(spark, "bronze", BRONZE)
+    layer = _new_layer(spark, "bronze")
+    _catch_up("bronze", start_bronze(stream_table(spark, tables_dir, "topic_messages"), layer))
+    return read_folder(spark, layer.path, BRONZE)
 
 
 BRONZE_SQL = f"WITH {sql.DECODED} SELECT {', '.join(MESSAGE_COLUMNS)}, kafka_timestamp FROM decoded"
@@ -222,11 +233,9 @@ FROM reports GROUP BY 1
 
 def upload_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group each user's arriving reports into upload sessions, to see how often trackers sync."""
-    bronze, lake = _prepare(spark, tables_dir, "bronze_activity")
-    with StreamGroup() as streams:
-        streams.add("sessions", start_sessions(bronze.stream(), lake.layer("sessions")))
-        play(streams, bronze)
-    return read_sessions(spark, lake.layer("sessions"))
+    layer = _new_layer(spark, "sessions")
+    _catch_up("sessions", start_sessions(stream_table(spark, tables_dir, "bronze_activity"), layer))
+    return read_sessions(spark, layer)
 
 
 UPLOAD_SESSIONS_SQL = f"""

@@ -10,9 +10,9 @@ from stridelake.operators import star
 from stridelake.operators.cleaning import valid_reports
 from stridelake.operators.keys import stored_violations
 from stridelake.operators.sleep import dated_sleep
-from stridelake.plans.merging import merge_users, upsert_fact, with_merge_actions
+from stridelake.plans.merging import merge_users, upsert_fact
 from stridelake.plans.star_reports import conformed_star, weekday_report
-from stridelake.plans.warehouse import Warehouse, publish_star, register_views
+from stridelake.plans.warehouse import Warehouse, load_star, publish_star, register_views
 from stridelake.queries import inputs
 from stridelake.queries import sql_parts as sql
 from stridelake.schemas import SLEEP_MEASURES
@@ -38,12 +38,6 @@ def _stored_star(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, name) for name in ("stored_users", "stored_activity", "stored_sleep")]
 
 
-def _upserted_copy(table: star.StarTable, stored_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    fact = _new_table(table, stored_rows)
-    changes = upsert_fact(fact, new_rows)
-    return with_merge_actions(fact.read(new_rows.sparkSession), changes)
-
-
 _STAR = f"""{sql.SILVER}, {sql.DAILY_SLEEP},
 kept AS (SELECT *, {sql.date_key_sql()} AS date_key FROM silver WHERE length(user_id) <= 50),
 slept AS (SELECT *, {sql.date_key_sql()} AS date_key FROM daily_sleep WHERE length(user_id) <= 50),
@@ -68,7 +62,9 @@ fact_wellness_kpi AS (
 def star_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create and fill the five star tables, check their keys, and report their control totals."""
     bronze, sleep_rows = (read_table(spark, tables_dir, name) for name in ("bronze_activity", "sleep_rows"))
-    return publish_star(bronze, sleep_rows, Warehouse(run_folder(spark, "star")), f"star_{uuid.uuid4().hex}")
+    warehouse = Warehouse(run_folder(spark, "star"))
+    load_star(bronze, sleep_rows, warehouse)
+    return publish_star(spark, warehouse, f"star_{uuid.uuid4().hex}")
 
 
 def _fact_totals_sql(table: str, measure: str) -> str:
@@ -158,7 +154,7 @@ def _upserted_sql(stored: str, new: str) -> str:
 def fact_activity_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert newly cleaned user-days into a copy of the stored activity fact, and return the whole fact."""
     new_rows = star.activity_fact(inputs.cleaned_bronze(spark, tables_dir))
-    return _upserted_copy(star.FACT_ACTIVITY, read_table(spark, tables_dir, "stored_activity"), new_rows)
+    return upsert_fact(_new_table(star.FACT_ACTIVITY, read_table(spark, tables_dir, "stored_activity")), new_rows)
 
 
 UPSERTED_ACTIVITY_SQL = _upserted_sql("stored_activity", "fact_daily_activity")
@@ -167,7 +163,7 @@ UPSERTED_ACTIVITY_SQL = _upserted_sql("stored_activity", "fact_daily_activity")
 def fact_sleep_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the daily totals of the sleep export into a copy of the stored sleep fact, and return the whole fact."""
     new_rows = star.sleep_fact(inputs.exported_sleep_days(spark, tables_dir))
-    return _upserted_copy(star.FACT_SLEEP, read_table(spark, tables_dir, "stored_sleep"), new_rows)
+    return upsert_fact(_new_table(star.FACT_SLEEP, read_table(spark, tables_dir, "stored_sleep")), new_rows)
 
 
 UPSERTED_SLEEP_SQL = _upserted_sql("stored_sleep", "fact_sleep")

@@ -17,25 +17,45 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# These can only be given before the session starts.
+_STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark lists many paths with one task per path, up to 10,000. As many tasks as a shuffle has are plenty."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.conf.get("spark.sql.shuffle.partitions")}
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Open a session with the recommended settings. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("stridelake").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Open a session with the recommended settings, unless spark-submit or `settings` make another choice.
 
+    Without `master`, spark-submit decides where it runs.
+    """
+    builder = SparkSession.builder.appName("stridelake").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_unless_chosen(spark, {**RECOMMENDED_SETTINGS, **listing_settings(spark)})
+    return spark
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of `settings` that the session leaves unset, for the length of the block."""
+
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of `settings` that the session leaves unset, for the length of the block."""
+    unset = _set_unless_chosen(spark, settings)
     try:
         yield
     finally:

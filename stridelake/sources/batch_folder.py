@@ -103,5 +103,5 @@ class UpsertFolder:
         if where is not None:
             versions = versions.where(where)
         columns = [name for name in versions.columns if name != _BATCH]
-        latest = F.max_by(F.struct(*[name for name in columns if name not in self.keys]), _BATCH)
-        return versions.groupBy(*self.keys).agg(latest.alias("row")).select(*self.keys, "row.*").select(*columns)
+        latest = [F.max_by(name, _BATCH).alias(name) for name in columns if name not in self.keys]
+        return versions.groupBy(*self.keys).agg(*latest).select(*columns)

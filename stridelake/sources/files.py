@@ -101,10 +101,16 @@ def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 @contextmanager
-def folder_kept_on_failure(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """A new folder below `parent` that is removed only if the block succeeds."""
+def folder_kept_on_failure(spark: SparkSession, parent: str, prefix: str, linger: bool = False) -> Iterator[str]:
+    """A new folder below `parent` that is removed only if the block succeeds.
+
+    It goes when the block ends or, with `linger`, when the Spark application does.
+    """
     folder = unused_path(parent, prefix)
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
     yield folder
-    file_system.delete(location, True)
+    if linger:
+        file_system.deleteOnExit(location)
+    else:
+        file_system.delete(location, True)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridelake.sources import files
+from stridelake.sources.scratch import write_and_reopen
 
 _READY = "_READY"
 _APPLIED = "_APPLIED"
@@ -36,10 +37,12 @@ class ParquetTable:
         files.make_folder(spark, self.path)
         return spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """Those partitions of the table in which the given rows would lie."""
+    def in_partitions_of(self, rows: DataFrame) -> Column:
+        """A filter, never null, that prunes the table to the partitions in which the given rows would lie."""
         values = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
-        return self.read(rows.sparkSession).where(F.col(self.partition_by).isin(values))
+        column = F.col(self.partition_by)
+        listed = column.isNotNull() & column.isin([value for value in values if value is not None])
+        return listed | column.isNull() if None in values else listed
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows with rows that do not depend on the table."""
@@ -56,11 +59,13 @@ class ParquetTable:
         An overwrite drops the old files before the new ones are in place. So the new rows are first written in
         full to a journal, from which `recover` finishes the job if it is interrupted.
         """
-        spark = rows.sparkSession
-        with files.folder_kept_on_failure(spark, self._journal, "rewrite") as entry:
-            rows.select(*self.columns).write.parquet(f"{entry}/rows")
-            files.touch(spark, f"{entry}/{_READY}")
-            self._apply(spark, entry)
+        with files.folder_kept_on_failure(rows.sparkSession, self._journal, "rewrite") as entry:
+            self._rewrite_through(entry, rows)
+
+    def rewrite_and_report(self, rows: DataFrame) -> DataFrame:
+        """`rewrite`, and return the journal's copy of the rows, which keeps the columns that the table lacks."""
+        with files.folder_kept_on_failure(rows.sparkSession, self._journal, "rewrite", linger=True) as entry:
+            return self._rewrite_through(entry, rows)
 
     def recover(self, spark: SparkSession) -> None:
         """Finish a rewrite that an earlier run left half done. Call this before reading rows to be merged."""
@@ -69,10 +74,16 @@ class ParquetTable:
             if _READY in markers and _APPLIED not in markers:
                 self._apply(spark, f"{self._journal}/{name}")
 
+    def _rewrite_through(self, entry: str, rows: DataFrame) -> DataFrame:
+        journaled = write_and_reopen(rows, f"{entry}/rows")
+        files.touch(rows.sparkSession, f"{entry}/{_READY}")
+        self._apply(rows.sparkSession, entry)
+        return journaled
+
     def _apply(self, spark: SparkSession, entry: str) -> None:
         rows = spark.read.schema(self.schema).parquet(f"{entry}/rows")
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        files.rename(spark, f"{entry}/{_READY}", f"{entry}/{_APPLIED}")
+        files.touch(spark, f"{entry}/{_APPLIED}")
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = rows.select(*self.columns)

@@ -22,6 +22,9 @@ TABLE_SCHEMAS = {
     "stored_sleep": schemas.STORED_SLEEP,
 }
 
+# About this much stored input makes one micro-batch, which bounds the work that a failure can undo.
+BYTES_PER_BATCH = 1 << 40
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Where a source table lies; it may be one file or a folder of files."""
@@ -33,6 +36,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A source table as a stream of its files, in batches of bounded size and in no particular order."""
+    # A stream's path must be a folder or a pattern, and a pattern matches a single file as well.
+    pattern = table_path(tables_dir, f"{{{name}}}")
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows, such as labels or fitted coefficients, as a relation that needs no Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -30,6 +30,9 @@ class Topic(Protocol):
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on, as a stream with the columns of `schemas.MESSAGES`."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that are there now, with the same columns."""
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rename the Kafka connector's columns to the lake's."""
@@ -68,6 +71,10 @@ class KafkaTopic:
         """Stream the topic from its earliest offsets."""
         return from_kafka_records(spark.readStream.format("kafka").options(**self.source_options).load())
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The topic from its earliest to its latest offsets."""
+        return from_kafka_records(spark.read.format("kafka").options(**self.source_options).load())
+
 
 @dataclass(frozen=True)
 class FolderTopic:

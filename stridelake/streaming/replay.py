@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from stridelake.sources import files
 from stridelake.sources.batch_folder import tail_folder
 from stridelake.sources.scratch import scratch_root
-from stridelake.sources.tables import read_table, table_path
+from stridelake.sources.tables import BYTES_PER_BATCH, read_table, table_path
 from stridelake.streaming.runtime import StreamGroup
 
-# About this much stored input makes one micro-batch, which bounds the work that a failure can undo.
-BYTES_PER_SLICE = 1 << 40
 MIN_SLICES = 2
 
 
@@ -41,7 +39,7 @@ class Replay:
     def of_table(cls, spark: SparkSession, tables_dir: str, name: str, position: Column | None = None) -> Replay:
         """Replay a source table in as many slices as its size calls for."""
         size = files.size_in_bytes(spark, table_path(tables_dir, name))
-        return cls(read_table(spark, tables_dir, name), max(MIN_SLICES, math.ceil(size / BYTES_PER_SLICE)), position)
+        return cls(read_table(spark, tables_dir, name), max(MIN_SLICES, math.ceil(size / BYTES_PER_BATCH)), position)
 
     def stream(self) -> DataFrame:
         """The rows delivered so far and from now on."""

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.operators import star
 from stridelake.operators.cleaning import first_reports
+from stridelake.plans.merging import extend_calendar
 from stridelake.plans.warehouse import Warehouse
 from stridelake.session import side_by_side
 from stridelake.sources.parquet_table import ParquetTable
@@ -21,12 +22,6 @@ from stridelake.sources.scratch import cached
 from stridelake.streaming.runtime import Layer
 
 
-def _extend_calendar(calendar: ParquetTable, seen: DataFrame) -> None:
-    known = calendar.read(seen.sparkSession)
-    dates = seen.select("activity_date").unionByName(known.select(F.col("full_date").alias("activity_date")))
-    calendar.append(star.date_dimension(dates).join(known, "date_key", "left_anti"))
-
-
 def _upsert_users(users: ParquetTable, seen: DataFrame) -> None:
     users.recover(seen.sparkSession)
     users.rewrite(star.merged_users(users.read(seen.sparkSession), star.user_dimension(seen)))
@@ -36,11 +31,11 @@ def add_reports(bronze: DataFrame, warehouse: Warehouse) -> None:
     """Add the user-days that the activity fact lacks. Dimensions go first, so the keys hold even after a crash."""
     fact = warehouse.table(star.FACT_ACTIVITY)
     with cached(star.activity_fact(first_reports(bronze))) as candidates:
-        known = fact.read_partitions_of(candidates)
+        known = fact.read(bronze.sparkSession).where(fact.in_partitions_of(candidates))
         seen = star.with_activity_date(candidates)
         side_by_side(
             bronze.sparkSession,
-            partial(_extend_calendar, warehouse.table(star.DIM_DATE), seen),
+            partial(extend_calendar, warehouse.table(star.DIM_DATE), seen),
             partial(_upsert_users, warehouse.table(star.DIM_USER), seen),
         )
         fact.append(candidates.join(known, list(star.FACT_KEY), "left_anti"))
