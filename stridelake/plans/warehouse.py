@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ def _register_table(spark: SparkSession, stored: ParquetTable, name: str) -> Non
 def create_tables(spark: SparkSession, warehouse: Warehouse, database: str) -> None:
     """Declare the five tables in the catalog unless they exist, and bring their partition lists up to date."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_location(spark, warehouse.root)}")
-    declared = files.qualified_path(spark, spark.catalog.getDatabase(_quoted(database)).locationUri)
+    declared = files.qualified_path(spark, unquote(spark.catalog.getDatabase(_quoted(database)).locationUri))
     if declared != files.qualified_path(spark, warehouse.root):
         raise StrideLakeError(f"database {database} belongs to the warehouse at {declared}")
     registrations = [

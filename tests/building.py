@@ -23,6 +23,7 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "boolean": pa.bool_(),
     "date": pa.date32(),
     "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
