@@ -22,12 +22,13 @@ from stridelake.operators.segments import active_minutes
 from stridelake.schemas import MEASURES, USER_DAY
 from stridelake.sources.scratch import materialize
 
-# What a saturated 16-bit step counter reports.
-STUCK_STEPS = 65_535
+# What a saturated 16-bit step counter reports, and how rarely a sound one does, however common it is in the fleet.
+SATURATED_STEPS = 65_535
+_SATURATED_BY_CHANCE = 1e-12
 
 # The symptoms that point to each cause.
 CAUSES = {
-    "faulty": ("misfit", "stuck", "impossible"),
+    "faulty": ("misfit", "saturated", "frozen", "impossible"),
     "shared": ("conflicting",),
     "hand-fed": ("even_hundred", "logged"),
 }
@@ -41,6 +42,9 @@ _MISFIT_DISTANCE = 25.7
 # Distances are reported to two decimals, so no relation is taken to hold more tightly than this.
 _RESOLUTION = 0.03
 
+# Any other symptom is allowed at least this often, so that a spotless fleet does not make one odd day suspect.
+_LEAST_USUAL_RATE = 1e-3
+
 _REFITS = 2
 
 
@@ -88,24 +92,31 @@ def _learn_misfit(days: DataFrame) -> Column:
 
 
 def _symptom_days(days: DataFrame) -> DataFrame:
-    """Per account, its number of days and of days with each symptom."""
+    """Per account, its number of days and of days with each symptom.
+
+    A conflicting day blends several trackers' reports, so it is not held against any one of them.
+    """
     steps = F.col("total_steps")
+    # An unfinished day and its correction make two different reports; a third takes another tracker.
+    conflicting = F.col("variants") > 2
     checked = days.withColumns(
         {
-            "misfit": _learn_misfit(days),
-            "stuck": (steps == STUCK_STEPS) | ((steps % 100 > 0) & (steps == F.lag(steps).over(user_history()))),
-            # An unfinished day and its correction make two different reports; a third takes another tracker.
-            "conflicting": F.col("variants") > 2,
+            "misfit": _learn_misfit(days.where(~conflicting)),
+            "saturated": steps == SATURATED_STEPS,
+            "frozen": (steps % 100 > 0) & (steps == F.lag(steps).over(user_history())),
             "even_hundred": (steps > 0) & (steps % 100 == 0),
         }
     )
-    counts = [F.count_if(symptom).alias(f"{symptom}_days") for symptom in _SYMPTOMS]
+    counts = [
+        F.count_if(conflicting if symptom == "conflicting" else F.col(symptom) & ~conflicting).alias(f"{symptom}_days")
+        for symptom in _SYMPTOMS
+    ]
     return checked.groupBy("user_id").agg(F.count("*").alias("days"), *counts)
 
 
 def _surprise(symptom: str, usual_rate: float) -> Column:
     """The binomial log-likelihood ratio of an account's own rate against the usual one; 0 unless it is higher."""
-    usual = min(max(usual_rate, 1e-3), 0.999)
+    usual = _SATURATED_BY_CHANCE if symptom == "saturated" else min(max(usual_rate, _LEAST_USUAL_RATE), 0.999)
     hits, days = F.col(f"{symptom}_days"), F.col("days")
     rate = hits / days
     for_misses = F.when(hits < days, (days - hits) * F.log((1 - rate) / (1 - usual))).otherwise(0.0)

@@ -6,13 +6,13 @@ just aggregated on the join key does not. So hot keys are salted here, in propor
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.functions.aggregates import or_zero, total
 from stridelake.sources.tables import small_table
 
 # Keys with fewer rows than this are not worth splitting, whatever their share.
@@ -33,17 +33,10 @@ class HotKeys(NamedTuple):
     def among(cls, sizes: DataFrame, columns: Sequence[str], min_rows_per_piece: int = MIN_ROWS_PER_PIECE) -> HotKeys:
         """Find them in a written table that has each value with its `row_count`."""
         slots = 2 * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        largest = (
-            sizes.where(F.col("row_count") > min_rows_per_piece)
-            .select(F.xxhash64(*columns), "row_count")
-            .orderBy(F.desc("row_count"))
-            .limit(slots)
-            .collect()
-        )
-        if not largest:
-            return cls(tuple(columns), {})
-        piece = max(min_rows_per_piece, sizes.agg(F.sum("row_count")).first()[0] / slots)
-        return cls(tuple(columns), {key: math.ceil(rows / piece) for key, rows in reversed(largest) if rows > piece})
+        all_rows, largest = sizes.agg(total("row_count"), or_zero(F.max("row_count"))).first()
+        piece = max(min_rows_per_piece, all_rows / slots)
+        hot = sizes.where(F.col("row_count") > piece).select(F.xxhash64(*columns), F.ceil(F.col("row_count") / piece))
+        return cls(tuple(columns), dict(hot.collect()) if largest > piece else {})
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -23,6 +23,7 @@ from stridelake.session import side_by_side
 from stridelake.sources import files
 from stridelake.sources.csv_export import read_activity_csv, with_all_fields
 from stridelake.sources.scratch import materialize
+from stridelake.sources.staged_writes import replace_parquet
 
 log = logging.getLogger(__name__)
 
@@ -38,11 +39,6 @@ _SUMMARY_ITEMS = {
 }
 
 
-def _store(chart: DataFrame, path: str) -> DataFrame:
-    chart.write.parquet(path, mode="overwrite")
-    return chart.sparkSession.read.schema(chart.schema).parquet(path)
-
-
 def write_charts(activity: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Write one Parquet folder per chart of typed activity rows, raw or Silver, and return the written tables."""
     counts = materialize(measure_counts(activity, MEASURES))
@@ -54,7 +50,7 @@ def write_charts(activity: DataFrame, output_dir: str) -> dict[str, DataFrame]:
         "correlation": correlation_matrix(activity, HEADLINE_MEASURES),
         "scatter": scatter_points(activity),
     }
-    writes = [partial(_store, chart, f"{output_dir}/{name}") for name, chart in charts.items()]
+    writes = [partial(replace_parquet, chart, f"{output_dir}/{name}") for name, chart in charts.items()]
     return dict(zip(charts, side_by_side(activity.sparkSession, *writes)))
 
 

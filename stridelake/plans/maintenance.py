@@ -12,24 +12,21 @@ from stridelake.functions.dates import utc_date
 from stridelake.functions.parsing import non_empty
 from stridelake.operators.cleaning import rejected_reports
 from stridelake.operators.messages import malformed_messages
-from stridelake.schemas import BRONZE, MESSAGES
+from stridelake.schemas import BRONZE
 from stridelake.sources.parquet_table import ParquetTable
+from stridelake.sources.staged_writes import replace_parquet
 
 log = logging.getLogger(__name__)
 
 
 def quarantine_messages(messages: DataFrame, quarantine_dir: str) -> DataFrame:
     """Write the undecodable messages with their bytes, position and reason, ready to be replayed; return them."""
-    table = ParquetTable(f"{quarantine_dir}/malformed_messages", f"{MESSAGES}, reason string")
-    table.replace(malformed_messages(messages))
-    return table.read(messages.sparkSession)
+    return replace_parquet(malformed_messages(messages), f"{quarantine_dir}/malformed_messages")
 
 
 def quarantine_reports(bronze: DataFrame, quarantine_dir: str) -> DataFrame:
     """Write the Bronze rows that validation turns away, whole and with their reason; return them."""
-    table = ParquetTable(f"{quarantine_dir}/rejected_reports", f"{BRONZE}, reason string")
-    table.replace(rejected_reports(bronze))
-    return table.read(bronze.sparkSession)
+    return replace_parquet(rejected_reports(bronze), f"{quarantine_dir}/rejected_reports")
 
 
 def compact_bronze(bronze: DataFrame, output_dir: str) -> DataFrame:

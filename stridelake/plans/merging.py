@@ -13,33 +13,34 @@ from stridelake.sources.scratch import materialize
 
 def merge_users(dimension: ParquetTable, new_users: DataFrame) -> DataFrame:
     """Add new users and move first-seen dates back; return the merged rows, each with its `merge_action`."""
-    spark = new_users.sparkSession
-    dimension.recover(spark)
-    return dimension.rewrite_and_report(merged_users(dimension.read(spark), new_users))
+    merged = materialize(merged_users(dimension.read_for_update(new_users.sparkSession), new_users))
+    dimension.replace(merged)
+    return merged
 
 
 def extend_calendar(calendar: ParquetTable, seen: DataFrame) -> None:
-    """Add the dates that it takes to cover every `activity_date` of `seen` without a gap."""
-    known = calendar.read(seen.sparkSession)
-    dates = seen.select("activity_date").unionByName(known.select(F.col("full_date").alias("activity_date")))
-    calendar.append(date_dimension(dates).join(known, "date_key", "left_anti"))
+    """Extend the calendar so that it covers every `activity_date` of `seen` without a gap."""
+    known = calendar.read_for_update(seen.sparkSession).select(F.col("full_date").alias("activity_date"))
+    calendar.replace(date_dimension(seen.select("activity_date").unionByName(known)))
 
 
 def upsert_fact(fact: ParquetTable, new_rows: DataFrame) -> DataFrame:
     """Let each new row replace all stored rows of its user and date key, or join them if there are none.
 
-    Only the date partitions that get new rows are read and rewritten. Returns the whole fact afterwards, each row
-    with its `merge_action`: 'replaced', 'inserted' or 'kept'.
+    Only the date partitions that get new rows are read and rewritten. Returns the whole written fact, each row with
+    its `merge_action`: 'replaced', 'inserted' or 'kept'. That costs nothing unless it is used.
     """
     spark = new_rows.sparkSession
-    fact.recover(spark)
     new_rows = materialize(new_rows)
-    stored, touched = fact.read(spark), fact.in_partitions_of(new_rows)
-    stored_keys = materialize(stored.where(touched).groupBy(*FACT_KEY).agg(F.count("*").alias("row_count")))
+    new_keys, touched = new_rows.select(*FACT_KEY), fact.in_partitions_of(new_rows)
+    stored = fact.read_for_update(spark).where(touched)
+    stored_keys = materialize(stored.groupBy(*FACT_KEY).agg(F.count("*").alias("row_count")))
+    hot = HotKeys.among(stored_keys, FACT_KEY)
+    fact.replace_partitions(lookup_join(stored, new_keys, FACT_KEY, hot, "left_anti").unionByName(new_rows))
 
     action = F.when(F.col("row_count").isNull(), "inserted").otherwise("replaced")
-    written = new_rows.join(stored_keys, list(FACT_KEY), "left").select(*fact.columns, action.alias("merge_action"))
-    stored = stored.withColumn("merge_action", F.lit("kept"))
-    hot = HotKeys.among(stored_keys, FACT_KEY)
-    kept = lookup_join(stored.where(touched), new_rows.select(*FACT_KEY), FACT_KEY, hot, "left_anti")
-    return fact.rewrite_and_report(kept.unionByName(written)).unionByName(stored.where(~touched))
+    changes = new_keys.join(stored_keys, list(FACT_KEY), "left").select(*FACT_KEY, action.alias("merge_action"))
+    written = fact.read(spark)
+    labelled = lookup_join(written.where(touched), changes, FACT_KEY, hot)
+    untouched = written.where(~touched.eqNullSafe(True))
+    return labelled.unionByName(untouched, allowMissingColumns=True).fillna({"merge_action": "kept"})

@@ -24,6 +24,7 @@ from stridelake.session import side_by_side
 from stridelake.sources import files
 from stridelake.sources.parquet_table import ParquetTable
 from stridelake.sources.scratch import materialize
+from stridelake.sources.staged_writes import replace_parquet
 
 log = logging.getLogger(__name__)
 
@@ -90,10 +91,6 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def _set_aside(rows: DataFrame, path: str) -> None:
-    rows.write.parquet(path, mode="overwrite")
-
-
 def load_star(bronze: DataFrame, sleep_rows: DataFrame, warehouse: Warehouse) -> None:
     """Rebuild all five tables. Rows whose id is too long for them go to `oversized_ids` instead.
 
@@ -115,8 +112,8 @@ def load_star(bronze: DataFrame, sleep_rows: DataFrame, warehouse: Warehouse) ->
         spark,
         load_activity,
         load_sleep,
-        partial(_set_aside, valid_reports(bronze.where(too_long)), f"{aside}/activity"),
-        partial(_set_aside, dated_sleep(sleep_rows.where(too_long)), f"{aside}/sleep"),
+        partial(replace_parquet, valid_reports(bronze.where(too_long)), f"{aside}/activity"),
+        partial(replace_parquet, dated_sleep(sleep_rows.where(too_long)), f"{aside}/sleep"),
     )
     seen = star.sightings(user_days, sleep_days)
     side_by_side(
@@ -134,7 +131,6 @@ def update_star(bronze: DataFrame, sleep_rows: DataFrame, warehouse: Warehouse)
     Dimensions go first, so no fact is ever without its user or date. The wellness fact is rescored from the merged
     facts, because a night may arrive long after its day.
     """
-    spark = bronze.sparkSession
     user_days, sleep_days = materialize(first_reports(bronze)), materialize(daily_sleep(sleep_rows))
     seen = star.sightings(user_days, sleep_days)
     merge_users(warehouse.table(DIM_USER), star.user_dimension(seen))
@@ -143,10 +139,9 @@ def update_star(bronze: DataFrame, sleep_rows: DataFrame, warehouse: Warehouse)
     sleep = upsert_fact(warehouse.table(FACT_SLEEP), star.sleep_fact(sleep_days))
 
     wellness = warehouse.table(FACT_WELLNESS)
-    wellness.recover(spark)
     touched = wellness.in_partitions_of(star.with_date_key(seen))
     nights = stored_days(sleep.where(touched), ["total_minutes_asleep"])
-    wellness.rewrite(star.wellness_fact(stored_days(activity.where(touched), ["total_steps"]), nights))
+    wellness.replace_partitions(star.wellness_fact(stored_days(activity.where(touched), ["total_steps"]), nights))
     log.info("updated the star at %s", warehouse.root)
 
 

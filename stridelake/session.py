@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,9 +30,19 @@ _STARTUP_SETTINGS = {
 }
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Spark lists many paths with one task per path, up to 10,000. As many tasks as a shuffle has are plenty."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.conf.get("spark.sql.shuffle.partitions")}
+def on_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def sizing_settings(spark: SparkSession) -> dict[str, str]:
+    """Task counts that adaptive execution cannot correct, for a session that does not choose them.
+
+    Stateful streams keep a store per shuffle partition, and Spark lists many paths with one task per path.
+    """
+    shuffle = "spark.sql.shuffle.partitions"
+    tasks = str(spark.sparkContext.defaultParallelism) if on_single_machine(spark) else spark.conf.get(shuffle)
+    return {shuffle: tasks, "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,7 +52,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("stridelake").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_unless_chosen(spark, {**RECOMMENDED_SETTINGS, **listing_settings(spark)})
+    _set_unless_chosen(spark, {**RECOMMENDED_SETTINGS, **sizing_settings(spark)})
     return spark
 
 

@@ -15,21 +15,19 @@ from pyspark.sql.types import StructType
 
 from stridelake.errors import StrideLakeError
 from stridelake.sources import files
+from stridelake.sources.staged_writes import create_folder
 
 _BATCH = "batch_id"
 
 
 def publish_folder(rows: DataFrame, parent: str, name: str) -> None:
     """Write the rows as Parquet and make them appear at once as the new folder `parent/name`."""
-    spark = rows.sparkSession
-    with files.temporary_folder(spark, parent, "_staging") as staging:
-        rows.write.parquet(f"{staging}/rows")
-        files.rename(spark, f"{staging}/rows", f"{parent}/{name}")
+    create_folder(rows.sparkSession, rows.write.format("parquet"), f"{parent}/{name}")
 
 
 def discard(batch: DataFrame) -> None:
     """Compute a replayed batch without writing it; a stateful query commits its state only as the rows are read."""
-    batch.write.format("noop").mode("overwrite").save()
+    batch.write.format("noop").mode("append").save()
 
 
 def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:

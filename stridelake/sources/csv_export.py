@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from stridelake.functions.parsing import parse_integer
 from stridelake.schemas import ACTIVITY_FIELDS, SLEEP_FIELDS, SLEEP_MEASURES, Field
 from stridelake.sources import files
+from stridelake.sources.staged_writes import replace_folder
+
+# Quotes inside a field are doubled; Spark's default would use a backslash.
+_DIALECT = {"header": True, "escape": '"'}
 
 
 def _column_of(header: str, columns: Sequence[str]) -> str | None:
@@ -24,7 +28,7 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[Field], *, multili
     fails the job instead of being read by position; `csv_archive` reads such folders. `multiline` allows line
     breaks inside quotes, at the price that a file is no longer split between tasks.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=multiline)
+    reader = spark.read.options(**_DIALECT, multiLine=multiline)
     raw = reader.csv(path, enforceSchema=False)
     found = {field: name for field in fields if (name := _column_of(field.header, raw.columns))}
     if any(name != field.header for field, name in found.items()):
@@ -55,7 +59,7 @@ def read_sleep_csv(spark: SparkSession, path: str, *, multiline: bool = False) -
 def write_csv(rows: DataFrame, path: str, fields: Sequence[Field]) -> list[str]:
     """Replace the export at `path` with those fields that the rows have, and return its header names."""
     present = [field for field in fields if field.column in rows.columns]
-    rows.select(*[F.col(field.column).alias(field.header) for field in present]).write.csv(
-        path, mode="overwrite", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    named = rows.select(*[F.col(field.column).alias(field.header) for field in present])
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    replace_folder(rows.sparkSession, named.write.format("csv").options(**_DIALECT, **untrimmed), path)
     return [field.header for field in present]

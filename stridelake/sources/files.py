@@ -61,15 +61,10 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file unless it exists."""
-    file_system, location = _resolve(spark, path)
-    file_system.createNewFile(location)
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not taken yet."""
     file_system, new_location = _resolve(spark, target)
+    file_system.mkdirs(new_location.getParent())
     if file_system.exists(new_location) or not file_system.rename(_resolve(spark, source)[1], new_location):
         raise OSError(f"could not rename {source} to {target}")
 
@@ -98,19 +93,3 @@ def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
-
-
-@contextmanager
-def folder_kept_on_failure(spark: SparkSession, parent: str, prefix: str, linger: bool = False) -> Iterator[str]:
-    """A new folder below `parent` that is removed only if the block succeeds.
-
-    It goes when the block ends or, with `linger`, when the Spark application does.
-    """
-    folder = unused_path(parent, prefix)
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
-    yield folder
-    if linger:
-        file_system.deleteOnExit(location)
-    else:
-        file_system.delete(location, True)

@@ -1,18 +1,15 @@
-"""Plain Parquet tables that can be reloaded, appended to, and rewritten in place without risk to their rows."""
+"""Plain Parquet tables that can be reloaded, appended to, and rewritten in part without risk to their rows."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridelake.sources import files
-from stridelake.sources.scratch import write_and_reopen
-
-_READY = "_READY"
-_APPLIED = "_APPLIED"
+from stridelake.sources.staged_writes import finish_replacement, replace_folder
 
 
 @dataclass(frozen=True)
@@ -28,68 +25,37 @@ class ParquetTable:
         """The column names in declared order."""
         return StructType.fromDDL(self.schema).names
 
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}_journal"
-
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as it is now; empty if it was never written."""
         files.make_folder(spark, self.path)
         return spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
+    def read_for_update(self, spark: SparkSession) -> DataFrame:
+        """`read` for the table's writer, which first finishes any replacement that was interrupted."""
+        finish_replacement(spark, self.path)
+        return self.read(spark)
+
     def in_partitions_of(self, rows: DataFrame) -> Column:
-        """A filter, never null, that prunes the table to the partitions in which the given rows would lie."""
+        """A filter that prunes the table to the partitions in which the given rows would lie."""
         values = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
-        column = F.col(self.partition_by)
-        listed = column.isNotNull() & column.isin([value for value in values if value is not None])
-        return listed | column.isNull() if None in values else listed
+        listed = F.col(self.partition_by).isin(values)
+        return listed | F.isnull(self.partition_by) if None in values else listed
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows with rows that do not depend on the table."""
-        self.recover(rows.sparkSession)
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        """Replace all rows. The new ones may be derived from the old."""
+        replace_folder(rows.sparkSession, self._writer(rows), self.path)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in `rows`, and leave the others untouched."""
+        replace_folder(rows.sparkSession, self._writer(rows), self.path, by_partition=self.partition_by is not None)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._write(rows, "append")
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows` (all of an unpartitioned table); `rows` may read the table.
-
-        An overwrite drops the old files before the new ones are in place. So the new rows are first written in
-        full to a journal, from which `recover` finishes the job if it is interrupted.
-        """
-        with files.folder_kept_on_failure(rows.sparkSession, self._journal, "rewrite") as entry:
-            self._rewrite_through(entry, rows)
-
-    def rewrite_and_report(self, rows: DataFrame) -> DataFrame:
-        """`rewrite`, and return the journal's copy of the rows, which keeps the columns that the table lacks."""
-        with files.folder_kept_on_failure(rows.sparkSession, self._journal, "rewrite", linger=True) as entry:
-            return self._rewrite_through(entry, rows)
-
-    def recover(self, spark: SparkSession) -> None:
-        """Finish a rewrite that an earlier run left half done. Call this before reading rows to be merged."""
-        for name in files.child_names(spark, self._journal):
-            markers = files.child_names(spark, f"{self._journal}/{name}")
-            if _READY in markers and _APPLIED not in markers:
-                self._apply(spark, f"{self._journal}/{name}")
-
-    def _rewrite_through(self, entry: str, rows: DataFrame) -> DataFrame:
-        journaled = write_and_reopen(rows, f"{entry}/rows")
-        files.touch(rows.sparkSession, f"{entry}/{_READY}")
-        self._apply(rows.sparkSession, entry)
-        return journaled
-
-    def _apply(self, spark: SparkSession, entry: str) -> None:
-        rows = spark.read.schema(self.schema).parquet(f"{entry}/rows")
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        files.touch(spark, f"{entry}/{_APPLIED}")
+        self._writer(rows).mode("append").save(self.path)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.columns)
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and still splits a large one between many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.mode(mode).options(**options).parquet(self.path)
+        if not self.partition_by:
+            return rows.write.format("parquet")
+        # Rebalancing gives a small partition one file and still splits a large one between many tasks.
+        return rows.hint("rebalance", self.partition_by).write.format("parquet").partitionBy(self.partition_by)

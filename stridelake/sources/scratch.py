@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.errors import StrideLakeError
+from stridelake.session import on_single_machine
 from stridelake.sources import files
 
 _SETTING = "spark.checkpoint.dir"
@@ -26,7 +26,7 @@ def scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return f"{shared.rstrip('/')}/stridelake"
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if on_single_machine(spark):
         return _single_machine_root()
     raise StrideLakeError(f"set {_SETTING} to a folder that every executor can reach")
 

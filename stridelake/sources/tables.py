@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stridelake import schemas
+from stridelake.sources import files
 
 TABLE_SCHEMAS = {
     "activity_rows": schemas.RAW_ACTIVITY,
@@ -25,6 +26,9 @@ TABLE_SCHEMAS = {
 # About this much stored input makes one micro-batch, which bounds the work that a failure can undo.
 BYTES_PER_BATCH = 1 << 40
 
+# By default Spark cuts no file into pieces smaller than this.
+_SMALLEST_SPLIT = 4 << 20
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Where a source table lies; it may be one file or a folder of files."""
@@ -36,6 +40,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """`read_table` for copying. A table too small to split among the cores is dealt out, and so is its copy."""
+    rows, cores = read_table(spark, tables_dir, name), spark.sparkContext.defaultParallelism
+    is_small = files.size_in_bytes(spark, table_path(tables_dir, name)) < cores * _SMALLEST_SPLIT
+    return rows.repartition(cores) if is_small else rows
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A source table as a stream of its files, in batches of bounded size and in no particular order."""
     # A stream's path must be a folder or a pattern, and a pattern matches a single file as well.

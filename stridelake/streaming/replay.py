@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stridelake.sources import files
 from stridelake.sources.batch_folder import tail_folder
 from stridelake.sources.scratch import scratch_root
-from stridelake.sources.tables import BYTES_PER_BATCH, read_table, table_path
+from stridelake.sources.tables import BYTES_PER_BATCH, read_spread, table_path
 from stridelake.streaming.runtime import StreamGroup
 
 MIN_SLICES = 2
@@ -39,7 +39,7 @@ class Replay:
     def of_table(cls, spark: SparkSession, tables_dir: str, name: str, position: Column | None = None) -> Replay:
         """Replay a source table in as many slices as its size calls for."""
         size = files.size_in_bytes(spark, table_path(tables_dir, name))
-        return cls(read_table(spark, tables_dir, name), max(MIN_SLICES, math.ceil(size / BYTES_PER_BATCH)), position)
+        return cls(read_spread(spark, tables_dir, name), max(MIN_SLICES, math.ceil(size / BYTES_PER_BATCH)), position)
 
     def stream(self) -> DataFrame:
         """The rows delivered so far and from now on."""
@@ -51,7 +51,6 @@ class Replay:
 
     def deliver(self, name: str) -> None:
         """Let one slice arrive, all of it at once."""
-        files.make_folder(self._spark, f"{self._folder}/delivered")
         files.rename(self._spark, f"{self._folder}/waiting/{name}", f"{self._folder}/delivered/{name}")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stridelake.errors import LayerFailed
-from stridelake.session import default_settings, listing_settings
+from stridelake.session import default_settings, sizing_settings
 from stridelake.sources.batch_folder import append_batch
 
 # Process what is there, then end.
@@ -49,7 +49,7 @@ class Layer:
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         if self.trigger:
             writer = writer.trigger(**self.trigger)
-        with default_settings(spark, {**_STATE_SETTINGS, **listing_settings(spark)}):
+        with default_settings(spark, {**_STATE_SETTINGS, **sizing_settings(spark)}):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 

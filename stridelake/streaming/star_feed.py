@@ -23,15 +23,14 @@ from stridelake.streaming.runtime import Layer
 
 
 def _upsert_users(users: ParquetTable, seen: DataFrame) -> None:
-    users.recover(seen.sparkSession)
-    users.rewrite(star.merged_users(users.read(seen.sparkSession), star.user_dimension(seen)))
+    users.replace(star.merged_users(users.read_for_update(seen.sparkSession), star.user_dimension(seen)))
 
 
 def add_reports(bronze: DataFrame, warehouse: Warehouse) -> None:
     """Add the user-days that the activity fact lacks. Dimensions go first, so the keys hold even after a crash."""
     fact = warehouse.table(star.FACT_ACTIVITY)
     with cached(star.activity_fact(first_reports(bronze))) as candidates:
-        known = fact.read(bronze.sparkSession).where(fact.in_partitions_of(candidates))
+        known = fact.read_for_update(bronze.sparkSession).where(fact.in_partitions_of(candidates))
         seen = star.with_activity_date(candidates)
         side_by_side(
             bronze.sparkSession,

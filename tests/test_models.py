@@ -312,8 +312,15 @@ def test_planted_faults_rank_first_with_their_cause(spark):
     for day in range(40):
         rows += [day_of("metres", day, usual_steps(), 1000), day_of("frozen", day, 7321)]
         rows += [day_of("typist", day, usual_steps() // 500 * 500), *[day_of("gym", day, usual_steps()) for _ in range(5)]]
+    rows += [day_of("overflow", day, usual_steps() if day else 65_535) for day in range(40)]
     ranked = faults.suspect_accounts(frame(spark, typed_ddl(ACTIVITY_FIELDS), rows)).sort("suspicion_rank").collect()
-    causes = {"metres": "faulty", "frozen": "faulty", "typist": "hand-fed", "gym": "shared"}
-    assert {row.user_id: row.suspected_cause for row in ranked[:4]} == causes
-    assert [row.suspected_cause for row in ranked[4:]] == [None] * 150
+    causes = {"metres": "faulty", "frozen": "faulty", "overflow": "faulty", "typist": "hand-fed", "gym": "shared"}
+    assert {row.user_id: row.suspected_cause for row in ranked[:5]} == causes
+    assert [row.suspected_cause for row in ranked[5:]] == [None] * 150
     assert all(row.suspicion_rank == 1 + sum(other.suspicion > row.suspicion for other in ranked) for row in ranked)
+
+
+def test_the_account_with_most_reports_is_recognised_as_shared(spark, sample_dir):
+    busiest, _ = inputs.exported_activity(spark, sample_dir).groupBy("user_id").count().sort(F.desc("count")).first()
+    shared = queries.faulty_tracker_detection(spark, sample_dir).where("suspected_cause = 'shared'")
+    assert_rows(shared.select("user_id", "suspicion_rank"), [(busiest, 1)])

@@ -16,6 +16,7 @@ from stridelake.plans.merging import merge_users, upsert_fact
 from stridelake.plans.star_reports import weekday_report
 from stridelake.plans.warehouse import Warehouse, create_tables, load_star, publish_star, update_star
 from stridelake.schemas import BRONZE, RAW_SLEEP, STORED_SLEEP, STORED_USERS
+from stridelake.sources import files
 from stridelake.sources.parquet_table import ParquetTable
 from stridelake.streaming.star_feed import add_reports
 from tests.building import frame, report
@@ -120,24 +121,31 @@ def test_an_upsert_rewrites_only_its_dates_and_can_be_repeated(spark, sleep_fact
     assert set(Path(sleep_fact.path, "date_key=0").iterdir()) == untouched
 
 
-def test_an_upsert_that_dies_in_mid_overwrite_loses_no_row(spark, sleep_fact, monkeypatch):
-    def die_after_dropping_old_files(*_, **__):
-        for file in Path(sleep_fact.path, "date_key=20240101").iterdir():
-            file.unlink()
-        raise OSError("lost the cluster")
+@pytest.mark.parametrize("renames", range(5))
+def test_an_upsert_that_dies_at_any_step_loses_no_row(spark, sleep_fact, monkeypatch, renames):
+    rename, allowed = files.rename, iter(range(renames))
+
+    def rename_or_die(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("lost the cluster")
+        rename(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(ParquetTable, "_write", die_after_dropping_old_files)
+        patch.setattr(files, "rename", rename_or_die)
         upsert_fact(sleep_fact, frame(spark, STORED_SLEEP, NEW_NIGHTS))
 
-    correction = ("a_20240101", "a", 20240101, 2, 500, 520)
-    for rows in (NEW_NIGHTS, [correction], []):
-        upsert_fact(sleep_fact, frame(spark, STORED_SLEEP, rows))
-    assert_rows(sleep_fact.read(spark), [correction, NEW_NIGHTS[1], *KEPT_NIGHTS])
+    upsert_fact(sleep_fact, frame(spark, STORED_SLEEP, NEW_NIGHTS))
+    assert_rows(sleep_fact.read(spark), NEW_NIGHTS + KEPT_NIGHTS)
 
 
-def test_a_rewrite_that_fails_while_computing_leaves_the_table_alone(spark, sleep_fact):
+def test_a_replacement_that_fails_while_computing_leaves_the_table_alone(spark, sleep_fact):
     with pytest.raises(Exception, match="bad input"):
-        sleep_fact.rewrite(sleep_fact.read(spark).withColumn("sleep_id", F.raise_error("bad input").cast("string")))
-    sleep_fact.recover(spark)
-    assert_rows(sleep_fact.read(spark), OLD_NIGHTS + KEPT_NIGHTS)
+        sleep_fact.replace(sleep_fact.read(spark).withColumn("sleep_id", F.raise_error("bad input").cast("string")))
+    assert_rows(sleep_fact.read_for_update(spark), OLD_NIGHTS + KEPT_NIGHTS)
+
+
+def test_replaced_rows_are_kept_beside_the_table(spark, sleep_fact, warehouse):
+    sleep_fact.replace(frame(spark, STORED_SLEEP, NEW_NIGHTS))
+    (earlier,) = Path(warehouse.root, "_superseded", "fact_sleep").iterdir()
+    assert_rows(ParquetTable(str(earlier), STORED_SLEEP, "date_key").read(spark), OLD_NIGHTS + KEPT_NIGHTS)
+    assert_rows(sleep_fact.read(spark), NEW_NIGHTS)
