@@ -128,7 +128,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master URL; left to spark-submit by default")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def job(run: Callable[[SparkSession, Namespace], None], *positionals: str, parents: Sequence = ()) -> ArgumentParser:
+    def job(run: Callable, *positionals: str, parents: Sequence[ArgumentParser] = ()) -> ArgumentParser:
         command = jobs.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__, parents=parents)
         command.set_defaults(run=run)
         for name in positionals:

@@ -134,7 +134,7 @@ def suspect_accounts(activity: DataFrame, false_alarms: float = 0.01) -> DataFra
     account_count, *usual_rates = accounts.agg(F.count("*"), *rates).first()
     surprises = {symptom: _surprise(symptom, rate or 0.0) for symptom, rate in zip(_SYMPTOMS, usual_rates)}
     evidence = [
-        F.struct(sum((surprises[symptom] for symptom in symptoms), F.lit(0.0)).alias("weight"), F.lit(cause).alias("cause"))
+        F.struct(sum(surprises[symptom] for symptom in symptoms).alias("weight"), F.lit(cause).alias("cause"))
         for cause, symptoms in CAUSES.items()
     ]
     threshold = math.log(max(account_count, 1) * len(_SYMPTOMS) / false_alarms)

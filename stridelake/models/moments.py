@@ -28,7 +28,8 @@ def symmetric_matrix(upper_triangle: Sequence[float], size: int) -> np.ndarray:
 
 def weighted_sum(columns: Sequence[Column], weights: Sequence[float], constant: float = 0.0) -> Column:
     """A linear function of the columns as a plain expression."""
-    return sum((column * float(weight) for column, weight in zip(columns, weights, strict=True)), F.lit(float(constant)))
+    terms = (column * float(weight) for column, weight in zip(columns, weights, strict=True))
+    return sum(terms, F.lit(float(constant)))
 
 
 class Moments(NamedTuple):
@@ -63,7 +64,9 @@ def moments(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
         F.array(*[F.covar_pop(a, b) for a, b in combinations_with_replacement(columns, 2)]),
         F.array(*map(varies, columns)),
     ).first()
-    return Moments(count, np.array(mean), symmetric_matrix(covariance, len(columns)), np.array(spread)) if count else None
+    if not count:
+        return None
+    return Moments(count, np.array(mean), symmetric_matrix(covariance, len(columns)), np.array(spread))
 
 
 def principal_components(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -105,7 +105,8 @@ def sleep_estimates(activity_days: DataFrame, sleep_days: DataFrame, hold_out_ev
         "weekend": _on_weekend().cast("double"),
         "exertion": clip(or_zero(F.col("level") - F.avg("level").over(user)), -2.0, 2.0),
     }
-    examples = materialize(days.withColumns(features).select(*USER_DAY, "tracked", "held_out_minutes", "known", *features))
+    kept = (*USER_DAY, "tracked", "held_out_minutes", "known", *features)
+    examples = materialize(days.withColumns(features).select(*kept))
     surplus = learn_estimate(examples.where(known.isNotNull()), list(features), known, baseline=F.col("habit"))
     estimate = clip(_USUAL_SLEEP_MINUTES + surplus, 0.0, float(MINUTES_PER_DAY))
     return examples.where(F.col("tracked") & known.isNull()).select(
@@ -169,6 +170,7 @@ def step_forecasts(
     days_back = [0, *range(horizon, horizon + 7 * training_weeks, 7)]
     age = F.col("age")
     steps = F.when(age >= 0, _worn_steps())
+    actuals = [F.max(F.when(age == -ahead, F.col("total_steps"))) for ahead in range(1, horizon + 1)]
     users = (
         snapshots(step_days, as_of, days_back, past=2 * active_within, future=horizon)
         .groupBy("user_id", "days_back")
@@ -180,7 +182,7 @@ def step_forecasts(
             F.avg(F.log(steps)).alias("long_run"),
             F.avg(F.when(_on_weekend(), F.log(steps))).alias("weekends"),
             F.avg(F.when(~_on_weekend(), F.log(steps))).alias("weekdays"),
-            F.array(*[F.max(F.when(age == -ahead, F.col("total_steps"))) for ahead in range(1, horizon + 1)]).alias("actuals"),
+            F.array(*actuals).alias("actuals"),
         )
         .where(F.col("recent_days") > 0)
     )

@@ -34,7 +34,9 @@ def dropped_corrections(bronze: DataFrame) -> DataFrame:
         F.count("*").alias("valid_rows"), F.min(report).alias("kept"), F.max(report).alias("latest")
     )
     shown = {"at": "kafka_timestamp", "steps": "total_steps", "calories": "calories"}
-    figures = [F.col(side)[field].alias(f"{side}_{name}") for side in ("kept", "latest") for name, field in shown.items()]
+    figures = [
+        F.col(side)[field].alias(f"{side}_{name}") for side in ("kept", "latest") for name, field in shown.items()
+    ]
     return (
         days.select(*USER_DAY, "valid_rows", *figures)
         .withColumn("missed_steps", F.col("latest_steps") - F.col("kept_steps"))
@@ -77,7 +79,8 @@ def reconcile(export: DataFrame, bronze: DataFrame) -> DataFrame:
     )
     user_days = sides[0].unionByName(sides[1]).groupBy(*USER_DAY).agg(outcome.alias("outcome"))
     outcomes = ("export_only", "bronze_only", "same_steps", "other_steps")
-    return user_days.groupBy("activity_date").agg(*[F.count_if(F.col("outcome") == name).alias(name) for name in outcomes])
+    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in outcomes]
+    return user_days.groupBy("activity_date").agg(*counts)
 
 
 def column_quality(raw: DataFrame) -> DataFrame:
@@ -181,5 +184,6 @@ def layer_accounts(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> Dat
     return (
         landed.join(kept, "arrival_date", "full")
         .fillna(0)
-        .select("arrival_date", "bronze_rows", "rejected_rows", duplicates.alias("duplicate_rows"), "silver_rows", "gold_steps")
+        .withColumn("duplicate_rows", duplicates)
+        .select("arrival_date", "bronze_rows", "rejected_rows", "duplicate_rows", "silver_rows", "gold_steps")
     )

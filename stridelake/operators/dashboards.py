@@ -83,7 +83,9 @@ def sleep_coverage(activity: DataFrame, dated_sleep: DataFrame) -> DataFrame:
     )
 
 
-def user_profiles(users: DataFrame, activity_days: DataFrame, sleep_days: DataFrame, goal: int = STEP_GOAL) -> DataFrame:
+def user_profiles(
+    users: DataFrame, activity_days: DataFrame, sleep_days: DataFrame, goal: int = STEP_GOAL
+) -> DataFrame:
     """One row for each user of the dimension: tenure, typical and best steps, goal days and sleep."""
     steps = F.col("total_steps")
     best_then_earliest = F.when(steps.isNotNull(), F.struct(steps, -F.unix_date("activity_date")))
@@ -140,4 +142,6 @@ def weekly_retention(users: DataFrame, activity_fact: DataFrame) -> DataFrame:
     )
     sizes = cohorts.groupBy("cohort_week").agg(F.count("*").alias("cohort_users"))
     retention = (F.col("active_users") / F.col("cohort_users")).alias("retention")
-    return active.join(sizes, "cohort_week").select("cohort_week", "weeks_since", "cohort_users", "active_users", retention)
+    return active.join(sizes, "cohort_week").select(
+        "cohort_week", "weeks_since", "cohort_users", "active_users", retention
+    )

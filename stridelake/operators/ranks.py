@@ -26,7 +26,7 @@ def _band(value: Column) -> Column:
 
 
 def value_counts(rows: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
-    """The `weight` (number of rows) of each `value` in each group. Nulls stay with weight 0, and so keep their group."""
+    """The `weight` (number of rows) of each `value` in each group. Nulls stay, weightless, to keep their group."""
     return rows.select(*by, value.alias("value")).groupBy(*by, "value").agg(F.count("value").alias("weight"))
 
 

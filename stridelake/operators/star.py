@@ -114,7 +114,8 @@ def distinct_users(stored: DataFrame) -> DataFrame:
 
 def date_dimension(seen: DataFrame) -> DataFrame:
     """The rows of `dim_date`: every date from the first to the last `activity_date`."""
-    span = seen.agg(F.min(F.unix_date("activity_date")).alias("first"), F.max(F.unix_date("activity_date")).alias("last"))
+    day_number = F.unix_date("activity_date")
+    span = seen.agg(F.min(day_number).alias("first"), F.max(day_number).alias("last"))
     date = F.date_from_unix_date("day")
     return span.select(F.explode(F.sequence("first", "last")).alias("day")).select(
         date_key(date).alias("date_key"),

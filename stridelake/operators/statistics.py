@@ -84,8 +84,9 @@ class Distribution(NamedTuple):
 
 def _sum_by_slot(amounts: DataFrame, slots: int) -> DataFrame:
     """The total `amount` of each `slot` from 0 up, those without rows included."""
-    zeros = amounts.sparkSession.range(slots, numPartitions=1).select(F.col("id").alias("slot"), F.lit(0).alias("amount"))
-    return amounts.unionByName(zeros).groupBy(F.col("slot").cast("int").alias("slot")).agg(F.sum("amount").alias("amount"))
+    zeros = amounts.sparkSession.range(slots, numPartitions=1).toDF("slot").withColumn("amount", F.lit(0))
+    slot = F.col("slot").cast("int").alias("slot")
+    return amounts.unionByName(zeros).groupBy(slot).agg(F.sum("amount").alias("amount"))
 
 
 def histogram(distribution: Distribution, bins: int = HISTOGRAM_BINS) -> DataFrame:

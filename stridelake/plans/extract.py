@@ -66,4 +66,5 @@ def export_wellness(
 def read_extract(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """A written extract as a typed table."""
     text = read_csv(spark, path, EXTRACT_FIELDS, multiline=multiline)
-    return text.select(*[F.col(column).cast(sql_type) for column, _, sql_type in EXTRACT_FIELDS if column in text.columns])
+    types = {field.column: field.sql_type for field in EXTRACT_FIELDS}
+    return text.select(*[F.col(column).cast(types[column]) for column in text.columns])

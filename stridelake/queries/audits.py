@@ -27,7 +27,8 @@ layouts AS (
 placed AS (
     SELECT *, [list_position(header, name) FOR name IN expected IF list_contains(header, name)] AS places FROM layouts)
 SELECT p.file_path,
-    coalesce(array_to_string([name FOR name IN expected IF NOT list_contains(header, name)], ','), '') AS missing_columns,
+    coalesce(array_to_string([name FOR name IN expected IF NOT list_contains(header, name)], ','), '')
+        AS missing_columns,
     coalesce(array_to_string([name FOR name IN header IF NOT list_contains(expected, name)], ','), '') AS extra_columns,
     places <> list_sort(places) AS reordered,
     count(fields) AS record_count,

@@ -13,11 +13,12 @@ from stridelake.sources.tables import read_table
 
 
 def _extract_sql(activity: str) -> str:
-    segment = sql.step_class_sql("avg(total_steps) OVER (PARTITION BY user_id)")
     return f"""
-    SELECT user_id, activity_date, total_steps, calories, very_active_minutes, lightly_active_minutes, sedentary_minutes,
-        coalesce(s.total_minutes_asleep, 0) AS total_minutes_asleep, coalesce(s.total_time_in_bed, 0) AS total_time_in_bed,
-        CASE WHEN user_id IS NOT NULL THEN {segment} END AS user_segment,
+    SELECT user_id, activity_date, total_steps, calories,
+        very_active_minutes, lightly_active_minutes, sedentary_minutes,
+        coalesce(s.total_minutes_asleep, 0) AS total_minutes_asleep,
+        coalesce(s.total_time_in_bed, 0) AS total_time_in_bed,
+        CASE WHEN user_id IS NOT NULL THEN {sql.USER_SEGMENT} END AS user_segment,
         {sql.composite_score_sql("coalesce(s.total_minutes_asleep, 0)")} AS wellness_score
     FROM {activity} LEFT JOIN daily_sleep s USING (user_id, activity_date)
     """
@@ -77,7 +78,8 @@ days AS (
 SELECT coalesce(month, 'All') AS year_month, coalesce(level, 'All') AS activity_level, count(*) AS user_days,
     count(DISTINCT user_id) AS user_count, count(*) FILTER (total_steps >= 10000) AS goal_days,
     sum(total_steps)::BIGINT AS total_steps, sum(total_distance) AS total_distance, sum(calories) AS calories,
-    sum(very_active_minutes)::BIGINT AS very_active_minutes, sum(fairly_active_minutes)::BIGINT AS fairly_active_minutes,
+    sum(very_active_minutes)::BIGINT AS very_active_minutes,
+    sum(fairly_active_minutes)::BIGINT AS fairly_active_minutes,
     sum(lightly_active_minutes)::BIGINT AS lightly_active_minutes, sum(sedentary_minutes)::BIGINT AS sedentary_minutes
 FROM days GROUP BY CUBE (month, level) HAVING count(*) > 0
 """
@@ -92,7 +94,8 @@ def wellness_score_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
 SCORE_COMPARISON_SQL = f"""
 WITH {sql.ACTIVITY_DAYS}, {sql.SLEEP_DAYS},
 scores AS (
-    SELECT {sql.ACTIVITY_SCORE} AS activity, {sql.composite_score_sql("coalesce(total_minutes_asleep, 0)")} AS composite,
+    SELECT {sql.ACTIVITY_SCORE} AS activity,
+        {sql.composite_score_sql("coalesce(total_minutes_asleep, 0)")} AS composite,
         {sql.steps_sleep_score_sql()} AS steps_sleep
     FROM activity_days LEFT JOIN sleep_days USING (user_id, activity_date) WHERE activity + composite IS NOT NULL)
 """ + " UNION ALL ".join(
@@ -127,10 +130,8 @@ def user_wellness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-_USERS = "users AS (SELECT user_id, min(first_seen_date) AS first_seen_date FROM stored_users WHERE user_id IS NOT NULL GROUP BY 1)"
-
 USER_PROFILES_SQL = f"""
-WITH {sql.STEP_DAYS}, {sql.SLEEP_DAYS}, {_USERS},
+WITH {sql.STEP_DAYS}, {sql.SLEEP_DAYS}, {sql.USERS},
 activity AS (
     SELECT user_id, count(*) AS days, max(activity_date) AS last_tracked_date, avg(total_steps) AS mean_steps,
         quantile_cont(total_steps::DOUBLE, 0.5) AS median_steps, count(*) FILTER (total_steps >= 10000) AS goals
@@ -138,7 +139,9 @@ activity AS (
 best AS (
     SELECT user_id, total_steps AS best_steps, activity_date AS best_date FROM step_days
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY total_steps DESC, activity_date) = 1),
-sleep AS (SELECT user_id, count(total_minutes_asleep) AS slept, avg(total_minutes_asleep) AS asleep FROM sleep_days GROUP BY 1)
+sleep AS (
+    SELECT user_id, count(total_minutes_asleep) AS slept, avg(total_minutes_asleep) AS asleep
+    FROM sleep_days GROUP BY 1)
 SELECT user_id, first_seen_date, coalesce(days, 0) AS tracked_days, last_tracked_date, mean_steps, median_steps,
     best_steps, best_date, coalesce(goals, 0) AS goal_days, coalesce(slept, 0) AS nights, asleep AS mean_minutes_asleep
 FROM users LEFT JOIN activity USING (user_id) LEFT JOIN best USING (user_id) LEFT JOIN sleep USING (user_id)
@@ -183,7 +186,7 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 COHORT_RETENTION_SQL = f"""
-WITH {sql.STEP_DAYS}, {_USERS},
+WITH {sql.STEP_DAYS}, {sql.USERS},
 cohorts AS (
     SELECT user_id, date_trunc('week', first_seen_date)::DATE AS cohort_week,
         count(*) OVER (PARTITION BY cohort_week) AS cohort_users

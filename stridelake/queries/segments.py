@@ -53,7 +53,8 @@ FROM ({STEP_SEGMENTS_SQL}) JOIN ({ENGAGEMENT_SEGMENTS_SQL}) USING (user_id) GROU
 
 def segment_refresh_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every user's all-history segment, refreshed with newly arrived days, and list those that change."""
-    refreshed = segments.refreshed_segments(inputs.step_days(spark, tables_dir), inputs.cleaned_bronze(spark, tables_dir))
+    old_days, new_days = inputs.step_days(spark, tables_dir), inputs.cleaned_bronze(spark, tables_dir)
+    refreshed = segments.refreshed_segments(old_days, new_days)
     return segments.changed_segments(write_and_reopen(refreshed, run_folder(spark, "user_segments")))
 
 
@@ -78,7 +79,8 @@ def segment_monthly_transitions(spark: SparkSession, tables_dir: str) -> DataFra
 MONTHLY_TRANSITIONS_SQL = f"""
 WITH {sql.STEP_DAYS},
 months AS (
-    SELECT user_id, date_trunc('month', activity_date)::DATE AS month, {sql.step_class_sql("avg(total_steps)")} AS segment
+    SELECT user_id, date_trunc('month', activity_date)::DATE AS month,
+        {sql.step_class_sql("avg(total_steps)")} AS segment
     FROM step_days GROUP BY 1, 2)
 SELECT a.month AS from_month, a.segment AS from_segment, coalesce(b.segment, 'Absent') AS to_segment,
     count(*) AS user_count, count(*) / sum(count(*)) OVER (PARTITION BY a.month, a.segment) AS move_share

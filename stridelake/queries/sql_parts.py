@@ -1,14 +1,10 @@
-"""Building blocks of the DuckDB statements that restate the named queries, and against which they are tested.
-
-Functions give expressions. Constants give common table expressions over the source tables.
-"""
+"""Building blocks of the DuckDB statements that restate the named queries, and against which they are tested."""
 
 from __future__ import annotations
 
 from stridelake.schemas import ACTIVITY_FIELDS, MEASURES, MESSAGE_FIELDS, SLEEP_MEASURES
 
 MEASURE_LIST = ", ".join(MEASURES)
-SLEEP_MEASURE_LIST = ", ".join(SLEEP_MEASURES)
 
 
 def typed_sql(text: str, sql_type: str) -> str:
@@ -35,12 +31,14 @@ def date_key_sql(date: str = "activity_date") -> str:
 
 def step_class_sql(steps: str, top: str = "Power User") -> str:
     """The segment of mean steps or, with another top class, the level of a day."""
-    return f"CASE WHEN {steps} < 5000 THEN 'Sedentary' WHEN {steps} < 10000 THEN 'Active' WHEN {steps} >= 10000 THEN '{top}' END"
+    return f"""CASE WHEN {steps} < 5000 THEN 'Sedentary' WHEN {steps} < 10000 THEN 'Active'
+        WHEN {steps} >= 10000 THEN '{top}' END"""
 
 
 def engagement_sql(minutes: str) -> str:
     """The engagement of mean active minutes."""
-    return f"CASE WHEN {minutes} < 180 THEN 'Low' WHEN {minutes} < 240 THEN 'Medium' WHEN {minutes} >= 240 THEN 'High' END"
+    return f"""CASE WHEN {minutes} < 180 THEN 'Low' WHEN {minutes} < 240 THEN 'Medium'
+        WHEN {minutes} >= 240 THEN 'High' END"""
 
 
 def pearson_sql(x: str, y: str) -> str:
@@ -58,6 +56,7 @@ def steps_sleep_score_sql(asleep: str = "coalesce(total_minutes_asleep, 0)") ->
     return f"(total_steps / 10000 * 0.5 + {asleep} / 60 / 8 * 0.5) * 100"
 
 
+USER_SEGMENT = step_class_sql("avg(total_steps) OVER (PARTITION BY user_id)")
 ACTIVITY_SCORE = "total_steps / 10000 * 50 + (1440 - sedentary_minutes::BIGINT) / 480 * 50"
 ACTIVE_MINUTES = "very_active_minutes::BIGINT + fairly_active_minutes + lightly_active_minutes"
 ARRIVAL_DATE = "make_timestamp(epoch_us(kafka_timestamp))::DATE"
@@ -78,7 +77,8 @@ def cleaned_sql(source: str, condition: str = "true", order: str | None = None)
     order = order or ", ".join(f"{column} NULLS FIRST" for column in ("kafka_timestamp", *MEASURES))
     return f"""{typed_rows_sql("reports", source)},
     valid AS (SELECT * FROM reports WHERE {IS_VALID} AND {condition}),
-    silver AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY user_id, activity_date ORDER BY {order}) = 1)"""
+    silver AS (
+        SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY user_id, activity_date ORDER BY {order}) = 1)"""
 
 
 def _stored_days_sql(name: str, table: str, measures: tuple[str, ...]) -> str:
@@ -90,6 +90,8 @@ def _stored_days_sql(name: str, table: str, measures: tuple[str, ...]) -> str:
 
 EXPORT = typed_rows_sql("export", "activity_rows")
 SILVER = cleaned_sql("bronze_activity")
+USERS = """users AS (
+    SELECT user_id, min(first_seen_date) AS first_seen_date FROM stored_users WHERE user_id IS NOT NULL GROUP BY 1)"""
 ACTIVITY_DAYS = _stored_days_sql("activity_days", "stored_activity", MEASURES)
 STEP_DAYS = f"{ACTIVITY_DAYS}, step_days AS (SELECT * FROM activity_days WHERE total_steps IS NOT NULL)"
 SLEEP_DAYS = _stored_days_sql("sleep_days", "stored_sleep", SLEEP_MEASURES)
@@ -99,15 +101,17 @@ DAILY_SLEEP = f"""dated_sleep AS (
     SELECT *, CASE
         WHEN regexp_full_match(sleep_day, '[0-9/]+( (0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M)?')
         THEN {typed_sql("split_part(sleep_day, ' ', 1)", "date")}
-        WHEN regexp_full_match(sleep_day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
+        WHEN regexp_full_match(sleep_day, '[0-9]{{4}}(-[0-9]{{2}}){{2}}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
             AND NOT starts_with(sleep_day, '0000')
         THEN TRY_CAST(left(sleep_day, 10) AS DATE) END AS activity_date
     FROM sleep_rows WHERE user_id <> '' AND activity_date IS NOT NULL),
     daily_sleep AS (SELECT user_id, activity_date, {_SLEEP_TOTALS} FROM dated_sleep GROUP BY ALL)"""
 
-_MESSAGE_FIELDS = ", ".join(f"json_extract_string(body, '$.{field.header}') AS {field.column}" for field in MESSAGE_FIELDS)
+_MESSAGE_FIELDS = ", ".join(f"json_extract_string(body, '$.{key}') AS {column}" for column, key, _ in MESSAGE_FIELDS)
 DECODED = f"""texts AS (SELECT *, TRY(decode(payload)) AS text FROM topic_messages),
-    bodies AS (SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^[[:space:]]*[{{]') THEN text END AS body FROM texts),
+    bodies AS (
+        SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^[[:space:]]*[{{]') THEN text END AS body
+        FROM texts),
     decoded AS (SELECT *, {_MESSAGE_FIELDS} FROM bodies)"""
 
 CSV_LINES = """csv_lines AS (
@@ -118,6 +122,7 @@ CSV_LINES = """csv_lines AS (
                 THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"') ELSE field END) AS fields
     FROM (
         SELECT *, list_filter(
-            regexp_split_to_array(regexp_replace(csv_text, '^' || chr(65279), ''), '\\r?\\n'), lambda line: line <> '') AS lines
+            regexp_split_to_array(regexp_replace(csv_text, '^' || chr(65279), ''), '\\r?\\n'),
+            lambda line: line <> '') AS lines
         FROM activity_files)),
     csv_headers AS (SELECT file_path, fields AS header FROM csv_lines WHERE record_number = 0)"""

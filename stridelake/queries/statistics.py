@@ -45,7 +45,7 @@ def silver_stats_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SILVER_STATS_BY_SEGMENT_SQL = f"""
 WITH {sql.SILVER},
-segmented AS (SELECT *, {sql.step_class_sql("avg(total_steps) OVER (PARTITION BY user_id)")} AS user_segment FROM silver)
+segmented AS (SELECT *, {sql.USER_SEGMENT} AS user_segment FROM silver)
 {_summary_sql("segmented", HEADLINE_MEASURES, "user_segment")}
 """
 
@@ -81,7 +81,8 @@ FROM bins LEFT JOIN binned ON bin = bin_index GROUP BY ALL
 
 def steps_kernel_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The smooth density curve of daily steps that is drawn over the histogram."""
-    return statistics.kernel_density(_step_distribution(spark, tables_dir)).withColumnRenamed("grid_value", "grid_steps")
+    curve = statistics.kernel_density(_step_distribution(spark, tables_dir))
+    return curve.withColumnRenamed("grid_value", "grid_steps")
 
 
 STEPS_DENSITY_SQL = f"""

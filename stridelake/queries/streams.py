@@ -20,6 +20,7 @@ from stridelake.sources.topic import FolderTopic
 from stridelake.streaming import live_tables
 from stridelake.streaming.alerts import decode_alerts, start_goal_alerts
 from stridelake.streaming.lake import Lake, start_bronze, start_lake
+from stridelake.streaming.live_tables import LiveTable
 from stridelake.streaming.replay import Replay, play
 from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
 from stridelake.streaming.sessions import read_sessions, start_sessions
@@ -40,14 +41,14 @@ def _catch_up(name: str, query: StreamingQuery) -> None:
         streams.add(name, query)
 
 
-def _live_table(spark: SparkSession, tables_dir: str, source: str, table: live_tables.LiveTable, name: str) -> DataFrame:
+def _live_table(spark: SparkSession, tables_dir: str, source: str, table: LiveTable, name: str) -> DataFrame:
     """Keep a table current straight from a source, read in any order."""
     layer = _new_layer(spark, name)
     _catch_up(name, table.start(layer, stream_table(spark, tables_dir, source)))
     return table.read(spark, layer)
 
 
-def _live_table_over_silver(spark: SparkSession, tables_dir: str, table: live_tables.LiveTable, name: str) -> DataFrame:
+def _live_table_over_silver(spark: SparkSession, tables_dir: str, table: LiveTable, name: str) -> DataFrame:
     """Stream Bronze into Silver, and keep a table current from the Silver folder."""
     bronze, lake = _prepare(spark, tables_dir, "bronze_activity")
     with StreamGroup() as streams:
@@ -211,7 +212,9 @@ SLIDING_WEEK_SQL = f"""
 WITH {sql.SILVER}
 SELECT window_start, count(*) AS user_days, sum(w.total_steps)::BIGINT AS total_steps,
     count(*) FILTER (w.total_steps >= 10000) AS goal_days, avg(score) AS mean_wellness_score
-FROM (SELECT activity_date - unnest(range(7))::INTEGER AS window_start, total_steps, {sql.ACTIVITY_SCORE} AS score FROM silver) w
+FROM (
+    SELECT activity_date - unnest(range(7))::INTEGER AS window_start, total_steps, {sql.ACTIVITY_SCORE} AS score
+    FROM silver) w
 GROUP BY window_start
 """
 

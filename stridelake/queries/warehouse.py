@@ -47,8 +47,10 @@ dim_date AS (
     SELECT {sql.date_key_sql("day")} AS date_key, day AS full_date, dayname(day) AS day_name,
         isodow(day)::INTEGER AS day_of_week, monthname(day) AS month_name, month(day)::INTEGER AS month,
         year(day)::INTEGER AS year, isodow(day) > 5 AS is_weekend
-    FROM (SELECT unnest(generate_series(min(activity_date), max(activity_date), INTERVAL 1 DAY))::DATE AS day FROM seen)),
-fact_daily_activity AS (SELECT user_id || '_' || date_key AS activity_id, user_id, date_key, {sql.MEASURE_LIST} FROM kept),
+    FROM (
+        SELECT unnest(generate_series(min(activity_date), max(activity_date), INTERVAL 1 DAY))::DATE AS day FROM seen)),
+fact_daily_activity AS (
+    SELECT user_id || '_' || date_key AS activity_id, user_id, date_key, {sql.MEASURE_LIST} FROM kept),
 fact_sleep AS (
     SELECT user_id || '_' || date_key AS sleep_id, user_id, date_key,
         {", ".join(f"TRY_CAST({measure} AS INTEGER) AS {measure}" for measure in SLEEP_MEASURES)}
@@ -68,7 +70,8 @@ def star_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fact_totals_sql(table: str, measure: str) -> str:
-    return f"""SELECT '{table}', count(*), count(DISTINCT user_id), min(full_date), max(full_date), sum({measure})::DOUBLE, 0
+    return f"""
+    SELECT '{table}', count(*), count(DISTINCT user_id), min(full_date), max(full_date), sum({measure})::DOUBLE, 0
     FROM {table} JOIN dim_date USING (date_key)"""
 
 
@@ -133,12 +136,12 @@ def dim_user_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MERGED_USERS_SQL = f"""
-WITH {_STAR},
-stored AS (SELECT user_id, min(first_seen_date) AS first_seen_date FROM stored_users WHERE user_id IS NOT NULL GROUP BY ALL)
+WITH {_STAR}, {sql.USERS}
 SELECT user_id, least(s.first_seen_date, n.first_seen_date) AS first_seen_date,
     CASE WHEN s.user_id IS NULL THEN 'inserted'
-        WHEN n.first_seen_date < coalesce(s.first_seen_date, 'infinity') THEN 'updated' ELSE 'unchanged' END AS merge_action
-FROM stored s FULL JOIN dim_user n USING (user_id)
+        WHEN n.first_seen_date < coalesce(s.first_seen_date, 'infinity') THEN 'updated'
+        ELSE 'unchanged' END AS merge_action
+FROM users s FULL JOIN dim_user n USING (user_id)
 """
 
 
@@ -181,7 +184,8 @@ def _key_rules_sql(table: str, key: str) -> list[str]:
         rules["unknown_user"] = f"count(user_id) FILTER (user_id NOT IN ({known}))"
         rules["unknown_date"] = f"count(date_key) - count({sql.key_date_sql()})"
     return [
-        f"SELECT '{table}' AS table_name, '{rule}' AS rule_name, {count} AS violations, count(*) AS row_count FROM {table}"
+        f"""SELECT '{table}' AS table_name, '{rule}' AS rule_name, {count} AS violations, count(*) AS row_count
+        FROM {table}"""
         for rule, count in rules.items()
     ]
 

@@ -81,4 +81,5 @@ def start_bounded_silver(bronze: DataFrame, layer: Layer, cutoff: Cutoff = Cutof
 def start_late_reports(bronze: DataFrame, layer: Layer, cutoff: Cutoff = Cutoff()) -> StreamingQuery:
     """Append the valid reports that `start_bounded_silver` turns away, in Silver's layout."""
     untimely = valid_reports(bronze).where(~cutoff.on_time())
-    return layer.append_rows(untimely.withColumn("processing_timestamp", F.current_timestamp()).select(*_SILVER_COLUMNS))
+    stamped = untimely.withColumn("processing_timestamp", F.current_timestamp())
+    return layer.append_rows(stamped.select(*_SILVER_COLUMNS))

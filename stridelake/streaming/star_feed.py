@@ -47,5 +47,6 @@ def start_star_feed(bronze: DataFrame, layer: Layer) -> StreamingQuery:
 
 def activity_with_dimensions(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The activity fact joined with its user and its date; the calendar is small enough to broadcast at any scale."""
-    fact, users, dates = (warehouse.table(table).read(spark) for table in (star.FACT_ACTIVITY, star.DIM_USER, star.DIM_DATE))
+    tables = (star.FACT_ACTIVITY, star.DIM_USER, star.DIM_DATE)
+    fact, users, dates = (warehouse.table(table).read(spark) for table in tables)
     return fact.join(users, "user_id", "left").join(F.broadcast(dates), "date_key", "left")

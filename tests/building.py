@@ -33,7 +33,8 @@ _ARROW_TYPES = {
 def arrow_table(ddl: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows given as tuples, or as dicts in which absent columns are null."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, ddl: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
@@ -83,7 +84,8 @@ _USERS += ["caf\u00e9", "cafe\u0301", "\U0001f3c3", "\uff5e", "x" * 50, "\U0001f
 _BAD_DATES = [None, "", "2/30/2024", "2024-03-01", "3/1/24", " 3/1/2024", "13/1/2024", "1/1/0000", "3/1/2024 "]
 _ODD_INTEGERS = [None, "", "0", "-0", "-1", "+7", " 12\t", "12.5", "1e3", "\uff11", "2147483647", "2147483648", "1,234"]
 _ODD_DECIMALS = [None, "", "0", "-0.0", "-1", ".5", "5.", "1e3", "1e999", "NaN", "Infinity", "1d", "0x10", "1,5", " 2 "]
-_BAD_PAYLOADS = [None, b"", b" ", b"null", b"[1]", b'[{"Id": "u1"}]', b'{"Id": "u1"', b'{"Id": "u1"} x', b'{"Id": "\xff"}']
+_BAD_PAYLOADS = [None, b"", b" ", b"null", b"[1]", b'[{"Id": "u1"}]']
+_BAD_PAYLOADS += [b'{"Id": "u1"', b'{"Id": "u1"} x', b'{"Id": "\xff"}']
 _FIRST_DAY = date(2023, 12, 24)
 
 
@@ -105,7 +107,10 @@ def _raw_activity(rng: random.Random) -> dict:
     if rng.random() < 0.1:
         row["activity_date"] = rng.choice(_BAD_DATES)
     for column, _, sql_type in ACTIVITY_FIELDS[2:]:
-        usual = _steps(rng) if column == "total_steps" else rng.randrange(3) * 70 if sql_type == "int" else rng.randrange(4) * 99.5
+        if column == "total_steps":
+            usual = _steps(rng)
+        else:
+            usual = rng.randrange(3) * 70 if sql_type == "int" else rng.randrange(4) * 99.5
         odd = rng.choice(_ODD_INTEGERS if sql_type == "int" else _ODD_DECIMALS)
         row[column] = odd if rng.random() < 0.15 else str(usual)
     lag = timedelta(days=rng.choice([-2, -1, 0, 1, 1, 1, 7, 8, 31]), minutes=rng.choice([0, 0, 30, 60, 91, 1439]))
@@ -161,13 +166,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     messages = [message(offset // 3, row, offset % 3) for offset, row in enumerate(sent)]
     for row, payload in zip(messages, [*_BAD_PAYLOADS, b"{}"]):
         row["payload"] = payload
+    undecoded = {"kafka_timestamp": at("2024-01-01")}
     empty_files = [
         {"file_path": path, "modified_at": at("2024-02-01"), "csv_text": text}
         for path, text in (("empty.csv", ""), ("blank.csv", "\ufeff\r\n\n"))
     ]
     return {
         "activity_rows": with_repeats([_raw_activity(rng) for _ in range(500)]),
-        "bronze_activity": with_repeats([_raw_activity(rng) for _ in range(700)] + [{"kafka_timestamp": at("2024-01-01")}]),
+        "bronze_activity": with_repeats([*(_raw_activity(rng) for _ in range(700)), undecoded]),
         "sleep_rows": with_repeats([_raw_sleep(rng) for _ in range(400)]),
         "topic_messages": messages,
         "activity_files": [_csv_file(rng, number) for number in range(20)] + empty_files,

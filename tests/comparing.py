@@ -29,7 +29,7 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value) if isinstance(value, str) else str(value) for value in row if not isinstance(value, (int, float))]
+    exact = [(value is None, str(value)) for value in row if not isinstance(value, (int, float))]
     whole = [value for value in row if isinstance(value, int)]
     inexact = [math.inf if math.isnan(value) else float(f"{value:.9g}") for value in row if isinstance(value, float)]
     return exact, whole, inexact, [value is None for value in row]
@@ -50,7 +50,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    types = ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
+    return list(zip(table.schema.names, types))
 
 
 def assert_matches_sql(result: DataFrame, statement: str, tables_dir: str) -> None:

@@ -21,7 +21,8 @@ from tests.comparing import assert_matches_sql, assert_rows, tuples
 
 def test_fields_are_split_like_the_csv_module_does(spark):
     rng = random.Random(0)
-    lines = {"".join(rng.choices('a,," \\', k=rng.randrange(1, 12))) for _ in range(5000)} | {'"' + '""' * 20_000 + '",b'}
+    lines = {"".join(rng.choices('a,," \\', k=rng.randrange(1, 12))) for _ in range(5000)}
+    lines.add('"' + '""' * 20_000 + '",b')
     found = frame(spark, "line string", [(line,) for line in lines]).withColumn("fields", split_fields(F.col("line")))
     assert dict(tuples(found)) == {line: next(csv.reader([line])) for line in lines}
 

@@ -19,7 +19,7 @@ from tests.comparing import assert_rows, tuples
 
 
 def decoded(spark, payloads):
-    messages = frame(spark, MESSAGES, [(offset, 0, at("2024-03-01"), payload) for offset, payload in enumerate(payloads)])
+    messages = frame(spark, "topic_offset bigint, payload binary", enumerate(payloads))
     rows = decode_messages(messages).select("topic_offset", "well_formed", "user_id", "total_steps")
     return [row[1:] for row in sorted(tuples(rows))]
 
@@ -51,7 +51,8 @@ def test_very_deep_or_long_unknown_values_do_no_harm(spark):
 
 def test_a_malformed_payload_gives_none_of_its_fields(spark):
     good = b'{"Id": "u", "TotalSteps": "1"}'
-    payloads = [good[:-1], good + b"x", good + b"}", good + good, b"[" + good + b"]", good[:-1] + b",}", b"\xef\xbb\xbf" + good]
+    payloads = [good[:-1], good + b"x", good + b"}", good + good, b"[" + good + b"]"]
+    payloads += [good[:-1] + b",}", b"\xef\xbb\xbf" + good]
     payloads += [good.replace(b'"', b"'"), good.replace(b'"1"', b"NaN"), good.replace(b'"1"', b"01"), b"}", b"null"]
     payloads += [good.replace(b"u", b"\xc3"), good.replace(b"u", b"\n"), good.replace(b'u"', b"\\q")]
     assert decoded(spark, payloads) == [(False, None, None)] * len(payloads)
@@ -82,7 +83,11 @@ def strictly_decoded(payload: bytes):
 
 def test_decoding_agrees_with_python_on_mutated_payloads(spark):
     rng = random.Random(0)
-    seeds = [b'{"Id": "u1", "TotalSteps": "12"}', b'{"Id":"a\\"b","N":{"Id":[1,"}"]},"TotalSteps":1.50}', b'{"Id": [ 0 ]}']
+    seeds = [
+        b'{"Id": "u1", "TotalSteps": "12"}',
+        b'{"Id":"a\\"b","N":{"Id":[1,"}"]},"TotalSteps":1.50}',
+        b'{"Id": [ 0 ]}',
+    ]
     pieces = [bytes([byte]) for byte in b'{}[]":,\\ \n\t0.e-\xff'] + [b"", b"", b"null", b'"Id":', b'": "']
     payloads = []
     for _ in range(20_000):
@@ -106,7 +111,8 @@ def test_published_messages_decode_to_the_export_unchanged(spark, tmp_path):
     texts = [" padded ", 'say "hi"', "a,b", "two\r\nlines", "back\\slash", "\U0001f3c3", "007", "007", "", None]
     rows = [{field.column: text for field in ACTIVITY_FIELDS} for text in texts]
     write_csv(frame(spark, RAW_ACTIVITY, rows), str(tmp_path / "export"), ACTIVITY_FIELDS[::-1])
-    topic, clock = FolderTopic(str(tmp_path / "topic")), datetime(2024, 6, 1, 10, 30, tzinfo=timezone(timedelta(hours=2)))
+    topic = FolderTopic(str(tmp_path / "topic"))
+    clock = datetime(2024, 6, 1, 10, 30, tzinfo=timezone(timedelta(hours=2)))
 
     assert publish_export(spark, str(tmp_path / "export"), topic, clock, multiline=True) == len(texts)
 
@@ -143,7 +149,9 @@ def test_kafka_addresses_become_connector_options():
 
 
 def test_kafka_records_get_the_layout_of_a_folder_topic(spark):
-    layout = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    layout = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    )
     messages = from_kafka_records(frame(spark, layout, [(None, b"{}", "activity", 3, 17, at("2024-03-01"), 0)]))
     assert messages.dtypes == frame(spark, MESSAGES, []).dtypes
     assert_rows(messages, [(17, 3, at("2024-03-01"), b"{}")])

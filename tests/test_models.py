@@ -174,7 +174,8 @@ def test_phases_cover_each_day_once(spark, tables_dir):
         (lengths,) = phases.phase_lengths([days.total_steps.to_numpy(float)], 7, 3.0)
         for length, end in zip(lengths, accumulate(lengths)):
             phase = days.iloc[end - length : end]
-            expected.append((user, phase.activity_date.min(), phase.activity_date.max(), length, phase.total_steps.mean()))
+            dates = phase.activity_date
+            expected.append((user, dates.min(), dates.max(), length, phase.total_steps.mean()))
     assert_rows(queries.activity_change_points(spark, tables_dir), expected)
 
 
@@ -197,7 +198,9 @@ def test_clusters_are_settled_and_no_worse_than_the_fixed_segments(spark, tables
     assert_good_clusters(pandas_of(queries.user_behaviour_clusters(spark, tables_dir)), 3)
 
 
-@pytest.mark.parametrize("steps, count", [([100, 100, 200, 4000], 3), ([12_000, 12_000, 30_000], 2), ([1, 20_000, 20_001], 3)])
+@pytest.mark.parametrize(
+    "steps, count", [([100, 100, 200, 4000], 3), ([12_000, 12_000, 30_000], 2), ([1, 20_000, 20_001], 3)]
+)
 def test_all_clusters_are_used_although_step_segments_are_empty(spark, steps, count):
     layout = "user_id string, " + ", ".join(f"{measure} int" for measure in clusters.BEHAVIOUR_MEASURES)
     days = frame(spark, layout, [(str(user), value, 5, 5, 5) for user, value in enumerate(steps)])
@@ -205,7 +208,8 @@ def test_all_clusters_are_used_although_step_segments_are_empty(spark, steps, co
 
 
 def scrambled(days, condition, column="total_steps"):
-    return days.withColumn(column, F.when(condition, F.pmod(F.hash(*days.columns), 20_000) + 1).otherwise(F.col(column)))
+    noise = F.pmod(F.hash(*days.columns), 20_000) + 1
+    return days.withColumn(column, F.when(condition, noise).otherwise(F.col(column)))
 
 
 def test_goal_model_beats_the_base_rate(spark, large_dir):
@@ -220,7 +224,9 @@ def test_goal_model_beats_the_base_rate(spark, large_dir):
 def test_goal_model_does_not_look_ahead(spark, tables_dir):
     days, today = inputs.step_days(spark, tables_dir), F.lit(date(2024, 1, 20))
     before, after = (
-        predictions.goal_probabilities(rows, date(2024, 1, 15)).where(F.col("activity_date") <= today).drop("reached_goal")
+        predictions.goal_probabilities(rows, date(2024, 1, 15))
+        .where(F.col("activity_date") <= today)
+        .drop("reached_goal")
         for rows in (days, scrambled(days, F.col("activity_date") >= today))
     )
     assert_rows(after, tuples(before))
@@ -231,7 +237,8 @@ def test_sleep_model_beats_the_mean_on_held_out_nights(spark, large_dir):
     nights = inputs.sleep_days(spark, large_dir).where("total_minutes_asleep > 0 AND day(activity_date) % 5 != 0")
     unexplained = inputs.activity_days(spark, large_dir, ["total_steps"]).join(nights, nights.columns[:2], "left_anti")
     found = pandas_of(queries.missing_sleep_model(spark, large_dir))
-    errors = [found.held_out_minutes - guess for guess in (found.estimated_minutes, pandas_of(nights).iloc[:, 2].mean())]
+    guesses = (found.estimated_minutes, pandas_of(nights).total_minutes_asleep.mean())
+    errors = [found.held_out_minutes - guess for guess in guesses]
     assert len(found) == unexplained.count()
     assert np.sqrt((errors[0] ** 2).mean()) <= 0.85 * np.sqrt((errors[1] ** 2).mean())
 
@@ -311,7 +318,8 @@ def test_planted_faults_rank_first_with_their_cause(spark):
     rows = [day_of(f"sound{user}", day, usual_steps()) for user in range(150) for day in range(40)]
     for day in range(40):
         rows += [day_of("metres", day, usual_steps(), 1000), day_of("frozen", day, 7321)]
-        rows += [day_of("typist", day, usual_steps() // 500 * 500), *[day_of("gym", day, usual_steps()) for _ in range(5)]]
+        rows += [day_of("typist", day, usual_steps() // 500 * 500)]
+        rows += [day_of("gym", day, usual_steps()) for _ in range(5)]
     rows += [day_of("overflow", day, usual_steps() if day else 65_535) for day in range(40)]
     ranked = faults.suspect_accounts(frame(spark, typed_ddl(ACTIVITY_FIELDS), rows)).sort("suspicion_rank").collect()
     causes = {"metres": "faulty", "frozen": "faulty", "overflow": "faulty", "typist": "hand-fed", "gym": "shared"}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,19 +29,22 @@ def any_ansi_mode(request, configure):
 
 def test_integers(spark, any_ansi_mode):
     readable = {"0": 0, "-0": 0, "+7": 7, "007": 7, " \t12\r\n": 12, "-2147483648": -(2**31), "2147483647": 2**31 - 1}
-    unreadable = ["", " ", "+", "12.5", "12.0", "1e3", "1,234", "1 2", "2147483648", "\uff11", "\x001", "1\x7f", "1\xa0"]
+    unreadable = ["", " ", "+", "12.5", "12.0", "1e3", "1,234", "1 2", "2147483648"]
+    unreadable += ["\uff11", "\x001", "1\x7f", "1\xa0"]
     check(spark, "string", parsing.parse_integer, readable, unreadable)
 
 
 def test_decimals(spark, any_ansi_mode):
     readable = {"1": 1.0, ".5": 0.5, "5.": 5.0, "-2.5e-1": -0.25, "2.141E+03": 2141.0, " 3 ": 3.0, "1e308": 1e308}
-    unreadable = ["", ".", "e3", "1e", "1e999", "-1e999", "NaN", "Infinity", "inf", "1d", "1f", "0x1p3", "1,5", "2 kcal"]
+    unreadable = ["", ".", "e3", "1e", "1e999", "-1e999", "NaN", "Infinity", "inf"]
+    unreadable += ["1d", "1f", "0x1p3", "1,5", "2 kcal"]
     check(spark, "string", parsing.parse_decimal, readable, [*unreadable, "9" * 2500])
 
 
 def test_activity_dates(spark, any_ansi_mode):
     readable = {"3/5/2024": MARCH_5, "03/05/2024": MARCH_5, "2/29/2024": date(2024, 2, 29), "1/1/0001": date(1, 1, 1)}
-    unreadable = ["", "2/29/2023", "13/1/2024", "0/1/2024", "3/5/24", "003/5/2024", "2024-03-05", "3/5/2024\n", "1/1/0000"]
+    unreadable = ["", "2/29/2023", "13/1/2024", "0/1/2024", "1/1/0000"]
+    unreadable += ["3/5/24", "003/5/2024", "2024-03-05", "3/5/2024\n"]
     check(spark, "string", parsing.parse_activity_date, readable, unreadable)
 
 
@@ -75,12 +79,14 @@ def test_a_value_on_a_cut_belongs_to_the_upper_class(spark):
 
 def test_scores_are_100_on_target_and_uncapped(spark):
     check(spark, "int", lambda steps: scores.activity_score(steps, F.lit(960)), {10_000: 100.0, 30_000: 200.0})
-    check(spark, "int", lambda steps: scores.composite_score(steps, F.lit(60), F.lit(420)), {10_000: 100.0, 20_000: 140.0})
+    composite = partial(scores.composite_score, very_active_minutes=F.lit(60), minutes_asleep=F.lit(420))
+    check(spark, "int", composite, {10_000: 100.0, 20_000: 140.0})
     check(spark, "int", lambda steps: scores.steps_sleep_score(steps, F.lit(480)), {10_000: 100.0, 0: 50.0})
 
 
 def test_a_cap_leaves_null_scores_null(spark):
-    check(spark, "int", lambda steps: scores.composite_score(steps, F.lit(60), F.lit(420), cap=100), {0: 60.0, 20_000: 100.0})
+    capped = partial(scores.composite_score, very_active_minutes=F.lit(60), minutes_asleep=F.lit(420), cap=100)
+    check(spark, "int", capped, {0: 60.0, 20_000: 100.0})
 
 
 @pytest.mark.parametrize("rows", [[], [(1.0, 2.0)], [(0.1, float(y)) for y in range(23)]])

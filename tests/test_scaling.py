@@ -58,7 +58,8 @@ def test_the_extract_splits_a_flooding_account(spark, shuffled_joins):
     day = {"activity_date": F.lit("2024-03-01").cast("date")}
     activity = skewed(spark, 7).withColumns({**day, "total_steps": F.lit(5000), "very_active_minutes": F.lit(0)})
     night = {**day, "total_minutes_asleep": F.lit(420), "total_time_in_bed": F.lit(450)}
-    extract = wellness_extract(activity, activity.where("user_id = '7'").select("user_id").distinct().withColumns(night))
+    sleep_days = activity.where("user_id = '7'").select("user_id").distinct().withColumns(night)
+    extract = wellness_extract(activity, sleep_days)
     own_rows = activity.where("user_id = '7'").count()
     totals = extract.groupBy("user_segment", "wellness_score").count()
     assert_rows(totals, [("Active", 50.0, own_rows), ("Active", 20.0, 900_000 - own_rows)])
@@ -87,7 +88,8 @@ def test_plan_has_no_cross_join_python_or_single_partition(spark, sample_dir, qu
 
 
 def test_scans_read_only_what_they_need(spark, sample_dir):
-    assert "ReadSchema: struct<user_id:string,total_steps:string>" in plan_of(segments.user_step_segments(spark, sample_dir))
+    two_columns = "ReadSchema: struct<user_id:string,total_steps:string>"
+    assert two_columns in plan_of(segments.user_step_segments(spark, sample_dir))
     assert "GreaterThan(total_steps,0)" in plan_of(dashboards.cohort_retention(spark, sample_dir))
 
 

@@ -60,7 +60,8 @@ def test_density_with_limited_reach_equals_the_full_sum(spark):
     bandwidth = values.std(ddof=1) * len(values) ** -0.2
     grid = np.linspace(values.min(), values.max(), 200)
     full = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
-    found = [row.density for row in statistics.kernel_density(distribution_of(spark, values)).sort("point_index").collect()]
+    curve = statistics.kernel_density(distribution_of(spark, values))
+    found = [row.density for row in curve.sort("point_index").collect()]
     assert found == pytest.approx(np.where(full < 1e-30, 0, full), rel=1e-9, abs=0)
     assert found.count(0) > 100
 
@@ -125,7 +126,8 @@ def test_sample_is_a_fair_repeatable_part_of_each_level(spark, request, tables):
 
 
 def test_copies_of_a_point_have_the_same_chance_as_single_points(spark):
-    rows = frame(spark, POINTS, [(0, 0.0, 0)] * 10_000 + [(1 + number % 4000, float(number), 0) for number in range(20_000)])
+    singles = [(1 + number % 4000, float(number), 0) for number in range(20_000)]
+    rows = frame(spark, POINTS, [(0, 0.0, 0)] * 10_000 + singles)
     copies = [scatter.stratified_sample(rows, 900, seed).where("total_steps = 0").count() for seed in range(3)]
     assert copies == pytest.approx([300] * 3, abs=55)
     assert len(set(copies)) > 1

@@ -44,7 +44,8 @@ def session_like(master: str, settings: dict) -> SimpleNamespace:
 
 
 def test_scratch_space_is_local_only_on_a_single_machine():
-    assert scratch_root(session_like("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared/stridelake"
+    cluster = session_like("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_root(cluster) == "hdfs:///shared/stridelake"
     assert Path(scratch_root(session_like("local[2]", {}))).is_dir()
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(StrideLakeError, match="spark.checkpoint.dir"):

@@ -128,7 +128,8 @@ def test_lake_resumes_without_losing_or_doubling_rows(spark, lake, topic):
     run_lake(spark, source, lake)
     topic.add(message(0, report("a", "3/5/2024", 10_000, "2024-03-06")), (1, 0, at("2024-03-06"), b"{"))
     run_lake(spark, source, lake)
-    topic.add(message(2, report("a", "3/5/2024", 99, "2024-03-07")), message(3, report("b", "3/5/2024", 0, "2024-03-07")))
+    topic.add(message(2, report("a", "3/5/2024", 99, "2024-03-07")))
+    topic.add(message(3, report("b", "3/5/2024", 0, "2024-03-07")))
     run_lake(spark, source, lake)
     for name in ("bronze", "silver", "gold"):
         lose_last_commit(lake.layer(name))

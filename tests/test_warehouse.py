@@ -101,7 +101,12 @@ def test_a_repeated_user_merge_changes_nothing(spark, warehouse):
 
 
 OLD_NIGHTS = [("a_1", "a", 20240101, 1, 100, 100)] * 2
-KEPT_NIGHTS = [("b_1", "b", 20240101, 1, 2, 3), (None, None, 20240101, 1, 2, 3), ("c", "a", None, 1, 2, 3), ("d", "a", 0, 1, 2, 3)]
+KEPT_NIGHTS = [
+    ("b_1", "b", 20240101, 1, 2, 3),
+    (None, None, 20240101, 1, 2, 3),
+    ("c", "a", None, 1, 2, 3),
+    ("d", "a", 0, 1, 2, 3),
+]
 NEW_NIGHTS = [("a_20240101", "a", 20240101, None, 400, 420), ("a_20240102", "a", 20240102, 1, 410, 430)]
 
 
