@@ -41,7 +41,7 @@ def _parse_whole(text: Column, keys: Sequence[str]) -> Column:
     A seal is put in as a last member, before the text's final brace. It is read back only if that brace closes the
     first object, and the text cannot forge it, since it is the text's own hash.
     """
-    body, seal = F.rtrim(text, F.lit(_WHITE_SPACE)), F.xxhash64(text).cast("string")
+    body, seal = F.btrim(text, F.lit(_WHITE_SPACE)), F.xxhash64(text).cast("string")
     members = F.substring(body.cast("binary"), 1, F.octet_length(body) - 1).cast("string")
     separator = F.when(text.contains('"'), ",").otherwise("")
     sealed = F.when(body.endswith("}"), F.concat(members, separator, F.lit('"_seal":"'), seal, F.lit('"}')))
