@@ -6,9 +6,7 @@ that it could read of a damaged one, and it respells unquoted values, so that 1.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,7 +39,9 @@ def _parse_whole(text: Column, keys: Sequence[str]) -> Column:
     A seal is put in as a last member, before the text's final brace. It is read back only if that brace closes the
     first object, and the text cannot forge it, since it is the text's own hash.
     """
-    body, seal = F.btrim(text, F.lit(_WHITE_SPACE)), F.xxhash64(text).cast("string")
+    # Trimming decodes the whole text, so it is skipped where there is nothing to trim.
+    body = F.when(text.endswith("}"), text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE)))
+    seal = F.xxhash64(text).cast("string")
     members = F.substring(body.cast("binary"), 1, F.octet_length(body) - 1).cast("string")
     separator = F.when(text.contains('"'), ",").otherwise("")
     sealed = F.when(body.endswith("}"), F.concat(members, separator, F.lit('"_seal":"'), seal, F.lit('"}')))
@@ -49,13 +49,6 @@ def _parse_whole(text: Column, keys: Sequence[str]) -> Column:
     return F.get(F.filter(F.array(parsed), lambda found: (found["_seal"] == seal) & found["_damage"].isNull()), 0)
 
 
-def _might_be_respelled(text: Column) -> Column:
-    """Searching by pattern costs as much as parsing, so objects of strings, the usual case, are ruled out first."""
-    rest = F.replace(F.replace(text, F.lit('": "')), F.lit('":"'))
-    spaced_colon = reduce(operator.or_, [text.contains(f"{space}:") for space in _WHITE_SPACE])
-    return (rest.contains('":') | spaced_colon) & text.rlike(_RESPELLED_VALUE)
-
-
 def _as_json_string(value: Column) -> Column:
     quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
     return F.when(value.startswith('"') | (value == "null"), value).otherwise(quoted)
@@ -78,6 +71,6 @@ def parse_object(payload: Column, keys: Sequence[str]) -> Column:
     text = payload.cast("string")
     return (
         F.when(~F.is_valid_utf8(text), None)
-        .when(~_might_be_respelled(text), _parse_whole(text, keys))
+        .when(~text.rlike(_RESPELLED_VALUE), _parse_whole(text, keys))
         .when(_parse_whole(text, ()).isNotNull(), _parse_whole(_with_quoted_values(text), keys))
     )
