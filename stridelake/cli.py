@@ -18,7 +18,7 @@ from stridelake.sources import files
 from stridelake.sources.csv_archive import folder_lines
 from stridelake.sources.csv_export import read_sleep_csv
 from stridelake.sources.topic import open_topic
-from stridelake.streaming.followers import FOLLOWERS, Feeds, follow
+from stridelake.streaming.followers import FOLLOWERS, Feeds, follow, lake_tables
 from stridelake.streaming.lake import Lake, backfill, run_lake
 from stridelake.streaming.runtime import UNTIL_DONE
 
@@ -117,6 +117,16 @@ def _star(spark: SparkSession, args: Namespace) -> None:
     _show(warehouse.publish_star(spark, star, args.database))
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL over the tables of a lake, a warehouse or both, under their plain names."""
+    if args.lake:
+        warehouse.register_views(lake_tables(spark, _filled_lake(spark, args)))
+    if args.warehouse:
+        files.require(spark, args.warehouse, "warehouse")
+        warehouse.register_views(warehouse.Warehouse(args.warehouse).read(spark))
+    _show(spark.sql(args.statement), args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of source tables."""
     files.require(spark, args.tables_dir, "folder of tables")
@@ -170,6 +180,10 @@ def _parser() -> ArgumentParser:
     job(_quarantine, "lake", "output_dir").add_argument("--topic", **_TOPIC)
     job(_compact, "lake", "output_dir")
 
+    command = job(_sql, "statement", parents=[table])
+    command.add_argument("--lake")
+    command.add_argument("--warehouse")
+
     command = job(_query, parents=[table])
     command.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     command.add_argument("tables_dir")

@@ -11,8 +11,10 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\s*+[+-]?+\d++\s*+"
-_DECIMAL = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
+# The characters that numbers may hold; the casts check their order. Spelled out, a class is one table lookup.
+_INTEGER = r"[-+0123456789 \t\n\x0b\f\r]++"
+_DECIMAL = r"[-+0123456789.eE \t\n\x0b\f\r]++"
+
 _YEAR = r"(?!0000)\d{4}"
 _SLASHED_DATE = rf"\d\d?/\d\d?/{_YEAR}"
 _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"

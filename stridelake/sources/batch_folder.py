@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from stridelake.errors import StrideLakeError
 from stridelake.sources import files
 from stridelake.sources.staged_writes import create_folder
+from stridelake.sources.tables import read_if_written
 
 _BATCH = "batch_id"
 
@@ -32,8 +33,7 @@ def discard(batch: DataFrame) -> None:
 
 def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All visible Parquet files below a folder, whatever its subfolders are called; none if it is not there yet."""
-    files.make_folder(spark, path)
-    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    return read_if_written(spark, path, schema, recursiveFileLookup=True)
 
 
 def tail_folder(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -92,11 +92,10 @@ class UpsertFolder:
         `where` is applied to the files before versions are merged, so that it can skip most of them. Once it holds
         for a row, it must hold for all later versions of that row.
         """
-        files.make_folder(spark, self.path)
-        reader = spark.read.schema(f"{self.schema}, {_BATCH} bigint")
-        versions = reader.parquet(self.path)
+        schema = f"{self.schema}, {_BATCH} bigint"
+        versions = read_if_written(spark, self.path, schema)
         if snapshots := _batch_ids(spark, self._snapshots):
-            snapshot = reader.parquet(self._snapshots).where(F.col(_BATCH) == snapshots[-1])
+            snapshot = read_if_written(spark, self._snapshots, schema).where(F.col(_BATCH) == snapshots[-1])
             versions = snapshot.unionByName(versions.where(F.col(_BATCH) > snapshots[-1]))
         if where is not None:
             versions = versions.where(where)

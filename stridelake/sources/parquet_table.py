@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stridelake.sources import files
 from stridelake.sources.staged_writes import finish_replacement, replace_folder
+from stridelake.sources.tables import read_if_written
 
 
 @dataclass(frozen=True)
@@ -27,8 +27,7 @@ class ParquetTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as it is now; empty if it was never written."""
-        files.make_folder(spark, self.path)
-        return spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
+        return read_if_written(spark, self.path, self.schema).select(*self.columns)
 
     def read_for_update(self, spark: SparkSession) -> DataFrame:
         """`read` for the table's writer, which first finishes any replacement that was interrupted."""

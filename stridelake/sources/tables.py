@@ -59,3 +59,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def read_if_written(spark: SparkSession, path: str, ddl: str, **options: object) -> DataFrame:
+    """A Parquet folder with a declared schema, or no rows if nothing has created it yet."""
+    if not files.exists(spark, path):
+        return small_table(spark, [], ddl)
+    return spark.read.schema(ddl).options(**options).parquet(path)

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,10 +109,10 @@ class FolderTopic:
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`; any other address is a folder."""
+    """The topic at `kafka://host:port[,host:port]/name[?option=value&...]`; any other address is a folder."""
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
-    if not servers or not name:
-        raise StrideLakeError(f"expected kafka://host:port/name, got {address}")
-    return KafkaTopic(servers, name)
+    _, servers, path, options, _ = urlsplit(address)
+    if not servers or not path.strip("/"):
+        raise StrideLakeError("a Kafka address has the form kafka://host:port/name")
+    return KafkaTopic(servers, path.strip("/"), dict(parse_qsl(options)))

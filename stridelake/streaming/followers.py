@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.errors import MissingInput
-from stridelake.schemas import RAW_SLEEP
-from stridelake.sources.batch_folder import tail_folder
+from stridelake.operators.cleaning import rejected_reports
+from stridelake.operators.messages import malformed_messages
+from stridelake.schemas import ARCHIVE_BRONZE, MESSAGES, RAW_SLEEP, SILVER
+from stridelake.sources import files
+from stridelake.sources.batch_folder import read_folder, tail_folder
 from stridelake.sources.topic import FolderTopic, Topic
 from stridelake.streaming import live_tables
 from stridelake.streaming.alerts import start_goal_alerts
 from stridelake.streaming.lake import Lake
 from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
-from stridelake.streaming.sessions import start_sessions
+from stridelake.streaming.sessions import read_sessions, start_sessions
 from stridelake.streaming.silver import start_bounded_silver, start_late_reports
 from stridelake.streaming.star_feed import start_star_feed
 
@@ -52,22 +56,51 @@ class Feeds:
         return self.lake.tail_silver(self.spark)
 
 
-FOLLOWERS: dict[str, Callable[[Feeds, Layer], StreamingQuery]] = {
-    "silver_on_time": lambda feeds, layer: start_bounded_silver(feeds.bronze(), layer),
-    "silver_late": lambda feeds, layer: start_late_reports(feeds.bronze(), layer),
-    "gold_running": lambda feeds, layer: live_tables.DAILY_KPI.start(layer, feeds.silver()),
-    "gold_console": lambda feeds, layer: live_tables.start_kpi_console(feeds.silver(), layer),
-    "gold_newest": lambda feeds, layer: live_tables.NEWEST_KPI.start(layer, feeds.messages()),
-    "wellness": lambda feeds, layer: live_tables.WELLNESS_WITH_SLEEP.start(layer, feeds.bronze(), feeds.sleep()),
-    "segments": lambda feeds, layer: live_tables.RUNNING_SEGMENTS.start(layer, feeds.silver()),
-    "sliding_week": lambda feeds, layer: live_tables.SLIDING_KPI.start(layer, feeds.silver()),
-    "throughput": lambda feeds, layer: live_tables.HOURLY_THROUGHPUT.start(layer, feeds.messages()),
-    "streaks": lambda feeds, layer: live_tables.CURRENT_STREAKS.start(layer, feeds.bronze()),
-    "sessions": lambda feeds, layer: start_sessions(feeds.bronze(), layer),
-    "star": lambda feeds, layer: start_star_feed(feeds.bronze(), layer),
-    "goal_alerts": lambda feeds, layer: start_goal_alerts(
-        feeds.messages(), feeds.alert_topic or FolderTopic(layer.path), layer
-    ),
+class Follower(NamedTuple):
+    """How to start a job into its layer, and how to read what it has written, if that is one table."""
+
+    start: Callable[[Feeds, Layer], StreamingQuery]
+    read: Callable[[SparkSession, Layer], DataFrame] | None = None
+
+
+def _live(table: live_tables.LiveTable, *streams: Callable[[Feeds], DataFrame]) -> Follower:
+    return Follower(lambda feeds, layer: table.start(layer, *[stream(feeds) for stream in streams]), table.read)
+
+
+def _appending(start: Callable[[DataFrame, Layer], StreamingQuery], stream: Callable, schema: str) -> Follower:
+    return Follower(
+        lambda feeds, layer: start(stream(feeds), layer), lambda spark, layer: read_folder(spark, layer.path, schema)
+    )
+
+
+def _start_rejects(bronze: DataFrame, layer: Layer) -> StreamingQuery:
+    return layer.append_rows(rejected_reports(bronze))
+
+
+def _start_malformed(messages: DataFrame, layer: Layer) -> StreamingQuery:
+    return layer.append_rows(malformed_messages(messages))
+
+
+def _start_alerts(feeds: Feeds, layer: Layer) -> StreamingQuery:
+    return start_goal_alerts(feeds.messages(), feeds.alert_topic or FolderTopic(layer.path), layer)
+
+
+FOLLOWERS = {
+    "silver_on_time": _appending(start_bounded_silver, Feeds.bronze, SILVER),
+    "silver_late": _appending(start_late_reports, Feeds.bronze, SILVER),
+    "rejects": _appending(_start_rejects, Feeds.bronze, f"{ARCHIVE_BRONZE}, reason string"),
+    "malformed": _appending(_start_malformed, Feeds.messages, f"{MESSAGES}, reason string"),
+    "gold_running": _live(live_tables.DAILY_KPI, Feeds.silver),
+    "gold_newest": _live(live_tables.NEWEST_KPI, Feeds.messages),
+    "wellness": _live(live_tables.WELLNESS_WITH_SLEEP, Feeds.bronze, Feeds.sleep),
+    "segments": _live(live_tables.RUNNING_SEGMENTS, Feeds.silver),
+    "sliding_week": _live(live_tables.SLIDING_KPI, Feeds.silver),
+    "throughput": _live(live_tables.HOURLY_THROUGHPUT, Feeds.messages),
+    "streaks": _live(live_tables.CURRENT_STREAKS, Feeds.bronze),
+    "sessions": Follower(lambda feeds, layer: start_sessions(feeds.bronze(), layer), read_sessions),
+    "star": Follower(lambda feeds, layer: start_star_feed(feeds.bronze(), layer)),
+    "gold_console": Follower(lambda feeds, layer: live_tables.start_kpi_console(feeds.silver(), layer)),
+    "goal_alerts": Follower(_start_alerts),
 }
 
 
@@ -75,5 +108,14 @@ def follow(feeds: Feeds, *names: str) -> None:
     """Run the named followers, each into the lake's folder of that name, until they end or one of them fails."""
     with StreamGroup(one_by_one=feeds.lake.trigger == UNTIL_DONE) as streams:
         for name in names:
-            streams.add(name, FOLLOWERS[name](feeds, feeds.lake.layer(name)))
+            streams.add(name, FOLLOWERS[name].start(feeds, feeds.lake.layer(name)))
         streams.wait()
+
+
+def lake_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
+    """The three layers and the tables of those followers that have run, as they are now, by name."""
+    tables = {"bronze": lake.read_bronze(spark), "silver": lake.read_silver(spark), "gold": lake.read_gold(spark)}
+    for name, follower in FOLLOWERS.items():
+        if follower.read and files.exists(spark, lake.layer(name).checkpoint):
+            tables[name] = follower.read(spark, lake.layer(name))
+    return tables

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -11,6 +12,14 @@ from pyspark.sql import SparkSession
 from stridelake.session import build_session
 from tests.building import awkward_tables, write_tables
 
+# JVM options that suit many short jobs on tiny files.
+QUICK_START = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=" + ("VFORK" if sys.platform == "linux" else "POSIX_SPAWN"),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -19,8 +28,10 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(QUICK_START),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -36,6 +36,11 @@ def test_all_jobs_run_in_sequence(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "quarantine" / "rejected_reports")).count() == 2
     assert "fact_wellness_kpi" in capsys.readouterr().out
 
+    tables = "segments JOIN dim_user USING (user_id) JOIN streaks USING (user_id)"
+    statement = f"SELECT concat(user_segment, '/', current_streak, '/', (SELECT count(*) FROM rejects)) FROM {tables}"
+    assert main(["sql", statement, "--lake", str(tmp_path / "lake"), "--warehouse", str(tmp_path / "star")]) == 0
+    assert "Power User/1/2" in capsys.readouterr().out
+
 
 def test_a_named_query_is_printed(spark, sample_dir, capsys):
     assert main(["query", "segment_engagement_matrix", sample_dir]) == 0

@@ -143,6 +143,7 @@ def test_kafka_addresses_become_connector_options():
     assert topic == KafkaTopic("a:9092,b:9092", "activity")
     assert topic.sink_options == {"kafka.bootstrap.servers": "a:9092,b:9092", "topic": "activity"}
     assert topic.source_options.items() >= {"subscribe": "activity", "startingOffsets": "earliest"}.items()
+    assert open_topic("kafka://a:9092/activity?startingOffsets=latest").source_options["startingOffsets"] == "latest"
     assert open_topic("/data/topic") == FolderTopic("/data/topic")
     with pytest.raises(StrideLakeError):
         open_topic("kafka://a:9092")

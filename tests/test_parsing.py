@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
 from datetime import date
 from functools import partial
 
@@ -41,6 +44,19 @@ def test_decimals(spark, any_ansi_mode):
     check(spark, "string", parsing.parse_decimal, readable, [*unreadable, "9" * 2500])
 
 
+def test_numbers_follow_their_grammar_on_random_text(spark):
+    rng = random.Random(0)
+    texts = {"".join(rng.choices("001199+-.eE \t\v\f\nd\x1c", k=rng.randrange(1, 7))) for _ in range(30_000)}
+
+    def numbers(pattern, kind):
+        readable = {text: kind(text) for text in texts if re.fullmatch(rf"\s*[+-]?{pattern}\s*", text, re.ASCII)}
+        finite = {text: value for text, value in readable.items() if math.isfinite(value)}
+        return finite, texts - finite.keys()
+
+    check(spark, "string", parsing.parse_integer, *numbers(r"\d+", int))
+    check(spark, "string", parsing.parse_decimal, *numbers(r"(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", float))
+
+
 def test_activity_dates(spark, any_ansi_mode):
     readable = {"3/5/2024": MARCH_5, "03/05/2024": MARCH_5, "2/29/2024": date(2024, 2, 29), "1/1/0001": date(1, 1, 1)}
     unreadable = ["", "2/29/2023", "13/1/2024", "0/1/2024", "1/1/0000"]
