@@ -60,7 +60,14 @@ class _HuberPass(NamedTuple):
 
     def step(self, damping: float) -> np.ndarray:
         """Newton's step at damping 0; at 1 the step of reweighted least squares, which never raises the loss."""
-        return np.linalg.lstsq(self.inlier_curvature + damping * self.outlier_curvature, self.descent)[0]
+        curvature = self.inlier_curvature + damping * self.outlier_curvature
+        # A unit diagonal keeps a weakly curved direction from being taken for a collinear one.
+        scale = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
+        return np.linalg.lstsq(curvature / np.outer(scale, scale), self.descent / scale)[0] / scale
+
+    def promised_gain(self) -> float:
+        """About how far the loss can still fall. Very slight damping can vanish beside the inliers, so try several."""
+        return max(self.descent @ self.step(damping) for damping in np.geomspace(_MIN_DAMPING, 1, 4))
 
 
 def _huber_pass(
@@ -85,13 +92,13 @@ def _huber_pass(
 
 def _minimize(evaluate: Callable[[np.ndarray], _HuberPass], start: np.ndarray) -> _HuberPass:
     """Damped Newton iteration. The loss is piecewise quadratic, so a handful of passes is the rule."""
-    best, damping = evaluate(start), 0.1
+    best, damping = evaluate(start), 1.0
     for _ in range(_MAX_PASSES):
-        if best.descent @ best.step(_MIN_DAMPING) <= _HUBER_TOLERANCE * best.loss:
+        if best.promised_gain() <= _HUBER_TOLERANCE * best.loss:
             return best
         trial = evaluate(best.coefficients + best.step(damping))
         if trial.loss < best.loss:
-            best, damping = trial, max(damping / 10, _MIN_DAMPING)
+            best, damping = trial, max(damping / 30, _MIN_DAMPING)
         elif damping < 1:
             damping = min(damping * 10, 1)
         else:
