@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import signal
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,13 +192,26 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+@contextmanager
+def _interruptible() -> Iterator[None]:
+    """Let Ctrl-C and a scheduler's SIGTERM both unwind the job, which stops its streams in order."""
+    before = {number: signal.signal(number, signal.default_int_handler) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit code."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = build_session(args.master)
     try:
-        args.run(build_session(args.master), args)
+        with _interruptible():
+            args.run(spark, args)
     except StrideLakeError as error:
         log.error("%s", error)
         return 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
@@ -85,14 +86,19 @@ class StreamGroup:
             with _reporting_failure(name):
                 query.processAllAvailable()
 
-    def wait(self, poll_seconds: int = 1) -> None:
-        """Wait until all queries have ended, or until any one of them fails."""
-        running = dict(self.queries)
-        while running:
-            for name, query in list(running.items()):
+    def wait(self, poll_seconds: float = 0.5) -> None:
+        """Wait until all queries have ended, or until any one of them fails.
+
+        The waiting is done in Python rather than in the JVM, so that an interrupt can end it cleanly.
+        """
+        while True:
+            ended = {name: query for name, query in self.queries.items() if not query.isActive}
+            for name, query in ended.items():
                 with _reporting_failure(name):
-                    if query.awaitTermination(poll_seconds):
-                        del running[name]
+                    query.awaitTermination()
+            if len(ended) == len(self.queries):
+                return
+            time.sleep(poll_seconds)
 
     def stop(self) -> None:
         """Stop all queries, upstream first, even if stopping one of them fails."""

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import signal
+from types import SimpleNamespace
+
+import pytest
+
 from stridelake.cli import main
+from stridelake.streaming import runtime
 from stridelake.streaming.followers import FOLLOWERS
 from stridelake.streaming.lake import Lake
 
@@ -51,3 +57,10 @@ def test_missing_input_ends_with_a_message(spark, tmp_path, caplog):
     assert main(["extract", str(tmp_path / "absent.csv"), str(tmp_path / "out")]) == 1
     assert main(["follow", str(tmp_path / "lake"), "throughput"]) == 1
     assert "activity input not found" in caplog.text and "reads the topic" in caplog.text
+
+
+@pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_stops_a_running_lake(spark, tmp_path, monkeypatch, number):
+    monkeypatch.setattr(runtime, "time", SimpleNamespace(sleep=lambda _: signal.raise_signal(number)))
+    assert main(["lake", str(tmp_path / "topic"), str(tmp_path / "lake")]) == 130
+    assert not spark.streams.active
