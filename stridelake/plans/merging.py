@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from stridelake.operators.skew import HotKeys, lookup_join
 from stridelake.operators.star import FACT_KEY, date_dimension, merged_users
 from stridelake.sources.parquet_table import ParquetTable
-from stridelake.sources.scratch import materialize
+from stridelake.sources.scratch import cached, materialize
+from stridelake.sources.tables import small_table
+
+_CHANGES = ("updated", "inserted")
 
 
 def merge_users(dimension: ParquetTable, new_users: DataFrame) -> DataFrame:
@@ -18,10 +21,27 @@ def merge_users(dimension: ParquetTable, new_users: DataFrame) -> DataFrame:
     return merged
 
 
+def note_users(dimension: ParquetTable, new_users: DataFrame) -> None:
+    """`merge_users` for frequent small merges into a dimension with sound keys.
+
+    New users are appended. The table is rewritten only if a first-seen date moves back.
+    """
+    stored = dimension.read_for_update(new_users.sparkSession)
+    with cached(merged_users(stored.join(new_users, "user_id", "left_semi"), new_users)) as merged:
+        updates, inserts = merged.agg(*[F.count_if(F.col("merge_action") == kind) for kind in _CHANGES]).first()
+        if updates:
+            dimension.replace(merged_users(stored, new_users))
+        elif inserts:
+            dimension.append(merged.where(F.col("merge_action") == "inserted"))
+
+
 def extend_calendar(calendar: ParquetTable, seen: DataFrame) -> None:
-    """Extend the calendar so that it covers every `activity_date` of `seen` without a gap."""
-    known = calendar.read_for_update(seen.sparkSession).select(F.col("full_date").alias("activity_date"))
-    calendar.replace(date_dimension(seen.select("activity_date").unionByName(known)))
+    """Extend the calendar, if need be, so that it covers every `activity_date` of `seen` without a gap."""
+    known = calendar.read_for_update(seen.sparkSession).select("full_date", F.col("full_date").alias("activity_date"))
+    dates = known.unionByName(seen.select("activity_date"), allowMissingColumns=True)
+    first, last, known_dates = dates.agg(F.min("activity_date"), F.max("activity_date"), F.count("full_date")).first()
+    if first and known_dates != (last - first).days + 1:
+        calendar.replace(date_dimension(small_table(seen.sparkSession, [(first,), (last,)], "activity_date date")))
 
 
 def upsert_fact(fact: ParquetTable, new_rows: DataFrame) -> DataFrame:

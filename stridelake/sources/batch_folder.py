@@ -49,13 +49,15 @@ def _batch_ids(spark: SparkSession, path: str) -> list[int]:
 
 def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Add a micro-batch to a folder, unless it is there already."""
-    latest = max(_batch_ids(batch.sparkSession, path), default=-1)
-    if batch_id < latest:
-        raise StrideLakeError(f"{path} already holds batch {latest}, so it was written under another checkpoint")
-    if batch_id == latest:
+    spark, name = batch.sparkSession, f"{_BATCH}={batch_id}"
+    replayed = files.exists(spark, f"{path}/{name}")
+    # Only the latest batch can be replayed, and a new checkpoint counts from 0. Other batches skip the listing.
+    if (replayed or batch_id == 0) and max(_batch_ids(spark, path), default=0) > batch_id:
+        raise StrideLakeError(f"{path} holds batches after {batch_id}, so it was written under another checkpoint")
+    if replayed:
         discard(batch)
     else:
-        publish_folder(batch, path, f"{_BATCH}={batch_id}")
+        publish_folder(batch, path, name)
 
 
 @dataclass(frozen=True)

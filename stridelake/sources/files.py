@@ -55,6 +55,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def child_count(spark: SparkSession, folder: str) -> int:
+    """The number of names in a folder, without fetching them."""
+    file_system, location = _resolve(spark, folder)
+    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _resolve(spark, folder)

@@ -85,12 +85,12 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Add the messages; each writing task acts as one partition of the topic."""
-        name = f"delivery={delivery or uuid.uuid4().hex}"
-        earlier = [child for child in files.child_names(messages.sparkSession, self.path) if "=" in child]
-        if name in earlier:
+        spark, name = messages.sparkSession, f"delivery={delivery or uuid.uuid4().hex}"
+        if files.exists(spark, f"{self.path}/{name}"):
             discard(messages)
             return
-        offset = len(earlier) * _OFFSETS_PER_DELIVERY + F.monotonically_increasing_id() % _OFFSETS_PER_DELIVERY
+        first_offset = files.child_count(spark, self.path) * _OFFSETS_PER_DELIVERY
+        offset = first_offset + F.monotonically_increasing_id() % _OFFSETS_PER_DELIVERY
         records = messages.select(
             offset.alias("topic_offset"),
             F.spark_partition_id().cast("long").alias("topic_partition"),

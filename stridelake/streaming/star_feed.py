@@ -14,18 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.operators import star
 from stridelake.operators.cleaning import first_reports
-from stridelake.plans.merging import extend_calendar
+from stridelake.plans.merging import extend_calendar, note_users
 from stridelake.plans.warehouse import Warehouse
 from stridelake.session import side_by_side
-from stridelake.sources.parquet_table import ParquetTable
 from stridelake.sources.scratch import cached
 from stridelake.streaming.runtime import Layer
 
 
-def _upsert_users(users: ParquetTable, seen: DataFrame) -> None:
-    users.replace(star.merged_users(users.read_for_update(seen.sparkSession), star.user_dimension(seen)))
-
-
 def add_reports(bronze: DataFrame, warehouse: Warehouse) -> None:
     """Add the user-days that the activity fact lacks. Dimensions go first, so the keys hold even after a crash."""
     fact = warehouse.table(star.FACT_ACTIVITY)
@@ -35,7 +30,7 @@ def add_reports(bronze: DataFrame, warehouse: Warehouse) -> None:
         side_by_side(
             bronze.sparkSession,
             partial(extend_calendar, warehouse.table(star.DIM_DATE), seen),
-            partial(_upsert_users, warehouse.table(star.DIM_USER), seen),
+            partial(note_users, warehouse.table(star.DIM_USER), star.user_dimension(seen)),
         )
         fact.append(candidates.join(known, list(star.FACT_KEY), "left_anti"))
 

@@ -181,3 +181,23 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "stored_activity": with_repeats([_stored_row(rng, "activity_id", activity_types) for _ in range(700)]),
         "stored_sleep": with_repeats([_stored_row(rng, "sleep_id", sleep_types) for _ in range(400)]),
     }
+
+
+def habitual_tables(seed: int, users: int = 400) -> dict[str, list[dict]]:
+    """Stored facts of users with habits of their own, who join, skip days and quit; odd rows included."""
+    rng = random.Random(seed)
+    odd = awkward_tables(seed)
+    # One night of 65,535 minutes would outweigh every other in a squared error, whatever the model.
+    activity = odd["stored_activity"][:150]
+    sleep = [row for row in odd["stored_sleep"][:50] if row["total_minutes_asleep"] != 65_535]
+    for user in range(users):
+        steps, weekend_factor, minutes = rng.lognormvariate(9, 0.5), rng.uniform(0.6, 1.4), rng.gauss(420, 55)
+        for offset in range(rng.randrange(30), min(rng.randrange(25, 110), 66)):
+            day = date(2023, 12, 1) + timedelta(offset)
+            key = {"user_id": f"user {user}", "date_key": int(day.strftime("%Y%m%d"))}
+            level = steps * (weekend_factor if day.weekday() >= 5 else 1)
+            if rng.random() < 0.9:
+                activity.append({**key, "total_steps": int(level * rng.lognormvariate(0, 0.3))})
+            if rng.random() < 0.5:
+                sleep.append({**key, "total_minutes_asleep": int(rng.gauss(minutes, 40))})
+    return {"stored_activity": activity, "stored_sleep": sleep}

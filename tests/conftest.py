@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stridelake.session import build_session
-from tests.building import awkward_tables, write_tables
+from tests.building import awkward_tables, habitual_tables, write_tables
 
 # JVM options that suit many short jobs on tiny files.
 QUICK_START = (
@@ -63,7 +63,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Realistic tables with enough users to judge a model's accuracy."""
+    """Realistic tables with enough users to measure a model's accuracy."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
@@ -73,6 +73,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def habitual_dir(tmp_path_factory) -> str:
+    """Small stored facts with patterns that a model can learn."""
+    return write_tables(tmp_path_factory.mktemp("habitual"), **habitual_tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """Tables without rows."""

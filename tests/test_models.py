@@ -27,6 +27,11 @@ def tables_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["habitual_dir", "large_dir"])
+def learnable_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def matrix(rows, columns) -> np.ndarray:
     return np.array(tuples(rows.select(*columns).dropna()), dtype=float)
 
@@ -212,10 +217,10 @@ def scrambled(days, condition, column="total_steps"):
     return days.withColumn(column, F.when(condition, noise).otherwise(F.col(column)))
 
 
-def test_goal_model_beats_the_base_rate(spark, large_dir):
-    days = pandas_of(inputs.step_days(spark, large_dir))
+def test_goal_model_beats_the_base_rate(spark, learnable_dir):
+    days = pandas_of(inputs.step_days(spark, learnable_dir))
     training = days.activity_date < date(2024, 1, 15)
-    found = pandas_of(queries.next_day_goal_model(spark, large_dir))
+    found = pandas_of(queries.next_day_goal_model(spark, learnable_dir))
     base_error = (((days.total_steps[training] >= 10_000).mean() - found.reached_goal) ** 2).mean()
     assert len(found) == (~training).sum()
     assert ((found.goal_probability - found.reached_goal) ** 2).mean() <= 0.8 * base_error
@@ -233,10 +238,11 @@ def test_goal_model_does_not_look_ahead(spark, tables_dir):
     assert pandas_of(before).goal_probability.between(0, 1).all()
 
 
-def test_sleep_model_beats_the_mean_on_held_out_nights(spark, large_dir):
-    nights = inputs.sleep_days(spark, large_dir).where("total_minutes_asleep > 0 AND day(activity_date) % 5 != 0")
-    unexplained = inputs.activity_days(spark, large_dir, ["total_steps"]).join(nights, nights.columns[:2], "left_anti")
-    found = pandas_of(queries.missing_sleep_model(spark, large_dir))
+def test_sleep_model_beats_the_mean_on_held_out_nights(spark, learnable_dir):
+    nights = inputs.sleep_days(spark, learnable_dir).where("total_minutes_asleep > 0 AND day(activity_date) % 5 != 0")
+    days = inputs.activity_days(spark, learnable_dir, ["total_steps"])
+    unexplained = days.join(nights, ["user_id", "activity_date"], "left_anti")
+    found = pandas_of(queries.missing_sleep_model(spark, learnable_dir))
     guesses = (found.estimated_minutes, pandas_of(nights).total_minutes_asleep.mean())
     errors = [found.held_out_minutes - guess for guess in guesses]
     assert len(found) == unexplained.count()
@@ -253,8 +259,8 @@ def test_sleep_model_does_not_see_held_out_nights(spark, tables_dir):
     assert pandas_of(before).estimated_minutes.between(0, 1440).all()
 
 
-def test_dropout_model_ranks_leavers_above_stayers(spark, large_dir):
-    found = pandas_of(queries.user_dropout_model(spark, large_dir))
+def test_dropout_model_ranks_leavers_above_stayers(spark, learnable_dir):
+    found = pandas_of(queries.user_dropout_model(spark, learnable_dir))
     leavers, stayers = (found.dropout_risk[found.dropped_out == flag].to_numpy() for flag in (True, False))
     assert min(len(leavers), len(stayers)) >= 50
     assert (np.sign(leavers[:, None] - stayers).mean() + 1) / 2 >= 0.85
@@ -273,10 +279,10 @@ def test_dropout_model_labels_the_right_users_without_looking_ahead(spark, table
     assert pandas_of(found).dropout_risk.between(0, 1).all()
 
 
-def test_forecast_beats_repeating_the_last_day(spark, large_dir):
-    days = pandas_of(inputs.step_days(spark, large_dir).where("activity_date <= '2024-01-28'"))
+def test_forecast_beats_repeating_the_last_day(spark, learnable_dir):
+    days = pandas_of(inputs.step_days(spark, learnable_dir).where("activity_date <= '2024-01-28'"))
     last = days.sort_values("activity_date").groupby("user_id").total_steps.last()
-    found = pandas_of(queries.steps_week_forecast(spark, large_dir))
+    found = pandas_of(queries.steps_week_forecast(spark, learnable_dir))
     errors = [(found.actual_steps - guess).abs().mean() for guess in (found.forecast_steps, found.user_id.map(last))]
     assert errors[0] <= 0.9 * errors[1]
 

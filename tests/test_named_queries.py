@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from stridelake.queries import audits, dashboards, habits, named_queries, segments, statistics, streams, warehouse
+from stridelake.session import side_by_side
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
@@ -74,11 +77,13 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, request, query, tables):
-    tables_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, tables_dir), STATEMENTS[query], tables_dir)
+def test_query_matches_its_sql(spark, query, sample_dir, awkward_dir, empty_dir):
+    def compare(tables_dir: str) -> None:
+        # A session of its own keeps each run's views and settings apart.
+        assert_matches_sql(query(spark.newSession(), tables_dir), STATEMENTS[query], tables_dir)
+
+    side_by_side(spark, *[partial(compare, tables_dir) for tables_dir in (sample_dir, awkward_dir, empty_dir)])
 
 
 @pytest.mark.parametrize("query", [query for query in named_queries().values() if query not in STATEMENTS])

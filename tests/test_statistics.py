@@ -13,6 +13,7 @@ from stridelake.operators import scatter, sketches, statistics
 from stridelake.operators.ranks import value_counts
 from stridelake.queries import inputs
 from stridelake.queries import statistics as queries
+from stridelake.sources.tables import read_table
 from tests.building import frame
 from tests.comparing import assert_rows, tuples
 
@@ -111,6 +112,17 @@ def test_heavy_senders_are_found_among_many_light_ones(spark):
     assert all(row.total_rows == 200_000 and abs(row.estimated_rows - heavy[row.user_id]) <= 400 for row in found)
 
 
+@pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
+def test_heavy_senders_agree_with_exact_counts(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    ids = tuples(read_table(spark, tables_dir, "bronze_activity").select("user_id"))
+    exact = Counter(user for (user,) in ids if user)
+    found, size = queries.approx_heavy_senders(spark, tables_dir).collect(), exact.total()
+    assert {row.user_id for row in found} >= {user for user, rows in exact.items() if rows >= 0.01 * size} != set()
+    for user, estimate, total_rows in found:
+        assert total_rows == size and exact[user] >= 0.008 * size and abs(estimate - exact[user]) <= 0.002 * size
+
+
 @pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
 def test_sample_is_a_fair_repeatable_part_of_each_level(spark, request, tables):
     activity = inputs.exported_activity(spark, request.getfixturevalue(tables))

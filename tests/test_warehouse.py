@@ -89,6 +89,13 @@ def test_keys_hold_after_every_batch_of_the_feed(spark, warehouse):
     assert tables["dim_date"].count() == 6
 
 
+def test_the_feed_rewrites_no_dimension_for_a_new_user_on_a_known_date(spark, warehouse):
+    for batch in (REPORTS, [report("c", "3/1/2024", 1), report("a", "3/1/2024", 1)]):
+        add_reports(frame(spark, BRONZE, batch), warehouse)
+    assert_rows(warehouse.table(star.DIM_USER).read(spark).select("user_id"), [("a",), ("b",), ("c",)])
+    assert not Path(warehouse.root, "_superseded").exists()
+
+
 def test_a_repeated_user_merge_changes_nothing(spark, warehouse):
     early, late = date(2024, 1, 1), date(2024, 2, 1)
     users = warehouse.table(star.DIM_USER)
