@@ -19,7 +19,12 @@ _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # A value that `from_json` might respell: a container, a negative zero, or a number with a point or an exponent.
-_RESPELLED_VALUE = rf'"{_SPACE}:{_SPACE}(?:[\[{{]|-0|-?\d++[.eE])'
+_RESPELLED_VALUE = r"(?:[\[{]|-0|-?\d++[.eE])"
+
+# Text without such a value, checked from colon to colon. A colon after a digit, as in a time of day, follows no key.
+_UP_TO_COLON = r"(?>[^:]*)"
+_HARMLESS_COLON = rf"(?:(?<=\d):|:(?!{_SPACE}{_RESPELLED_VALUE}))"
+_NOTHING_RESPELLED = rf"{_UP_TO_COLON}(?:{_HARMLESS_COLON}{_UP_TO_COLON})*+"
 
 # Objects nested deeper than this are still decoded, but their unquoted values come out in Spark's spelling.
 _VERBATIM_DEPTH = 16
@@ -71,6 +76,6 @@ def parse_object(payload: Column, keys: Sequence[str]) -> Column:
     text = payload.cast("string")
     return (
         F.when(~F.is_valid_utf8(text), None)
-        .when(~text.rlike(_RESPELLED_VALUE), _parse_whole(text, keys))
+        .when(matches(text, _NOTHING_RESPELLED), _parse_whole(text, keys))
         .when(_parse_whole(text, ()).isNotNull(), _parse_whole(_with_quoted_values(text), keys))
     )

@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters that numbers may hold; the casts check their order. Spelled out, a class is one table lookup.
-_INTEGER = r"[-+0123456789 \t\n\x0b\f\r]++"
-_DECIMAL = r"[-+0123456789.eE \t\n\x0b\f\r]++"
+_INTEGER = r"[-+0123456789 \t\n\x0b\f\r]+"
+_DECIMAL = r"[-+0123456789.eE \t\n\x0b\f\r]+"
 
 _YEAR = r"(?!0000)\d{4}"
 _SLASHED_DATE = rf"\d\d?/\d\d?/{_YEAR}"
@@ -34,8 +34,7 @@ def non_empty(text: Column) -> Column:
 
 def finite(number: Column) -> Column:
     """The double, or null if it is NaN or infinite."""
-    # The remainder by infinity keeps finite numbers and turns the rest into NaN, evaluating its input once.
-    return F.nanvl(number % math.inf, F.lit(None).cast("double"))
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def parse_integer(text: Column) -> Column:
