@@ -6,10 +6,8 @@ Where the order of arrival matters the history is replayed in that order. Elsewh
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stridelake.functions.parsing import parse_sleep_date
 from stridelake.plans.warehouse import Warehouse
 from stridelake.queries import sql_parts as sql
 from stridelake.schemas import ACTIVITY_COLUMNS, BRONZE, MESSAGE_COLUMNS, USER_DAY
@@ -21,7 +19,7 @@ from stridelake.streaming import live_tables
 from stridelake.streaming.alerts import decode_alerts, start_goal_alerts
 from stridelake.streaming.lake import Lake, start_bronze, start_lake
 from stridelake.streaming.live_tables import LiveTable
-from stridelake.streaming.replay import Replay, play
+from stridelake.streaming.replay import Replay
 from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
 from stridelake.streaming.sessions import read_sessions, start_sessions
 from stridelake.streaming.silver import lag_days, start_bounded_silver, start_late_reports, start_silver
@@ -41,10 +39,10 @@ def _catch_up(name: str, query: StreamingQuery) -> None:
         streams.add(name, query)
 
 
-def _live_table(spark: SparkSession, tables_dir: str, source: str, table: LiveTable, name: str) -> DataFrame:
-    """Keep a table current straight from a source, read in any order."""
+def _live_table(spark: SparkSession, tables_dir: str, table: LiveTable, name: str, *sources: str) -> DataFrame:
+    """Keep a table current straight from its sources, read in any order."""
     layer = _new_layer(spark, name)
-    _catch_up(name, table.start(layer, stream_table(spark, tables_dir, source)))
+    _catch_up(name, table.start(layer, *[stream_table(spark, tables_dir, source) for source in sources]))
     return table.read(spark, layer)
 
 
@@ -52,9 +50,9 @@ def _live_table_over_silver(spark: SparkSession, tables_dir: str, table: LiveTab
     """Stream Bronze into Silver, and keep a table current from the Silver folder."""
     bronze, lake = _prepare(spark, tables_dir, "bronze_activity")
     with StreamGroup() as streams:
-        streams.add("silver", start_silver(bronze.stream(), lake.layer("silver")))
+        streams.add("silver", start_silver(bronze.stream, lake.layer("silver")))
         streams.add(name, table.start(lake.layer(name), lake.tail_silver(spark)))
-        play(streams, bronze)
+        bronze.play(streams)
     return table.read(spark, lake.layer(name))
 
 
@@ -72,8 +70,8 @@ def silver_clean_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type, validate and deduplicate Bronze into Silver, where the first valid report of a user-day wins."""
     bronze, lake = _prepare(spark, tables_dir, "bronze_activity")
     with StreamGroup() as streams:
-        streams.add("silver", start_silver(bronze.stream(), lake.layer("silver")))
-        play(streams, bronze)
+        streams.add("silver", start_silver(bronze.stream, lake.layer("silver")))
+        bronze.play(streams)
     return lake.read_silver(spark).select(*ACTIVITY_COLUMNS, "kafka_timestamp")
 
 
@@ -84,9 +82,9 @@ def silver_late_cutoff_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     """Silver with bounded memory: reports over a week late or over a day early are set aside."""
     bronze, lake = _prepare(spark, tables_dir, "bronze_activity")
     with StreamGroup() as streams:
-        streams.add("silver", start_bounded_silver(bronze.stream(), lake.layer("silver")))
-        streams.add("silver_late", start_late_reports(bronze.stream(), lake.layer("silver_late")))
-        play(streams, bronze)
+        streams.add("silver", start_bounded_silver(bronze.stream, lake.layer("silver")))
+        streams.add("silver_late", start_late_reports(bronze.stream, lake.layer("silver_late")))
+        bronze.play(streams)
     silver = lake.read_silver(spark)
     return silver.select(*USER_DAY, "total_steps", "calories", "kafka_timestamp", lag_days().alias("lag_days"))
 
@@ -108,8 +106,8 @@ def lake_end_to_end_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the topic through Bronze, Silver and Gold as three connected streams, and return Gold."""
     topic, lake = _prepare(spark, tables_dir, "topic_messages")
     with StreamGroup() as streams:
-        start_lake(topic.stream(), lake, streams)
-        play(streams, topic)
+        start_lake(topic.stream, lake, streams)
+        topic.play(streams)
     return lake.read_gold(spark)
 
 
@@ -124,8 +122,8 @@ def goal_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     layer = lake.layer("goal_alerts")
     alerts = FolderTopic(layer.path)
     with StreamGroup() as streams:
-        streams.add("goal_alerts", start_goal_alerts(topic.stream(), alerts, layer))
-        play(streams, topic)
+        streams.add("goal_alerts", start_goal_alerts(topic.stream, alerts, layer))
+        topic.play(streams)
     return decode_alerts(alerts.read(spark))
 
 
@@ -138,7 +136,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id, activity_date ORDER BY kafka_ti
 
 def gold_corrections_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a Gold table in which the newest valid report of a user-day replaces earlier, partial ones."""
-    return _live_table(spark, tables_dir, "topic_messages", live_tables.NEWEST_KPI, "gold_newest")
+    return _live_table(spark, tables_dir, live_tables.NEWEST_KPI, "gold_newest", "topic_messages")
 
 
 CORRECTED_GOLD_SQL = f"""
@@ -151,13 +149,7 @@ QUALIFY row_number() OVER (day ORDER BY kafka_timestamp DESC, topic_partition DE
 
 def wellness_with_sleep_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the composite score current while activity and sleep arrive on separate streams."""
-    bronze, lake = _prepare(spark, tables_dir, "bronze_activity")
-    sleep = Replay.of_table(spark, tables_dir, "sleep_rows", F.unix_date(parse_sleep_date(F.col("sleep_day"))))
-    table, layer = live_tables.WELLNESS_WITH_SLEEP, lake.layer("wellness")
-    with StreamGroup() as streams:
-        streams.add("wellness", table.start(layer, bronze.stream(), sleep.stream()))
-        play(streams, bronze, sleep)
-    return table.read(spark, layer)
+    return _live_table(spark, tables_dir, live_tables.WELLNESS_WITH_SLEEP, "wellness", "bronze_activity", "sleep_rows")
 
 
 WELLNESS_WITH_SLEEP_SQL = f"""
@@ -174,8 +166,8 @@ def star_incremental_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze, lake = _prepare(spark, tables_dir, "bronze_activity")
     layer = lake.layer("star")
     with StreamGroup() as streams:
-        streams.add("star", start_star_feed(bronze.stream(), layer))
-        play(streams, bronze)
+        streams.add("star", start_star_feed(bronze.stream, layer))
+        bronze.play(streams)
     return activity_with_dimensions(spark, Warehouse(layer.path)).select(
         "activity_id", "user_id", "date_key", "total_steps", "calories", "first_seen_date", "day_name", "is_weekend"
     )
@@ -221,7 +213,7 @@ GROUP BY window_start
 
 def hourly_throughput_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watch the topic hour by hour: its volume, and how many messages are malformed, rejected, valid or late."""
-    return _live_table(spark, tables_dir, "topic_messages", live_tables.HOURLY_THROUGHPUT, "throughput")
+    return _live_table(spark, tables_dir, live_tables.HOURLY_THROUGHPUT, "throughput", "topic_messages")
 
 
 HOURLY_THROUGHPUT_SQL = f"""
@@ -258,7 +250,7 @@ FROM numbered GROUP BY user_id, session
 
 def current_streak_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep each user's current and longest goal streak right while days arrive late and out of order."""
-    return _live_table(spark, tables_dir, "bronze_activity", live_tables.CURRENT_STREAKS, "streaks")
+    return _live_table(spark, tables_dir, live_tables.CURRENT_STREAKS, "streaks", "bronze_activity")
 
 
 CURRENT_STREAKS_SQL = f"""

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from stridelake.errors import StrideLakeError
 from stridelake.sources import files
 from stridelake.sources.staged_writes import create_folder
-from stridelake.sources.tables import read_if_written
+from stridelake.sources.tables import read_if_written, small_table
 
 _BATCH = "batch_id"
 
@@ -94,13 +94,22 @@ class UpsertFolder:
         `where` is applied to the files before versions are merged, so that it can skip most of them. Once it holds
         for a row, it must hold for all later versions of that row.
         """
-        schema = f"{self.schema}, {_BATCH} bigint"
-        versions = read_if_written(spark, self.path, schema)
-        if snapshots := _batch_ids(spark, self._snapshots):
-            snapshot = read_if_written(spark, self._snapshots, schema).where(F.col(_BATCH) == snapshots[-1])
-            versions = snapshot.unionByName(versions.where(F.col(_BATCH) > snapshots[-1]))
+        snapshots = _batch_ids(spark, self._snapshots)[-1:]
+        batches = [number for number in _batch_ids(spark, self.path) if number > max(snapshots, default=-1)]
+        versions = self._read_batches(spark, self._snapshots, snapshots)
+        versions = versions.unionByName(self._read_batches(spark, self.path, batches))
         if where is not None:
             versions = versions.where(where)
         columns = [name for name in versions.columns if name != _BATCH]
-        latest = [F.max_by(name, _BATCH).alias(name) for name in columns if name not in self.keys]
-        return versions.groupBy(*self.keys).agg(*latest).select(*columns)
+        if len(snapshots) + len(batches) > 1:
+            latest = [F.max_by(name, _BATCH).alias(name) for name in columns if name not in self.keys]
+            versions = versions.groupBy(*self.keys).agg(*latest)
+        return versions.select(*columns)
+
+    def _read_batches(self, spark: SparkSession, parent: str, batch_ids: list[int]) -> DataFrame:
+        """Some batches of a folder, without listing the files of the others."""
+        schema = f"{self.schema}, {_BATCH} bigint"
+        if not batch_ids:
+            return small_table(spark, [], schema)
+        folders = [f"{parent}/{_BATCH}={batch_id}" for batch_id in batch_ids]
+        return spark.read.schema(schema).option("basePath", parent).parquet(*folders)

@@ -13,14 +13,11 @@ from stridelake.functions.csv_text import split_fields, without_byte_order_mark,
 from stridelake.functions.parsing import non_empty
 from stridelake.schemas import ACTIVITY_FIELDS
 from stridelake.sources import files
-from stridelake.sources.scratch import materialize
-from stridelake.sources.tables import small_table
+from stridelake.sources.scratch import work_folder, write_and_reopen
+from stridelake.sources.tables import ANY_FILE_AGE, small_table
 
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}"}
 
-# A file stream ignores files much older than the newest one unless told otherwise, and archives are old.
-_ANY_AGE = "36500d"
-
 
 def _relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
     without_host = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
@@ -46,12 +43,15 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
 def tail_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`scan_lines` as a stream that delivers each file once."""
     files.require(spark, folder, "archive folder")
-    return _located(spark.readStream.options(**_LISTING, maxFileAge=_ANY_AGE).text(folder, lineSep="\n"))
+    return _located(spark.readStream.options(**_LISTING, maxFileAge=ANY_FILE_AGE).text(folder, lineSep="\n"))
+
 
+def _in_reading_order(lines: DataFrame) -> DataFrame:
+    """Add `ordinal` to freshly scanned lines.
 
-def in_reading_order(lines: DataFrame) -> DataFrame:
-    """Add `ordinal` to freshly scanned lines. It counts up by one within a block, from a start that may differ
-    between two evaluations, so write the result before using it twice."""
+    It counts up by one within a block, from a start that may differ between two evaluations, so write the result
+    before using it twice.
+    """
     return lines.withColumn("ordinal", F.monotonically_increasing_id())
 
 
@@ -73,20 +73,26 @@ def _block_layouts(lines: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def records_by_header(lines: DataFrame, folder: str) -> DataFrame:
-    """Turn ordered lines into `file_path`, `modified_at`, `record_number` and the activity fields as text.
+def records_by_header(lines: DataFrame, folder: str, work_dir: str) -> DataFrame:
+    """Turn the lines scanned from a folder into `file_path`, `modified_at`, `record_number` and the fields as text.
 
     Absent columns, empty fields and the missing end of a short record are null; surplus fields are ignored.
-    The join is on blocks, so no key is larger than one input split, however large its file.
+
+    The result reads two tables written below `work_dir`. Spark thus knows the size of the layouts, and shuffles the
+    lines only if those are too many to broadcast. Even then no key is larger than one block, however large its file.
     """
+    lines = write_and_reopen(_in_reading_order(lines), f"{work_dir}/lines")
+    layouts = write_and_reopen(_block_layouts(lines, folder), f"{work_dir}/layouts")
     records = (
-        lines.join(_block_layouts(lines, folder), ["file_uri", "block"])
+        lines.join(layouts, ["file_uri", "block"])
         .withColumn("record_number", F.col("ordinal") + F.col("shift"))
         .where(F.col("record_number") > 0)
-        .withColumn("fields", split_fields(F.col("line")))
     )
+    # Spark still splits each line once. Picking the fields in a step of their own would merge that step with the typing
+    # that follows into one generated method, which is too long for the JVM to compile.
+    fields = split_fields(F.col("line"))
     values = [
-        non_empty(F.get("fields", F.col("positions")[index])).alias(field.column)
+        non_empty(F.get(fields, F.col("positions")[index])).alias(field.column)
         for index, field in enumerate(ACTIVITY_FIELDS)
     ]
     return records.select("file_path", "modified_at", "record_number", *values)
@@ -94,7 +100,7 @@ def records_by_header(lines: DataFrame, folder: str) -> DataFrame:
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the CSV files below a folder as raw text; `file_path` is relative to the folder."""
-    return records_by_header(materialize(in_reading_order(scan_lines(spark, folder))), folder)
+    return records_by_header(scan_lines(spark, folder), folder, work_folder(spark, "archive"))
 
 
 def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +108,7 @@ def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Each file also gets a row with a null line, so that empty files are seen.
     """
-    lines = in_reading_order(scan_lines(spark, folder)).withColumn("position", F.struct("block", "ordinal"))
+    lines = _in_reading_order(scan_lines(spark, folder)).withColumn("position", F.struct("block", "ordinal"))
     names = small_table(spark, [(uri,) for uri in lines.inputFiles()], "file_uri string")
     return lines.unionByName(names, allowMissingColumns=True).select(
         _relative_path(spark, folder, F.col("file_uri")).alias("file_path"), "position", "line"

@@ -36,6 +36,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return files.unused_path(scratch_root(spark), job)
 
 
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for intermediate files, which is removed when the application ends."""
+    return files.application_folder(spark, scratch_root(spark), purpose)
+
+
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a new Parquet table and return that table."""
     rows.write.parquet(path)
@@ -47,8 +52,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the written table survives lost executors, prunes columns, and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    return write_and_reopen(rows, f"{files.application_folder(spark, scratch_root(spark), 'table')}/rows")
+    folder = work_folder(rows.sparkSession, "table")
+    return write_and_reopen(rows, f"{folder}/rows")
 
 
 @contextmanager

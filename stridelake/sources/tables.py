@@ -23,11 +23,12 @@ TABLE_SCHEMAS = {
     "stored_sleep": schemas.STORED_SLEEP,
 }
 
-# About this much stored input makes one micro-batch, which bounds the work that a failure can undo.
-BYTES_PER_BATCH = 1 << 40
+# The session setting for the stored bytes that make one micro-batch, and its default for each shuffle partition.
+BYTES_PER_BATCH = "spark.stridelake.bytesPerBatch"
+_BYTES_PER_PARTITION = 256 << 20
 
-# By default Spark cuts no file into pieces smaller than this.
-_SMALLEST_SPLIT = 4 << 20
+# A file stream ignores files much older than the newest one unless told otherwise, and stored history is old.
+ANY_FILE_AGE = "36500d"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -40,18 +41,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """`read_table` for copying. A table too small to split among the cores is dealt out, and so is its copy."""
-    rows, cores = read_table(spark, tables_dir, name), spark.sparkContext.defaultParallelism
-    is_small = files.size_in_bytes(spark, table_path(tables_dir, name)) < cores * _SMALLEST_SPLIT
-    return rows.repartition(cores) if is_small else rows
+def bytes_per_batch(spark: SparkSession) -> int:
+    """How much stored input makes one micro-batch. That bounds each task's share, and the work a failure can undo."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(BYTES_PER_BATCH, None) or partitions * _BYTES_PER_PARTITION)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A source table as a stream of its files, in batches of bounded size and in no particular order."""
     # A stream's path must be a folder or a pattern, and a pattern matches a single file as well.
     pattern = table_path(tables_dir, f"{{{name}}}")
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    return reader.options(maxBytesPerTrigger=bytes_per_batch(spark), maxFileAge=ANY_FILE_AGE).parquet(pattern)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

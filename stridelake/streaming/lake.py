@@ -15,8 +15,7 @@ from stridelake.operators.wellness import kpi_of_each_row
 from stridelake.schemas import ARCHIVE_BRONZE, BRONZE, GOLD, SILVER
 from stridelake.sources import files
 from stridelake.sources.batch_folder import append_batch, read_folder, tail_folder
-from stridelake.sources.csv_archive import in_reading_order, records_by_header, tail_lines
-from stridelake.sources.scratch import write_and_reopen
+from stridelake.sources.csv_archive import records_by_header, tail_lines
 from stridelake.sources.topic import Topic
 from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
 from stridelake.streaming.silver import start_silver
@@ -78,9 +77,8 @@ def start_archive_bronze(spark: SparkSession, archive_dir: str, layer: Layer) ->
     """Land every record of the CSV files below a folder, each file once; its modification time is its arrival."""
 
     def land(lines: DataFrame, batch_id: int) -> None:
-        with files.temporary_folder(lines.sparkSession, layer.path, "_lines") as folder:
-            records = records_by_header(write_and_reopen(in_reading_order(lines), f"{folder}/rows"), archive_dir)
-            rows = records.withColumnRenamed("modified_at", "kafka_timestamp")
+        with files.temporary_folder(lines.sparkSession, layer.path, "_work") as work_dir:
+            rows = records_by_header(lines, archive_dir, work_dir).withColumnRenamed("modified_at", "kafka_timestamp")
             append_batch(rows.withColumn("ingestion_timestamp", F.lit(None).cast("string")), batch_id, layer.path)
 
     return layer.for_each_batch(tail_lines(spark, archive_dir), land)

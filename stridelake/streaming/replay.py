@@ -1,62 +1,61 @@
 """Reprocessing stored history through the streaming jobs.
 
-A file stream takes files in the order of their modification times, which says nothing about the rows in a stored
-table, and jobs in which the first report wins depend on arrival order. So the table is cut into slices of arrival
-time, without a shuffle, and the slices are handed to the running queries one after another.
+Jobs in which the first report wins depend on arrival order. A file stream takes files in the order of their
+modification times, which says nothing about the rows of a stored table. A table that fits one batch is streamed in
+place all the same, since the jobs order the rows within a batch. A larger one is first cut into slices of arrival time,
+without a shuffle, and the slices are handed to the running queries one after another.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import chain, zip_longest
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.sources import files
 from stridelake.sources.batch_folder import tail_folder
-from stridelake.sources.scratch import scratch_root
-from stridelake.sources.tables import BYTES_PER_BATCH, read_spread, table_path
+from stridelake.sources.scratch import work_folder
+from stridelake.sources.tables import bytes_per_batch, read_table, stream_table, table_path
 from stridelake.streaming.runtime import StreamGroup
 
-MIN_SLICES = 2
-
 
+@dataclass(frozen=True)
 class Replay:
-    """Stored rows as a stream. Rows with the same `position` (by default their arrival time) arrive together."""
-
-    def __init__(self, rows: DataFrame, slices: int = MIN_SLICES, position: Column | None = None):
-        self._spark = rows.sparkSession
-        self._schema = rows.schema
-        self._folder = files.application_folder(self._spark, scratch_root(self._spark), "replay")
-        position = F.unix_micros("kafka_timestamp") if position is None else position
-        first, last = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
-        number = F.coalesce(F.floor((position - first) / (last - first + 1) * slices), F.lit(0))
-        sliced = rows.withColumn("slice", F.lpad(number.cast("string"), 6, "0"))
-        sliced.write.partitionBy("slice").parquet(f"{self._folder}/waiting")
-
-    @classmethod
-    def of_table(cls, spark: SparkSession, tables_dir: str, name: str, position: Column | None = None) -> Replay:
-        """Replay a source table in as many slices as its size calls for."""
-        size = files.size_in_bytes(spark, table_path(tables_dir, name))
-        return cls(read_spread(spark, tables_dir, name), max(MIN_SLICES, math.ceil(size / BYTES_PER_BATCH)), position)
+    """Stored rows as a `stream` in the order of their `kafka_timestamp`. Rows that arrived together stay together.
 
-    def stream(self) -> DataFrame:
-        """The rows delivered so far and from now on."""
-        return tail_folder(self._spark, f"{self._folder}/delivered", self._schema)
+    `deliveries` holds, for each slice in order, the folder in which it waits and the one in which the stream sees it.
+    """
 
-    def waiting(self) -> list[str]:
-        """The slices still to be delivered, in order."""
-        return [name for name in files.child_names(self._spark, f"{self._folder}/waiting") if name.startswith("slice=")]
-
-    def deliver(self, name: str) -> None:
-        """Let one slice arrive, all of it at once."""
-        files.rename(self._spark, f"{self._folder}/waiting/{name}", f"{self._folder}/delivered/{name}")
+    stream: DataFrame
+    deliveries: tuple[tuple[str, str], ...] = ()
 
+    @classmethod
+    def of_table(cls, spark: SparkSession, tables_dir: str, name: str) -> Replay:
+        """Replay a source table in as many batches as its size calls for."""
+        slices = math.ceil(files.size_in_bytes(spark, table_path(tables_dir, name)) / bytes_per_batch(spark))
+        if slices <= 1:
+            return cls(stream_table(spark, tables_dir, name))
+        return cls.in_slices(read_table(spark, tables_dir, name), slices)
 
-def play(streams: StreamGroup, *replays: Replay) -> None:
-    """Deliver all slices, taking the replays in turn, and let each slice pass through all queries before the next."""
-    turns = zip_longest(*[[(replay, name) for name in replay.waiting()] for replay in replays])
-    for replay, name in filter(None, chain.from_iterable(turns)):
-        replay.deliver(name)
+    @classmethod
+    def in_slices(cls, rows: DataFrame, slices: int) -> Replay:
+        """Replay the rows in slices of about equal size, however unevenly they arrived."""
+        spark, arrival = rows.sparkSession, F.unix_micros("kafka_timestamp")
+        (starts,) = rows.agg(F.percentile_approx(arrival, [number / slices for number in range(slices)])).first()
+        begun = F.filter(F.lit(starts or [0]), lambda start: start <= arrival)
+        folder = work_folder(spark, "replay")
+        sliced = rows.withColumn("slice", F.lpad(F.array_size(begun).cast("string"), 6, "0"))
+        sliced.write.partitionBy("slice").parquet(f"{folder}/waiting")
+
+        names = [name for name in files.child_names(spark, f"{folder}/waiting") if name.startswith("slice=")]
+        deliveries = tuple((f"{folder}/waiting/{name}", f"{folder}/delivered/{name}") for name in names)
+        return cls(tail_folder(spark, f"{folder}/delivered", rows.schema), deliveries)
+
+    def play(self, streams: StreamGroup) -> None:
+        """Let all rows pass through the queries that read `stream`, each slice before the next one arrives."""
         streams.drain()
+        for waiting, delivered in self.deliveries:
+            files.rename(self.stream.sparkSession, waiting, delivered)
+            streams.drain()

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.schemas import ACTIVITY_FIELDS, MESSAGE_FIELDS, SLEEP_MEASURES
-from stridelake.sources.tables import TABLE_SCHEMAS
+from stridelake.sources.tables import TABLE_SCHEMAS, table_path
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -50,6 +50,17 @@ def write_tables(folder: Path, **rows: Iterable[Mapping | tuple]) -> str:
     return str(folder)
 
 
+def scatter_tables(tables_dir: str, folder: Path, parts: int = 3) -> str:
+    """Copy all source tables, each as a folder of files that overlap in time."""
+    for name in TABLE_SCHEMAS:
+        rows = pq.read_table(table_path(tables_dir, name))
+        copy = Path(table_path(str(folder), name))
+        copy.mkdir()
+        for part in range(parts):
+            pq.write_table(rows[part::parts], copy / f"part-{part}.parquet")
+    return str(folder)
+
+
 def write_archive(folder: Path, archived: Iterable[Mapping]) -> str:
     """Write rows of `file_path`, `modified_at` and `csv_text` as files."""
     for file in archived:

@@ -8,6 +8,9 @@ import pytest
 
 from stridelake.queries import audits, dashboards, habits, named_queries, segments, statistics, streams, warehouse
 from stridelake.session import side_by_side
+from stridelake.sources.files import size_in_bytes
+from stridelake.sources.tables import BYTES_PER_BATCH, table_path
+from tests.building import scatter_tables
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
@@ -86,6 +89,22 @@ def test_query_matches_its_sql(spark, query, sample_dir, awkward_dir, empty_dir)
     side_by_side(spark, *[partial(compare, tables_dir) for tables_dir in (sample_dir, awkward_dir, empty_dir)])
 
 
+@pytest.fixture(scope="module")
+def scattered_dirs(sample_dir, awkward_dir, tmp_path_factory) -> list[str]:
+    return [scatter_tables(folder, tmp_path_factory.mktemp("scattered")) for folder in (sample_dir, awkward_dir)]
+
+
+@pytest.mark.parametrize("query", [query for query in STATEMENTS if query.__module__ == streams.__name__])
+def test_stream_matches_its_sql_over_several_batches(spark, query, scattered_dirs):
+    def compare(tables_dir: str) -> None:
+        session = spark.newSession()
+        sizes = [size_in_bytes(spark, table_path(tables_dir, name)) for name in ("topic_messages", "bronze_activity")]
+        session.conf.set(BYTES_PER_BATCH, min(sizes) * 3 // 5)
+        assert_matches_sql(query(session, tables_dir), STATEMENTS[query], tables_dir)
+
+    side_by_side(spark, *[partial(compare, tables_dir) for tables_dir in scattered_dirs])
+
+
 @pytest.mark.parametrize("query", [query for query in named_queries().values() if query not in STATEMENTS])
 def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, query):
     expected_rows = 13 if query is statistics.approx_summary_quartiles else 0

@@ -9,18 +9,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stridelake.operators.cleaning import valid_reports
+from stridelake.operators.cleaning import first_reports, typed_activity, valid_reports
 from stridelake.operators.messages import decode_messages
 from stridelake.operators.skew import HotKeys, lookup_join
 from stridelake.operators.wellness import wellness_extract
 from stridelake.queries import audits, dashboards, habits, segments, statistics, warehouse
+from stridelake.sources.csv_archive import read_archive
 from stridelake.sources.tables import read_table
+from tests.building import awkward_tables, write_archive
 from tests.comparing import assert_rows, tuples
 
 
-def plan_of(rows) -> str:
+def plan_of(rows, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 
@@ -107,3 +109,15 @@ def test_counts_that_are_used_twice_are_computed_once(spark, sample_dir, query):
 def test_validation_does_not_parse_a_payload_again(spark, sample_dir):
     decoded = decode_messages(read_table(spark, sample_dir, "topic_messages"))
     assert plan_of(valid_reports(decoded)).count("from_json") == plan_of(decoded).count("from_json") > 0
+
+
+def test_typing_generates_no_method_too_long_for_the_jvm_to_compile(spark, shuffled_joins, sample_dir, tmp_path):
+    archive = write_archive(tmp_path, awkward_tables(seed=2)["activity_files"])
+    for rows in (
+        typed_activity(read_archive(spark, archive)),
+        first_reports(read_table(spark, sample_dir, "bronze_activity")),
+        valid_reports(decode_messages(read_table(spark, sample_dir, "topic_messages"))),
+        statistics.activity_summary_stats(spark, sample_dir),
+    ):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
+        assert max(map(int, sizes)) < 8000

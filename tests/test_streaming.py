@@ -15,11 +15,12 @@ from stridelake.errors import LayerFailed
 from stridelake.queries import streams as statements
 from stridelake.schemas import BRONZE, MESSAGES, RAW_SLEEP, SILVER
 from stridelake.sources.batch_folder import tail_folder
+from stridelake.sources.tables import BYTES_PER_BATCH, table_path
 from stridelake.sources.topic import FolderTopic
 from stridelake.streaming import live_tables
 from stridelake.streaming.alerts import decode_alerts, start_goal_alerts
 from stridelake.streaming.lake import Lake, backfill, run_lake, start_lake
-from stridelake.streaming.replay import Replay, play
+from stridelake.streaming.replay import Replay
 from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
 from stridelake.streaming.sessions import read_sessions, start_sessions
 from stridelake.streaming.silver import start_bounded_silver, start_late_reports, start_silver
@@ -252,15 +253,24 @@ def test_order_batching_restarts_and_replays_change_nothing(spark, lake, tmp_pat
     assert_matches_sql(read(spark, layer), statement, write_tables(tmp_path / "tables", **{source: rows}))
 
 
-def test_replay_delivers_in_arrival_order_and_keeps_ties_together(spark, tmp_path):
-    rows = frame(spark, BRONZE, awkward_tables(seed=5)["bronze_activity"])
-    replay, batches = Replay(rows, slices=5), []
+def test_replay_delivers_even_slices_in_arrival_order_and_keeps_ties_together(spark, tmp_path):
+    unset_clock = report("u", "3/5/2024", 1, arrival="1970-01-01")
+    rows = frame(spark, BRONZE, [*awkward_tables(seed=5)["bronze_activity"], unset_clock])
+    replay, batches = Replay.in_slices(rows, slices=5), []
 
     def note(batch, _):
         batches.append([arrival for (arrival,) in tuples(batch.select("kafka_timestamp"))])
 
     with StreamGroup() as streams:
-        streams.add("notes", Lake(str(tmp_path)).layer("notes").for_each_batch(replay.stream(), note))
-        play(streams, replay)
+        streams.add("notes", Lake(str(tmp_path)).layer("notes").for_each_batch(replay.stream, note))
+        replay.play(streams)
     assert (len(batches), sum(map(len, batches))) == (5, rows.count())
     assert all(max(earlier) < min(later) for earlier, later in zip(batches, batches[1:]))
+    assert max(map(len, batches)) < 0.3 * rows.count()
+
+
+def test_a_table_is_copied_into_slices_only_if_it_exceeds_a_batch(spark, sample_dir, configure):
+    size = Path(table_path(sample_dir, "bronze_activity")).stat().st_size
+    for batch_bytes, slices in ((size, 0), (size - 1, 2)):
+        configure(BYTES_PER_BATCH, batch_bytes)
+        assert len(Replay.of_table(spark, sample_dir, "bronze_activity").deliveries) == slices
