@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import signal
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.errors import StrideLakeError
+from stridelake.functions.scores import STEP_GOAL
 from stridelake.operators.audits import layout_drift
 from stridelake.plans import exploration, extract, maintenance, publish, warehouse
-from stridelake.queries import named_queries
+from stridelake.queries import inputs, named_queries, query_options
 from stridelake.session import build_session
 from stridelake.sources import files
 from stridelake.sources.csv_archive import folder_lines
 from stridelake.sources.csv_export import read_sleep_csv
+from stridelake.sources.scratch import materialize
 from stridelake.sources.topic import open_topic
 from stridelake.streaming.followers import FOLLOWERS, Feeds, follow, lake_tables
 from stridelake.streaming.lake import Lake, backfill, run_lake
 from stridelake.streaming.runtime import UNTIL_DONE
+from stridelake.streaming.sessions import SESSION_GAP
+from stridelake.streaming.silver import Cutoff
 
 log = logging.getLogger("stridelake")
 
 _TOPIC = {"type": open_topic, "help": "kafka://host:port/name, or a folder that stands in for a topic"}
+_DEFAULT = "(default: %(default)s)"
 _SHOWN_ROWS = 120
 
 
@@ -47,6 +53,14 @@ def _filled_lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(args.lake)
 
 
+def _open_star(spark: SparkSession, star: warehouse.Warehouse, database: str) -> None:
+    """Print the control totals of a loaded star, and fail the job if its keys do not hold."""
+    totals = materialize(warehouse.publish_star(spark, star, database))
+    _show(totals)
+    if not totals.where("key_violations > 0").isEmpty():
+        raise StrideLakeError(f"the star at {star.root} breaks its keys")
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish every row of an activity CSV export as a JSON message."""
     publish.publish_export(spark, args.activity_csv, args.topic, args.clock, multiline=args.multiline)
@@ -59,7 +73,17 @@ def _lake(spark: SparkSession, args: Namespace) -> None:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Run further streaming jobs on a lake."""
-    follow(Feeds(spark, _streaming_lake(args), args.topic, args.sleep_dir, args.alert_topic), *args.followers)
+    feeds = Feeds(
+        spark,
+        _streaming_lake(args),
+        topic=args.topic,
+        sleep_dir=args.sleep_dir,
+        alert_topic=args.alert_topic,
+        goal=args.goal,
+        cutoff=Cutoff(days_late=args.days_late),
+        session_gap=args.session_gap,
+    )
+    follow(feeds, *args.followers)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -106,7 +130,11 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Write the data behind the exploratory charts and print the summary."""
-    figures = exploration.explore_export(spark, args.activity_csv, args.output_dir, multiline=args.multiline)
+    if args.from_lake:
+        files.require(spark, args.input, "lake")
+        figures = exploration.explore(Lake(args.input).read_silver(spark), args.output_dir)
+    else:
+        figures = exploration.explore_export(spark, args.input, args.output_dir, multiline=args.multiline)
     if figures is not None:
         _show(figures.where("section = 'summary'"))
 
@@ -116,7 +144,15 @@ def _star(spark: SparkSession, args: Namespace) -> None:
     star = warehouse.Warehouse(args.warehouse)
     load = warehouse.update_star if args.merge else warehouse.load_star
     load(_filled_lake(spark, args).read_bronze(spark), read_sleep_csv(spark, args.sleep_csv), star)
-    _show(warehouse.publish_star(spark, star, args.database))
+    _open_star(spark, star, args.database)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Load the star schema from stored tables whose keys do not hold."""
+    files.require(spark, args.tables_dir, "folder of tables")
+    star = warehouse.Warehouse(args.warehouse)
+    warehouse.repair_star(*inputs.stored_star(spark, args.tables_dir), star)
+    _open_star(spark, star, args.database)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -132,7 +168,31 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of source tables."""
     files.require(spark, args.tables_dir, "folder of tables")
-    _show(named_queries()[args.name](spark, args.tables_dir), args.output)
+    options = {name: getattr(args, name) for name in query_options(args.query)}
+    _show(args.query(spark, args.tables_dir, **options), args.output)
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
+def _add_named_queries(command: ArgumentParser, common: ArgumentParser) -> None:
+    """Give each named query a command, with its docstring as help and its keyword arguments as options."""
+    queries = command.add_subparsers(required=True, metavar="name")
+    for name, query in sorted(named_queries().items()):
+        text = inspect.getdoc(query)
+        parser = queries.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=RawDescriptionHelpFormatter,
+            parents=[common],
+        )
+        parser.set_defaults(query=query)
+        parser.add_argument("tables_dir")
+        for option, default in query_options(query).items():
+            parse = date.fromisoformat if isinstance(default, date) else type(default)
+            parser.add_argument(f"--{option.replace('_', '-')}", type=parse, default=default, help=_DEFAULT)
 
 
 def _parser() -> ArgumentParser:
@@ -147,11 +207,12 @@ def _parser() -> ArgumentParser:
             command.add_argument(name, **(_TOPIC if name == "topic" else {}))
         return command
 
-    csv, stream, table = (ArgumentParser(add_help=False) for _ in range(3))
+    csv, stream, table, star = (ArgumentParser(add_help=False) for _ in range(4))
     csv.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     stream.add_argument("--until-done", action="store_true", help="process what is there, then end")
-    stream.add_argument("--every", default="10 seconds", help="time between batches (default: %(default)s)")
+    stream.add_argument("--every", default="10 seconds", help=f"time between batches {_DEFAULT}")
     table.add_argument("--output", help="write all rows to this new Parquet folder instead of printing the first")
+    star.add_argument("--database", default="wellness_star", help=f"catalog database {_DEFAULT}")
 
     command = job(_publish, "activity_csv", "topic", parents=[csv])
     command.add_argument("--clock", type=datetime.fromisoformat, help="ISO time to stamp the messages with")
@@ -164,6 +225,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--topic", **_TOPIC)
     command.add_argument("--alert-topic", **_TOPIC)
     command.add_argument("--sleep-dir", help="Parquet folder in which raw sleep rows arrive")
+    command.add_argument("--goal", type=int, default=STEP_GOAL, help=f"daily step goal {_DEFAULT}")
+    command.add_argument("--days-late", type=int, default=Cutoff().days_late, help=f"longest timely lag {_DEFAULT}")
+    command.add_argument("--session-gap", type=_minutes, default=SESSION_GAP, metavar="MINUTES", help=_DEFAULT)
 
     command = job(_extract, "activity_csv", "output_dir", parents=[csv])
     command.add_argument("--sleep-csv")
@@ -171,12 +235,13 @@ def _parser() -> ArgumentParser:
     command.add_argument("--distinct-sleep", action="store_true", help="count exactly repeated sleep rows once")
     command.add_argument("--midnight-only", action="store_true", help="leave out sleep rows with a time of day")
 
-    job(_explore, "activity_csv", "output_dir", parents=[csv])
+    command = job(_explore, "input", "output_dir", parents=[csv])
+    command.add_argument("--from-lake", action="store_true", help="the input is a lake instead of an activity CSV")
 
-    command = job(_star, "lake", "sleep_csv", "warehouse")
+    command = job(_star, "lake", "sleep_csv", "warehouse", parents=[star])
     command.add_argument("--merge", action="store_true", help="upsert into the stored tables instead of rebuilding")
-    command.add_argument("--database", default="wellness_star", help="catalog database (default: %(default)s)")
 
+    job(_repair, "tables_dir", "warehouse", parents=[star])
     job(_drift, "archive", parents=[table])
     job(_accounts, "lake", parents=[table])
     job(_quarantine, "lake", "output_dir").add_argument("--topic", **_TOPIC)
@@ -186,9 +251,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--lake")
     command.add_argument("--warehouse")
 
-    command = job(_query, parents=[table])
-    command.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    command.add_argument("tables_dir")
+    _add_named_queries(job(_query), common=table)
     return parser
 
 

@@ -65,6 +65,12 @@ def parse_sleep_date(text: Column) -> Column:
     return F.when(slashed, _from_slashed(date_part)).when(iso, date_part.try_cast("date"))
 
 
+def parse_sender_clock(text: Column) -> Column:
+    """The instant of a UTC time written `yyyy-MM-ddTHH:mm:ss`, with an optional fraction of up to six digits."""
+    readable = matches(text, rf"{_ISO_DATE}T{_TIME_24H}(?:\.\d{{1,6}})?")
+    return F.when(readable, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
 def is_midnight(sleep_day: Column) -> Column:
     """Whether a readable sleep day has no time of day, or the first second of the day."""
     return ~sleep_day.contains(" ") | sleep_day.endswith(" 12:00:00 AM") | sleep_day.endswith(" 00:00:00")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.aggregates import total, total_if
 from stridelake.functions.csv_text import split_fields
 from stridelake.functions.dates import arrival_lag_days, utc_date
-from stridelake.functions.parsing import non_empty, parse_as
+from stridelake.functions.parsing import non_empty, parse_as, parse_sender_clock
 from stridelake.functions.scores import composite_score
 from stridelake.operators.cleaning import (
     has_user_day,
@@ -21,6 +21,7 @@ from stridelake.operators.cleaning import (
 from stridelake.operators.ranks import quantile, value_counts, with_ranks
 from stridelake.operators.sleep import dated_sleep
 from stridelake.schemas import ACTIVITY_COLUMNS, ACTIVITY_FIELDS, USER_DAY
+from stridelake.sources.scratch import materialize
 from stridelake.sources.tables import small_table
 
 _LATENESS_LIMITS = {"over_1_day": 1, "over_7_days": 7, "over_30_days": 30}
@@ -136,6 +137,32 @@ def arrival_lateness(bronze: DataFrame) -> DataFrame:
     )
 
 
+def delivery_latency(bronze: DataFrame) -> DataFrame:
+    """Per arrival date, the whole milliseconds that messages took from the sender's stamp to the topic.
+
+    Rows without a readable stamp, and rows stamped after their own arrival, are counted but have no latency.
+    """
+    arrival, elapsed = F.col("kafka_timestamp"), F.col("elapsed")
+    micros = F.unix_micros(arrival) - F.unix_micros(parse_sender_clock(F.col("ingestion_timestamp")))
+    counts = (
+        bronze.select(utc_date(arrival).alias("arrival_date"), F.floor(micros / 1000).alias("elapsed"))
+        .groupBy("arrival_date", F.when(elapsed >= 0, elapsed).alias("value"))
+        .agg(F.count("*").alias("rows"), F.count(elapsed).alias("stamped"), F.count_if(elapsed >= 0).alias("weight"))
+    )
+    return (
+        with_ranks(materialize(counts), ["arrival_date"])
+        .groupBy("arrival_date")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            (F.sum("rows") - F.sum("stamped")).alias("unstamped_rows"),
+            (F.sum("stamped") - F.sum("weight")).alias("fast_clock_rows"),
+            quantile(0.5).alias("median_millis"),
+            quantile(0.99).alias("p99_millis"),
+            F.max("value").alias("max_millis"),
+        )
+    )
+
+
 def layout_drift(lines: DataFrame) -> DataFrame:
     """How each CSV file departs from the expected layout. `lines` has `file_path`, `position` and `line`.
 

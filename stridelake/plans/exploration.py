@@ -1,4 +1,4 @@
-"""The exploratory report: the data behind the summary table and the three charts of the activity export."""
+"""The exploratory report: the data behind the summary table and the three charts of daily activity."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ _SUMMARY_ITEMS = {
 
 
 def write_charts(activity: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Write one Parquet folder per chart of typed activity rows, raw or Silver, and return the written tables."""
+    """Write one Parquet folder per chart of typed activity rows, and return the written tables."""
     counts = materialize(measure_counts(activity, MEASURES))
     steps = Distribution.of(counts.where(F.col("measure") == "total_steps"))
     charts = {
@@ -78,16 +78,20 @@ def report_figures(charts: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, sections)
 
 
+def explore(activity: DataFrame, output_dir: str) -> DataFrame:
+    """Write the charts of typed activity rows, raw or cleaned, and return their figures."""
+    # Three charts scan the rows; parsing or cleaning them once costs far less than doing it for each.
+    figures = report_figures(write_charts(materialize(activity.select(*MEASURES)), output_dir))
+    log.info("wrote the report to %s", output_dir)
+    return figures
+
+
 def explore_export(
     spark: SparkSession, activity_csv: str, output_dir: str, *, multiline: bool = False
 ) -> DataFrame | None:
-    """Write the charts of the activity export and return their figures; skip with a warning if there is no export."""
+    """`explore` for the activity export. If there is none, the report is skipped with a warning."""
     if not files.exists(spark, activity_csv):
         log.warning("activity input not found: %s; skipping the report", activity_csv)
         return None
     raw = with_all_fields(read_activity_csv(spark, activity_csv, multiline=multiline), ACTIVITY_FIELDS)
-    # Three charts scan the rows; parsing and typing the CSV once costs far less than doing it for each.
-    activity = materialize(typed_activity(raw.select(*MEASURES)))
-    figures = report_figures(write_charts(activity, output_dir))
-    log.info("wrote the report to %s", output_dir)
-    return figures
+    return explore(typed_activity(raw), output_dir)

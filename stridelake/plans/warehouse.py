@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridelake.errors import StrideLakeError
+from stridelake.functions.dates import date_from_key
 from stridelake.operators import star
 from stridelake.operators.cleaning import first_reports, stored_days, valid_reports
 from stridelake.operators.keys import stacked, star_violations
 from stridelake.operators.sleep import daily_sleep, dated_sleep
 from stridelake.operators.star import DIM_DATE, DIM_USER, FACT_ACTIVITY, FACT_SLEEP, FACT_WELLNESS, StarTable
 from stridelake.plans.merging import extend_calendar, merge_users, upsert_fact
-from stridelake.schemas import USER_DAY
+from stridelake.schemas import MEASURES, SLEEP_MEASURES, USER_DAY
 from stridelake.session import side_by_side
 from stridelake.sources import files
 from stridelake.sources.parquet_table import ParquetTable
@@ -91,38 +92,62 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def load_star(bronze: DataFrame, sleep_rows: DataFrame, warehouse: Warehouse) -> None:
-    """Rebuild all five tables. Rows whose id is too long for them go to `oversized_ids` instead.
+def _fill(warehouse: Warehouse, user_days: DataFrame, sleep_days: DataFrame, *other_sightings: DataFrame) -> None:
+    """Replace all five tables, given one activity row and one sleep row per user-day.
 
-    Bronze is cleaned once, for the activity fact; the other tables read the few columns they need from that.
+    The activity is computed once, for its fact; the other tables read the few columns they need from that.
     """
-    spark = bronze.sparkSession
-    aside, too_long = f"{warehouse.root}/oversized_ids", ~star.id_fits()
+    spark = user_days.sparkSession
 
     def load_activity() -> DataFrame:
-        warehouse.table(FACT_ACTIVITY).replace(star.activity_fact(first_reports(bronze)))
+        warehouse.table(FACT_ACTIVITY).replace(star.activity_fact(user_days))
         return star.with_activity_date(warehouse.table(FACT_ACTIVITY).read(spark))
 
     def load_sleep() -> DataFrame:
-        totals = materialize(daily_sleep(sleep_rows))
+        totals = materialize(sleep_days)
         warehouse.table(FACT_SLEEP).replace(star.sleep_fact(totals))
         return totals
 
-    user_days, sleep_days, *_ = side_by_side(
+    days, nights = side_by_side(spark, load_activity, load_sleep)
+    users = star.user_dimension(star.sightings(days, nights, *other_sightings))
+    side_by_side(
         spark,
-        load_activity,
-        load_sleep,
+        partial(warehouse.table(DIM_USER).replace, users),
+        partial(warehouse.table(DIM_DATE).replace, star.date_dimension(star.sightings(days, nights))),
+        partial(warehouse.table(FACT_WELLNESS).replace, star.wellness_fact(days, nights)),
+    )
+
+
+def load_star(bronze: DataFrame, sleep_rows: DataFrame, warehouse: Warehouse) -> None:
+    """Rebuild all five tables from the feeds. Rows whose id is too long for them go to `oversized_ids` instead."""
+    aside, too_long = f"{warehouse.root}/oversized_ids", ~star.id_fits()
+    side_by_side(
+        bronze.sparkSession,
+        partial(_fill, warehouse, first_reports(bronze), daily_sleep(sleep_rows)),
         partial(replace_parquet, valid_reports(bronze.where(too_long)), f"{aside}/activity"),
         partial(replace_parquet, dated_sleep(sleep_rows.where(too_long)), f"{aside}/sleep"),
     )
-    seen = star.sightings(user_days, sleep_days)
+    log.info("loaded the star at %s", warehouse.root)
+
+
+def repair_star(users: DataFrame, activity: DataFrame, sleep: DataFrame, warehouse: Warehouse) -> None:
+    """Build a star in which all keys hold from a user dimension and two facts, stored elsewhere, in which they do not.
+
+    A repeated user-day becomes one row with each measure's largest finite value, and row ids are formed anew. Users
+    whom only the facts know are added, and first-seen dates move back to the first fact. Rows without a fitting id or
+    a real date key go to `beyond_repair` instead.
+    """
+    aside, bad_id = f"{warehouse.root}/beyond_repair", F.col("user_id").isNull() | ~star.id_fits()
+    bad_key = bad_id | date_from_key(F.col("date_key")).isNull()
+    first_seen = users.withColumnRenamed("first_seen_date", "activity_date")
     side_by_side(
-        spark,
-        partial(warehouse.table(DIM_USER).replace, star.user_dimension(seen)),
-        partial(warehouse.table(DIM_DATE).replace, star.date_dimension(seen)),
-        partial(warehouse.table(FACT_WELLNESS).replace, star.wellness_fact(user_days, sleep_days)),
+        users.sparkSession,
+        partial(_fill, warehouse, stored_days(activity, MEASURES), stored_days(sleep, SLEEP_MEASURES), first_seen),
+        partial(replace_parquet, users.where(bad_id), f"{aside}/users"),
+        partial(replace_parquet, activity.where(bad_key), f"{aside}/activity"),
+        partial(replace_parquet, sleep.where(bad_key), f"{aside}/sleep"),
     )
-    log.info("loaded the star at %s", warehouse.root)
+    log.info("wrote the repaired star to %s", warehouse.root)
 
 
 def update_star(bronze: DataFrame, sleep_rows: DataFrame, warehouse: Warehouse) -> None:

@@ -15,7 +15,11 @@ from stridelake.sources.tables import read_table
 
 
 def csv_schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which archived activity files depart from the expected CSV layout, and how."""
+    """Check archived files before a backfill, so that lost columns are no surprise.
+
+    Returns a row per file of `activity_files`: the expected header names that it lacks, the others that it has, whether
+    their order differs, and how many records it has in all, with too few fields and with too many.
+    """
     return audits.layout_drift(table_lines(read_table(spark, tables_dir, "activity_files")))
 
 
@@ -40,7 +44,11 @@ GROUP BY p.file_path, header, expected, places
 
 
 def malformed_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine the messages that cannot be decoded, and list them with their bytes and position."""
+    """Save undecodable messages, of which Bronze keeps only nulls, for diagnosis and resending.
+
+    Writes them to a quarantine folder and returns each one's place on the topic, its payload in hexadecimal and a
+    reason: 'null', 'empty', 'encoding' (not UTF-8) or 'json' (not exactly one object).
+    """
     messages = read_table(spark, tables_dir, "topic_messages")
     return maintenance.quarantine_messages(messages, run_folder(spark, "quarantine")).select(
         "topic_partition",
@@ -63,7 +71,11 @@ FROM bodies WHERE body IS NULL
 
 
 def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine the Bronze rows that validation turns away, and list them with their reason and original text."""
+    """Explain every report that validation keeps out of Silver.
+
+    Writes the invalid Bronze rows whole to a quarantine folder, and returns their original text with the first reason
+    that applies: 'malformed', 'key', 'steps' or 'calories'. Valid repeats are not rejects.
+    """
     bronze = read_table(spark, tables_dir, "bronze_activity")
     rejects = maintenance.quarantine_reports(bronze, run_folder(spark, "quarantine"))
     return rejects.select("user_id", "activity_date", "total_steps", "calories", "kafka_timestamp", "reason")
@@ -80,7 +92,11 @@ FROM bronze_activity WHERE reason IS NOT NULL
 
 
 def dropped_corrections_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The user-days on which Silver keeps an early report although a later one has other steps or calories."""
+    """Measure what Silver loses by keeping only the first report of a day.
+
+    Returns the user-days whose first and last valid Bronze reports differ in steps or calories, with both versions and
+    the steps missed.
+    """
     return audits.dropped_corrections(read_table(spark, tables_dir, "bronze_activity"))
 
 
@@ -100,7 +116,11 @@ WHERE l.total_steps <> k.total_steps OR l.calories <> k.calories
 
 
 def sleep_double_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where exactly repeated sleep rows inflate daily sleep and the composite score."""
+    """Measure how much repeated sleep rows flatter the composite score.
+
+    Returns the user-days that have rows equal in every column, with their minutes asleep with and without the copies,
+    and the points that the copies add. A nap is no copy.
+    """
     return audits.double_counted_sleep(read_table(spark, tables_dir, "sleep_rows"))
 
 
@@ -119,7 +139,11 @@ FROM every e JOIN different d USING (user_id, activity_date) WHERE row_count > d
 
 
 def export_to_bronze_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The CSV export against what the stream has delivered, date by date."""
+    """Verify that the stream has delivered what the export says.
+
+    Returns a row per date, counting the users found only in the export, only in Bronze, or in both with the same or
+    with another highest step count.
+    """
     export, bronze = (read_table(spark, tables_dir, name) for name in ("activity_rows", "bronze_activity"))
     return audits.reconcile(export, bronze)
 
@@ -139,7 +163,11 @@ WHERE user_id IS NOT NULL AND activity_date IS NOT NULL GROUP BY ALL
 
 
 def raw_column_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing, unreadable, negative and zero values in each column of the activity export."""
+    """Show which columns of the export can be trusted.
+
+    Returns a row per column with its missing, unreadable, negative and zero values, its exact number of different texts
+    and the length of the longest.
+    """
     return audits.column_quality(read_table(spark, tables_dir, "activity_rows"))
 
 
@@ -158,7 +186,11 @@ RAW_COLUMN_QUALITY_SQL = " UNION ALL ".join(
 
 
 def arrival_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How late reports arrive, which tells how long a stream must remember a day."""
+    """Give the evidence for choosing a cutoff for late reports.
+
+    Returns a row per UTC arrival date of the dated Bronze rows: the exact median, 95th percentile and maximum of their
+    lag in days, and how many are more than 1, 7 and 30 days late.
+    """
     return audits.arrival_lateness(read_table(spark, tables_dir, "bronze_activity"))
 
 
@@ -175,7 +207,35 @@ FROM lags GROUP BY ALL
 """
 
 
+def delivery_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how fast messages get from their sender to the topic, and how many clocks are wrong.
+
+    Returns a row per UTC arrival date of Bronze: the rows without a readable stamp, those stamped after their own
+    arrival, and the exact median, 99th percentile and maximum of the others' latency in milliseconds.
+    """
+    return audits.delivery_latency(read_table(spark, tables_dir, "bronze_activity"))
+
+
+DELIVERY_LATENCY_SQL = f"""
+WITH stamped AS (
+    SELECT kafka_timestamp, CASE WHEN NOT starts_with(ingestion_timestamp, '0000') AND regexp_full_match(
+        ingestion_timestamp, '[0-9]{{4}}(-[0-9]{{2}}){{2}}T([01][0-9]|2[0-3])(:[0-5][0-9]){{2}}([.][0-9]{{1,6}})?')
+        THEN TRY_CAST(ingestion_timestamp AS TIMESTAMP) END AS sent
+    FROM bronze_activity),
+timed AS (SELECT *, floor((epoch_us(kafka_timestamp) - epoch_us(sent)) / 1000) AS millis FROM stamped)
+SELECT {sql.ARRIVAL_DATE} AS arrival_date, count(*) AS row_count, count(*) FILTER (sent IS NULL) AS unstamped_rows,
+    count(*) FILTER (millis < 0) AS fast_clock_rows, quantile_cont(millis, 0.5) FILTER (millis >= 0) AS median_millis,
+    quantile_cont(millis, 0.99) FILTER (millis >= 0) AS p99_millis,
+    max(millis::BIGINT) FILTER (millis >= 0) AS max_millis
+FROM timed GROUP BY 1
+"""
+
+
 def bronze_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite Bronze into few files per arrival date, and describe each date of the rewritten data."""
+    """Make Bronze cheap to scan again after streaming has left it in countless small files.
+
+    Writes an unchanged copy with a folder per UTC arrival date and checks its row count. Returns a row per date of the
+    copy: rows, different rows, users, first and last arrival, and files.
+    """
     bronze = read_table(spark, tables_dir, "bronze_activity")
     return maintenance.describe_arrival_dates(maintenance.compact_bronze(bronze, run_folder(spark, "compaction")))

@@ -25,7 +25,11 @@ def _extract_sql(activity: str) -> str:
 
 
 def daily_wellness_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows of the dashboard extract straight from the export tables, for readers that need no CSV."""
+    """Give the dashboard extract as a table, for readers that need no CSV.
+
+    Returns every row of `activity_rows`, typed but unvalidated, with its day's sleep (else 0), its user's segment and
+    the composite score.
+    """
     activity = inputs.exported_activity(spark, tables_dir)
     return wellness.wellness_extract(activity, inputs.exported_sleep_days(spark, tables_dir))
 
@@ -34,7 +38,10 @@ DAILY_WELLNESS_SQL = f"WITH {sql.EXPORT}, {sql.DAILY_SLEEP} {_extract_sql('expor
 
 
 def silver_wellness_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dashboard extract from the cleaned stream, free of the export's repeats and invalid rows."""
+    """Give the dashboard extract from cleaned data, free of the export's repeats and invalid rows.
+
+    Returns the columns of `daily_wellness_table` for the first valid Bronze report of each user-day.
+    """
     activity = materialize(inputs.cleaned_bronze(spark, tables_dir))
     return wellness.wellness_extract(activity, inputs.exported_sleep_days(spark, tables_dir))
 
@@ -43,7 +50,10 @@ SILVER_WELLNESS_SQL = f"WITH {sql.SILVER}, {sql.DAILY_SLEEP} {_extract_sql('silv
 
 
 def gold_kpi_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold's daily KPIs from all of Bronze in one batch, to check or replace the streamed layer."""
+    """Recompute Gold in one batch, to check or replace the streamed layer.
+
+    Returns the same rows as `gold_kpi_stream`.
+    """
     return wellness.kpi_of_each_row(inputs.cleaned_bronze(spark, tables_dir))
 
 
@@ -51,7 +61,11 @@ GOLD_KPI_SQL = f"WITH {sql.SILVER} SELECT {sql.GOLD_COLUMNS} FROM silver"
 
 
 def segment_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The main chart: steps, sleep and composite score by date and user segment."""
+    """Chart how each user segment fares from day to day.
+
+    Condenses the dated rows of the extract into one per date and segment ('Unknown' if there is none): rows, distinct
+    users, mean steps and sleep, and the mean and exact median of the composite score.
+    """
     return wellness.daily_trend_by_segment(daily_wellness_table(spark, tables_dir))
 
 
@@ -65,7 +79,11 @@ FROM ({DAILY_WELLNESS_SQL}) WHERE activity_date IS NOT NULL GROUP BY 1, 2
 
 
 def monthly_kpi_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Steps, distance, calories and minutes by month and activity level, with subtotals for drill-down."""
+    """Fill a drill-down table of months by activity levels.
+
+    Returns stored user-days, exact distinct users, goal days and the sums of steps, distance, calories and minutes for
+    each month and level, with 'All' rows for either and for both. A day without steps has the level 'Unknown'.
+    """
     return dashboards.monthly_subtotals(inputs.activity_days(spark, tables_dir, dashboards.SUBTOTAL_MEASURES))
 
 
@@ -86,7 +104,11 @@ FROM days GROUP BY CUBE (month, level) HAVING count(*) > 0
 
 
 def wellness_score_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far the wellness scores of the stream, the export and the star agree on the same user-days."""
+    """Check whether the three wellness scores tell the same story.
+
+    Over the stored user-days on which all three are defined, returns a row per pair of scores with both means, the mean
+    absolute difference and Pearson's r.
+    """
     activity_days = inputs.activity_days(spark, tables_dir, dashboards.SCORE_INPUTS)
     return dashboards.score_comparison(activity_days, inputs.sleep_days(spark, tables_dir))
 
@@ -106,7 +128,11 @@ scores AS (
 
 
 def activity_sleep_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per user, the days scored without sleep data and the sleep days that the export never shows."""
+    """Show whose scores are depressed by missing sleep data, and whose sleep goes unused.
+
+    Returns a row per user of the two exports, counting the dates that have both kinds of row or only one.
+    `sleep_coverage` is the share of activity dates that also have sleep.
+    """
     sleep = dated_sleep(read_table(spark, tables_dir, "sleep_rows"))
     return dashboards.sleep_coverage(inputs.exported_activity(spark, tables_dir), sleep)
 
@@ -122,7 +148,11 @@ FROM active a FULL JOIN daily_sleep s USING (user_id, activity_date) GROUP BY 1
 
 
 def user_wellness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per known user with tenure, typical steps, best day, goal days and sleep."""
+    """Fill the profile page of every user in the dimension.
+
+    Returns a row per stored user, with or without facts: first and last dates, tracked days, mean and median steps, the
+    best day (the earliest if tied), goal days, nights and mean sleep.
+    """
     return dashboards.user_profiles(
         read_table(spark, tables_dir, "stored_users"),
         inputs.activity_days(spark, tables_dir, ["total_steps"]),
@@ -148,9 +178,13 @@ FROM users LEFT JOIN activity USING (user_id) LEFT JOIN best USING (user_id) LEF
 """
 
 
-def weekly_step_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten users with the most steps in each week."""
-    return dashboards.weekly_leaders(inputs.step_days(spark, tables_dir))
+def weekly_step_leaderboard(spark: SparkSession, tables_dir: str, places: int = 10) -> DataFrame:
+    """Rank each week's top walkers.
+
+    Returns the first `places` users of every Monday-to-Sunday week by summed steps, with the days behind the sum. Ties
+    are broken by id, so no place is shared.
+    """
+    return dashboards.weekly_leaders(inputs.step_days(spark, tables_dir), places)
 
 
 WEEKLY_LEADERS_SQL = f"""
@@ -166,7 +200,11 @@ FROM weeks QUALIFY place <= 10
 
 
 def daily_step_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each user's steps stand among all users on the same day."""
+    """Let users compare a day's steps with everyone else's.
+
+    Returns every stored user-day that has steps, with the number of users on that date, its exact rank from the top
+    (ties share one) and the share of users with fewer steps.
+    """
     return dashboards.daily_standing(inputs.step_days(spark, tables_dir))
 
 
@@ -180,7 +218,11 @@ FROM step_days
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The share of each weekly cohort of new users that is still active in each later week."""
+    """Show how long new users stay.
+
+    Users are grouped by the week in which they were first seen. Returns, for each cohort and each week from then on in
+    which some of it took steps, how many did and what share of the cohort that is.
+    """
     users, activity = (read_table(spark, tables_dir, name) for name in ("stored_users", "stored_activity"))
     return dashboards.weekly_retention(users, activity)
 

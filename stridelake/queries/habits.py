@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.functions.scores import STEP_GOAL
 from stridelake.operators import habits
 from stridelake.queries import inputs
 from stridelake.queries import sql_parts as sql
@@ -12,7 +13,11 @@ _LAGGED_MEASURES = ("total_steps", "very_active_minutes", "sedentary_minutes")
 
 
 def rolling_wellness_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's steps and wellness score, smoothed over the trailing 7 and 28 days."""
+    """Give each user a trend line that single odd days do not jolt.
+
+    Returns every stored user-day with steps: its steps-and-sleep score, and the mean steps and score over the 7 and the
+    28 calendar days that end on it. Missing days are left out, not taken as 0.
+    """
     return habits.rolling_trend(inputs.step_days(spark, tables_dir), inputs.sleep_days(spark, tables_dir))
 
 
@@ -31,9 +36,13 @@ WINDOW week AS (PARTITION BY user_id ORDER BY activity_date RANGE INTERVAL 6 DAY
 """
 
 
-def goal_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every run of consecutive days on which a user reached the step goal."""
-    return habits.streaks(inputs.step_days(spark, tables_dir))
+def goal_streaks(spark: SparkSession, tables_dir: str, goal: int = STEP_GOAL) -> DataFrame:
+    """List every user's streaks, for badges and personal records.
+
+    A streak is an unbroken run of stored dates with at least `goal` steps, and may be one day long. Returns a row per
+    streak with its dates, length and steps; `is_longest` marks each user's longest, the earliest if tied.
+    """
+    return habits.streaks(inputs.step_days(spark, tables_dir), goal)
 
 
 GOAL_STREAKS_SQL = f"""
@@ -50,7 +59,11 @@ FROM goals g ASOF JOIN starts s ON g.user_id = s.user_id AND g.activity_date >=
 
 
 def tracking_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stretches in which a user stopped wearing the tracker and later came back."""
+    """Show when users left the tracker off, and for how long.
+
+    Returns a row for each run of dates between two export days on which the user took steps. `reported_days` counts the
+    dates in it for which a row came all the same.
+    """
     return habits.wear_gaps(inputs.exported_activity(spark, tables_dir))
 
 
@@ -68,7 +81,11 @@ FROM gaps g LEFT JOIN export e ON e.user_id = g.user_id AND activity_date BETWEE
 
 
 def unusual_step_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The days whose steps lie far outside the user's own usual range."""
+    """Pick out the days that are extreme for the user in question.
+
+    Returns the stored days that lie more than 1.5 interquartile ranges beyond the quartiles of the user's own steps,
+    with both fences and the direction. Users with fewer than 14 days are not judged.
+    """
     return habits.step_outliers(inputs.step_days(spark, tables_dir))
 
 
@@ -84,7 +101,11 @@ FROM step_days JOIN quartiles USING (user_id) WHERE direction IS NOT NULL
 
 
 def sleep_activity_lag_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether sleep goes with the activity of the three days before it or after it."""
+    """Ask whether a night's sleep is tied more to earlier or to later activity.
+
+    Returns Pearson's r, over all stored users together, between minutes asleep and each of steps, very active and
+    sedentary minutes `lag_days` later, from -3 to 3. A missing day makes no pair.
+    """
     activity_days = inputs.activity_days(spark, tables_dir, _LAGGED_MEASURES)
     return habits.sleep_lag_correlations(inputs.sleep_days(spark, tables_dir), activity_days, _LAGGED_MEASURES)
 

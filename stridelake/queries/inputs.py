@@ -39,3 +39,8 @@ def step_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sleep_days(spark: SparkSession, tables_dir: str, measures: Sequence[str] = ("total_minutes_asleep",)) -> DataFrame:
     """The stored sleep fact with one row per user-day."""
     return stored_days(read_table(spark, tables_dir, "stored_sleep"), measures)
+
+
+def stored_star(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    """The stored user dimension, activity fact and sleep fact, as earlier loads left them."""
+    return [read_table(spark, tables_dir, name) for name in ("stored_users", "stored_activity", "stored_sleep")]

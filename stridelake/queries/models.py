@@ -12,59 +12,103 @@ from stridelake.schemas import HEADLINE_MEASURES
 
 
 def calorie_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How steps, distance, very active minutes and sedentary minutes together explain calories."""
+    """Put a number on what each kind of movement adds to the calories burned.
+
+    Fits calories to the other four headline measures by least squares, over the export rows that have all five. Returns
+    a row per term with its coefficient and the fit's quality; none if the fit is not unique.
+    """
     predictors = [measure for measure in HEADLINE_MEASURES if measure != "calories"]
     return regression.least_squares(inputs.exported_activity(spark, tables_dir), "calories", predictors)
 
 
 def robust_calorie_fit(spark: SparkSession, tables_dir: str, delta: float = 300.0) -> DataFrame:
-    """Calories fitted to steps and very active minutes so that stuck counters and wrong units barely matter."""
+    """Fit calories to steps and very active minutes in a way that gross errors cannot spoil.
+
+    Minimises the Huber loss over the stored user-days, so that a residual beyond `delta` calories weighs in only
+    linearly. Returns a row per term with its coefficient and the mean loss.
+    """
     predictors = ["total_steps", "very_active_minutes"]
     days = inputs.activity_days(spark, tables_dir, [*predictors, "calories"])
     return regression.huber_fit(days, "calories", predictors, delta)
 
 
 def activity_principal_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five headline measures reduced to independent components, with how much each explains."""
+    """Show how many independent things the five headline measures really measure.
+
+    Returns the loading of each measure on each principal component of the stored user-days' correlation matrix, with
+    the component's share of the variance; nothing if a measure is constant.
+    """
     return moments.principal_components(inputs.activity_days(spark, tables_dir, HEADLINE_MEASURES), HEADLINE_MEASURES)
 
 
 def adjusted_daily_step_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Real changes in daily steps, separated from changes in which users happen to report."""
+    """Tell whether people really walk more on some dates, or just other people report.
+
+    Stored steps are fitted as a level per user plus an effect per date. Returns a row per date with its plain mean
+    steps and the mean that an unchanging set of users would show.
+    """
     return date_effects.adjusted_step_trend(inputs.step_days(spark, tables_dir))
 
 
 def activity_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's history split into phases of steady step level, to find when habits changed."""
+    """Find the dates on which a user's habits changed.
+
+    Cuts each user's stored days into the phases of at least 7 days that fit their steps best, with a penalty for every
+    cut. Returns a row per phase with its dates, days and mean steps.
+    """
     return phases.step_phases(inputs.step_days(spark, tables_dir))
 
 
 def user_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three engagement segments learned from how users move."""
+    """Let the data draw three segments, as an alternative to the fixed cuts.
+
+    Runs k-means on the stored users' standardised means of steps and of very active, lightly active and sedentary
+    minutes. Returns each user who has all four, with a cluster numbered from 0 by ascending steps.
+    """
     return clusters.behaviour_clusters(inputs.activity_days(spark, tables_dir, clusters.BEHAVIOUR_MEASURES))
 
 
 def next_day_goal_model(spark: SparkSession, tables_dir: str, first_day: date = date(2024, 1, 15)) -> DataFrame:
-    """Before a day begins, the chance that a user reaches the step goal, so that reminders can be aimed."""
+    """Aim reminders at the users who are likely to miss tomorrow's goal.
+
+    Learns from the stored days before `first_day`. Returns each user-day from then on, with the probability of 10,000
+    steps as judged from earlier days alone, and whether they were reached.
+    """
     return predictions.goal_probabilities(inputs.step_days(spark, tables_dir), first_day)
 
 
 def missing_sleep_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated sleep for days without a sleep record, which the scores otherwise treat as no sleep at all."""
+    """Offer a fairer figure than 0 for the days on which no sleep was recorded.
+
+    Returns estimated minutes asleep for each stored activity day without a night to learn from. Nights on every fifth
+    day of the month are hidden from the model and shown beside its estimate, as a check.
+    """
     activity_days = inputs.activity_days(spark, tables_dir, ["total_steps"])
     return predictions.sleep_estimates(activity_days, inputs.sleep_days(spark, tables_dir))
 
 
 def user_dropout_model(spark: SparkSession, tables_dir: str, as_of: date = date(2024, 1, 21)) -> DataFrame:
-    """Each recently seen user's risk of going silent, so that fading engagement is caught early."""
+    """Find the users who are about to quit while they can still be won back.
+
+    Returns each user seen in the 14 days up to `as_of`, with the risk of silence in the next 14 as judged from data up
+    to then, and whether the stored fact bears that out.
+    """
     return predictions.dropout_risks(inputs.activity_days(spark, tables_dir, ["total_steps"]), as_of)
 
 
 def steps_week_forecast(spark: SparkSession, tables_dir: str, as_of: date = date(2024, 1, 28)) -> DataFrame:
-    """Each recently active user's daily steps for the coming week."""
+    """Predict each user's steps for the week after a given date.
+
+    Returns seven rows for each user with steps in the 28 days up to `as_of`: the forecast, made from data up to then,
+    and the actual steps where they are stored.
+    """
     return predictions.step_forecasts(inputs.step_days(spark, tables_dir), as_of)
 
 
 def faulty_tracker_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All accounts, ranked by how strongly their reports suggest a faulty, shared or hand-fed tracker."""
+    """Give support a list of the accounts whose data is least believable.
+
+    Returns every account that has a dated export row, ranked by how unlikely its count of odd days is for a sound
+    tracker. Clear cases get a suspected cause: 'faulty', 'shared' or 'hand-fed'. The counts are shown too.
+    """
     return faults.suspect_accounts(inputs.exported_activity(spark, tables_dir))

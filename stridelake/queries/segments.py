@@ -12,7 +12,11 @@ from stridelake.sources.tables import read_table
 
 
 def user_step_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user as Sedentary, Active or Power User, by mean daily steps."""
+    """Sort users into three segments by how much they usually walk.
+
+    Returns a row per user of the export, with the mean over all their readable step counts, repeats and zeros included.
+    A user without any has no segment.
+    """
     return segments.step_segments(inputs.exported_activity(spark, tables_dir))
 
 
@@ -24,9 +28,15 @@ FROM export WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
 
-def engagement_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's engagement as High, Medium or Low, by mean daily active minutes."""
-    return segments.engagement_by_user(inputs.exported_activity(spark, tables_dir))
+def engagement_segments(
+    spark: SparkSession, tables_dir: str, medium_from: float = 180.0, high_from: float = 240.0
+) -> DataFrame:
+    """Sort users into three levels of engagement by how long they are active each day.
+
+    Very, fairly and lightly active minutes are added on the export rows that have all three. Returns a row per user
+    with their mean: 'Medium' from `medium_from` minutes, 'High' from `high_from`, else 'Low'.
+    """
+    return segments.engagement_by_user(inputs.exported_activity(spark, tables_dir), (medium_from, high_from))
 
 
 ENGAGEMENT_SEGMENTS_SQL = f"""
@@ -38,7 +48,11 @@ FROM export WHERE user_id IS NOT NULL GROUP BY user_id
 
 
 def segment_engagement_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Step segments crossed with engagement, to show where the two views of a user disagree."""
+    """Reveal the users who walk little but move long, or the reverse.
+
+    Returns a row per step segment of the export's users, with a count for each level of engagement. Both have an
+    unknown class for users without a mean.
+    """
     return segments.engagement_by_segment(inputs.exported_activity(spark, tables_dir))
 
 
@@ -52,7 +66,11 @@ FROM ({STEP_SEGMENTS_SQL}) JOIN ({ENGAGEMENT_SEGMENTS_SQL}) USING (user_id) GROU
 
 
 def segment_refresh_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every user's all-history segment, refreshed with newly arrived days, and list those that change."""
+    """Find the users whom the latest data moves to another segment.
+
+    Cleaned Bronze days are laid over the stored ones, and every user's segment before and after is written. Returns
+    those for whom the two differ, new users included.
+    """
     old_days, new_days = inputs.step_days(spark, tables_dir), inputs.cleaned_bronze(spark, tables_dir)
     refreshed = segments.refreshed_segments(old_days, new_days)
     return segments.changed_segments(write_and_reopen(refreshed, run_folder(spark, "user_segments")))
@@ -72,7 +90,11 @@ FROM after LEFT JOIN before USING (user_id) WHERE old_segment IS DISTINCT FROM n
 
 
 def segment_monthly_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How users move between step segments, or drop out, from one month to the next."""
+    """Trace the flow of users between segments as the months pass.
+
+    A user's segment here rests on one month's stored days. Returns, per month and segment, how many users and what
+    share are in each segment a month later, or 'Absent'. The latest month has no successor yet and is left out.
+    """
     return segments.monthly_transitions(inputs.step_days(spark, tables_dir))
 
 
@@ -90,7 +112,11 @@ WHERE a.month < (SELECT max(month) FROM months) GROUP BY 1, 2, 3
 
 
 def sleep_efficiency_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's share of time in bed spent asleep, and how closely the two move together."""
+    """Show how much of their time in bed each user really sleeps.
+
+    Export rows with both figures are added up into nights. Returns a row per user with the two totals, their uncapped
+    ratio, and Pearson's r between them over the nights, null if either is constant.
+    """
     return sleep.efficiency_by_user(read_table(spark, tables_dir, "sleep_rows"))
 
 
@@ -106,7 +132,11 @@ FROM nights GROUP BY user_id
 
 
 def sleep_efficiency_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Time in bed against actual sleep, for the whole population and for each step segment."""
+    """Show whether people who walk more also sleep more soundly.
+
+    Returns a row per step segment of the stored facts ('Unknown' without steps) and one for 'All': nights, users,
+    minutes asleep per minute in bed, and Pearson's r between the two.
+    """
     user_segments = segments.step_segments(inputs.step_days(spark, tables_dir))
     return sleep.efficiency_by_segment(inputs.sleep_days(spark, tables_dir, sleep.NIGHT_MEASURES), user_segments)
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from stridelake.operators import scatter, sketches, statistics
 from stridelake.operators.ranks import value_counts
 from stridelake.operators.segments import with_user_segment
+from stridelake.plans.exploration import explore
 from stridelake.queries import inputs
 from stridelake.queries import sql_parts as sql
 from stridelake.schemas import HEADLINE_MEASURES, MEASURES
-from stridelake.sources.scratch import materialize
+from stridelake.sources.scratch import materialize, run_folder
 from stridelake.sources.tables import read_table
 
 
@@ -30,7 +31,11 @@ def _summary_sql(source: str, measures: Sequence[str], group: str = "") -> str:
 
 
 def activity_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count, mean, spread, extremes and exact quartiles of every measure of the raw export."""
+    """Give the summary table with which an analysis of the export begins.
+
+    Returns a row per measure over its readable values, repeats and negatives included: count, mean, sample standard
+    deviation, extremes and exact, linearly interpolated quartiles.
+    """
     return statistics.describe(inputs.exported_activity(spark, tables_dir), MEASURES)
 
 
@@ -38,7 +43,11 @@ SUMMARY_STATS_SQL = f"WITH {sql.EXPORT} {_summary_sql('export', MEASURES)}"
 
 
 def silver_stats_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same figures for the cleaned headline measures, within each step segment."""
+    """Compare the step segments on cleaned data.
+
+    Returns the figures of `activity_summary_stats` for each segment and headline measure, over the first valid Bronze
+    report of each user-day.
+    """
     days = with_user_segment(inputs.cleaned_bronze(spark, tables_dir))
     return statistics.describe(days, HEADLINE_MEASURES, ["user_segment"])
 
@@ -58,9 +67,13 @@ def _step_distribution(spark: SparkSession, tables_dir: str) -> statistics.Distr
 _STEPS = f"{sql.EXPORT}, steps AS (SELECT total_steps::BIGINT AS x FROM export WHERE x IS NOT NULL)"
 
 
-def steps_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily step totals counted in 30 bins of equal width."""
-    return statistics.histogram(_step_distribution(spark, tables_dir))
+def steps_histogram(spark: SparkSession, tables_dir: str, bins: int = statistics.HISTOGRAM_BINS) -> DataFrame:
+    """Give the bars of the chart of daily steps.
+
+    Returns `bins` equal bins from the export's smallest to its largest step count, empty ones included. A value on an
+    edge goes to the upper bin, but the largest stays in the last.
+    """
+    return statistics.histogram(_step_distribution(spark, tables_dir), bins)
 
 
 STEPS_HISTOGRAM_SQL = f"""
@@ -80,7 +93,11 @@ FROM bins LEFT JOIN binned ON bin = bin_index GROUP BY ALL
 
 
 def steps_kernel_density(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The smooth density curve of daily steps that is drawn over the histogram."""
+    """Give the curve that is laid over the step histogram.
+
+    Returns a Gaussian kernel estimate with Scott's bandwidth at 200 even points, also scaled to the heights of 30 bins.
+    There are no rows unless the export has two different step counts.
+    """
     curve = statistics.kernel_density(_step_distribution(spark, tables_dir))
     return curve.withColumnRenamed("grid_value", "grid_steps")
 
@@ -102,7 +119,11 @@ FROM curve
 
 
 def activity_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Steps, distance, very active minutes, sedentary minutes and calories, correlated with each other."""
+    """Give the heat map of how the five headline measures move together.
+
+    Returns Pearson's r for all 25 ordered pairs, each over the export rows that have both of its measures. It is null
+    if either is constant over them.
+    """
     return statistics.correlation_matrix(inputs.exported_activity(spark, tables_dir), HEADLINE_MEASURES)
 
 
@@ -115,7 +136,10 @@ CORRELATION_MATRIX_SQL = f"WITH {sql.EXPORT} " + " UNION ALL ".join(
 
 
 def steps_calories_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every point of the scatter of steps against calories, with the very active minutes that colour it."""
+    """Give every point of the scatter of steps against calories.
+
+    Returns the export rows that have steps, calories and the very active minutes that colour the point.
+    """
     return scatter.scatter_points(inputs.exported_activity(spark, tables_dir))
 
 
@@ -126,9 +150,15 @@ WHERE total_steps IS NOT NULL AND calories IS NOT NULL AND very_active_minutes I
 """
 
 
-def steps_calories_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scatter condensed into cells of 500 steps by 100 calories."""
-    return scatter.scatter_grid(inputs.exported_activity(spark, tables_dir))
+def steps_calories_grid(
+    spark: SparkSession, tables_dir: str, cell_steps: int = 500, cell_calories: float = 100.0
+) -> DataFrame:
+    """Make the scatter drawable at any size by counting its points in cells.
+
+    Returns a row per occupied cell of `cell_steps` by `cell_calories`, with its lower corner, its number of points and
+    their mean very active minutes.
+    """
+    return scatter.scatter_grid(inputs.exported_activity(spark, tables_dir), cell_steps, cell_calories)
 
 
 SCATTER_GRID_SQL = f"""
@@ -138,21 +168,63 @@ FROM ({SCATTER_POINTS_SQL}) GROUP BY ALL
 """
 
 
-def scatter_stratified_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A repeatable random sample of 500 scatter points from each activity level."""
-    return scatter.stratified_sample(inputs.exported_activity(spark, tables_dir))
+def silver_exploration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the exploratory charts from cleaned data, undistorted by repeats and invalid reports.
+
+    The summary, histogram, density, correlations and scatter of each user-day's first valid Bronze report go to a
+    report folder. Returns their figures as one long table.
+    """
+    return explore(inputs.cleaned_bronze(spark, tables_dir), run_folder(spark, "report"))
+
+
+CHART_FIGURES = f"""
+SELECT 'summary' AS section, measure AS subject,
+    unnest(['count', 'mean', 'std', 'min', 'p25', 'p50', 'p75', 'max']) AS item,
+    unnest([value_count::DOUBLE, mean_value, std_value, min_value, p25, p50, p75, max_value]) AS figure
+FROM ({SUMMARY_STATS_SQL})
+UNION ALL SELECT 'histogram', 'total_steps', bin_index::VARCHAR, row_count FROM ({STEPS_HISTOGRAM_SQL})
+UNION ALL SELECT 'density', 'total_steps', point_index::VARCHAR, density FROM ({STEPS_DENSITY_SQL})
+UNION ALL SELECT 'correlation', measure_a, measure_b, correlation FROM ({CORRELATION_MATRIX_SQL})
+UNION ALL SELECT 'scatter', 'total_steps', 'points', count(*) FROM ({SCATTER_POINTS_SQL})
+"""
+
+# Silver, spelled as text, takes the place of the export.
+SILVER_CHART_FIGURES_SQL = f"""
+WITH {sql.SILVER}, activity_rows AS (SELECT COLUMNS(*)::VARCHAR FROM silver) {CHART_FIGURES}
+"""
+
+
+def scatter_stratified_sample(spark: SparkSession, tables_dir: str, per_level: int = 500, seed: int = 0) -> DataFrame:
+    """Thin the scatter to a drawable size without losing the rarer activity levels.
+
+    Returns `per_level` points of each level, drawn with equal chances, beside the level's full size. The same `seed`
+    draws the same points however the rows are stored.
+    """
+    return scatter.stratified_sample(inputs.exported_activity(spark, tables_dir), per_level, seed)
 
 
 def approx_summary_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quartiles of every measure within a rank error of 0.001, from one pass without a shuffle of values."""
+    """Estimate the export's quartiles in one cheap pass.
+
+    Returns a row per measure with its exact count and extremes, and quartiles whose rank is off by less than a
+    thousandth of the values.
+    """
     return sketches.approximate_quartiles(inputs.exported_activity(spark, tables_dir), MEASURES)
 
 
 def approx_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated daily, weekly and four-weekly active users for every date."""
+    """Estimate the size of the active audience without shuffling its ids.
+
+    Returns every export date on which someone took steps, with about how many distinct users did so in the 1, 7 and 28
+    days that end on it. The standard error is below one percent.
+    """
     return sketches.active_user_estimates(inputs.exported_activity(spark, tables_dir))
 
 
 def approx_heavy_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The accounts that send at least one percent of the stream."""
+    """Spot shared or runaway accounts by their share of Bronze.
+
+    Returns every id with a hundredth or more of the rows that have an id, and none clearly below that, with its
+    estimated rows and the exact total.
+    """
     return sketches.heavy_senders(read_table(spark, tables_dir, "bronze_activity"))

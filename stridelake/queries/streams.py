@@ -5,9 +5,12 @@ Where the order of arrival matters the history is replayed in that order. Elsewh
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stridelake.functions.scores import STEP_GOAL
 from stridelake.plans.warehouse import Warehouse
 from stridelake.queries import sql_parts as sql
 from stridelake.schemas import ACTIVITY_COLUMNS, BRONZE, MESSAGE_COLUMNS, USER_DAY
@@ -22,7 +25,7 @@ from stridelake.streaming.live_tables import LiveTable
 from stridelake.streaming.replay import Replay
 from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
 from stridelake.streaming.sessions import read_sessions, start_sessions
-from stridelake.streaming.silver import lag_days, start_bounded_silver, start_late_reports, start_silver
+from stridelake.streaming.silver import Cutoff, lag_days, start_bounded_silver, start_late_reports, start_silver
 from stridelake.streaming.star_feed import activity_with_dimensions, start_star_feed
 
 
@@ -57,7 +60,11 @@ def _live_table_over_silver(spark: SparkSession, tables_dir: str, table: LiveTab
 
 
 def bronze_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land every topic message in Bronze as 16 raw text fields and its arrival time."""
+    """Keep a raw, replayable record of the topic, before anything is judged or typed.
+
+    Returns Bronze: a row for every message of `topic_messages`, with its JSON fields as text and its arrival time.
+    Redeliveries stay, and a payload that is not one UTF-8 JSON object leaves all fields null.
+    """
     layer = _new_layer(spark, "bronze")
     _catch_up("bronze", start_bronze(stream_table(spark, tables_dir, "topic_messages"), layer))
     return read_folder(spark, layer.path, BRONZE)
@@ -67,7 +74,11 @@ BRONZE_SQL = f"WITH {sql.DECODED} SELECT {', '.join(MESSAGE_COLUMNS)}, kafka_tim
 
 
 def silver_clean_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type, validate and deduplicate Bronze into Silver, where the first valid report of a user-day wins."""
+    """Boil the raw reports down to one trusted, typed row for each user and day.
+
+    Returns Silver. Of the valid rows that `bronze_activity` has for a user-day, the first to arrive is kept, however
+    late it is; among simultaneous ones, that with the smallest measures. Corrections that follow are ignored.
+    """
     bronze, lake = _prepare(spark, tables_dir, "bronze_activity")
     with StreamGroup() as streams:
         streams.add("silver", start_silver(bronze.stream, lake.layer("silver")))
@@ -78,12 +89,20 @@ def silver_clean_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 SILVER_SQL = f"WITH {sql.SILVER} SELECT * EXCLUDE (ingestion_timestamp) FROM silver"
 
 
-def silver_late_cutoff_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver with bounded memory: reports over a week late or over a day early are set aside."""
+def silver_late_cutoff_stream(
+    spark: SparkSession, tables_dir: str, days_early: int = 1, days_late: int = 7
+) -> DataFrame:
+    """Build Silver without ever-growing state, at the price of turning away very late reports.
+
+    A valid report is timely if it arrives at most `days_early` days before its date and at most `days_late` days after,
+    by the UTC calendar. The others go to a folder of their own. Returns each user-day's first timely report, with that
+    lag.
+    """
     bronze, lake = _prepare(spark, tables_dir, "bronze_activity")
+    cutoff = Cutoff(days_early, days_late)
     with StreamGroup() as streams:
-        streams.add("silver", start_bounded_silver(bronze.stream, lake.layer("silver")))
-        streams.add("silver_late", start_late_reports(bronze.stream, lake.layer("silver_late")))
+        streams.add("silver", start_bounded_silver(bronze.stream, lake.layer("silver"), cutoff))
+        streams.add("silver_late", start_late_reports(bronze.stream, lake.layer("silver_late"), cutoff))
         bronze.play(streams)
     silver = lake.read_silver(spark)
     return silver.select(*USER_DAY, "total_steps", "calories", "kafka_timestamp", lag_days().alias("lag_days"))
@@ -98,12 +117,21 @@ SELECT user_id, activity_date, total_steps, calories, kafka_timestamp, {_LAG} AS
 
 
 def gold_kpi_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep each user-day's totals and activity score current, as a running aggregate of the Silver stream."""
+    """Maintain the daily KPIs as running sums over the Silver stream.
+
+    `bronze_activity` flows into Silver, and a second query sums that folder per user-day. Returns Gold: steps,
+    calories, very active and sedentary minutes, and the activity score, which is null without sedentary minutes. No day
+    ever closes.
+    """
     return _live_table_over_silver(spark, tables_dir, live_tables.DAILY_KPI, "gold")
 
 
 def lake_end_to_end_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the topic through Bronze, Silver and Gold as three connected streams, and return Gold."""
+    """Run the whole lake on the topic: three chained queries, each with its own folder and checkpoint.
+
+    Returns Gold, a row for each user-day that has a valid message in `topic_messages`, with the KPIs of the first one.
+    If a layer fails, all are stopped and `LayerFailed` names it.
+    """
     topic, lake = _prepare(spark, tables_dir, "topic_messages")
     with StreamGroup() as streams:
         start_lake(topic.stream, lake, streams)
@@ -116,13 +144,17 @@ _CLEANED_MESSAGES = f"{sql.DECODED}, {sql.cleaned_sql('decoded')}"
 TOPIC_GOLD_SQL = f"WITH {_CLEANED_MESSAGES} SELECT {sql.GOLD_COLUMNS} FROM silver"
 
 
-def goal_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish one alert per user and day as soon as the step goal is reached, and return all alerts."""
+def goal_alerts_stream(spark: SparkSession, tables_dir: str, goal: int = STEP_GOAL) -> DataFrame:
+    """Tell users at once, and only once, that they have reached the day's step goal.
+
+    The first valid message of a user-day with at least `goal` steps triggers a JSON alert, even if earlier ones fell
+    short. Returns what the alert topic holds: the user-day, when that message arrived, and its steps.
+    """
     topic, lake = _prepare(spark, tables_dir, "topic_messages")
     layer = lake.layer("goal_alerts")
     alerts = FolderTopic(layer.path)
     with StreamGroup() as streams:
-        streams.add("goal_alerts", start_goal_alerts(topic.stream, alerts, layer))
+        streams.add("goal_alerts", start_goal_alerts(topic.stream, alerts, layer, goal))
         topic.play(streams)
     return decode_alerts(alerts.read(spark))
 
@@ -135,7 +167,11 @@ QUALIFY row_number() OVER (PARTITION BY user_id, activity_date ORDER BY kafka_ti
 
 
 def gold_corrections_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep a Gold table in which the newest valid report of a user-day replaces earlier, partial ones."""
+    """Maintain daily KPIs that follow corrections, for readers who want a day's final figures.
+
+    Returns a row per user-day, taken wholly from its newest valid message by arrival time, partition and offset, with
+    that time and the number of valid messages. The order in which messages are read does not matter.
+    """
     return _live_table(spark, tables_dir, live_tables.NEWEST_KPI, "gold_newest", "topic_messages")
 
 
@@ -148,7 +184,11 @@ QUALIFY row_number() OVER (day ORDER BY kafka_timestamp DESC, topic_partition DE
 
 
 def wellness_with_sleep_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the composite score current while activity and sleep arrive on separate streams."""
+    """Score each day as soon as its activity is in, and rescore it whenever sleep follows.
+
+    Returns a row per Silver user-day with the composite score. Sleep from `sleep_rows` is added up per user-day; while
+    there is none it counts as 0 and `has_sleep` is false.
+    """
     return _live_table(spark, tables_dir, live_tables.WELLNESS_WITH_SLEEP, "wellness", "bronze_activity", "sleep_rows")
 
 
@@ -162,7 +202,11 @@ FROM silver LEFT JOIN daily_sleep s USING (user_id, activity_date)
 
 
 def star_incremental_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed the activity fact and both dimensions continuously, and return the fact with its dimensions."""
+    """Grow the warehouse batch by batch, without a fact ever pointing to a missing user or date.
+
+    Starts from an empty star and adds the first valid report of each user-day. Returns the activity fact joined with
+    each user's first-seen date and each date's weekday.
+    """
     bronze, lake = _prepare(spark, tables_dir, "bronze_activity")
     layer = lake.layer("star")
     with StreamGroup() as streams:
@@ -183,7 +227,11 @@ FROM silver WHERE length(user_id) <= 50
 
 
 def running_segments_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep each user's all-history mean steps and segment current as days arrive."""
+    """Follow each user's step segment live, without rereading their history.
+
+    Returns a row per user over their Silver days: how many there are, their total and mean steps, the latest date, and
+    the segment of that mean.
+    """
     return _live_table_over_silver(spark, tables_dir, live_tables.RUNNING_SEGMENTS, "segments")
 
 
@@ -196,7 +244,11 @@ FROM silver s GROUP BY user_id
 
 
 def sliding_week_kpi_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep population steps, goal days and activity score current over seven-day windows that move day by day."""
+    """Follow the whole population over moving weeks, which evens out the weekend dip.
+
+    A seven-day window of activity dates starts on every date. Returns a row per window that holds a Silver day, with
+    user-days, steps, goal days and the mean activity score. Late reports still revise their windows.
+    """
     return _live_table_over_silver(spark, tables_dir, live_tables.SLIDING_KPI, "sliding_week")
 
 
@@ -212,7 +264,11 @@ GROUP BY window_start
 
 
 def hourly_throughput_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Watch the topic hour by hour: its volume, and how many messages are malformed, rejected, valid or late."""
+    """Monitor the topic's load and health.
+
+    Returns a row per UTC hour with arrivals: messages, bytes, and their split into undecodable, invalid and valid ones.
+    `late_count` is the valid messages that report on a day more than a week before they arrived.
+    """
     return _live_table(spark, tables_dir, live_tables.HOURLY_THROUGHPUT, "throughput", "topic_messages")
 
 
@@ -226,10 +282,14 @@ FROM reports GROUP BY 1
 """
 
 
-def upload_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group each user's arriving reports into upload sessions, to see how often trackers sync."""
-    layer = _new_layer(spark, "sessions")
-    _catch_up("sessions", start_sessions(stream_table(spark, tables_dir, "bronze_activity"), layer))
+def upload_sessions_stream(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Show when trackers sync, and how many days each sync brings.
+
+    A user's Bronze rows, valid or not, form one session until more than `gap_minutes` pass between two arrivals.
+    Returns a row per session, open ones included, with its time span, its rows and the range of dates they report on.
+    """
+    bronze, layer = stream_table(spark, tables_dir, "bronze_activity"), _new_layer(spark, "sessions")
+    _catch_up("sessions", start_sessions(bronze, layer, timedelta(minutes=gap_minutes)))
     return read_sessions(spark, layer)
 
 
@@ -249,7 +309,11 @@ FROM numbered GROUP BY user_id, session
 
 
 def current_streak_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep each user's current and longest goal streak right while days arrive late and out of order."""
+    """Maintain the streak counters that users see, even when a missing day turns up later.
+
+    A day counts if any valid report of it has 10,000 steps. Returns a row per user with their latest reported date,
+    their goal days, the run of goal days that ends on that date, and their longest run.
+    """
     return _live_table(spark, tables_dir, live_tables.CURRENT_STREAKS, "streaks", "bronze_activity")
 
 

@@ -12,7 +12,7 @@ from stridelake.operators.keys import stored_violations
 from stridelake.operators.sleep import dated_sleep
 from stridelake.plans.merging import merge_users, upsert_fact
 from stridelake.plans.star_reports import conformed_star, weekday_report
-from stridelake.plans.warehouse import Warehouse, load_star, publish_star, register_views
+from stridelake.plans.warehouse import Warehouse, load_star, publish_star, register_views, repair_star, update_star
 from stridelake.queries import inputs
 from stridelake.queries import sql_parts as sql
 from stridelake.schemas import SLEEP_MEASURES
@@ -34,39 +34,36 @@ def _sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.sightings(valid_reports(bronze), dated_sleep(sleep_rows))
 
 
-def _stored_star(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
-    return [read_table(spark, tables_dir, name) for name in ("stored_users", "stored_activity", "stored_sleep")]
-
-
-_STAR = f"""{sql.SILVER}, {sql.DAILY_SLEEP},
-kept AS (SELECT *, {sql.date_key_sql()} AS date_key FROM silver WHERE length(user_id) <= 50),
-slept AS (SELECT *, {sql.date_key_sql()} AS date_key FROM daily_sleep WHERE length(user_id) <= 50),
-seen AS (SELECT user_id, activity_date FROM kept UNION ALL SELECT user_id, activity_date FROM slept),
-dim_user AS (SELECT user_id, min(activity_date) AS first_seen_date FROM seen GROUP BY ALL),
-dim_date AS (
-    SELECT {sql.date_key_sql("day")} AS date_key, day AS full_date, dayname(day) AS day_name,
-        isodow(day)::INTEGER AS day_of_week, monthname(day) AS month_name, month(day)::INTEGER AS month,
-        year(day)::INTEGER AS year, isodow(day) > 5 AS is_weekend
-    FROM (
-        SELECT unnest(generate_series(min(activity_date), max(activity_date), INTERVAL 1 DAY))::DATE AS day FROM seen)),
-fact_daily_activity AS (
-    SELECT user_id || '_' || date_key AS activity_id, user_id, date_key, {sql.MEASURE_LIST} FROM kept),
-fact_sleep AS (
-    SELECT user_id || '_' || date_key AS sleep_id, user_id, date_key,
-        {", ".join(f"TRY_CAST({measure} AS INTEGER) AS {measure}" for measure in SLEEP_MEASURES)}
-    FROM slept),
-fact_wellness_kpi AS (
-    SELECT user_id, date_key, {sql.steps_sleep_score_sql()} AS wellness_score,
-        {sql.step_class_sql("total_steps", "Highly Active")} AS activity_level
-    FROM kept LEFT JOIN slept USING (user_id, date_key))"""
+def _published(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    return publish_star(spark, warehouse, f"star_{uuid.uuid4().hex}")
 
 
-def star_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create and fill the five star tables, check their keys, and report their control totals."""
-    bronze, sleep_rows = (read_table(spark, tables_dir, name) for name in ("bronze_activity", "sleep_rows"))
-    warehouse = Warehouse(run_folder(spark, "star"))
-    load_star(bronze, sleep_rows, warehouse)
-    return publish_star(spark, warehouse, f"star_{uuid.uuid4().hex}")
+def _star_sql(days: str, nights: str, known_users: str = "") -> str:
+    """The five tables, from relations with one row per user-day and from a statement that gives further users."""
+    return f"""
+    kept AS (SELECT *, {sql.date_key_sql()} AS date_key FROM {days} WHERE length(user_id) <= 50),
+    slept AS (SELECT *, {sql.date_key_sql()} AS date_key FROM {nights} WHERE length(user_id) <= 50),
+    seen AS (SELECT user_id, activity_date FROM kept UNION ALL SELECT user_id, activity_date FROM slept),
+    dim_user AS (
+        SELECT user_id, min(activity_date) AS first_seen_date
+        FROM (SELECT * FROM seen {known_users and f"UNION ALL {known_users}"}) GROUP BY ALL),
+    dim_date AS (
+        SELECT {sql.date_key_sql("day")} AS date_key, day AS full_date, dayname(day) AS day_name,
+            isodow(day)::INTEGER AS day_of_week, monthname(day) AS month_name, month(day)::INTEGER AS month,
+            year(day)::INTEGER AS year, isodow(day) > 5 AS is_weekend
+        FROM (
+            SELECT unnest(generate_series(min(activity_date), max(activity_date), INTERVAL 1 DAY))::DATE AS day
+            FROM seen)),
+    fact_daily_activity AS (
+        SELECT user_id || '_' || date_key AS activity_id, user_id, date_key, {sql.MEASURE_LIST} FROM kept),
+    fact_sleep AS (
+        SELECT user_id || '_' || date_key AS sleep_id, user_id, date_key,
+            {", ".join(f"TRY_CAST({measure} AS INTEGER) AS {measure}" for measure in SLEEP_MEASURES)}
+        FROM slept),
+    fact_wellness_kpi AS (
+        SELECT user_id, date_key, {sql.steps_sleep_score_sql()} AS wellness_score,
+            {sql.step_class_sql("total_steps", "Highly Active")} AS activity_level
+        FROM kept LEFT JOIN slept USING (user_id, date_key))"""
 
 
 def _fact_totals_sql(table: str, measure: str) -> str:
@@ -75,8 +72,10 @@ def _fact_totals_sql(table: str, measure: str) -> str:
     FROM {table} JOIN dim_date USING (date_key)"""
 
 
-STAR_CONTROL_TOTALS_SQL = f"""
-WITH {_STAR}
+_STAR = f"{sql.SILVER}, {sql.DAILY_SLEEP}, {_star_sql('silver', 'daily_sleep')}"
+_STORED = f"{sql.USERS}, {sql.ACTIVITY_DAYS}, {sql.SLEEP_DAYS}"
+_KNOWN_USERS = "SELECT * FROM users WHERE length(user_id) <= 50"
+_CONTROL_TOTALS = f"""
 SELECT 'dim_user' AS table_name, count(*) AS row_count, count(DISTINCT user_id) AS user_count,
     min(first_seen_date) AS first_date, max(first_seen_date) AS last_date, NULL::DOUBLE AS control_total,
     0::BIGINT AS key_violations
@@ -88,8 +87,67 @@ UNION ALL {_fact_totals_sql("fact_wellness_kpi", "wellness_score")}
 """
 
 
+def star_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the whole warehouse from Bronze and the sleep export, and open it to SQL.
+
+    Returns a row per written table: rows, users, date range, key breaches and, for a fact, the sum of its steps,
+    minutes asleep or scores, to reconcile with the source. Rows whose id is too long for the star are set aside.
+    """
+    bronze, sleep_rows = (read_table(spark, tables_dir, name) for name in ("bronze_activity", "sleep_rows"))
+    warehouse = Warehouse(run_folder(spark, "star"))
+    load_star(bronze, sleep_rows, warehouse)
+    return _published(spark, warehouse)
+
+
+STAR_CONTROL_TOTALS_SQL = f"WITH {_STAR} {_CONTROL_TOTALS}"
+
+
+def star_schema_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn the stored tables, whose keys nothing enforced, into a warehouse in which all keys hold.
+
+    Repeats are collapsed, missing users added, and the calendar and the wellness fact derived. Rows without a usable id
+    or date key are set aside. Returns the control totals, as `star_schema_load` does.
+    """
+    warehouse = Warehouse(run_folder(spark, "star"))
+    repair_star(*inputs.stored_star(spark, tables_dir), warehouse)
+    return _published(spark, warehouse)
+
+
+REPAIRED_STAR_TOTALS_SQL = f"""
+WITH {_STORED}, {_star_sql("activity_days", "sleep_days", _KNOWN_USERS)} {_CONTROL_TOTALS}
+"""
+
+
+def star_schema_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the incremental load: fold new activity and sleep into all five tables, rewriting only the dates touched.
+
+    It starts from a repaired copy of the stored tables. New user-days replace stored ones, and wellness is rescored on
+    their dates. Returns the control totals, as `star_schema_load` does.
+    """
+    bronze, sleep_rows = (read_table(spark, tables_dir, name) for name in ("bronze_activity", "sleep_rows"))
+    warehouse = Warehouse(run_folder(spark, "star"))
+    repair_star(*inputs.stored_star(spark, tables_dir), warehouse)
+    update_star(bronze, sleep_rows, warehouse)
+    return _published(spark, warehouse)
+
+
+MERGED_STAR_TOTALS_SQL = f"""
+WITH {_STORED}, {sql.SILVER}, {sql.DAILY_SLEEP},
+days AS (
+    SELECT * FROM silver UNION ALL BY NAME SELECT * FROM activity_days ANTI JOIN silver USING (user_id, activity_date)),
+nights AS (
+    SELECT * REPLACE (TRY_CAST(total_minutes_asleep AS INTEGER) AS total_minutes_asleep) FROM daily_sleep
+    UNION ALL SELECT * FROM sleep_days ANTI JOIN daily_sleep USING (user_id, activity_date)),
+{_star_sql("days", "nights", _KNOWN_USERS)} {_CONTROL_TOTALS}
+"""
+
+
 def dim_user_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the user dimension, with the date on which each user was first seen in activity or sleep."""
+    """Write `dim_user`, the list of everyone whom a fact may point to.
+
+    Returns a row per id of up to 50 characters that has a valid Bronze report or a dated sleep row. `first_seen_date`
+    is the earliest day reported on, not the earliest arrival.
+    """
     return _new_table(star.DIM_USER, star.user_dimension(_sightings(spark, tables_dir))).read(spark)
 
 
@@ -97,7 +155,11 @@ DIM_USER_SQL = f"WITH {_STAR} SELECT * FROM dim_user"
 
 
 def dim_date_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the gap-free calendar that covers every activity and sleep date."""
+    """Write `dim_date`, so that reports can group by weekday or month and show days without data.
+
+    Returns every date from the first to the last one that the facts would hold, with its yyyyMMdd key, English names,
+    numeric parts (Monday is 1) and a weekend flag.
+    """
     return _new_table(star.DIM_DATE, star.date_dimension(_sightings(spark, tables_dir))).read(spark)
 
 
@@ -105,7 +167,11 @@ DIM_DATE_SQL = f"WITH {_STAR} SELECT * FROM dim_date"
 
 
 def fact_activity_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the daily activity fact from all of Bronze."""
+    """Write `fact_daily_activity` afresh from everything that Bronze holds.
+
+    Returns a row per user-day with the typed measures of its first valid report, identified by user and date key. Ids
+    of more than 50 characters are left out.
+    """
     return _new_table(star.FACT_ACTIVITY, star.activity_fact(inputs.cleaned_bronze(spark, tables_dir))).read(spark)
 
 
@@ -113,7 +179,11 @@ FACT_ACTIVITY_SQL = f"WITH {_STAR} SELECT * FROM fact_daily_activity"
 
 
 def fact_sleep_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the sleep fact: all records of a user-day summed, naps included."""
+    """Write `fact_sleep` afresh from the sleep export.
+
+    Returns a row per user and date with the three totals over its rows. Naps and exact repeats are added, nulls count
+    as 0, and a total beyond 32 bits is null.
+    """
     return _new_table(star.FACT_SLEEP, star.sleep_fact(inputs.exported_sleep_days(spark, tables_dir))).read(spark)
 
 
@@ -121,7 +191,11 @@ FACT_SLEEP_SQL = f"WITH {_STAR} SELECT * FROM fact_sleep"
 
 
 def fact_wellness_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the wellness fact: the steps-and-sleep score and the activity level of each user-day."""
+    """Write `fact_wellness_kpi`, the score that warehouse users see.
+
+    Returns a row per user-day of the activity fact, with the steps-and-sleep score and the day's activity level. A day
+    without sleep rows is scored as sleepless.
+    """
     rows = star.wellness_fact(inputs.cleaned_bronze(spark, tables_dir), inputs.exported_sleep_days(spark, tables_dir))
     return _new_table(star.FACT_WELLNESS, rows).read(spark)
 
@@ -130,7 +204,11 @@ FACT_WELLNESS_SQL = f"WITH {_STAR} SELECT * FROM fact_wellness_kpi"
 
 
 def dim_user_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge newly seen users into a copy of the stored dimension, moving first-seen dates back for late data."""
+    """Bring a copy of the stored user dimension up to date without losing anyone.
+
+    Returns a row per stored or newly seen user, with the earlier of their stored and their new first date.
+    `merge_action` is 'inserted', 'updated' if the date moved back or was null, or 'unchanged'.
+    """
     dimension = _new_table(star.DIM_USER, read_table(spark, tables_dir, "stored_users"))
     return merge_users(dimension, star.user_dimension(_sightings(spark, tables_dir)))
 
@@ -155,7 +233,11 @@ def _upserted_sql(stored: str, new: str) -> str:
 
 
 def fact_activity_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert newly cleaned user-days into a copy of the stored activity fact, and return the whole fact."""
+    """Replace provisional days in a copy of the stored activity fact by their cleaned Bronze reports.
+
+    Returns the whole fact afterwards. A new row takes the place of all stored rows of its user-day ('replaced') or is
+    'inserted'; every other row is 'kept' as it was, faults included. The upsert can be repeated or resumed.
+    """
     new_rows = star.activity_fact(inputs.cleaned_bronze(spark, tables_dir))
     return upsert_fact(_new_table(star.FACT_ACTIVITY, read_table(spark, tables_dir, "stored_activity")), new_rows)
 
@@ -164,7 +246,11 @@ UPSERTED_ACTIVITY_SQL = _upserted_sql("stored_activity", "fact_daily_activity")
 
 
 def fact_sleep_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the daily totals of the sleep export into a copy of the stored sleep fact, and return the whole fact."""
+    """Bring a copy of the stored sleep fact up to date with the current sleep export.
+
+    Returns the whole fact afterwards, labelled as in `fact_activity_upsert`. A day's new totals replace the stored ones
+    and are never added to them.
+    """
     new_rows = star.sleep_fact(inputs.exported_sleep_days(spark, tables_dir))
     return upsert_fact(_new_table(star.FACT_SLEEP, read_table(spark, tables_dir, "stored_sleep")), new_rows)
 
@@ -173,8 +259,12 @@ UPSERTED_SLEEP_SQL = _upserted_sql("stored_sleep", "fact_sleep")
 
 
 def star_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Breaches of the primary and foreign keys in the stored star tables."""
-    return stored_violations(*_stored_star(spark, tables_dir))
+    """Measure how far the stored tables have drifted from their declared keys.
+
+    Returns a row per table and rule, clean ones included: primary keys that are null or repeated and, for the facts,
+    users missing from `stored_users` and date keys that are no real date. A null foreign key breaks no rule.
+    """
+    return stored_violations(*inputs.stored_star(spark, tables_dir))
 
 
 def _key_rules_sql(table: str, key: str) -> list[str]:
@@ -198,8 +288,12 @@ KEY_VIOLATIONS_SQL = " UNION ALL ".join(
 
 
 def star_weekday_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Activity, sleep and wellness by day of the week, asked in SQL over the stored star."""
-    register_views(conformed_star(*_stored_star(spark, tables_dir)))
+    """Compare the days of the week, in plain SQL over the star's tables.
+
+    Returns a row per weekday over the stored user-days of known users: days, users, nights, and mean steps, calories,
+    sleep and steps-and-sleep score.
+    """
+    register_views(conformed_star(*inputs.stored_star(spark, tables_dir)))
     return weekday_report(spark)
 
 

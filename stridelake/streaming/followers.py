@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.errors import MissingInput
+from stridelake.functions.scores import STEP_GOAL
 from stridelake.operators.cleaning import rejected_reports
 from stridelake.operators.messages import malformed_messages
 from stridelake.schemas import ARCHIVE_BRONZE, MESSAGES, RAW_SLEEP, SILVER
@@ -20,20 +22,26 @@ from stridelake.streaming import live_tables
 from stridelake.streaming.alerts import start_goal_alerts
 from stridelake.streaming.lake import Lake
 from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
-from stridelake.streaming.sessions import read_sessions, start_sessions
-from stridelake.streaming.silver import start_bounded_silver, start_late_reports
+from stridelake.streaming.sessions import SESSION_GAP, read_sessions, start_sessions
+from stridelake.streaming.silver import Cutoff, start_bounded_silver, start_late_reports
 from stridelake.streaming.star_feed import start_star_feed
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """What followers read: a lake and, for some of them, its topic or a Parquet folder of raw sleep rows."""
+    """What followers read, and the thresholds that they apply to it.
+
+    All of them need a lake; some also need its topic or a Parquet folder of raw sleep rows.
+    """
 
     spark: SparkSession
     lake: Lake
     topic: Topic | None = None
     sleep_dir: str | None = None
     alert_topic: Topic | None = None
+    goal: int = STEP_GOAL
+    cutoff: Cutoff = Cutoff()
+    session_gap: timedelta = SESSION_GAP
 
     def messages(self) -> DataFrame:
         """The topic as a stream."""
@@ -63,44 +71,66 @@ class Follower(NamedTuple):
     read: Callable[[SparkSession, Layer], DataFrame] | None = None
 
 
-def _live(table: live_tables.LiveTable, *streams: Callable[[Feeds], DataFrame]) -> Follower:
-    return Follower(lambda feeds, layer: table.start(layer, *[stream(feeds) for stream in streams]), table.read)
-
-
-def _appending(start: Callable[[DataFrame, Layer], StreamingQuery], stream: Callable, schema: str) -> Follower:
-    return Follower(
-        lambda feeds, layer: start(stream(feeds), layer), lambda spark, layer: read_folder(spark, layer.path, schema)
-    )
-
-
-def _start_rejects(bronze: DataFrame, layer: Layer) -> StreamingQuery:
-    return layer.append_rows(rejected_reports(bronze))
-
-
-def _start_malformed(messages: DataFrame, layer: Layer) -> StreamingQuery:
-    return layer.append_rows(malformed_messages(messages))
+def _appended(schema: str) -> Callable[[SparkSession, Layer], DataFrame]:
+    return lambda spark, layer: read_folder(spark, layer.path, schema)
 
 
 def _start_alerts(feeds: Feeds, layer: Layer) -> StreamingQuery:
-    return start_goal_alerts(feeds.messages(), feeds.alert_topic or FolderTopic(layer.path), layer)
+    return start_goal_alerts(feeds.messages(), feeds.alert_topic or FolderTopic(layer.path), layer, feeds.goal)
 
 
 FOLLOWERS = {
-    "silver_on_time": _appending(start_bounded_silver, Feeds.bronze, SILVER),
-    "silver_late": _appending(start_late_reports, Feeds.bronze, SILVER),
-    "rejects": _appending(_start_rejects, Feeds.bronze, f"{ARCHIVE_BRONZE}, reason string"),
-    "malformed": _appending(_start_malformed, Feeds.messages, f"{MESSAGES}, reason string"),
-    "gold_running": _live(live_tables.DAILY_KPI, Feeds.silver),
-    "gold_newest": _live(live_tables.NEWEST_KPI, Feeds.messages),
-    "wellness": _live(live_tables.WELLNESS_WITH_SLEEP, Feeds.bronze, Feeds.sleep),
-    "segments": _live(live_tables.RUNNING_SEGMENTS, Feeds.silver),
-    "sliding_week": _live(live_tables.SLIDING_KPI, Feeds.silver),
-    "throughput": _live(live_tables.HOURLY_THROUGHPUT, Feeds.messages),
-    "streaks": _live(live_tables.CURRENT_STREAKS, Feeds.bronze),
-    "sessions": Follower(lambda feeds, layer: start_sessions(feeds.bronze(), layer), read_sessions),
-    "star": Follower(lambda feeds, layer: start_star_feed(feeds.bronze(), layer)),
-    "gold_console": Follower(lambda feeds, layer: live_tables.start_kpi_console(feeds.silver(), layer)),
-    "goal_alerts": Follower(_start_alerts),
+    "silver_on_time": Follower(
+        start=lambda feeds, layer: start_bounded_silver(feeds.bronze(), layer, feeds.cutoff),
+        read=_appended(SILVER),
+    ),
+    "silver_late": Follower(
+        start=lambda feeds, layer: start_late_reports(feeds.bronze(), layer, feeds.cutoff),
+        read=_appended(SILVER),
+    ),
+    "rejects": Follower(
+        start=lambda feeds, layer: layer.append_rows(rejected_reports(feeds.bronze())),
+        read=_appended(f"{ARCHIVE_BRONZE}, reason string"),
+    ),
+    "malformed": Follower(
+        start=lambda feeds, layer: layer.append_rows(malformed_messages(feeds.messages())),
+        read=_appended(f"{MESSAGES}, reason string"),
+    ),
+    "gold_running": Follower(
+        start=lambda feeds, layer: live_tables.DAILY_KPI.start(layer, feeds.silver()),
+        read=live_tables.DAILY_KPI.read,
+    ),
+    "gold_newest": Follower(
+        start=lambda feeds, layer: live_tables.NEWEST_KPI.start(layer, feeds.messages()),
+        read=live_tables.NEWEST_KPI.read,
+    ),
+    "wellness": Follower(
+        start=lambda feeds, layer: live_tables.WELLNESS_WITH_SLEEP.start(layer, feeds.bronze(), feeds.sleep()),
+        read=live_tables.WELLNESS_WITH_SLEEP.read,
+    ),
+    "segments": Follower(
+        start=lambda feeds, layer: live_tables.RUNNING_SEGMENTS.start(layer, feeds.silver()),
+        read=live_tables.RUNNING_SEGMENTS.read,
+    ),
+    "sliding_week": Follower(
+        start=lambda feeds, layer: live_tables.SLIDING_KPI.start(layer, feeds.silver(), goal=feeds.goal),
+        read=live_tables.SLIDING_KPI.read,
+    ),
+    "throughput": Follower(
+        start=lambda feeds, layer: live_tables.HOURLY_THROUGHPUT.start(layer, feeds.messages()),
+        read=live_tables.HOURLY_THROUGHPUT.read,
+    ),
+    "streaks": Follower(
+        start=lambda feeds, layer: live_tables.CURRENT_STREAKS.start(layer, feeds.bronze(), goal=feeds.goal),
+        read=live_tables.CURRENT_STREAKS.read,
+    ),
+    "sessions": Follower(
+        start=lambda feeds, layer: start_sessions(feeds.bronze(), layer, feeds.session_gap),
+        read=read_sessions,
+    ),
+    "star": Follower(start=lambda feeds, layer: start_star_feed(feeds.bronze(), layer)),
+    "gold_console": Follower(start=lambda feeds, layer: live_tables.start_kpi_console(feeds.silver(), layer)),
+    "goal_alerts": Follower(start=_start_alerts),
 }
 
 

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import signal
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
 from stridelake.cli import main
+from stridelake.operators.star import FACT_SLEEP
+from stridelake.plans.warehouse import Warehouse
+from stridelake.schemas import BRONZE
 from stridelake.streaming import runtime
-from stridelake.streaming.followers import FOLLOWERS
+from stridelake.streaming.followers import FOLLOWERS, lake_tables
 from stridelake.streaming.lake import Lake
+from tests.building import frame, report
+from tests.comparing import tuples
 
 ACTIVITY = "Id,ActivityDate,TotalSteps,VeryActiveMinutes,Calories\na,3/1/2024,12000,30,2500\nb,3/1/2024,n/a,0,1800\n"
 SLEEP = "Id,SleepDay,TotalSleepRecords,TotalMinutesAsleep,TotalTimeInBed\na,3/1/2024 12:00:00 AM,1,420,450\n"
@@ -33,6 +39,7 @@ def test_all_jobs_run_in_sequence(spark, tmp_path, capsys):
         "star @lake @sleep.csv @star --merge",
         "extract @raw @extract --sleep-csv @sleep.csv",
         "explore @raw @report",
+        "explore @lake @silver_report --from-lake",
     ]
     for command in commands:
         assert main([word.replace("@", f"{tmp_path}/") for word in command.split()]) == 0, command
@@ -40,6 +47,7 @@ def test_all_jobs_run_in_sequence(spark, tmp_path, capsys):
     assert Lake(str(tmp_path / "lake")).read_gold(spark).count() == 1
     assert spark.read.parquet(str(tmp_path / "lake" / "goal_alerts")).count() == 1
     assert spark.read.parquet(str(tmp_path / "quarantine" / "rejected_reports")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "silver_report" / "scatter")).count() == 1
     assert "fact_wellness_kpi" in capsys.readouterr().out
 
     tables = "segments JOIN dim_user USING (user_id) JOIN streaks USING (user_id)"
@@ -53,6 +61,32 @@ def test_a_named_query_is_printed(spark, sample_dir, capsys):
     assert "Power User" in capsys.readouterr().out
 
 
+def test_a_named_query_takes_its_options(spark, sample_dir, tmp_path):
+    output = str(tmp_path / "forecast")
+    assert main(["query", "steps_week_forecast", sample_dir, "--as-of", "2023-12-31", "--output", output]) == 0
+    assert {day for (day,) in tuples(spark.read.parquet(output).select("forecast_date"))} == {
+        date(2024, 1, day) for day in range(1, 8)
+    }
+
+
+def test_followers_take_their_thresholds(spark, tmp_path):
+    rows = [report("a", "3/1/2024", 6000, "2024-03-04T08:00"), report("a", "3/3/2024", 6000, "2024-03-04T08:20")]
+    frame(spark, BRONZE, rows).write.parquet(str(tmp_path / "bronze"))
+    options = "--goal 6000 --days-late 2 --session-gap 10 --until-done".split()
+    assert main(["follow", str(tmp_path), "streaks", "silver_late", "sessions", *options]) == 0
+    tables = lake_tables(spark, Lake(str(tmp_path)))
+    assert (tables["streaks"].first().goal_days, tables["silver_late"].count(), tables["sessions"].count()) == (2, 1, 2)
+
+
+def test_a_star_with_broken_keys_fails_the_job(spark, awkward_dir, tmp_path, caplog):
+    root, database = str(tmp_path / "star"), ["--database", "repaired_star"]
+    assert main(["repair", awkward_dir, root, *database]) == 0
+    Warehouse(root).table(FACT_SLEEP).append(frame(spark, FACT_SLEEP.schema, [{"user_id": "ghost", "date_key": 1}]))
+    (tmp_path / "sleep.csv").write_text(SLEEP)
+    assert main(["star", str(tmp_path), str(tmp_path / "sleep.csv"), root, "--merge", *database]) == 1
+    assert "breaks its keys" in caplog.text
+
+
 def test_missing_input_ends_with_a_message(spark, tmp_path, caplog):
     assert main(["extract", str(tmp_path / "absent.csv"), str(tmp_path / "out")]) == 1
     assert main(["follow", str(tmp_path / "lake"), "throughput"]) == 1

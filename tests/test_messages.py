@@ -9,6 +9,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from stridelake.errors import MissingInput, StrideLakeError
+from stridelake.operators.audits import delivery_latency
 from stridelake.operators.messages import decode_messages, malformed_messages
 from stridelake.plans.publish import publish_export
 from stridelake.schemas import ACTIVITY_FIELDS, MESSAGE_FIELDS, MESSAGES, RAW_ACTIVITY
@@ -138,6 +139,13 @@ def test_nothing_is_published_without_input(spark, tmp_path):
     assert not (tmp_path / "topic").exists()
 
 
+def test_latency_leaves_out_unset_and_fast_clocks(spark):
+    stamps = ["2024-03-04T23:59:59", "2024-03-04T23:59:59.9995", "2024-03-05T00:00:00.000001", "not set", None]
+    rows = [(stamp, at("2024-03-05")) for stamp in stamps] + [(None, at("2024-03-06"))]
+    latency = delivery_latency(frame(spark, "ingestion_timestamp string, kafka_timestamp timestamp", rows))
+    assert_rows(latency.drop("arrival_date"), [(5, 2, 1, 500.0, 990.0, 1000), (1, 1, 0, None, None, None)])
+
+
 def test_kafka_addresses_become_connector_options():
     topic = open_topic("kafka://a:9092,b:9092/activity")
     assert topic == KafkaTopic("a:9092,b:9092", "activity")

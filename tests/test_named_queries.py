@@ -16,6 +16,7 @@ from tests.comparing import assert_matches_sql
 STATEMENTS = {
     audits.arrival_lateness_report: audits.ARRIVAL_LATENESS_SQL,
     audits.csv_schema_drift_report: audits.CSV_SCHEMA_DRIFT_SQL,
+    audits.delivery_latency_report: audits.DELIVERY_LATENCY_SQL,
     audits.dropped_corrections_audit: audits.DROPPED_CORRECTIONS_SQL,
     audits.export_to_bronze_reconciliation: audits.EXPORT_RECONCILIATION_SQL,
     audits.malformed_message_quarantine: audits.MALFORMED_MESSAGES_SQL,
@@ -47,6 +48,7 @@ STATEMENTS = {
     segments.user_step_segments: segments.STEP_SEGMENTS_SQL,
     statistics.activity_correlation_matrix: statistics.CORRELATION_MATRIX_SQL,
     statistics.activity_summary_stats: statistics.SUMMARY_STATS_SQL,
+    statistics.silver_exploration_report: statistics.SILVER_CHART_FIGURES_SQL,
     statistics.silver_stats_by_segment: statistics.SILVER_STATS_BY_SEGMENT_SQL,
     statistics.steps_calories_grid: statistics.SCATTER_GRID_SQL,
     statistics.steps_calories_points: statistics.SCATTER_POINTS_SQL,
@@ -76,6 +78,8 @@ STATEMENTS = {
     warehouse.fact_wellness_load: warehouse.FACT_WELLNESS_SQL,
     warehouse.star_key_violations: warehouse.KEY_VIOLATIONS_SQL,
     warehouse.star_schema_load: warehouse.STAR_CONTROL_TOTALS_SQL,
+    warehouse.star_schema_merge: warehouse.MERGED_STAR_TOTALS_SQL,
+    warehouse.star_schema_repair: warehouse.REPAIRED_STAR_TOTALS_SQL,
     warehouse.star_weekday_report: warehouse.WEEKDAY_REPORT_SQL,
 }
 

@@ -71,6 +71,14 @@ def test_sleep_days(spark, any_ansi_mode):
     check(spark, "string", parsing.parse_sleep_date, dict.fromkeys(spellings, MARCH_5), unreadable)
 
 
+def test_sender_clocks_are_utc(spark, any_ansi_mode):
+    stamps = ["2024-03-10T02:30:00", "2024-03-05T23:59:59.5", "2024-03-05T00:00:00.000001"]
+    readable = {text: at(text) for text in stamps}
+    unreadable = ["", "not set", "2024-03-05", "2024-03-05 08:00:00", "2024-02-30T08:00:00", "2024-03-05T24:00:00"]
+    unreadable += ["2024-03-05T08:00:00.", "2024-03-05T08:00:00.1234567", "2024-03-05T08:00:00+02:00"]
+    check(spark, "string", parsing.parse_sender_clock, readable, unreadable)
+
+
 def test_date_keys(spark, any_ansi_mode):
     real = {20240305: MARCH_5, 20240229: date(2024, 2, 29), 10000101: date(1000, 1, 1), 99991231: date(9999, 12, 31)}
     impossible = [0, -20240305, 2024035, 9991231, 20230229, 20231131, 20241301, 20240001, 20240100, 2**31 - 1]

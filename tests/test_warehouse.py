@@ -14,8 +14,8 @@ from stridelake.operators import star
 from stridelake.operators.keys import star_violations
 from stridelake.plans.merging import merge_users, upsert_fact
 from stridelake.plans.star_reports import weekday_report
-from stridelake.plans.warehouse import Warehouse, create_tables, load_star, publish_star, update_star
-from stridelake.schemas import BRONZE, RAW_SLEEP, STORED_SLEEP, STORED_USERS
+from stridelake.plans.warehouse import Warehouse, create_tables, load_star, publish_star, repair_star, update_star
+from stridelake.schemas import BRONZE, RAW_SLEEP, STORED_ACTIVITY, STORED_SLEEP, STORED_USERS
 from stridelake.sources import files
 from stridelake.sources.parquet_table import ParquetTable
 from stridelake.streaming.star_feed import add_reports
@@ -69,6 +69,26 @@ def test_merging_in_parts_equals_one_load(spark, warehouse, tmp_path):
         assert_rows(merged, tuples(loaded))
 
 
+def test_repair_mends_the_keys_and_sets_aside_what_it_cannot_mend(spark, warehouse):
+    def day(user, key, steps):
+        return {"activity_id": "same", "user_id": user, "date_key": key, "total_steps": steps}
+
+    users = [("a", date(2024, 1, 9)), ("a", None), ("idle", None), (None, date(2024, 1, 1))]
+    days = [day("a", 20240102, 100), day("a", 20240102, 5000), day("unlisted", 20240104, 7)]
+    hopeless = [day(None, 20240102, 1), day("x" * 51, 20240102, 2), day("a", None, 3), day("a", 20240230, 4)]
+    stored = {STORED_USERS: users, STORED_ACTIVITY: days + hopeless, STORED_SLEEP: [(None, "a", 20240102, 1, 480, 490)]}
+    repair_star(*[frame(spark, schema, rows) for schema, rows in stored.items()], warehouse)
+
+    tables = warehouse.read(spark)
+    assert_rows(breaches(tables), [])
+    assert_rows(tables["dim_user"], [("a", date(2024, 1, 2)), ("idle", None), ("unlisted", date(2024, 1, 4))])
+    repaired = tables["fact_daily_activity"].select("activity_id", "total_steps")
+    assert_rows(repaired, [("a_20240102", 5000), ("unlisted_20240104", 7)])
+    assert_rows(tables["fact_wellness_kpi"].select("wellness_score"), [(75.0,), (0.035,)])
+    aside = spark.read.parquet(f"{warehouse.root}/beyond_repair/activity")
+    assert_rows(aside.select("total_steps"), [(1,), (2,), (3,), (4,)])
+
+
 def test_every_declared_key_is_checked(spark):
     damaged = {"user_id": "ghost", "date_key": 19990101, "activity_id": "same", "sleep_id": "same"}
     rows = {True: [damaged, damaged, {}], False: [{"user_id": "a", "date_key": 20240101}] * 2 + [{}]}
