@@ -28,7 +28,8 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[Field], *, multili
     fails the job instead of being read by position; `csv_archive` reads such folders. `multiline` allows line
     breaks inside quotes, at the price that a file is no longer split between tasks.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline)
+    # Left at its default, NUL, `charToEscapeQuoteEscaping` makes the parser drop that character from quoted fields.
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, charToEscapeQuoteEscaping='"')
     raw = reader.csv(path, enforceSchema=False)
     found = {field: name for field in fields if (name := _column_of(field.header, raw.columns))}
     if any(name != field.header for field, name in found.items()):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import random
 from datetime import date
 from pathlib import Path
 
@@ -11,7 +12,9 @@ import pytest
 from stridelake.errors import MissingInput
 from stridelake.plans.exploration import explore_export
 from stridelake.plans.extract import export_wellness, read_extract
-from stridelake.sources.csv_export import read_activity_csv
+from stridelake.schemas import ACTIVITY_FIELDS
+from stridelake.sources.csv_export import read_activity_csv, write_csv
+from tests.building import frame
 from tests.comparing import assert_rows
 
 ACTIVITY = """Id,ActivityDate,TotalSteps,VeryActiveMinutes,LightlyActiveMinutes,SedentaryMinutes,Calories
@@ -106,6 +109,15 @@ def test_of_equal_header_names_the_first_counts(spark, tmp_path):
     assert_rows(read_activity_csv(spark, str(tmp_path / "a.csv")), [("first", "2")])
 
 
+def test_any_text_survives_writing_and_reading(spark, tmp_path):
+    # Made-up text, crowded with the characters that mean something to a CSV parser.
+    rng = random.Random(0)
+    texts = ["".join(rng.choices('a,""\\ \t\r\n#\0\ufeff', k=rng.randrange(1, 6))) for _ in range(10_000)]
+    rows = [*zip(texts, reversed(texts)), (None, None), ("Id", "Calories")]
+    write_csv(frame(spark, "user_id string, calories string", rows), str(tmp_path / "export"), ACTIVITY_FIELDS)
+    assert_rows(read_activity_csv(spark, str(tmp_path / "export"), multiline=True), rows)
+
+
 def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Id,TotalSteps\nu,1\n")
     (tmp_path / "b.csv").write_text("TotalSteps,Id\n1,u\n")
