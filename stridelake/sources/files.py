@@ -12,14 +12,15 @@ from pyspark.sql import SparkSession
 from stridelake.errors import MissingInput
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and `Path` for a path. PySpark has no file API of its own."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
@@ -31,25 +32,25 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toUri().getPath()
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The path in full, with scheme and host."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -57,21 +58,21 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def child_count(spark: SparkSession, folder: str) -> int:
     """The number of names in a folder, without fetching them."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     return len(file_system.listStatus(location)) if file_system.exists(location) else 0
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     file_system.mkdirs(location)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not taken yet."""
-    file_system, new_location = _resolve(spark, target)
+    file_system, new_location = resolve(spark, target)
     file_system.mkdirs(new_location.getParent())
-    if file_system.exists(new_location) or not file_system.rename(_resolve(spark, source)[1], new_location):
+    if file_system.exists(new_location) or not file_system.rename(resolve(spark, source)[1], new_location):
         raise OSError(f"could not rename {source} to {target}")
 
 
@@ -84,7 +85,7 @@ def unused_path(parent: str, prefix: str) -> str:
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """A new folder below `parent` that is removed when the block ends."""
     folder = unused_path(parent, prefix)
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     file_system.mkdirs(location)
     try:
         yield folder
@@ -95,7 +96,7 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
 def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """A new folder below `parent` that is removed when the Spark application ends."""
     folder = unused_path(parent, prefix)
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
