@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+# English names, in calendar order. `date_format` would go through the session's time zone, which may skip a date.
+_DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+_MONTH_NAMES = "January February March April May June July August September October November December".split()
+
 
 def date_key(date: Column) -> Column:
     """The date as a yyyyMMdd number."""
@@ -48,6 +52,16 @@ def day_of_week(date: Column) -> Column:
     return F.weekday(date) + 1
 
 
+def day_name(date: Column) -> Column:
+    """The weekday's full English name."""
+    return F.element_at(F.lit(_DAY_NAMES), day_of_week(date))
+
+
+def month_name(date: Column) -> Column:
+    """The month's full English name."""
+    return F.element_at(F.lit(_MONTH_NAMES), F.month(date))
+
+
 def is_weekend(date: Column) -> Column:
     """Whether the date is a Saturday or a Sunday."""
     return day_of_week(date) >= 6

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.aggregates import or_zero
-from stridelake.functions.dates import date_from_key, date_key, day_of_week, is_weekend
+from stridelake.functions.dates import date_from_key, date_key, day_name, day_of_week, is_weekend, month_name
 from stridelake.functions.labels import activity_level
 from stridelake.functions.scores import steps_sleep_score
 from stridelake.schemas import MEASURES, SLEEP_MEASURES, STORED_ACTIVITY, STORED_SLEEP, STORED_USERS, USER_DAY
@@ -120,9 +120,9 @@ def date_dimension(seen: DataFrame) -> DataFrame:
     return span.select(F.explode(F.sequence("first", "last")).alias("day")).select(
         date_key(date).alias("date_key"),
         date.alias("full_date"),
-        F.date_format(date, "EEEE").alias("day_name"),
+        day_name(date).alias("day_name"),
         day_of_week(date).alias("day_of_week"),
-        F.date_format(date, "MMMM").alias("month_name"),
+        month_name(date).alias("month_name"),
         F.month(date).alias("month"),
         F.year(date).alias("year"),
         is_weekend(date).alias("is_weekend"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from stridelake.streaming.runtime import Layer
 
 _SILVER_COLUMNS = (*MESSAGE_COLUMNS, "kafka_timestamp", "processing_timestamp")
 
+# A watermark starts at the epoch and drops whatever is not after it, such as the dates that a reset clock gives.
+_EARLIEST_EVENT_TIME = datetime(1970, 1, 2, tzinfo=UTC)
+
 
 def first_per_key(stream: DataFrame, keys: Sequence[str], ordered_row: Column) -> DataFrame:
     """In update mode, emit each key once: in the batch that first brings it, with that batch's smallest struct.
@@ -71,7 +75,7 @@ def start_bounded_silver(bronze: DataFrame, layer: Layer, cutoff: Cutoff = Cutof
     on_time = (
         valid_reports(bronze)
         .where(cutoff.on_time())
-        .withColumn("day_start", utc_midnight(F.col("activity_date")))
+        .withColumn("day_start", F.greatest(utc_midnight(F.col("activity_date")), F.lit(_EARLIEST_EVENT_TIME)))
         .withWatermark("day_start", f"{memory_days} days")
     )
     first = first_per_key(on_time, [*USER_DAY, "day_start"], in_arrival_order(on_time))

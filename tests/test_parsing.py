@@ -95,6 +95,12 @@ def test_weeks_start_on_monday(spark):
     check(spark, "date", dates.week_start, {date(2024, 3, 4): date(2024, 3, 4), date(2023, 1, 1): date(2022, 12, 26)})
 
 
+def test_names_are_right_on_a_date_that_the_time_zone_skipped(spark, configure):
+    configure("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    check(spark, "date", dates.day_name, {date(1994, 12, 31): "Saturday", MARCH_5: "Tuesday"})
+    check(spark, "date", dates.month_name, {date(1994, 12, 31): "December", MARCH_5: "March"})
+
+
 def test_a_value_on_a_cut_belongs_to_the_upper_class(spark):
     check(spark, "double", labels.user_segment, {4999.9: "Sedentary", 5000.0: "Active", 10_000.0: "Power User"})
     check(spark, "int", labels.activity_level, {-1: "Sedentary", 9999: "Active", 10_000: "Highly Active"})

@@ -124,6 +124,14 @@ def test_bounded_silver_forgets_old_days_but_loses_no_timely_one(spark, lake, br
     assert_rows(lake.read(spark, "late", SILVER).select("user_id"), [("far ahead",), ("too late",)])
 
 
+def test_bounded_silver_keeps_the_dates_of_a_reset_clock(spark, lake, bronze):
+    for steps in (1, 2):
+        bronze.add(*[report("u", day, steps, arrival="1970-01-01") for day in ("12/31/1969", "1/1/1970")])
+        start_bounded_silver(bronze.stream(), lake.layer("silver")).awaitTermination()
+    kept = lake.read_silver(spark).select("activity_date", "total_steps")
+    assert_rows(kept, [(date(1969, 12, 31), 1), (date(1970, 1, 1), 1)])
+
+
 def test_lake_resumes_without_losing_or_doubling_rows(spark, lake, topic):
     source = FolderTopic(str(topic.path))
     run_lake(spark, source, lake)
