@@ -54,12 +54,12 @@ def day_of_week(date: Column) -> Column:
 
 def day_name(date: Column) -> Column:
     """The weekday's full English name."""
-    return F.element_at(F.lit(_DAY_NAMES), day_of_week(date))
+    return F.get(F.lit(_DAY_NAMES), F.weekday(date))
 
 
 def month_name(date: Column) -> Column:
     """The month's full English name."""
-    return F.element_at(F.lit(_MONTH_NAMES), F.month(date))
+    return F.get(F.lit(_MONTH_NAMES), F.month(date) - 1)
 
 
 def is_weekend(date: Column) -> Column:
