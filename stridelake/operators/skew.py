@@ -38,6 +38,29 @@ class HotKeys(NamedTuple):
         hot = sizes.where(F.col("row_count") > piece).select(F.xxhash64(*columns), F.ceil(F.col("row_count") / piece))
         return cls(tuple(columns), dict(hot.collect()) if largest > piece else {})
 
+    def salted(self, keys: Sequence[str]) -> list[str]:
+        """The keys on which `dealt` rows meet their `copied` lookup rows."""
+        return [*keys, "_piece"] if self.pieces else list(keys)
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Assign each row of a hot key to one of the key's pieces. Any deal gives the same joins."""
+        if not self.pieces:
+            return rows
+        # The partition id parts exact copies of a row. Row order plays no part, so a retried task deals the same way.
+        piece = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), F.col("_pieces"))
+        return self._with_piece_count(rows).select(*rows.columns, piece.cast("int").alias("_piece"))
+
+    def copied(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row of a hot key for every one of the key's pieces."""
+        if not self.pieces:
+            return lookup
+        every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+        return self._with_piece_count(lookup).select(*lookup.columns, every_piece.alias("_piece"))
+
+    def _with_piece_count(self, rows: DataFrame) -> DataFrame:
+        counts = F.broadcast(small_table(rows.sparkSession, self.pieces.items(), "_key_hash bigint, _pieces int"))
+        return rows.join(counts, F.xxhash64(*self.columns) == F.col("_key_hash"), "left").fillna({"_pieces": 1})
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null equal to null, keeping the left side's keys."""
@@ -47,20 +70,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "left") -> DataFrame:
-    """Join `rows` (inner, left, semi or anti) to a lookup with one row per key. `keys` must include `hot.columns`.
-
-    The rows of a hot key are dealt out over several tasks, and its lookup rows are copied to each. Any deal gives the
-    same result.
-    """
-    columns = rows.columns
-    if hot.pieces:
-        hot_table = F.broadcast(small_table(rows.sparkSession, hot.pieces.items(), "_key_hash bigint, _pieces int"))
-        is_hot, pieces = F.xxhash64(*hot.columns) == F.col("_key_hash"), F.coalesce("_pieces", F.lit(1))
-        # The partition id parts exact copies of a row. Row order plays no part, so a retried task deals the same way.
-        piece = F.pmod(F.hash(*columns).cast("long") + F.spark_partition_id(), pieces).cast("int")
-        rows = rows.join(hot_table, is_hot, "left").select(*columns, piece.alias("_piece"))
-        copies = F.explode(F.sequence(F.lit(0), pieces - 1))
-        lookup = lookup.join(hot_table, is_hot, "left").select(*lookup.columns, copies.alias("_piece"))
-        keys = [*keys, "_piece"]
-    joined = rows.join(lookup, list(keys), how).drop("_piece")
-    return joined.select(*columns, *[column for column in joined.columns if column not in columns])
+    """Join `rows` (inner, left, semi or anti) to a lookup with one row per key. `keys` must include `hot.columns`."""
+    joined = hot.dealt(rows).join(hot.copied(lookup), hot.salted(keys), how).drop("_piece")
+    return joined.select(*rows.columns, *[column for column in joined.columns if column not in rows.columns])

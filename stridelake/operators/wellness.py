@@ -11,9 +11,10 @@ from stridelake.functions.labels import or_unknown
 from stridelake.functions.scores import activity_score, composite_score
 from stridelake.operators.ranks import quantile, value_counts, with_ranks
 from stridelake.operators.segments import step_segments
-from stridelake.operators.skew import HotKeys, lookup_join
+from stridelake.operators.skew import HotKeys
 from stridelake.operators.sleep import NIGHT_MEASURES
 from stridelake.schemas import ACTIVITY_FIELDS, SLEEP_FIELDS, USER_DAY, Field
+from stridelake.session import default_settings
 from stridelake.sources.scratch import materialize
 
 _FEED_FIELDS = {field.column: field for field in (*ACTIVITY_FIELDS, *SLEEP_FIELDS)}
@@ -36,6 +37,10 @@ EXTRACT_FIELDS = (
 # Without these there is no segment or score; the extract does without any other activity column.
 _ESSENTIAL_COLUMNS = (*USER_DAY, "total_steps", "very_active_minutes")
 
+# Lets the extract's join on user and date reuse the partitioning by user, which saves a shuffle of all activity rows.
+# It must not be set for a whole session: other joins would fall back on parts of their keys that have few values.
+SHARED_PARTITIONING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 # Each Gold total, with the Silver measure it comes from and its type.
 _KPI_SOURCES = {
     "total_steps": ("total_steps", "long"),
@@ -72,13 +77,17 @@ def wellness_extract(activity: DataFrame, sleep_days: DataFrame | None, score_ca
         raise MissingInput(f"the activity input has no column {', '.join(lacking)}")
     users = materialize(step_segments(activity, keep_missing_id=True))
     hot = HotKeys.among(users, ["user_id"])
-    rows = _extract_columns(activity)
+    by_user, segments = hot.salted(["user_id"]), hot.copied(users.select("user_id", "user_segment"))
+    rows = hot.dealt(_extract_columns(activity)).join(segments, by_user, "left")
     if sleep_days is None:
         rows = rows.withColumns({measure: F.lit(0).cast("long") for measure in NIGHT_MEASURES})
     else:
-        rows = lookup_join(rows, sleep_days.select(*USER_DAY, *NIGHT_MEASURES), USER_DAY, hot)
+        nights = sleep_days.select(*USER_DAY, *NIGHT_MEASURES)
+        if hot.pieces:
+            # Left as they were aggregated, the nights could impose their unsalted partitioning on the join.
+            nights = hot.copied(nights).repartition(*by_user)
+        rows = rows.join(nights, hot.salted(USER_DAY), "left")
         rows = rows.withColumns({measure: or_zero(measure) for measure in NIGHT_MEASURES})
-    rows = lookup_join(rows, users.select("user_id", "user_segment"), ["user_id"], hot)
     inputs = (F.col(name) for name in ("total_steps", "very_active_minutes", "total_minutes_asleep"))
     return _extract_columns(rows.withColumn("wellness_score", composite_score(*inputs, cap=score_cap)))
 
@@ -86,11 +95,12 @@ def wellness_extract(activity: DataFrame, sleep_days: DataFrame | None, score_ca
 def daily_trend_by_segment(extract: DataFrame) -> DataFrame:
     """The extract condensed by date and segment: rows, users, mean steps and sleep, and mean and median score."""
     cell = ["activity_date", "user_segment"]
-    rows = materialize(
-        extract.dropna(subset="activity_date")
-        .withColumn("user_segment", or_unknown(F.col("user_segment")))
-        .select(*cell, "user_id", "total_steps", "total_minutes_asleep", "wellness_score")
-    )
+    with default_settings(extract.sparkSession, SHARED_PARTITIONING):
+        rows = materialize(
+            extract.dropna(subset="activity_date")
+            .withColumn("user_segment", or_unknown(F.col("user_segment")))
+            .select(*cell, "user_id", "total_steps", "total_minutes_asleep", "wellness_score")
+        )
     volumes = rows.groupBy(*cell).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("user_id").alias("user_count"),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.cleaning import typed_activity
 from stridelake.operators.sleep import daily_sleep
-from stridelake.operators.wellness import EXTRACT_FIELDS, wellness_extract
+from stridelake.operators.wellness import EXTRACT_FIELDS, SHARED_PARTITIONING, wellness_extract
+from stridelake.session import default_settings
 from stridelake.sources import files
 from stridelake.sources.csv_export import read_activity_csv, read_csv, read_sleep_csv, write_csv
 
@@ -31,7 +32,8 @@ def write_extract(extract: DataFrame, output_dir: str) -> Export:
     """Replace the export in its own folder below `output_dir`, leaving everything else there alone."""
     path = f"{output_dir}/{EXTRACT_NAME}"
     written = Observation()
-    columns = write_csv(extract.observe(written, F.count("*").alias("rows")), path, EXTRACT_FIELDS)
+    with default_settings(extract.sparkSession, SHARED_PARTITIONING):
+        columns = write_csv(extract.observe(written, F.count("*").alias("rows")), path, EXTRACT_FIELDS)
     export = Export(path, written.get["rows"], columns)
     log.info("exported %d rows to %s with columns %s", export.row_count, path, ", ".join(columns))
     return export

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
@@ -15,6 +16,8 @@ from stridelake.errors import LayerFailed
 from stridelake.session import default_settings, sizing_settings
 from stridelake.sources.batch_folder import append_batch
 
+log = logging.getLogger(__name__)
+
 # Process what is there, then end.
 UNTIL_DONE = {"availableNow": True}
 
@@ -51,7 +54,7 @@ class Layer:
         if self.trigger:
             writer = writer.trigger(**self.trigger)
         with default_settings(spark, {**_STATE_SETTINGS, **sizing_settings(spark)}):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+            return writer.queryName(self.path).option("checkpointLocation", self.checkpoint).start()
 
 
 @contextmanager
@@ -72,6 +75,7 @@ class StreamGroup:
     def __init__(self, one_by_one: bool = False):
         self.queries: dict[str, StreamingQuery] = {}
         self._one_by_one = one_by_one
+        self._logged_batches: dict[str, int] = {}
 
     def add(self, name: str, query: StreamingQuery) -> None:
         """Take charge of a started query."""
@@ -79,6 +83,7 @@ class StreamGroup:
         if self._one_by_one:
             with _reporting_failure(name):
                 query.awaitTermination()
+            self._log_progress()
 
     def drain(self) -> None:
         """Wait until all input that has arrived so far has passed through every query."""
@@ -93,6 +98,7 @@ class StreamGroup:
         """
         while True:
             ended = {name: query for name, query in self.queries.items() if not query.isActive}
+            self._log_progress()
             for name, query in ended.items():
                 with _reporting_failure(name):
                     query.awaitTermination()
@@ -100,6 +106,15 @@ class StreamGroup:
                 return
             time.sleep(poll_seconds)
 
+    def _log_progress(self) -> None:
+        """Log the latest batch of each query, unless that is already done."""
+        for name, query in self.queries.items():
+            batch = query.lastProgress if log.isEnabledFor(logging.INFO) else None
+            if batch and batch.numInputRows and self._logged_batches.get(name) != batch.batchId:
+                self._logged_batches[name] = batch.batchId
+                seconds = batch.batchDuration / 1000
+                log.info("%s: batch %d read %d rows in %.1f s", name, batch.batchId, batch.numInputRows, seconds)
+
     def stop(self) -> None:
         """Stop all queries, upstream first, even if stopping one of them fails."""
         with ExitStack() as stack:

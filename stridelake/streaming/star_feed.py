@@ -9,7 +9,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.operators import star
@@ -41,7 +40,7 @@ def start_star_feed(bronze: DataFrame, layer: Layer) -> StreamingQuery:
 
 
 def activity_with_dimensions(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """The activity fact joined with its user and its date; the calendar is small enough to broadcast at any scale."""
+    """The activity fact joined with its user and its date."""
     tables = (star.FACT_ACTIVITY, star.DIM_USER, star.DIM_DATE)
     fact, users, dates = (warehouse.table(table).read(spark) for table in tables)
-    return fact.join(users, "user_id", "left").join(F.broadcast(dates), "date_key", "left")
+    return fact.join(users, "user_id", "left").join(dates, "date_key", "left")

@@ -22,7 +22,7 @@ ACTIVITY = "Id,ActivityDate,TotalSteps,VeryActiveMinutes,Calories\na,3/1/2024,12
 SLEEP = "Id,SleepDay,TotalSleepRecords,TotalMinutesAsleep,TotalTimeInBed\na,3/1/2024 12:00:00 AM,1,420,450\n"
 
 
-def test_all_jobs_run_in_sequence(spark, tmp_path, capsys):
+def test_all_jobs_run_in_sequence(spark, tmp_path, capsys, caplog):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw" / "activity.csv").write_text(ACTIVITY)
     (tmp_path / "sleep.csv").write_text(SLEEP)
@@ -44,6 +44,7 @@ def test_all_jobs_run_in_sequence(spark, tmp_path, capsys):
     for command in commands:
         assert main([word.replace("@", f"{tmp_path}/") for word in command.split()]) == 0, command
 
+    assert caplog.text.count(" bronze: batch 0 read 2 rows") == 1
     assert Lake(str(tmp_path / "lake")).read_gold(spark).count() == 1
     assert spark.read.parquet(str(tmp_path / "lake" / "goal_alerts")).count() == 1
     assert spark.read.parquet(str(tmp_path / "quarantine" / "rejected_reports")).count() == 2

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from stridelake.operators.cleaning import first_reports, typed_activity, valid_reports
 from stridelake.operators.messages import decode_messages
 from stridelake.operators.skew import HotKeys, lookup_join
-from stridelake.operators.wellness import wellness_extract
+from stridelake.operators.sleep import daily_sleep
+from stridelake.operators.wellness import SHARED_PARTITIONING, wellness_extract
 from stridelake.queries import audits, dashboards, habits, segments, statistics, warehouse
+from stridelake.schemas import SLEEP_MEASURES
 from stridelake.sources.csv_archive import read_archive
 from stridelake.sources.tables import read_table
 from tests.building import awkward_tables, write_archive
@@ -68,6 +70,19 @@ def test_the_extract_splits_a_flooding_account(spark, shuffled_joins):
     assert largest_task_share(extract) < 0.15
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 200_000], ids=["many users", "few users"])
+def test_the_extract_can_shuffle_its_rows_once_and_stay_balanced(spark, shuffled_joins, configure, broadcast_bytes):
+    for key, value in {**SHARED_PARTITIONING, "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}.items():
+        configure(key, value)
+    number = F.col("user_id").cast("int")
+    date = F.date_add(F.lit("2024-03-01").cast("date"), number % 9)
+    day = {"activity_date": date, "total_steps": number, "very_active_minutes": number}
+    night = {"sleep_day": date.cast("string"), **dict.fromkeys(SLEEP_MEASURES, number)}
+    extract = wellness_extract(skewed(spark, 7).withColumns(day), daily_sleep(skewed(spark, 7).withColumns(night)))
+    assert len(re.findall(r"\) Exchange\nInput .*very_active_minutes", plan_of(extract))) == 1
+    assert largest_task_share(extract.where("total_minutes_asleep >= 0")) < 0.15
+
+
 @pytest.mark.parametrize(
     "query",
     [
