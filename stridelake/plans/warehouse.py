@@ -156,17 +156,25 @@ def update_star(bronze: DataFrame, sleep_rows: DataFrame, warehouse: Warehouse)
     Dimensions go first, so no fact is ever without its user or date. The wellness fact is rescored from the merged
     facts, because a night may arrive long after its day.
     """
+    spark = bronze.sparkSession
+    activity, sleep, wellness = (warehouse.table(fact) for fact in (FACT_ACTIVITY, FACT_SLEEP, FACT_WELLNESS))
     user_days, sleep_days = materialize(first_reports(bronze)), materialize(daily_sleep(sleep_rows))
     seen = star.sightings(user_days, sleep_days)
-    merge_users(warehouse.table(DIM_USER), star.user_dimension(seen))
-    extend_calendar(warehouse.table(DIM_DATE), seen)
-    activity = upsert_fact(warehouse.table(FACT_ACTIVITY), star.activity_fact(user_days))
-    sleep = upsert_fact(warehouse.table(FACT_SLEEP), star.sleep_fact(sleep_days))
+    side_by_side(
+        spark,
+        partial(merge_users, warehouse.table(DIM_USER), star.user_dimension(seen)),
+        partial(extend_calendar, warehouse.table(DIM_DATE), seen),
+    )
+    side_by_side(
+        spark,
+        partial(upsert_fact, activity, star.activity_fact(user_days)),
+        partial(upsert_fact, sleep, star.sleep_fact(sleep_days)),
+    )
 
-    wellness = warehouse.table(FACT_WELLNESS)
     touched = wellness.in_partitions_of(star.with_date_key(seen))
-    nights = stored_days(sleep.where(touched), ["total_minutes_asleep"])
-    wellness.replace_partitions(star.wellness_fact(stored_days(activity.where(touched), ["total_steps"]), nights))
+    days = stored_days(activity.read(spark).where(touched), ["total_steps"])
+    nights = stored_days(sleep.read(spark).where(touched), ["total_minutes_asleep"])
+    wellness.replace_partitions(star.wellness_fact(days, nights))
     log.info("updated the star at %s", warehouse.root)
 
 
