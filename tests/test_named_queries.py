@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -113,3 +114,9 @@ def test_stream_matches_its_sql_over_several_batches(spark, query, scattered_dir
 def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, query):
     expected_rows = 13 if query is statistics.approx_summary_quartiles else 0
     assert len(query(spark, empty_dir).collect()) == expected_rows
+
+
+def test_the_readme_lists_every_query_with_its_summary():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text()
+    rows = [f"| `{name}` | {query.__doc__.splitlines()[0]} |" for name, query in named_queries().items()]
+    assert [row for row in rows if row not in readme] == []
