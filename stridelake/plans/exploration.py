@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.errors import MissingInput
 from stridelake.operators.cleaning import typed_activity
 from stridelake.operators.scatter import scatter_points
 from stridelake.operators.statistics import (
@@ -20,7 +21,6 @@ from stridelake.operators.statistics import (
 )
 from stridelake.schemas import ACTIVITY_FIELDS, HEADLINE_MEASURES, MEASURES
 from stridelake.session import side_by_side
-from stridelake.sources import files
 from stridelake.sources.csv_export import read_activity_csv, with_all_fields
 from stridelake.sources.scratch import materialize
 from stridelake.sources.staged_writes import replace_parquet
@@ -90,8 +90,9 @@ def explore_export(
     spark: SparkSession, activity_csv: str, output_dir: str, *, multiline: bool = False
 ) -> DataFrame | None:
     """`explore` for the activity export. If there is none, the report is skipped with a warning."""
-    if not files.exists(spark, activity_csv):
-        log.warning("activity input not found: %s; skipping the report", activity_csv)
+    try:
+        raw = read_activity_csv(spark, activity_csv, multiline=multiline)
+    except MissingInput as error:
+        log.warning("%s; skipping the report", error)
         return None
-    raw = with_all_fields(read_activity_csv(spark, activity_csv, multiline=multiline), ACTIVITY_FIELDS)
-    return explore(typed_activity(raw), output_dir)
+    return explore(typed_activity(with_all_fields(raw, ACTIVITY_FIELDS)), output_dir)

@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.errors import MissingInput
 from stridelake.operators.cleaning import typed_activity
 from stridelake.operators.sleep import daily_sleep
 from stridelake.operators.wellness import EXTRACT_FIELDS, SHARED_PARTITIONING, wellness_extract
 from stridelake.session import default_settings
-from stridelake.sources import files
 from stridelake.sources.csv_export import read_activity_csv, read_csv, read_sleep_csv, write_csv
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,17 @@ def write_extract(extract: DataFrame, output_dir: str) -> Export:
     return export
 
 
+def _sleep_if_present(spark: SparkSession, sleep_csv: str | None, multiline: bool) -> DataFrame | None:
+    reason = "none given"
+    if sleep_csv:
+        try:
+            return read_sleep_csv(spark, sleep_csv, multiline=multiline)
+        except MissingInput as error:
+            reason = str(error)
+    log.warning("sleep input is absent (%s); exporting 0 minutes of sleep", reason)
+    return None
+
+
 def export_wellness(
     spark: SparkSession,
     activity_csv: str,
@@ -56,12 +67,9 @@ def export_wellness(
     raises `MissingInput` and leaves the previous extract in place.
     """
     activity = typed_activity(read_activity_csv(spark, activity_csv, multiline=multiline))
-    if sleep_csv and files.exists(spark, sleep_csv):
-        sleep_rows = read_sleep_csv(spark, sleep_csv, multiline=multiline)
+    sleep_rows, sleep_days = _sleep_if_present(spark, sleep_csv, multiline), None
+    if sleep_rows is not None:
         sleep_days = daily_sleep(sleep_rows, distinct=distinct_sleep, midnight_only=midnight_only)
-    else:
-        log.warning("sleep input is absent (%s); exporting 0 minutes of sleep", sleep_csv or "none given")
-        sleep_days = None
     return write_extract(wellness_extract(activity, sleep_days, score_cap), output_dir)
 
 

@@ -36,10 +36,10 @@ def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_if_written(spark, path, schema, recursiveFileLookup=True)
 
 
-def tail_folder(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+def tail_folder(spark: SparkSession, path: str, schema: str | StructType, **options: object) -> DataFrame:
     """`read_folder` as a stream, which may start before anything is written."""
     files.make_folder(spark, path)
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+    return spark.readStream.schema(schema).options(**options).parquet(path, recursiveFileLookup=True)
 
 
 def _batch_ids(spark: SparkSession, path: str) -> list[int]:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.errors import MissingInput
 from stridelake.functions.parsing import parse_integer
 from stridelake.schemas import ACTIVITY_FIELDS, SLEEP_FIELDS, SLEEP_MEASURES, Field
 from stridelake.sources import files
@@ -27,10 +29,19 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[Field], *, multili
     Header names match exactly and of equal ones the first counts. A file whose header differs from the others'
     fails the job instead of being read by position; `csv_archive` reads such folders. `multiline` allows line
     breaks inside quotes, at the price that a file is no longer split between tasks.
+
+    Raises `MissingInput` if there is not even a header, as in an empty file or folder.
     """
     # Left at its default, NUL, `charToEscapeQuoteEscaping` makes the parser drop that character from quoted fields.
     reader = spark.read.options(**_DIALECT, multiLine=multiline, charToEscapeQuoteEscaping='"')
-    raw = reader.csv(path, enforceSchema=False)
+    try:
+        raw = reader.csv(path, enforceSchema=False)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        raise MissingInput(f"no CSV files in {path}") from error
+    if not raw.columns:
+        raise MissingInput(f"no header line in {path}")
     found = {field: name for field in fields if (name := _column_of(field.header, raw.columns))}
     if any(name != field.header for field, name in found.items()):
         # Spark's own header check would trip over the names that it made up.

@@ -17,6 +17,7 @@ from stridelake.operators.messages import malformed_messages
 from stridelake.schemas import ARCHIVE_BRONZE, MESSAGES, RAW_SLEEP, SILVER
 from stridelake.sources import files
 from stridelake.sources.batch_folder import read_folder, tail_folder
+from stridelake.sources.tables import ANY_FILE_AGE
 from stridelake.sources.topic import FolderTopic, Topic
 from stridelake.streaming import live_tables
 from stridelake.streaming.alerts import start_goal_alerts
@@ -50,10 +51,10 @@ class Feeds:
         return self.topic.subscribe(self.spark)
 
     def sleep(self) -> DataFrame:
-        """The raw sleep rows as a stream."""
+        """The raw sleep rows as a stream. Their files come from outside, and may be old when they are moved in."""
         if self.sleep_dir is None:
             raise MissingInput("this job reads a folder of sleep rows, but none was given")
-        return tail_folder(self.spark, self.sleep_dir, RAW_SLEEP)
+        return tail_folder(self.spark, self.sleep_dir, RAW_SLEEP, maxFileAge=ANY_FILE_AGE)
 
     def bronze(self) -> DataFrame:
         """The lake's Bronze as a stream."""

@@ -104,6 +104,17 @@ def test_export_without_its_essential_input_leaves_the_last_one(spark, run, tmp_
     assert len(written_records(export.path)) == 6
 
 
+@pytest.mark.parametrize("create", [Path.mkdir, Path.touch], ids=["folder", "file"])
+def test_an_empty_input_counts_as_missing(spark, run, tmp_path, caplog, create):
+    empty = tmp_path / "sleep.csv"
+    create(empty)
+    assert run(sleep=None).row_count == 6
+    assert "sleep input is absent" in caplog.text
+    assert explore_export(spark, str(empty), str(tmp_path / "report")) is None
+    with pytest.raises(MissingInput):
+        export_wellness(spark, str(empty), None, str(tmp_path / "out"))
+
+
 def test_of_equal_header_names_the_first_counts(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\ufeffId,calories,Calories,Id\nfirst,1,2,second\n")
     assert_rows(read_activity_csv(spark, str(tmp_path / "a.csv")), [("first", "2")])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import random
 import uuid
 from datetime import date
@@ -19,6 +20,7 @@ from stridelake.sources.tables import BYTES_PER_BATCH, table_path
 from stridelake.sources.topic import FolderTopic
 from stridelake.streaming import live_tables
 from stridelake.streaming.alerts import decode_alerts, start_goal_alerts
+from stridelake.streaming.followers import Feeds, follow, lake_tables
 from stridelake.streaming.lake import Lake, backfill, run_lake, start_lake
 from stridelake.streaming.replay import Replay
 from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
@@ -35,9 +37,9 @@ class Inbox:
         self.spark, self.schema, self.path = spark, schema, parent / uuid.uuid4().hex
         self.path.mkdir()
 
-    def add(self, *rows) -> None:
+    def add(self, *rows) -> Path:
         pq.write_table(arrow_table(self.schema, rows), self.path / "_arriving")
-        (self.path / "_arriving").rename(self.path / f"{uuid.uuid4().hex}.parquet")
+        return (self.path / "_arriving").rename(self.path / f"{uuid.uuid4().hex}.parquet")
 
     def stream(self):
         return tail_folder(self.spark, str(self.path), self.schema)
@@ -209,6 +211,16 @@ def test_a_score_is_written_at_once_and_revised_when_sleep_arrives(spark, lake,
     assert_rows(scores(), [("a", True, 85.0), ("b", True, 15.0)])
 
 
+def test_sleep_counts_although_its_file_is_old(spark, lake, tmp_path):
+    frame(spark, BRONZE, [report("a", "3/5/2024", 0)]).write.parquet(lake.layer("bronze").path)
+    sleep = Inbox(spark, tmp_path, RAW_SLEEP)
+    feeds = Feeds(spark, lake, sleep_dir=str(sleep.path))
+    for modified in ("2024-06-01", "2024-03-06"):
+        os.utime(sleep.add(("a", "3/5/2024", 1, 200, 210)), (at(modified).timestamp(),) * 2)
+        follow(feeds, "wellness")
+    assert lake_tables(spark, lake)["wellness"].first().total_minutes_asleep == 400
+
+
 def test_an_alert_is_sent_once_even_after_a_crash(spark, lake, topic):
     layer = lake.layer("alerts")
     alerts = FolderTopic(layer.path)
