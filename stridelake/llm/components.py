@@ -19,7 +19,8 @@ def smallest_connected(work: Workspace, links: DataFrame) -> DataFrame:
     edges = work.table(pointing.where(F.col("doc_id") != F.col("parent")).distinct())
     while True:
         least = work.table(edges.groupBy("doc_id").agg(F.min("parent").alias("root")))
-        hooked = edges.join(least, "doc_id").where(F.col("parent") != F.col("root")).select("parent", "root", F.lit(True))
+        hooked = edges.join(least, "doc_id").where(F.col("parent") != F.col("root"))
+        hooked = hooked.select("parent", "root", F.lit(True))
         jumped = least.join(least.toDF("root", "above"), "root", "left").select(
             "doc_id", F.coalesce("above", "root").alias("parent"), F.isnotnull("above").alias("moved")
         )

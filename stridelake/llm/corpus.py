@@ -35,7 +35,8 @@ def identified(docs: DataFrame) -> DataFrame:
     if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return docs
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.groupBy("doc_id").agg(F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row")).select("row.*")
+    greatest = F.max_by("row", F.struct("row.text", F.to_json("row")))
+    return rows.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
 def readable(text: Column | str) -> Column:
@@ -71,7 +72,8 @@ def revised(docs: DataFrame, verdicts: DataFrame, new_text: Callable[[Column, Co
     rows = identified(docs).select("doc_id", F.struct("*").alias("row"))
     joined = rows.join(verdicts.select("doc_id", F.struct("*").alias("verdict")), "doc_id")
     row, text = F.col("row"), F.col("text")
-    edited = joined.select(row, F.when(row["text"].isNotNull(), new_text(readable(row["text"]), F.col("verdict"))).alias("text"))
+    rewritten = new_text(readable(row["text"]), F.col("verdict"))
+    edited = joined.select(row, F.when(row["text"].isNotNull(), rewritten).alias("text"))
     changes = {"text": text}
     if "n_chars" in docs.columns:
         length = F.length(text).cast(docs.schema["n_chars"].dataType)

@@ -54,7 +54,8 @@ def _shingled(rows: DataFrame, key: str, width: int) -> DataFrame:
     all_words, position = F.col("words"), F.col("position")
     last = F.size(all_words) - width
     positions = rows.select(key, all_words, F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("position"))
-    return positions.select(key, position, F.xxhash64(*[all_words[position + i] for i in range(width)]).alias("shingle"))
+    shingle = F.xxhash64(*[all_words[position + offset] for offset in range(width)])
+    return positions.select(key, position, shingle.alias("shingle"))
 
 
 def _normalised(text: Column) -> Column:
@@ -87,13 +88,14 @@ def _block_keys(fingerprint: str, blocks: int, flips: int) -> Column:
         bits = F.shiftrightunsigned(fingerprint, low).bitwiseAND((1 << high - low) - 1)
         flipped = (places for count in range(flips + 1) for places in itertools.combinations(range(high - low), count))
         masks = F.lit([sum(1 << place for place in places) for places in flipped])
-        return F.transform(masks, lambda mask: F.struct(F.lit(block).alias("block"), bits.bitwiseXOR(mask).alias("bits")))
+        number = F.lit(block).alias("block")
+        return F.transform(masks, lambda mask: F.struct(number, bits.bitwiseXOR(mask).alias("bits")))
 
     return F.inline(F.concat(*map(variants, range(blocks))))
 
 
 def within_radius(probes: DataFrame, items: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """For each `size` and `fingerprint` of the probes, every `item` of that size within the radius, with its `distance`.
+    """For each `size` and `fingerprint` of the probes, each `item` of that size in the radius, with its `distance`.
 
     Two fingerprints within the radius differ by at most `radius // blocks` bits in some block. The index lists each
     item under all such variants of its blocks, so an equality join misses none.
@@ -107,7 +109,7 @@ def within_radius(probes: DataFrame, items: DataFrame, radius: int, blocks: int)
 
 
 def _windows(hits: DataFrame, threshold: float) -> DataFrame:
-    """The windows that begin at a known shingle, have the size of an item that holds it, and may reach the threshold."""
+    """The windows that begin at a known shingle, are as long as an item that has it, and may reach the threshold."""
     known = F.col("known")
 
     def beginning_at(hit: Column, index: Column) -> Column:
@@ -117,7 +119,8 @@ def _windows(hits: DataFrame, threshold: float) -> DataFrame:
 
         def window(size: Column) -> Column:
             inside = F.filter(F.slice(known, index + 1, size), lambda other: other["position"] < hit["position"] + size)
-            return F.struct(size.alias("size"), F.transform(inside, lambda one: one.dropFields("sizes")).alias("features"))
+            features = F.transform(inside, lambda other: other.dropFields("sizes"))
+            return F.struct(size.alias("size"), features.alias("features"))
 
         return F.transform(F.filter(hit["sizes"], dense_enough), window)
 
@@ -153,7 +156,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     follows its last known shingle. Similarity is the shared weight over the weight of the union.
 
     Returns `doc_id`, `item_id` and, of the most similar window (the first, if tied), its `start` in words from 0,
-    `n_words`, `similarity` and Hamming `distance`. A null, empty or other text shorter than one shingle, on either side,
+    `n_words`, `similarity` and Hamming `distance`. A text on either side that is null or shorter than one shingle
     matches nothing. Items with equal words are each reported, repeated item rows count once, and a null `item_id` is
     reported as null. Missing and repeated document ids and other columns are as in `corpus`.
     """
@@ -187,7 +190,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
         verified = _verified(windows.join(near, ["size", "fingerprint"]), item_counts, small)
 
         shared = F.col("shared_weight")
-        labels = work.table(named.select("item", "item_id").distinct().join(items.select("item", "item_weight"), "item"))
+        item_ids = named.select("item", "item_id").distinct()
+        labels = work.table(item_ids.join(items.select("item", "item_weight"), "item"))
         match = F.struct("start", (F.col("span") + width - 1).alias("n_words"), "similarity", "distance")
         return materialize(
             verified.join(labels, "item")

@@ -52,8 +52,8 @@ def _repeated_words(all_words: Column) -> Column:
         return F.sort_array(F.filter(ordered, repeated)["start"])
 
     def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(_REPEAT_WINDOW)))
-        return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
+        steps = F.transform(starts, lambda start, index: start - F.get(starts, index - 1))
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(_REPEAT_WINDOW)))
 
     def count(hashes: Column) -> Column:
         def entry(code: Column, start: Column) -> Column:

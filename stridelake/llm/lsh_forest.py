@@ -153,7 +153,7 @@ def _verified(forest: Forest, meeting: pa.Table) -> tuple[np.ndarray, np.ndarray
     found = _search_tries(forest, meeting["labels"].take(left), meeting["labels"].take(right))
     if left[0] == right[0]:
         found = np.triu(found, 1)
-    similarity = _similarities(meeting["text"], left, right, forest.shingle_words) if found.any() else np.zeros(found.shape)
+    similarity = _similarities(meeting["text"], left, right, forest.shingle_words)
     rows, columns = np.nonzero(found & (similarity >= forest.threshold))
     return left[rows], right[columns], similarity[rows, columns]
 
@@ -181,8 +181,9 @@ def _summarise_links(forest: Forest, meeting: pa.Table) -> Columns:
 
 def _visits(work: Workspace, distinct: DataFrame, forest: Forest) -> DataFrame:
     """For each text that shares a subtree with another: its `block`, and the `others` blocks that reach into those."""
+    label_bytes, prefix_bytes = DEPTH * _SYMBOL_BYTES, forest.shortest_prefix * _SYMBOL_BYTES
     prefixes = [
-        F.xxhash64(F.lit(tree), F.substring("labels", 1 + tree * DEPTH * _SYMBOL_BYTES, forest.shortest_prefix * _SYMBOL_BYTES))
+        F.xxhash64(F.lit(tree), F.substring("labels", 1 + tree * label_bytes, prefix_bytes))
         for tree in range(forest.trees)
     ]
     leaves = distinct.select("doc_id", F.explode(F.array(*prefixes)).alias("subtree"))
@@ -215,8 +216,9 @@ def _join(work: Workspace, docs: DataFrame, forest: Forest, report: Callable, dd
         .join(texts, "doc_id")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
-    membership = signed.select("doc_id", "digest").join(originals.withColumnRenamed("doc_id", "representative"), "digest")
-    return membership.drop("digest"), map_groups(meetings, ["low", "high"], partial(report, forest), ddl)
+    representatives = originals.withColumnRenamed("doc_id", "representative")
+    membership = signed.select("doc_id", "digest").join(representatives, "digest").drop("digest")
+    return membership, map_groups(meetings, ["low", "high"], partial(report, forest), ddl)
 
 
 def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> tuple[DataFrame, DataFrame]:
@@ -224,7 +226,7 @@ def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> tuple[DataFrame
 
     The first table has `left_id`, a greater `right_id` and `jaccard`; both ids are representatives, the smallest id of
     their text. The second has each `doc_id` with its `representative` and the number of `copies` of its text. A crowd
-    of near copies has quadratically many links, so prefer `similarity_classes`, whose rules for odd input hold here too.
+    of near copies has quadratically many links, so prefer `similarity_classes`, whose rules for odd input apply.
     """
     with workspace(docs.sparkSession) as work:
         membership, links = _join(work, docs, forest, _list_links, "left_id long, right_id long, jaccard double")

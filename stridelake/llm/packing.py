@@ -27,7 +27,7 @@ from stridelake.llm.tokenizer_files import TokenizerFile
 from stridelake.llm.workspace import workspace
 from stridelake.sources.scratch import materialize
 
-# The cost of a sequence by its length, in tokens: a fixed overhead, the tokens, and attention, which grows with the square.
+# The cost of a sequence by its length: a fixed overhead, its tokens, and attention, which grows with their square.
 SEQUENCE_COSTS = {length: 64 + length + length**2 / 65_536 for length in (512, 1024, 2048, 4096, 8192)}
 
 _TEXT_BYTES_PER_STEP = 4 << 20
@@ -96,8 +96,8 @@ def pack_lengths(lengths: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS
     """Plan sequences for rows of `doc_id` and `n_tokens`. `costs` maps each permitted length to what a sequence costs.
 
     Returns a row per piece: `doc_id`, the piece's `start` in the document and its `n_tokens`, and `sequence_id`,
-    `sequence_length` and the `offset` in that sequence. Of equal pieces, that of the smaller id is placed first, and the
-    plan does not depend on how the input is partitioned.
+    `sequence_length` and the `offset` in that sequence. Of equal pieces, that of the smaller id is placed first, and
+    the plan does not depend on how the input is partitioned.
 
     A row without an id or without tokens has no piece, and of rows that repeat an id the longest counts.
     """
@@ -134,8 +134,8 @@ def pack_documents(docs: DataFrame, tokenizer: TokenizerFile, costs: Mapping[int
 def assemble_sequences(plan: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
     """Carry out a plan on the rows of `TokenStore.fetch`.
 
-    Returns per sequence `sequence_id`, `sequence_length`, its `ids` padded to that length (little-endian unsigned 32-bit
-    integers), and the `doc_ids` and `offsets` of its pieces, from which a trainer can mask attention.
+    Returns per sequence `sequence_id`, `sequence_length`, its `ids` padded to that length (little-endian unsigned
+    32-bit integers), and the `doc_ids` and `offsets` of its pieces, from which a trainer can mask attention.
     """
     piece = F.struct("sequence_id", "sequence_length", "offset", "start", "n_tokens")
 

@@ -21,6 +21,8 @@ from stridelake.llm.tasks import Columns, map_groups
 
 PARCELS = "receiver long, sender long, content binary, kind string"
 
+_COMPRESSED = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+
 
 class Parcel(NamedTuple):
     """A slice of a table of some `kind`, on its way from one group to another."""
@@ -39,15 +41,16 @@ def _narrowed(column: np.ndarray | pa.Array) -> np.ndarray | pa.Array:
 def parcel(kind: str, sender: int, receiver: int, **columns: np.ndarray | pa.Array) -> Parcel:
     """Wrap columns of equal length. NumPy integers must not be negative, and are stored as narrowly as they fit."""
     table, sink = pa.table({name: _narrowed(column) for name, column in columns.items()}), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as out:
-        out.write_table(table)
+    with pa.ipc.new_stream(sink, table.schema, options=_COMPRESSED) as writer:
+        writer.write_table(table)
     return Parcel(int(receiver), int(sender), sink.getvalue().to_pybytes(), kind)
 
 
 def scatter(kind: str, sender: int, receivers: np.ndarray, **columns: np.ndarray | pa.Array) -> Iterator[Parcel]:
     """Cut rows that are sorted by their receivers into one parcel for each."""
     for first, count in zip(*arrays.runs(arrays.changes(receivers))):
-        yield parcel(kind, sender, receivers[first], **{name: rows[first : first + count] for name, rows in columns.items()})
+        piece = {name: rows[first : first + count] for name, rows in columns.items()}
+        yield parcel(kind, sender, receivers[first], **piece)
 
 
 def unwrap(content: bytes) -> pa.Table:

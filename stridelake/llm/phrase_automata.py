@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from functools import partial
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -75,7 +76,8 @@ def _search_shard(window: int, shard: pa.Table) -> Columns:
     automaton.make_automaton()
 
     bounds = (2 * arrays.offsets_of(lengths)).tolist()
-    found = [(row, *match) for row in range(len(shard)) for match in automaton.iter(spelled[bounds[row] : bounds[row + 1]])]
+    streamed = (automaton.iter(spelled[start:end]) for start, end in pairwise(bounds))
+    found = [(row, *match) for row, matches in enumerate(streamed) for match in matches]
     rows, last_letters, numbers = np.array(found).T
     first_doc = np.full(len(passages), np.iinfo(np.int64).max)
     np.minimum.at(first_doc, numbers, shard["doc_id"].to_numpy()[rows])
@@ -94,12 +96,12 @@ def _occurrences(work: Workspace, texts: DataFrame, min_words: int, bucket_limit
     places = stretches.shared_stretches(work, texts, stretches.Words, min_words)
     distinct = stretches.distinct_stretches(work, places).withColumn("stretch", digest("text"))
     search, columns = partial(_search_shard, min_words), "stretch binary, offset long, n_words long, first_doc long"
-    matches = work.table(stretches.map_buckets(work, distinct, stretches.Words, min_words, search, columns, bucket_limit))
+    matches = stretches.map_buckets(work, distinct, stretches.Words, min_words, search, columns, bucket_limit)
     # Equal stretches were searched once; their matches hold wherever they stand.
     start = F.col("start") + F.col("offset")
     return (
         places.select("doc_id", "start", digest("text").alias("stretch"))
-        .join(matches, "stretch")
+        .join(work.table(matches), "stretch")
         .select("doc_id", start.alias("start"), (start + F.col("n_words")).alias("end"), "first_doc")
     )
 
@@ -114,7 +116,9 @@ def passage_occurrences(docs: DataFrame, min_words: int = 50, bucket_limit: int
         return materialize(_occurrences(work, texts_of(docs), min_words, bucket_limit))
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 50, bucket_limit: int = stretches.BUCKET_LIMIT) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 50, bucket_limit: int = stretches.BUCKET_LIMIT
+) -> DataFrame:
     """Remove each word covered by `min_words` consecutive words that also stand in a document with a smaller id.
 
     Words are compared unchanged, whatever white space parts them, and judged on the input. Repeats within one document

@@ -29,16 +29,18 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm import arrays
+from stridelake.llm import arrays, parcels
 from stridelake.llm.corpus import texts_of
-from stridelake.llm.parcels import PARCELS, Inbox, Parcel, as_columns, deliver, of_kind, parcel, relay, returned, scatter, unwrap
+from stridelake.llm.parcels import PARCELS, Inbox, Parcel, of_kind, parcel, relay, returned, scatter
 from stridelake.llm.seating import draw_openness, draw_tables
 from stridelake.llm.tasks import Columns, bounded_tables, map_partitions
 from stridelake.llm.workspace import Workspace, workspace
 from stridelake.sources.scratch import materialize
 from stridelake.sources.tables import small_table
 
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 _BLOCKS_PER_WORD_SHARD = 4
 
 
@@ -103,7 +105,7 @@ def _cut_blocks(layout: _Layout, block_bytes: int, batches: Iterator[pa.RecordBa
         counts = np.bincount(codes[np.repeat(texts["train"].to_numpy(), n_words + 1)], minlength=len(distinct))
         shards = arrays.hash_strings(distinct) % layout.word_shards
         order = np.lexsort([-counts, shards])
-        yield as_columns(
+        yield parcels.as_columns(
             [
                 parcel("documents", block, block, doc_id=texts["doc_id"], train=texts["train"], n_tokens=n_words + 1),
                 parcel("tokens", block, block, word=np.argsort(order).astype(np.int32)[codes]),
@@ -120,9 +122,9 @@ def _totals_parcel(sender: int, *totals: float) -> Parcel:
     return parcel("totals", sender, 0, total=np.array(totals, float))
 
 
-def _totals(parcels: DataFrame) -> list[float]:
+def _totals(written: DataFrame) -> list[float]:
     """The sums of the few numbers that each group has reported."""
-    reports = [unwrap(row.content)["total"].to_pylist() for row in of_kind(parcels, "totals").collect()]
+    reports = [parcels.unwrap(row.content)["total"].to_pylist() for row in of_kind(written, "totals").collect()]
     return list(map(math.fsum, zip(*reports)))
 
 
@@ -180,7 +182,7 @@ def _count_pairs(layout: _Layout, inbox: Inbox) -> Iterator[Parcel]:
 
 
 def _merge_pairs(layout: _Layout, inbox: Inbox) -> Iterator[Parcel]:
-    """Count a shard's pairs. Those seen twice or more become its dishes, whose tables start at a power of their count."""
+    """Count a shard's pairs. The repeated ones are its dishes, whose tables start at a power of their count."""
     contexts, words = inbox.numbers("pairs", "context"), inbox.numbers("pairs", "word")
     rows, numbers = _distinct_pairs(contexts, words)
     counts = _sums(numbers, inbox.numbers("pairs", "count"), len(rows))
@@ -208,14 +210,15 @@ class _Dishes(NamedTuple):
     def report(self, layout: _Layout, sender: int, tables: np.ndarray) -> Iterator[Parcel]:
         """Tell each word how many customers joined a table instead of opening one, after it and as it."""
         joined = self.counts - tables
-        sums = {"after": _sums(self.contexts, joined, len(self.ids)), "as_word": _sums(self.words, joined, len(self.ids))}
+        after, as_word = (_sums(side, joined, len(self.ids)) for side in (self.contexts, self.words))
         shards, places = self.ids % layout.word_shards, self.ids // layout.word_shards
-        return scatter("joined", sender, shards, place=places, **sums)
+        return scatter("joined", sender, shards, place=places, after=after, as_word=as_word)
 
 
 def _reseat_parent(model: _Model, sweep: int, openness: float, inbox: Inbox) -> Iterator[Parcel]:
     """Seat a word shard's customers in the parent, and draw what the contexts' next seating depends on."""
-    random, counts, places = model.random(sweep, 0, inbox.number), inbox.numbers("vocabulary", "count"), inbox.numbers("joined", "place")
+    random = model.random(sweep, 0, inbox.number)
+    counts, places = inbox.numbers("vocabulary", "count"), inbox.numbers("joined", "place")
     # Every token is followed by one, so a word's restaurant has as many customers as the word has occurrences.
     own_tables = counts - _sums(places, inbox.numbers("joined", "after"), len(counts))
     customers = counts - _sums(places, inbox.numbers("joined", "as_word"), len(counts))
@@ -230,7 +233,8 @@ def _reseat_parent(model: _Model, sweep: int, openness: float, inbox: Inbox) ->
 
 def _reseat_contexts(model: _Model, sweep: int, parent: _Parent, inbox: Inbox) -> Iterator[Parcel]:
     """Seat the customers of a pair shard's dishes, given a draw of the parent's distribution."""
-    dishes = _Dishes(inbox.numbers("named", "id"), *(inbox.numbers("dishes", name) for name in ("context", "word", "count")))
+    columns = [inbox.numbers("dishes", name) for name in ("context", "word", "count")]
+    dishes = _Dishes(inbox.numbers("named", "id"), *columns)
     reserve = model.sampling.concentration + model.parent_discount * parent.tables
     in_parent = (inbox.numbers("drawn", "weight", float) + reserve / (model.n_words + 1)) / (parent.weight + reserve)
     rates = inbox.numbers("drawn", "openness", float)[dishes.contexts] * in_parent[dishes.words]
@@ -257,7 +261,8 @@ def _sample_seatings(work: Workspace, model: _Model, vocabulary: DataFrame, pair
     latest, kept = seat_parent(0, pairs, model.n_words), []
     for sweep in range(1, model.sampling.burn_in + model.sampling.samples + 1):
         reseat = partial(_reseat_contexts, model, sweep, latest.parent)
-        contexts = work.table(relay([of_kind(pairs, "named", "dishes"), of_kind(latest.words, "drawn")], reseat), "kind")
+        inputs = [of_kind(pairs, "named", "dishes"), of_kind(latest.words, "drawn")]
+        contexts = work.table(relay(inputs, reseat), "kind")
         if not kept:
             work.release(*[table for table in (latest.contexts, latest.words) if table is not pairs])
         latest = seat_parent(sweep, contexts, latest.parent.tables)
@@ -279,7 +284,8 @@ def _answer_words(model: _Model, inbox: Inbox) -> Iterator[Parcel]:
 def _answer_pairs(model: _Model, inbox: Inbox) -> Iterator[Parcel]:
     places, counts = inbox.numbers("places", "place"), inbox.numbers("dishes", "count")
     joined = (counts - inbox.numbers("seating", "tables").reshape(model.sampling.samples, len(counts))).sum(axis=0)
-    return inbox.reply("places", "pair_answers", count=np.append([0, 1], counts)[places], joined=np.append([0, 0], joined)[places])
+    counts, joined = np.append([0, 1], counts), np.append([0, 0], joined)
+    return inbox.reply("places", "pair_answers", count=counts[places], joined=joined[places])
 
 
 def _score_block(model: _Model, parents: list[_Parent], inbox: Inbox) -> Columns:
@@ -345,7 +351,11 @@ def _learn_and_score(work: Workspace, texts: DataFrame, n_blocks: int, sampling:
     model = _Model(layout, sampling, int(n_tokens), int(n_words), *discounts)
     samples = _sample_seatings(work, model, vocabulary, pairs)
 
-    word_shards = [vocabulary, returned(of_kind(words, "ids")), *[of_kind(s.words, "parent_seating") for s in samples]]
-    pair_shards = [of_kind(pairs, "dishes"), returned(of_kind(pairs, "places")), *[of_kind(s.contexts, "seating") for s in samples]]
+    word_shards = [vocabulary, returned(of_kind(words, "ids"))]
+    pair_shards = [of_kind(pairs, "dishes"), returned(of_kind(pairs, "places"))]
+    for sample in samples:
+        word_shards.append(of_kind(sample.words, "parent_seating"))
+        pair_shards.append(of_kind(sample.contexts, "seating"))
     answers = [relay(word_shards, partial(_answer_words, model)), relay(pair_shards, partial(_answer_pairs, model))]
-    return deliver([*blocks, *answers], partial(_score_block, model, [sample.parent for sample in samples]), _SCORES)
+    score = partial(_score_block, model, [sample.parent for sample in samples])
+    return parcels.deliver([*blocks, *answers], score, _SCORES)

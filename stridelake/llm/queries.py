@@ -49,7 +49,9 @@ def best_fit_packing(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return pack_documents(read_documents(spark, tables_dir), TokenizerFile.read(BYTE_BPE, tokenizer_dir))
 
 
-def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, limit: int = 4096) -> DataFrame:
+def token_counts(
+    spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, limit: int = 4096
+) -> DataFrame:
     """Count each document's SentencePiece tokens, and flag those that exceed a context of `limit`."""
     counts = count_tokens(read_documents(spark, tables_dir), TokenizerFile.read(PIECE_BPE, tokenizer_dir))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "n_chunks")

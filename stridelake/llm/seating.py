@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 
 import numpy as np
+from numpy.random import Generator
 
 from stridelake.llm import arrays
 
@@ -33,15 +34,15 @@ def log_stirling(discount: float, customers: int) -> np.ndarray:
     return table
 
 
-def _draw_exactly(customers: int, rates: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def _draw_exactly(customers: int, rates: np.ndarray, discount: float, random: Generator) -> np.ndarray:
     options = np.arange(1, customers + 1)
     log_weights = log_stirling(discount, EXACT_CUSTOMERS)[customers, options] + np.log(rates)[:, None] * options
     so_far = np.exp(log_weights - log_weights.max(axis=1, keepdims=True)).cumsum(axis=1)
     return 1 + (so_far < random.random((len(rates), 1)) * so_far[:, -1:]).sum(axis=1)
 
 
-def _draw_in_the_limit(customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """The tables besides the first customer's are a Poisson process, tilted until it seats the right number on average."""
+def _draw_in_the_limit(customers: np.ndarray, rates: np.ndarray, discount: float, random: Generator) -> np.ndarray:
+    """The tables besides the first customer's are a Poisson process, tilted to seat the right number on average."""
     low, high = np.full(len(rates), -60.0), np.full(len(rates), 60.0)
     for _ in range(50):
         odds = np.exp(middle := (low + high) / 2)
@@ -54,7 +55,7 @@ def _draw_in_the_limit(customers: np.ndarray, rates: np.ndarray, discount: float
     return np.clip(np.rint(random.normal(1 + mean, deviation)), 1, customers)
 
 
-def draw_tables(customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def draw_tables(customers: np.ndarray, rates: np.ndarray, discount: float, random: Generator) -> np.ndarray:
     """Reseat the customers of every dish, and return at how many tables they sit."""
     tables, rates = np.minimum(customers, 1).astype(np.int64), np.maximum(rates, 1e-300)
     few = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
@@ -68,6 +69,6 @@ def draw_tables(customers: np.ndarray, rates: np.ndarray, discount: float, rando
     return tables
 
 
-def draw_openness(tables: np.ndarray | int, discount: float, concentration: float, random: np.random.Generator) -> np.ndarray:
+def draw_openness(tables: np.ndarray | int, discount: float, concentration: float, random: Generator) -> np.ndarray:
     """A restaurant's part of the rate, given the tables that it has in all."""
     return discount * random.gamma(concentration / discount + tables)

@@ -22,7 +22,9 @@ from stridelake.sources.scratch import materialize
 RECORD_BYTES = 8
 
 
-def _with_total_before(rows: DataFrame, value: Column, groups: Sequence[str] = (), ahead: Sequence[str] = ()) -> DataFrame:
+def _with_total_before(
+    rows: DataFrame, value: Column, groups: Sequence[str] = (), ahead: Sequence[str] = ()
+) -> DataFrame:
     """Add `before`: the sum of `value` over the group's earlier rows, ordered by `ahead` and then by a hash of the id.
 
     No task sees a whole group. The leading bits of the hash cut it into bands, and only the bands' totals meet.
@@ -54,7 +56,7 @@ def _loads(placed: DataFrame, n_shards: int) -> list[int]:
 
 def _wishes(placed: DataFrame, edges: DataFrame, quotas: Column) -> DataFrame:
     """The documents that would cut fewer links in a `target` shard that has room for them, and by how many."""
-    neighbours = edges.join(placed.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target")), "neighbour")
+    neighbours = edges.join(placed.select("doc_id", "shard").toDF("neighbour", "target"), "neighbour")
     votes, target, at_home = F.col("count"), F.col("target"), F.col("target") == F.col("shard")
     choice = F.when(~at_home & (F.col("size") <= quotas[target]), F.struct(votes, quotas[target], target))
     return (
@@ -67,8 +69,9 @@ def _wishes(placed: DataFrame, edges: DataFrame, quotas: Column) -> DataFrame:
             F.sum(F.when(at_home, votes).otherwise(0)).alias("home_votes"),
             F.sum(votes).alias("degree"),
         )
-        .select("doc_id", "size", "shard", "degree", "best.target", (F.col("best.count") - F.col("home_votes")).alias("gain"))
+        .withColumn("gain", F.col("best.count") - F.col("home_votes"))
         .where(F.col("gain") > 0)
+        .select("doc_id", "size", "shard", "degree", "best.target", "gain")
     )
 
 
@@ -87,7 +90,9 @@ def _without_clashes(wishes: DataFrame, edges: DataFrame) -> DataFrame:
     return wishes.join(waiting, "doc_id", "anti")
 
 
-def _propagate(work: Workspace, placed: DataFrame, edges: DataFrame, n_shards: int, capacity: int, passes: int) -> DataFrame:
+def _propagate(
+    work: Workspace, placed: DataFrame, edges: DataFrame, n_shards: int, capacity: int, passes: int
+) -> DataFrame:
     for _ in range(passes):
         quotas = F.lit([capacity - load for load in _loads(placed, n_shards)])
         wishes = work.table(_wishes(placed, edges, quotas))
@@ -127,7 +132,7 @@ def shard_documents(
     shuffled order. The result does not depend on how the input is partitioned.
 
     No shard exceeds the mean size by more than the largest document, plus `slack` of the mean if nearly all documents
-    have links. A group too large for one shard is therefore split. Propagation ends when no move gains, or after `passes`.
+    have links. So a group too large for one shard is split. Propagation ends when no move gains, or after `passes`.
 
     Null and empty texts are equal and have size 8. Links that are repeated, null, to the same document or to an unknown
     one change nothing. Missing and repeated ids and other columns are as in `corpus`.
@@ -138,9 +143,10 @@ def shard_documents(
         size = (F.octet_length("text").cast("long") + RECORD_BYTES).alias("size")
         checksums = F.crc32("text").alias("text_crc32"), digest("text").alias("digest")
         facts = work.table(texts_of(docs).select("doc_id", size, *checksums))
-        known = facts.select(F.col("doc_id").alias("neighbour"))
-        edges = _edges(_equal_text_links(work, facts)) if links is None else _edges(links).join(known, "neighbour", "semi")
-        edges = work.table(edges)
+        if links is None:
+            edges = work.table(_edges(_equal_text_links(work, facts)))
+        else:
+            edges = work.table(_edges(links).join(facts.select("doc_id").toDF("neighbour"), "neighbour", "semi"))
 
         has_links = edges.select("doc_id", F.lit(True).alias("linked")).distinct()
         sizes = work.table(facts.select("doc_id", "size").join(has_links, "doc_id", "left").fillna({"linked": False}))

@@ -193,7 +193,7 @@ def map_buckets(
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:
-    """Per `doc_id`, its ranges from `start` to `end` joined into sorted maximal `spans`, which cover `n_removed` units."""
+    """Per `doc_id`, its ranges from `start` to `end` as sorted maximal `spans`, which cover `n_removed` units."""
     starts, ends = F.col("starts"), F.col("ends")
     # With starts and ends sorted apart, there is a gap exactly where a start lies beyond the end before it.
     opening = F.filter(starts, lambda start, index: F.coalesce(start > F.get(ends, index - 1), F.lit(True)))

@@ -1,9 +1,9 @@
 """Remove repeated byte strings with a suffix array that is built bucket by bucket.
 
-The construction is Kärkkäinen's blockwise one ("Fast BWT in small space by blockwise suffix sorting", 2007). Spark deals
-the suffixes into buckets such that those with a long common prefix meet (see `stretches`). A task then takes a block
-of text, ranks the sample of its suffixes that a difference cover picks, and sorts each bucket by the first `PERIOD`
-bytes only. Any longer tie is settled by two sample ranks. Repeats are then neighbours in the array.
+The construction is Kärkkäinen's blockwise one ("Fast BWT in small space by blockwise suffix sorting", 2007). Spark
+deals the suffixes into buckets such that those with a long common prefix meet (see `stretches`). A task then takes a
+block of text, ranks the sample of its suffixes that a difference cover picks, and sorts each bucket by the first
+`PERIOD` bytes only. Any longer tie is settled by two sample ranks. Repeats are then neighbours in the array.
 """
 
 from __future__ import annotations
@@ -121,7 +121,9 @@ def _without(content: Column, spans: Column) -> Column:
     return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, bucket_limit: int = stretches.BUCKET_LIMIT) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 100, bucket_limit: int = stretches.BUCKET_LIMIT
+) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further left in the same one. Strings may overlap, never cross
@@ -165,6 +167,8 @@ def drop_repeated_text(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     sizes = texts.select("doc_id", F.octet_length("text").alias("n_bytes"))
     verdicts = stretches.with_spans(sizes, _repeated_spans(texts, min_bytes, stretches.BUCKET_LIMIT))
     left = verdicts.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes")))
-    return revised(
-        docs, left, lambda text, verdict: let(text.cast("binary"), lambda raw: _without_characters(raw, verdict["spans"]))
-    )
+
+    def shortened(text: Column, verdict: Column) -> Column:
+        return let(text.cast("binary"), lambda content: _without_characters(content, verdict["spans"]))
+
+    return revised(docs, left, shortened)

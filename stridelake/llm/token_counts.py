@@ -21,6 +21,7 @@ from stridelake.llm.workspace import workspace
 from stridelake.sources.scratch import materialize
 
 _WIDENING = 16
+_COUNTS = "doc_id long, n_bytes long, n_tokens long"
 _CHUNKS = "doc_id long, n_bytes long, start long"
 
 
@@ -36,7 +37,7 @@ def _cut(stride: int, overlap: int, texts: pa.Table) -> Columns:
         for start in range(0, max(1, len(text) - overlap), stride)
     ]
     rows, starts, pieces = map(list, zip(*chunks))
-    return {"doc_id": texts["doc_id"].take(rows), "n_bytes": texts["n_bytes"].take(rows), "start": starts, "text": pieces}
+    return {**{name: texts[name].take(rows) for name in ("doc_id", "n_bytes")}, "start": starts, "text": pieces}
 
 
 def _encode_chunks(tokenizer: TokenizerFile, stride: int, overlap: int, chunks: pa.Table) -> Columns:
@@ -83,7 +84,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, chunk_chars: int = 1
     with workspace(docs.sparkSession) as work:
         texts = texts_of(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))
         is_long = (F.col("n_bytes") > chunk_chars + overlap) & F.lit(tokenizer.load().splittable)
-        short = map_texts(texts.where(~is_long), partial(_count_whole, tokenizer), "doc_id long, n_bytes long, n_tokens long")
+        short = map_texts(texts.where(~is_long), partial(_count_whole, tokenizer), _COUNTS)
         counted, pending = [short.withColumn("n_chunks", F.lit(1).cast("long"))], texts.where(is_long)
         while True:
             spliced = work.table(_count_in_chunks(pending, tokenizer, max(chunk_chars, 2 * overlap), overlap))

@@ -169,7 +169,8 @@ class TokenStore:
 def _with_part(rows: DataFrame, n_parts: int) -> DataFrame:
     def add_part(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield {**dict(zip(batch.column_names, batch.columns)), "part": _parts_of(batch["doc_id"].to_numpy(), n_parts)}
+            parts = _parts_of(batch["doc_id"].to_numpy(), n_parts)
+            yield {**dict(zip(batch.column_names, batch.columns)), "part": parts}
 
     return map_partitions(rows, add_part, ", ".join([*map(" ".join, rows.dtypes), "part long"]))
 
@@ -246,7 +247,8 @@ def write_token_store(
         shards = sorted(places.groupBy("shard", "name").agg(F.sum("n_tokens"), F.count("*")).collect())
         n_parts = max(1, math.ceil(sum(n_keys for *_, n_keys in shards) / keys_per_part))
         dealt = _with_part(places.drop("name"), n_parts)
-        parts = map_groups(dealt, ["part"], partial(_write_index, folder), "part long, name string, n_keys long").collect()
+        indexed = map_groups(dealt, ["part"], partial(_write_index, folder), "part long, name string, n_keys long")
+        parts = indexed.collect()
 
     starts = accumulate((n_tokens for _, _, n_tokens, _ in shards), initial=0)
     listed = {shard: (name, start) for (shard, name, *_), start in zip(shards, starts)}

@@ -85,7 +85,8 @@ class JsonTokenizer:
     def _ids_of_words(self, distinct: pa.Array) -> pa.Array:
         if len(self._words) > _CACHED_WORDS:
             kept = np.sort(np.argsort(self._uses, kind="stable")[-_CACHED_WORDS // 2 :])
-            self._words, self._word_ids, self._uses = self._words.take(kept), self._word_ids.take(kept), self._uses[kept]
+            self._words, self._word_ids = self._words.take(kept), self._word_ids.take(kept)
+            self._uses = self._uses[kept]
         wanted_as = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
         hits = np.flatnonzero(wanted_as >= 0)
         self._uses[hits] += 1
