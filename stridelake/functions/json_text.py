@@ -1,7 +1,8 @@
 """Strict decoding of JSON objects into text fields, without leaving the JVM.
 
 `from_json` alone is not enough for a raw layer. It ignores whatever follows the first object, it returns the fields
-that it could read of a damaged one, and it respells unquoted values, so that 1.50 would land as 1.5.
+that it could read of a damaged one, it respells unquoted values, so that 1.50 would land as 1.5, and it gives up on
+deep nesting and long numbers or keys. It settles the usual payloads; all others go through a scanner without limits.
 """
 
 from __future__ import annotations
@@ -11,9 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stridelake.functions.binding import let
 from stridelake.functions.parsing import matches
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_damage"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_damage",
+    "maxStringLen": str(2**31 - 1),
+}
 _WHITE_SPACE = " \t\r\n"
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -26,16 +33,28 @@ _UP_TO_COLON = r"(?>[^:]*)"
 _HARMLESS_COLON = rf"(?:(?<=\d):|:(?!{_SPACE}{_RESPELLED_VALUE}))"
 _NOTHING_RESPELLED = rf"{_UP_TO_COLON}(?:{_HARMLESS_COLON}{_UP_TO_COLON})*+"
 
-# Objects nested deeper than this are still decoded, but their unquoted values come out in Spark's spelling.
-_VERBATIM_DEPTH = 16
+# A bracket with the text up to the next bracket outside a string.
+_SEGMENT = rf'[\[\]{{}}](?:[^"\[\]{{}}]++|{_STRING})*+'
 
+# JSON's grammar for containers that hold no containers.
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_SCALAR = rf"{_SPACE}(?>{_VALID_STRING}|true|false|null|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?){_SPACE}"
+_ENTRY = rf"{_SPACE}{_VALID_STRING}{_SPACE}:{_SCALAR}"
+_FLAT_CONTAINER = rf"\{{(?>{_ENTRY}(?:,{_ENTRY})*+|{_SPACE})\}}|\[(?>{_SCALAR}(?:,{_SCALAR})*+|{_SPACE})\]"
 
-def _container(depth: int) -> str:
-    inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
+# What stands for a container within its parent, and a character that well-formed JSON cannot hold.
+_PLACEHOLDER = " 0 "
+_FENCE = "\x01"
 
+_FENCED = f"{_FENCE}[^{_FENCE}]++{_FENCE}"
+_MEMBER = rf"\G{_SPACE}[{{,]{_SPACE}({_STRING}){_SPACE}:{_SPACE}({_STRING}|[-+.\w]++|{_FENCED})"
 
-_MEMBER = rf"{_SPACE}[{{,]({_SPACE}{_STRING}{_SPACE}:{_SPACE})({_STRING}|[-+.\w]++|{_container(_VERBATIM_DEPTH)})"
+# The most bytes that an escape takes for one byte of a key.
+_ESCAPE_LENGTH = 6
+
+
+def _from_json(text: Column, keys: Sequence[str]) -> Column:
+    return F.from_json(text, ", ".join(f"`{key}` string" for key in (*keys, "_seal", "_damage")), _OPTIONS)
 
 
 def _parse_whole(text: Column, keys: Sequence[str]) -> Column:
@@ -50,21 +69,76 @@ def _parse_whole(text: Column, keys: Sequence[str]) -> Column:
     members = F.substring(body.cast("binary"), 1, F.octet_length(body) - 1).cast("string")
     separator = F.when(text.contains('"'), ",").otherwise("")
     sealed = F.when(body.endswith("}"), F.concat(members, separator, F.lit('"_seal":"'), seal, F.lit('"}')))
-    parsed = F.from_json(sealed, ", ".join(f"`{key}` string" for key in (*keys, "_seal", "_damage")), _OPTIONS)
+    parsed = _from_json(sealed, keys)
     return F.get(F.filter(F.array(parsed), lambda found: (found["_seal"] == seal) & found["_damage"].isNull()), 0)
 
 
+def _segments(text: Column) -> Column:
+    """The text cut before each bracket: its `place`, the `bracket`, the `rest`, and the `depth` of that rest.
+
+    The n-th opening bracket at place p comes after p - n closing ones, so depths follow without a stack or recursion.
+    """
+
+    def entry(piece: Column, place: Column) -> Column:
+        bracket = F.left(piece, F.lit(1))
+        rest, opens = F.substr(piece, F.lit(2)), bracket.isin("{", "[")
+        return F.struct(place.alias("place"), bracket.alias("bracket"), rest.alias("rest"), opens.alias("opens"))
+
+    def with_depths(entries: Column) -> Column:
+        def of_kind(opens: bool) -> Column:
+            sign, chosen = 1 if opens else -1, F.filter(entries, lambda one: one["opens"] == opens)
+            return F.transform(chosen, lambda one, rank: one.withField("depth", sign * (2 * rank + 1 - one["place"])))
+
+        return F.sort_array(F.concat(of_kind(True), of_kind(False)))
+
+    return let(F.transform(F.regexp_extract_all(text, F.lit(_SEGMENT), 0), entry), with_depths)
+
+
+def _is_one_container(segments: Column) -> Column:
+    """Whether the segments are well-formed. Sorted by depth, they must be one placeholder and then flat containers."""
+
+    def by_level(one: Column) -> Column:
+        def piece(level: Column, text: Column) -> Column:
+            return F.struct(level.alias("level"), one["place"].alias("place"), text.alias("text"))
+
+        depth, bracket, rest = one["depth"], one["bracket"], one["rest"]
+        opening = F.array(piece(depth - 1, F.lit(_PLACEHOLDER)), piece(depth, F.concat(bracket, rest)))
+        return F.when(one["opens"], opening).otherwise(F.array(piece(depth + 1, bracket), piece(depth, rest)))
+
+    unnested = F.array_join(F.sort_array(F.flatten(F.transform(segments, by_level)))["text"], "")
+    return matches(unnested, f"{_PLACEHOLDER}{_SPACE}(?:{_FLAT_CONTAINER})++")
+
+
 def _as_json_string(value: Column) -> Column:
-    quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+    quoted = F.btrim(F.to_json(F.array(F.replace(value, F.lit(_FENCE)))), F.lit("[]"))
     return F.when(value.startswith('"') | (value == "null"), value).otherwise(quoted)
 
 
-def _with_quoted_values(text: Column) -> Column:
-    """A well-formed object, with its top-level numbers, booleans and containers turned into strings."""
-    keys, values = (F.regexp_extract_all(text, F.lit(rf"\G{_MEMBER}"), group) for group in (1, 2))
-    members = F.zip_with(keys, values, lambda key, value: F.concat(key, _as_json_string(value)))
-    rebuilt = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
-    return F.when(matches(text, rf"(?:{_MEMBER})++{_SPACE}\}}{_SPACE}"), rebuilt).otherwise(text)
+def _with_quoted_values(segments: Column, keys: Sequence[str]) -> Column:
+    """A well-formed object with strings for all top-level values, and without keys too long to be one of `keys`."""
+
+    def fenced(one: Column) -> Column:
+        before = F.when(one["opens"] & (one["depth"] == 2), _FENCE)
+        return F.concat_ws("", before, one["bracket"], F.when(~one["opens"] & (one["depth"] == 1), _FENCE), one["rest"])
+
+    def member(key: Column, value: Column) -> Column:
+        longest = 2 + _ESCAPE_LENGTH * max(len(wanted.encode()) for wanted in keys)
+        return F.when(F.octet_length(key) <= longest, F.concat(key, F.lit(":"), _as_json_string(value)))
+
+    def members(text: Column) -> Column:
+        return F.zip_with(*[F.regexp_extract_all(text, F.lit(_MEMBER), group) for group in (1, 2)], member)
+
+    listed = let(F.array_join(F.transform(segments, fenced), ""), members)
+    return F.concat(F.lit("{"), F.array_join(listed, ","), F.lit("}"))
+
+
+def _scan(text: Column, keys: Sequence[str]) -> Column:
+    """`parse_object` for any text, however deep or long its values are."""
+
+    def parse(segments: Column) -> Column:
+        return F.when(_is_one_container(segments), _from_json(_with_quoted_values(segments, keys), keys))
+
+    return F.when(matches(text, rf"{_SPACE}(?=\{{)(?:{_SEGMENT})++"), let(_segments(text), parse))
 
 
 def parse_object(payload: Column, keys: Sequence[str]) -> Column:
@@ -74,8 +148,5 @@ def parse_object(payload: Column, keys: Sequence[str]) -> Column:
     value its JSON text as written, and a missing key or JSON null gives null.
     """
     text = payload.cast("string")
-    return (
-        F.when(~F.is_valid_utf8(text), None)
-        .when(matches(text, _NOTHING_RESPELLED), _parse_whole(text, keys))
-        .when(_parse_whole(text, ()).isNotNull(), _parse_whole(_with_quoted_values(text), keys))
-    )
+    settled_quickly = F.when(matches(text, _NOTHING_RESPELLED), _parse_whole(text, keys))
+    return F.when(F.is_valid_utf8(text), F.coalesce(settled_quickly, _scan(text, keys)))
