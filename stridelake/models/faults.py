@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.scores import MINUTES_PER_DAY
+from stridelake.functions.scores import MINUTES_PER_DAY, SATURATED_STEPS
 from stridelake.models.moments import moments, weighted_sum
 from stridelake.operators.cleaning import has_user_day
 from stridelake.operators.habits import user_history
@@ -22,8 +22,7 @@ from stridelake.operators.segments import active_minutes
 from stridelake.schemas import MEASURES, USER_DAY
 from stridelake.sources.scratch import materialize
 
-# What a saturated 16-bit step counter reports, and how rarely a sound one does, however common it is in the fleet.
-SATURATED_STEPS = 65_535
+# How rarely a sound step counter is saturated, however common that is in the fleet.
 _SATURATED_BY_CHANCE = 1e-12
 
 # The symptoms that point to each cause.
@@ -51,16 +50,16 @@ _REFITS = 2
 def _user_days(activity: DataFrame) -> DataFrame:
     """One row per user-day, so that a flooding account teaches the model no more than any other.
 
-    Measures only grow during a day, so each takes its largest value. `variants` counts the different step totals
-    through one hashed bit for each, which is all but exact for the small numbers that matter and needs no shuffle
-    of its own.
+    Measures only grow during a day, so each takes its largest value. `variants` counts the different step totals.
     """
     steps = F.col("total_steps")
-    step_bit = F.when(steps.isNotNull(), F.expr("shiftleft(1L, hash(total_steps) & 63)"))
+    largest = [F.max(name).alias(name) for name in MEASURES if name != "total_steps"]
     days = (
         activity.where(has_user_day())
+        .groupBy(*USER_DAY, steps)
+        .agg(*largest)
         .groupBy(*USER_DAY)
-        .agg(F.bit_count(F.bit_or(step_bit)).alias("variants"), *[F.max(name).alias(name) for name in MEASURES])
+        .agg(F.count(steps).alias("variants"), F.max(steps).alias("total_steps"), *largest)
     )
     zones = sum((F.col(name) for name in MEASURES if name.endswith("_active_distance")), F.lit(0.0))
     measured = (steps, F.col("tracker_distance"), zones, active_minutes(), F.col("calories"))

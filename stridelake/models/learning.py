@@ -12,19 +12,18 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.aggregates import varies
 from stridelake.models.moments import weighted_sum
-
-# With fewer examples than this a fit would be noise, and the fallback is used instead.
-_MIN_EXAMPLES = 50
+from stridelake.operators.habits import user_history
+from stridelake.schemas import USER_DAY
 
 # The ridge penalty weighs as much as this many examples, so it fades as the data grows.
 _PRIOR_EXAMPLES = 2.0
 
 
 def _linear_score(family: str, examples: DataFrame, features: Sequence[str], label: Column) -> Column | None:
-    """Fit a linear model and return its score as a plain expression; None if there is nothing to learn from."""
+    """Fit a linear model and return its score as a plain expression; None without examples whose labels differ."""
     training = examples.select(*features, label.cast("double").alias("label"))
     count, informative = training.agg(F.count("*"), varies("label")).first()
-    if count < _MIN_EXAMPLES or not informative:
+    if not informative:
         return None
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     # Reweighted least squares needs a handful of passes where a quasi-Newton solver needs dozens.
@@ -54,17 +53,21 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def snapshots(user_days: DataFrame, as_of: date, days_back: Sequence[int], past: int, future: int) -> DataFrame:
-    """The user-days around several vantage dates, each `days_back` before `as_of`.
+def with_vantage_dates(user_days: DataFrame, as_of: date, seen_within: int) -> DataFrame:
+    """The user-days, plus a row without measures for each date from which a user's past and future are looked at.
 
-    A row's `age` is 0 on the vantage date, up to `past` - 1 before it, and down to -`future` after it. Rows are
-    partitioned by user before they are multiplied, so grouping them by user and `days_back` shuffles nothing.
+    Those are `as_of` and every seventh date before it, back to the start of history, on which the user was seen within
+    the last `seen_within` days. Only their rows have `days_back`. Windows over the result need no further shuffle.
     """
     elapsed = F.datediff(F.lit(as_of), "activity_date")
+    days_back = F.col("days_back")
+    farthest = elapsed - F.pmod(elapsed, 7)
+    nearest = F.greatest(F.lit(0), elapsed - seen_within + 1, F.col("next_elapsed") + 1)
+    until_next_day = F.when(nearest <= farthest, F.sequence(farthest, nearest, F.lit(-7))).otherwise(F.array())
+    measures = {name: F.when(days_back.isNull(), F.col(name)) for name in user_days.columns if name not in USER_DAY}
     return (
-        user_days.where(elapsed.between(min(days_back) - future, max(days_back) + past - 1))
-        .repartition("user_id")
-        .withColumn("days_back", F.explode(F.lit(list(days_back))))
-        .withColumn("age", elapsed - F.col("days_back"))
-        .where(F.col("age").between(-future, past - 1))
+        user_days.withColumn("next_elapsed", F.lead(elapsed).over(user_history()))
+        .withColumn("days_back", F.explode(F.array_append(until_next_day, F.lit(None).cast("int"))))
+        .withColumns({**measures, "activity_date": F.coalesce(F.date_sub(F.lit(as_of), days_back), "activity_date")})
+        .drop("next_elapsed")
     )

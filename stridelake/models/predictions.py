@@ -12,21 +12,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stridelake.functions.aggregates import or_zero
+from stridelake.functions.binding import let
 from stridelake.functions.dates import is_weekend
-from stridelake.functions.scores import MINUTES_PER_DAY, STEP_GOAL
-from stridelake.models.learning import clip, learn_estimate, learn_probability, shrunk_mean, snapshots
+from stridelake.functions.scores import MINUTES_PER_DAY, SATURATED_STEPS, STEP_GOAL
+from stridelake.models.learning import clip, learn_estimate, learn_probability, shrunk_mean, with_vantage_dates
 from stridelake.operators.habits import user_history
 from stridelake.schemas import USER_DAY
 from stridelake.sources.scratch import materialize
 
-# Higher counts come from stuck counters, and 0 from a tracker that was not worn; neither says how active a user is.
-_PLAUSIBLE_STEPS = (1, 60_000)
-
 _USUAL_SLEEP_MINUTES = 420.0
 
 
 def _worn_steps() -> Column:
-    return F.when(F.col("total_steps").between(*_PLAUSIBLE_STEPS), F.col("total_steps"))
+    """The steps, unless the tracker was not worn or its counter is stuck; neither says how active a user is."""
+    steps = F.col("total_steps")
+    return F.when((steps > 0) & (steps != SATURATED_STEPS), steps)
 
 
 def _on_weekend() -> Column:
@@ -114,28 +114,30 @@ def sleep_estimates(activity_days: DataFrame, sleep_days: DataFrame, hold_out_ev
     )
 
 
-def dropout_risks(activity_days: DataFrame, as_of: date, period: int = 14, training_weeks: int = 10) -> DataFrame:
+def _learnable_from(days_ahead: int) -> Column:
+    """Whether a row is the as-of date's, or that of an earlier vantage date whose outcome was known by then."""
+    return (F.col("days_back") == 0) | (F.col("days_back") >= days_ahead)
+
+
+def dropout_risks(activity_days: DataFrame, as_of: date, period: int = 14) -> DataFrame:
     """For each user seen in the `period` days up to `as_of`, the risk of not being seen in the `period` days after.
 
-    The model learns from the same question asked on earlier dates, a week apart, whose answers were known by `as_of`.
+    The model learns from the same question asked every week of the whole history, as far as the answers were known by
+    `as_of`. Features run over all of a user's past.
     """
-    days_back = [0, *range(period, period + 7 * training_weeks, 7)]
-    age = F.col("age")
-    past_age, level = F.when(age >= 0, age), F.log(_worn_steps())
-    users = (
-        snapshots(activity_days, as_of, days_back, past=4 * period, future=period)
-        .groupBy("user_id", "days_back")
-        .agg(
-            F.min(past_age).alias("silence"),
-            F.max(past_age).alias("tenure"),
-            F.count(past_age).alias("days_seen"),
-            F.count_if(past_age < period).alias("days_seen_lately"),
-            F.count(F.when(past_age < period, level)).alias("days_worn_lately"),
-            (F.avg(F.when(past_age < period, level)) - F.avg(F.when(age >= period, level))).alias("trend"),
-            (F.min(age) >= 0).alias("dropped_out"),
-        )
-        .where(F.col("silence") < period)
-    )
+    seen_on, level = F.when(F.isnull("days_back"), F.col("activity_date")), F.log(_worn_steps())
+    ever, earlier = (user_history().rangeBetween(Window.unboundedPreceding, end) for end in (0, -period))
+    lately, next_period = user_history().rangeBetween(1 - period, 0), user_history().rangeBetween(1, period)
+    figures = {
+        "silence": F.datediff("activity_date", F.max(seen_on).over(ever)),
+        "tenure": F.datediff("activity_date", F.min(seen_on).over(ever)),
+        "days_seen": F.count(seen_on).over(ever),
+        "days_seen_lately": F.count(seen_on).over(lately),
+        "days_worn_lately": F.count(level).over(lately),
+        "trend": F.avg(level).over(lately) - F.avg(level).over(earlier),
+        "dropped_out": F.count(seen_on).over(next_period) == 0,
+    }
+    users = with_vantage_dates(activity_days, as_of, period).withColumns(figures).where(_learnable_from(period))
     silence = F.col("silence")
     span = F.col("tenure") - silence + 1
     miss_rate = (span - F.col("days_seen") + 1) / (span + 10)
@@ -159,32 +161,37 @@ def dropout_risks(activity_days: DataFrame, as_of: date, period: int = 14, train
     )
 
 
-def step_forecasts(
-    step_days: DataFrame, as_of: date, horizon: int = 7, active_within: int = 28, training_weeks: int = 4
-) -> DataFrame:
+def _median(ordered: Column) -> Column:
+    middle = [F.get(ordered, F.floor((F.size(ordered) - shift) / 2).cast("int")) for shift in (0, 1)]
+    return middle[0] / 2 + middle[1] / 2
+
+
+def step_forecasts(step_days: DataFrame, as_of: date, horizon: int = 7, active_within: int = 28) -> DataFrame:
     """Daily steps for the `horizon` days after `as_of`, for each user with a day in the `active_within` up to it.
 
-    The baseline is the user's recent median. How far the last week, the longer past and the kind of day should
-    move it is learned from forecasts made on earlier dates, whose outcomes were known by `as_of`.
+    The baseline is the user's recent median. How far the last week, the user's whole past and the kind of day should
+    move it is learned from forecasts made every week of the whole history, as far as outcomes were known by `as_of`.
     """
-    days_back = [0, *range(horizon, horizon + 7 * training_weeks, 7)]
-    age = F.col("age")
-    steps = F.when(age >= 0, _worn_steps())
-    actuals = [F.max(F.when(age == -ahead, F.col("total_steps"))) for ahead in range(1, horizon + 1)]
+    level = F.log(_worn_steps())
+    ever, recent, week = (
+        user_history().rangeBetween(start, 0) for start in (Window.unboundedPreceding, 1 - active_within, -6)
+    )
+    actuals = [F.max("total_steps").over(user_history().rangeBetween(ahead, ahead)) for ahead in range(1, horizon + 1)]
+    figures = {
+        "recent_steps": F.collect_list(_worn_steps()).over(recent),
+        "last_week": F.avg(level).over(week),
+        "recent": F.avg(level).over(recent),
+        "long_run": F.avg(level).over(ever),
+        "weekends": F.avg(F.when(_on_weekend(), level)).over(ever),
+        "weekdays": F.avg(F.when(~_on_weekend(), level)).over(ever),
+        "actuals": F.array(*actuals),
+    }
     users = (
-        snapshots(step_days, as_of, days_back, past=2 * active_within, future=horizon)
-        .groupBy("user_id", "days_back")
-        .agg(
-            F.count_if(age.between(0, active_within - 1)).alias("recent_days"),
-            or_zero(F.median(F.when(age < active_within, steps))).alias("baseline"),
-            F.avg(F.when(age < 7, F.log(steps))).alias("last_week"),
-            F.avg(F.when(age < active_within, F.log(steps))).alias("recent"),
-            F.avg(F.log(steps)).alias("long_run"),
-            F.avg(F.when(_on_weekend(), F.log(steps))).alias("weekends"),
-            F.avg(F.when(~_on_weekend(), F.log(steps))).alias("weekdays"),
-            F.array(*actuals).alias("actuals"),
-        )
-        .where(F.col("recent_days") > 0)
+        with_vantage_dates(step_days, as_of, active_within)
+        .withColumns(figures)
+        .where(_learnable_from(horizon))
+        .withColumn("baseline", let(F.sort_array("recent_steps"), _median))
+        .drop("recent_steps", "total_steps")
     )
     days = materialize(users).select("*", F.posexplode("actuals").alias("ahead", "total_steps"))
     days = days.withColumn("activity_date", F.date_add(F.lit(as_of), F.col("ahead") + 1 - F.col("days_back")))
@@ -201,5 +208,5 @@ def step_forecasts(
         "user_id",
         F.col("activity_date").alias("forecast_date"),
         F.col("total_steps").alias("actual_steps"),
-        clip(or_zero(forecast), 0.0, float(_PLAUSIBLE_STEPS[1])).alias("forecast_steps"),
+        or_zero(forecast).alias("forecast_steps"),
     )

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridelake.models import clusters, date_effects, faults, moments, phases, predictions, regression
+from stridelake.models.learning import learn_estimate, learn_probability
 from stridelake.queries import inputs
 from stridelake.queries import models as queries
 from stridelake.schemas import ACTIVITY_FIELDS, HEADLINE_MEASURES, typed_ddl
@@ -296,7 +297,32 @@ def test_forecast_covers_a_week_per_user_without_looking_ahead(spark, tables_dir
     blind = predictions.step_forecasts(scrambled(days, F.col("activity_date") > as_of), as_of)
     assert_rows(found.drop("forecast_steps"), [(user, day, steps.get((user, day))) for user in users for day in week])
     assert_rows(blind.drop("actual_steps"), tuples(found.drop("actual_steps")))
-    assert pandas_of(found).forecast_steps.between(0, 60_000).all()
+    assert pandas_of(found).forecast_steps.between(0, np.inf, inclusive="left").all()
+
+
+def test_the_oldest_days_count_for_forecasts_and_risks(spark, habitual_dir):
+    as_of, recent = date(2024, 1, 28), inputs.step_days(spark, habitual_dir)
+    a_year_earlier = recent.withColumn("activity_date", F.date_sub("activity_date", 364))
+    for model in (predictions.step_forecasts, predictions.dropout_risks):
+        short, long = (sorted(tuples(model(days, as_of))) for days in (recent, recent.union(a_year_earlier)))
+        assert [row[:-1] for row in short] == [row[:-1] for row in long]
+        assert np.median([abs(one[-1] / (other[-1] or 1) - 1) for one, other in zip(short, long)]) > 1e-3
+
+
+def test_only_a_stuck_counter_is_no_reading(spark):
+    rows = [(user, NEW_YEAR - timedelta(back), 62_000) for user in ("runner", "sticks") for back in range(40)]
+    rows = [(user, day, 65_535 if user == "sticks" and day.day % 3 else steps) for user, day, steps in rows]
+    forecasts = pandas_of(predictions.step_forecasts(frame(spark, STEP_DAYS, rows), NEW_YEAR)).forecast_steps
+    assert forecasts.tolist() == pytest.approx([62_000] * 14)
+
+
+@pytest.mark.parametrize("count", [2, 49, 50])
+def test_few_examples_are_fitted_like_many(spark, count):
+    examples = spark.range(count).select((F.col("id") % 2 * 2.0 - 1).alias("x"), F.lit(3.0).alias("constant"))
+    probability = learn_probability(examples, ["x", "constant"], F.col("x") > 0, fallback=F.lit(0.5))
+    estimate = learn_estimate(examples, ["x", "constant"], 10 * F.col("x"), baseline=F.lit(0.0))
+    for x, likely, estimated in tuples(examples.select("x", probability, estimate)):
+        assert (likely - 0.5) * x > (0.3 if count > 2 else 0.05) and estimated * x > (9 if count > 2 else 4)
 
 
 def test_predictions_fall_back_when_there_is_nothing_to_learn_from(spark):
@@ -334,6 +360,18 @@ def test_planted_faults_rank_first_with_their_cause(spark):
     assert all(row.suspicion_rank == 1 + sum(other.suspicion > row.suspicion for other in ranked) for row in ranked)
 
 
+def test_three_step_totals_always_make_a_conflict(spark):
+    rng = np.random.default_rng(5)
+    rows = [
+        {"user_id": f"{totals} totals", "activity_date": NEW_YEAR + timedelta(day), "total_steps": int(steps)}
+        for totals in (2, 3)
+        for day in range(300)
+        for steps in np.repeat(rng.choice(30_000, totals, replace=False), 2)
+    ]
+    ranked = faults.suspect_accounts(frame(spark, typed_ddl(ACTIVITY_FIELDS), rows))
+    assert_rows(ranked.select("user_id", "conflicting_days"), [("2 totals", 0), ("3 totals", 300)])
+
+
 def test_the_account_with_most_reports_is_recognised_as_shared(spark, sample_dir):
     busiest, _ = inputs.exported_activity(spark, sample_dir).groupBy("user_id").count().sort(F.desc("count")).first()
     shared = queries.faulty_tracker_detection(spark, sample_dir).where("suspected_cause = 'shared'")
