@@ -5,6 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stridelake.functions.parsing import finite
+
+# In this unit, even the squares of the largest doubles can be added up.
+HUGE_UNIT = 2.0**600
+
+
+def without_overflow(plain: Column, in_huge_units: Column) -> Column:
+    """A figure as it was computed plainly or, if that overflowed, from values divided by `HUGE_UNIT`."""
+    return F.coalesce(finite(plain), in_huge_units * HUGE_UNIT)
+
 
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 if it is null."""

@@ -77,7 +77,7 @@ def behaviour_clusters(activity_days: DataFrame, tolerance: float = 0.002) -> Da
     stats = moments(users, _FEATURES)
     if not stats:
         return users.withColumn("cluster_id", F.lit(0))
-    scales = zip(_AXES, _FEATURES, stats.mean, stats.deviation, stats.varies)
+    scales = zip(_AXES, _FEATURES, stats.mean * stats.unit, stats.deviation * stats.unit, stats.varies)
     standardised = users.withColumns(
         {
             axis: (F.col(feature) - float(mean)) / float(deviation) if spread else F.lit(0.0)

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.aggregates import varies
+from stridelake.operators.comoments import Moments, moments_by_nulls, pooled
 from stridelake.sources.tables import small_table
 
 _COMPONENTS = "component int, measure string, loading double, eigenvalue double, variance_share double"
@@ -19,54 +17,15 @@ _COMPONENTS = "component int, measure string, loading double, eigenvalue double,
 _TIE = 1e-12
 
 
-def symmetric_matrix(upper_triangle: Sequence[float], size: int) -> np.ndarray:
-    """The matrix whose upper triangle is listed row by row."""
-    matrix = np.zeros((size, size))
-    matrix[np.triu_indices(size)] = upper_triangle
-    return matrix + np.triu(matrix, 1).T
-
-
 def weighted_sum(columns: Sequence[Column], weights: Sequence[float], constant: float = 0.0) -> Column:
     """A linear function of the columns as a plain expression."""
     terms = (column * float(weight) for column, weight in zip(columns, weights, strict=True))
     return sum(terms, F.lit(float(constant)))
 
 
-class Moments(NamedTuple):
-    """The size, means and population covariances of some columns, and which of them are not constant."""
-
-    count: int
-    mean: np.ndarray
-    covariance: np.ndarray
-    varies: np.ndarray
-
-    @property
-    def deviation(self) -> np.ndarray:
-        """The population standard deviations."""
-        return np.sqrt(np.diag(self.covariance))
-
-    def correlation(self, first: int | None = None) -> np.ndarray:
-        """The correlation matrix of the `first` so many columns, all of which must vary."""
-        deviation = self.deviation[:first]
-        return self.covariance[:first, :first] / np.outer(deviation, deviation)
-
-
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
     """The moments over the rows that have all the columns; None if there are no such rows."""
-    complete = F.lit(True)
-    for column in columns:
-        complete &= F.col(column).isNotNull()
-    # Masking instead of filtering: a pushed-down filter would type raw text a second time.
-    masked = rows.select(*[F.when(complete, F.col(column).cast("double")).alias(column) for column in columns])
-    count, mean, covariance, spread = masked.agg(
-        F.count(columns[0]),
-        F.array(*map(F.avg, columns)),
-        F.array(*[F.covar_pop(a, b) for a, b in combinations_with_replacement(columns, 2)]),
-        F.array(*map(varies, columns)),
-    ).first()
-    if not count:
-        return None
-    return Moments(count, np.array(mean), symmetric_matrix(covariance, len(columns)), np.array(spread))
+    return pooled(moments_by_nulls(rows, columns), range(len(columns)))
 
 
 def principal_components(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

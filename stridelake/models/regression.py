@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.errors import StrideLakeError
-from stridelake.models.moments import moments, symmetric_matrix, weighted_sum
+from stridelake.models.moments import moments, weighted_sum
+from stridelake.operators.comoments import symmetric_matrix
 from stridelake.sources.scratch import materialize
 from stridelake.sources.tables import small_table
 
@@ -42,10 +43,12 @@ def least_squares(rows: DataFrame, target: str, predictors: Sequence[str]) -> Da
     intercept = stats.mean[-1] - slopes @ stats.mean[:-1]
     unexplained = variance - slopes @ with_target
     if unexplained < _NEARLY_PERFECT * variance:
-        residual = F.col(target) - weighted_sum([F.col(name) for name in predictors], slopes, intercept)
+        *inputs, output = (F.col(name) / float(unit) for name, unit in zip((*predictors, target), stats.unit))
+        residual = output - weighted_sum(inputs, slopes, intercept)
         (unexplained,) = rows.agg(F.avg(residual * residual)).first()
-    quality = (stats.count, math.sqrt(unexplained), 1 - unexplained / variance if stats.varies[-1] else None)
-    terms = zip(("intercept", *predictors), (intercept, *slopes))
+    unit = stats.unit[-1]
+    quality = (stats.count, unit * math.sqrt(unexplained), 1 - unexplained / variance if stats.varies[-1] else None)
+    terms = zip(("intercept", *predictors), (unit * intercept, *(unit / stats.unit[:-1] * slopes)))
     return small_table(rows.sparkSession, [(*term, *quality) for term in terms], _LEAST_SQUARES)
 
 

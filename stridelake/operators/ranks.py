@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelake.functions.aggregates import HUGE_UNIT, without_overflow
 from stridelake.operators.skew import HotKeys, join_null_safe, lookup_join
 from stridelake.sources.scratch import materialize
 
@@ -34,15 +35,17 @@ def with_ranks(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add to value counts the weight of all smaller values, `below`, and their group's `size` and `mean`."""
     banded = counts.withColumn("band", _band(F.col("value")))
     group = Window.partitionBy(*by)
+    masses = [F.sum(F.col("value") / unit * F.col("weight")) for unit in (1.0, HUGE_UNIT)]
+    means = [F.try_divide(F.sum(F.col("mass")[index]).over(group), F.sum("weight").over(group)) for index in (0, 1)]
     bands = (
         banded.groupBy(*by, "band")
-        .agg(F.sum("weight").alias("weight"), F.sum(F.col("value").cast("double") * F.col("weight")).alias("mass"))
+        .agg(F.sum("weight").alias("weight"), F.array(*masses).alias("mass"))
         .select(
             *by,
             "band",
             (F.sum("weight").over(group.orderBy("band")) - F.col("weight")).alias("below"),
             F.sum("weight").over(group).alias("size"),
-            F.try_divide(F.sum("mass").over(group), F.sum("weight").over(group)).alias("mean"),
+            without_overflow(*means).alias("mean"),
         )
     )
     up_to_value = Window.partitionBy(*by, "band").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)

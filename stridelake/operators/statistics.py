@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.aggregates import pearson
+from stridelake.functions.aggregates import HUGE_UNIT, pearson, without_overflow
+from stridelake.operators.comoments import moments_by_nulls, pooled
 from stridelake.operators.ranks import quantile, value_counts, with_ranks
 from stridelake.sources.tables import small_table
 
@@ -20,6 +21,7 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 _HISTOGRAM = "bin_index int, bin_from double, bin_to double, row_count bigint"
 _DENSITY = "point_index int, grid_value double, density double, scaled_count double"
+_CORRELATIONS = "measure_a string, measure_b string, pair_count bigint, correlation double"
 
 # Beyond this many bandwidths the Gaussian kernel underflows to exactly 0, so skipping it changes no digit.
 _KERNEL_REACH = 39
@@ -38,8 +40,13 @@ def measure_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] =
 def summarize(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each group of value counts."""
     size = F.sum("weight")
-    squares = F.sum(F.col("weight") * F.pow(F.col("value") - F.col("mean"), 2))
-    deviation = F.when(F.count("value") > 1, F.sqrt(F.try_divide(squares, size - 1))).when(size > 1, 0.0)
+
+    def deviation_in(unit: float) -> Column:
+        squares = F.sum(F.col("weight") * F.pow(F.col("value") / unit - F.col("mean") / unit, 2))
+        return F.sqrt(F.try_divide(squares, size - 1))
+
+    spread = without_overflow(deviation_in(1.0), deviation_in(HUGE_UNIT))
+    deviation = F.when(F.count("value") > 1, spread).when(size > 1, 0.0)
     return (
         with_ranks(counts, by)
         .groupBy(*by)
@@ -162,12 +169,11 @@ def compare_pairs(rows: DataFrame, pairs: Sequence[tuple[tuple, Column, Column]]
 
 
 def correlation_matrix(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Pairwise-complete Pearson correlations for every ordered pair of measures. One triangle is computed."""
-    pairs = [((a, b), F.col(a), F.col(b)) for a, b in combinations_with_replacement(measures, 2)]
-    a, b, r = F.col("a"), F.col("b"), F.col("correlation")
-    both_ways = F.array(*[F.struct(x.alias("measure_a"), y.alias("measure_b")) for x, y in ((a, b), (b, a))])
-    return compare_pairs(rows, pairs, "a string, b string").select(
-        F.inline(F.array_distinct(both_ways)),
-        "pair_count",
-        F.when((a == b) & r.isNotNull(), 1.0).otherwise(r).alias("correlation"),
-    )
+    """Pairwise-complete Pearson correlations for every ordered pair of measures; null if either is constant."""
+    parts, cells = moments_by_nulls(rows, measures), []
+    for (a, measure_a), (b, measure_b) in product(enumerate(measures), repeat=2):
+        pair, correlation = pooled(parts, sorted([a, b])), None
+        if pair and pair.varies.all():
+            correlation = 1.0 if a == b else pair.correlation()[0, 1].clip(-1, 1)
+        cells.append((measure_a, measure_b, pair.count if pair else 0, correlation))
+    return small_table(rows.sparkSession, cells, _CORRELATIONS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,17 +42,28 @@ _SUMMARY_ITEMS = {
 
 def write_charts(activity: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Write one Parquet folder per chart of typed activity rows, and return the written tables."""
-    counts = materialize(measure_counts(activity, MEASURES))
-    steps = Distribution.of(counts.where(F.col("measure") == "total_steps"))
-    charts = {
-        "summary": summarize(counts, ["measure"]),
-        "histogram": histogram(steps),
-        "density": kernel_density(steps),
-        "correlation": correlation_matrix(activity, HEADLINE_MEASURES),
-        "scatter": scatter_points(activity),
-    }
-    writes = [partial(replace_parquet, chart, f"{output_dir}/{name}") for name, chart in charts.items()]
-    return dict(zip(charts, side_by_side(activity.sparkSession, *writes)))
+    spark = activity.sparkSession
+
+    def write(name: str, chart: Callable[..., DataFrame], *inputs: object) -> tuple[str, DataFrame]:
+        return name, replace_parquet(chart(*inputs), f"{output_dir}/{name}")
+
+    def write_distributions() -> list[tuple[str, DataFrame]]:
+        counts = materialize(measure_counts(activity, MEASURES))
+        steps = Distribution.of(counts.where(F.col("measure") == "total_steps"))
+        return side_by_side(
+            spark,
+            partial(write, "summary", summarize, counts, ["measure"]),
+            partial(write, "histogram", histogram, steps),
+            partial(write, "density", kernel_density, steps),
+        )
+
+    distributions, *others = side_by_side(
+        spark,
+        write_distributions,
+        partial(write, "correlation", correlation_matrix, activity, HEADLINE_MEASURES),
+        partial(write, "scatter", scatter_points, activity),
+    )
+    return dict([*distributions, *others])
 
 
 def report_figures(charts: dict[str, DataFrame]) -> DataFrame:

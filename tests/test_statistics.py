@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stridelake.models.regression import least_squares
 from stridelake.operators import scatter, sketches, statistics
 from stridelake.operators.ranks import value_counts
 from stridelake.queries import inputs
@@ -143,3 +144,13 @@ def test_copies_of_a_point_have_the_same_chance_as_single_points(spark):
     copies = [scatter.stratified_sample(rows, 900, seed).where("total_steps = 0").count() for seed in range(3)]
     assert copies == pytest.approx([300] * 3, abs=55)
     assert len(set(copies)) > 1
+
+
+def test_a_huge_value_overflows_no_statistic(spark):
+    rows = frame(spark, "x double, y double", [(1.0, 0.0), (2.0, 0.0), (3.0, 0.0), (1e200, 8.0), (5.0, None)])
+    summary = statistics.describe(rows.dropna(), ["x"]).first()
+    assert (summary.mean_value, summary.std_value) == pytest.approx((2.5e199, 5e199))
+    cells = [("x", "x", 5, 1.0), ("x", "y", 4, 1.0), ("y", "x", 4, 1.0), ("y", "y", 4, 1.0)]
+    assert_rows(statistics.correlation_matrix(rows, ["x", "y"]), cells)
+    slope = least_squares(rows, "y", ["x"]).where("term = 'x'").first()
+    assert (slope.coefficient * 1e200, slope.r_squared) == pytest.approx((8, 1))
