@@ -67,18 +67,24 @@ def _extract_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*[field.column for field in EXTRACT_FIELDS if field.column in rows.columns])
 
 
+def extract_inputs(activity: DataFrame) -> DataFrame:
+    """The activity columns that the extract shows. Raises `MissingInput` if one that it needs is lacking."""
+    if lacking := [_FEED_FIELDS[name].header for name in _ESSENTIAL_COLUMNS if name not in activity.columns]:
+        raise MissingInput(f"the activity input has no column {', '.join(lacking)}")
+    return _extract_columns(activity)
+
+
 def wellness_extract(activity: DataFrame, sleep_days: DataFrame | None, score_cap: float | None = None) -> DataFrame:
     """Every typed activity row with its day's sleep (else 0), its user's segment and the composite score.
 
     Nothing is validated or deduplicated here. Extract columns that the activity rows lack are left out. The pass that
     finds the segments also finds the flooding accounts, the missing id among them, so that both joins can split them.
     """
-    if lacking := [_FEED_FIELDS[name].header for name in _ESSENTIAL_COLUMNS if name not in activity.columns]:
-        raise MissingInput(f"the activity input has no column {', '.join(lacking)}")
+    activity = extract_inputs(activity)
     users = materialize(step_segments(activity, keep_missing_id=True))
     hot = HotKeys.among(users, ["user_id"])
     by_user, segments = hot.salted(["user_id"]), hot.copied(users.select("user_id", "user_segment"))
-    rows = hot.dealt(_extract_columns(activity)).join(segments, by_user, "left")
+    rows = hot.dealt(activity).join(segments, by_user, "left")
     if sleep_days is None:
         rows = rows.withColumns({measure: F.lit(0).cast("long") for measure in NIGHT_MEASURES})
     else:

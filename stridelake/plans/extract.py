@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from stridelake.errors import MissingInput
 from stridelake.operators.cleaning import typed_activity
 from stridelake.operators.sleep import daily_sleep
-from stridelake.operators.wellness import EXTRACT_FIELDS, SHARED_PARTITIONING, wellness_extract
-from stridelake.session import default_settings
+from stridelake.operators.wellness import EXTRACT_FIELDS, SHARED_PARTITIONING, extract_inputs, wellness_extract
+from stridelake.session import default_settings, side_by_side
 from stridelake.sources.csv_export import read_activity_csv, read_csv, read_sleep_csv, write_csv
+from stridelake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -66,8 +68,13 @@ def export_wellness(
     Without the sleep export the job warns and scores every day as having no sleep. Without the activity export it
     raises `MissingInput` and leaves the previous extract in place.
     """
-    activity = typed_activity(read_activity_csv(spark, activity_csv, multiline=multiline))
-    sleep_rows, sleep_days = _sleep_if_present(spark, sleep_csv, multiline), None
+
+    def parse_activity() -> DataFrame:
+        # The extract scans these rows twice, which is cheap once they are typed and in Parquet.
+        return materialize(extract_inputs(typed_activity(read_activity_csv(spark, activity_csv, multiline=multiline))))
+
+    activity, sleep_rows = side_by_side(spark, parse_activity, partial(_sleep_if_present, spark, sleep_csv, multiline))
+    sleep_days = None
     if sleep_rows is not None:
         sleep_days = daily_sleep(sleep_rows, distinct=distinct_sleep, midnight_only=midnight_only)
     return write_extract(wellness_extract(activity, sleep_days, score_cap), output_dir)

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.errors import MissingInput
+from stridelake.errors import MissingInput, StrideLakeError
 from stridelake.functions.parsing import parse_integer
 from stridelake.schemas import ACTIVITY_FIELDS, SLEEP_FIELDS, SLEEP_MEASURES, Field
 from stridelake.sources import files
@@ -18,9 +18,16 @@ from stridelake.sources.staged_writes import replace_folder
 _DIALECT = {"header": True, "escape": '"'}
 
 
-def _column_of(header: str, columns: Sequence[str]) -> str | None:
-    """The first column with this header name. Spark appends the position to names that occur twice."""
-    return next((name for position, name in enumerate(columns) if name in (header, f"{header}{position}")), None)
+def _shared_header(lines: DataFrame, path: str) -> list[str | None]:
+    """The names in the header as they are written, from files read with their headers as rows. All must agree."""
+    starts = lines.where(F.col("_metadata.file_block_start") == 0).select(
+        "_metadata.file_path", F.array(*lines.columns).alias("names"), F.monotonically_increasing_id().alias("place")
+    )
+    headers = starts.groupBy("file_path").agg(F.min_by("names", "place").alias("names")).select("names").distinct()
+    first, *others = headers.take(2)
+    if others:
+        raise StrideLakeError(f"the CSV files in {path} have different headers")
+    return first.names
 
 
 def read_csv(spark: SparkSession, path: str, fields: Sequence[Field], *, multiline: bool = False) -> DataFrame:
@@ -42,11 +49,14 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[Field], *, multili
         raise MissingInput(f"no CSV files in {path}") from error
     if not raw.columns:
         raise MissingInput(f"no header line in {path}")
-    found = {field: name for field in fields if (name := _column_of(field.header, raw.columns))}
-    if any(name != field.header for field, name in found.items()):
-        # Spark's own header check would trip over the names that it made up.
-        raw = reader.csv(path, schema=raw.schema, enforceSchema=True)
-    return raw.select(*[F.col(name).alias(field.column) for field, name in found.items()])
+    header = raw.columns
+    # Spark appends the position to a name that is empty or repeated, and its header check trips over the result.
+    if any(name.endswith(str(position)) for position, name in enumerate(header)):
+        by_position = ", ".join(f"field_{position} string" for position in range(len(header)))
+        header = _shared_header(reader.csv(path, schema=by_position, header=False, enforceSchema=True), path)
+        raw = reader.csv(path, schema=by_position, header=True, enforceSchema=True)
+    named = [field for field in fields if field.header in header]
+    return raw.select(*[raw[header.index(field.header)].alias(field.column) for field in named])
 
 
 def with_all_fields(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -64,14 +74,18 @@ def read_activity_csv(spark: SparkSession, path: str, *, multiline: bool = False
 def read_sleep_csv(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """The sleep export, with typed totals and the sleep day still as text."""
     files.require(spark, path, "sleep input")
-    rows = with_all_fields(read_csv(spark, path, SLEEP_FIELDS, multiline=multiline), SLEEP_FIELDS)
-    return rows.withColumns({measure: parse_integer(F.col(measure)) for measure in SLEEP_MEASURES})
+    return with_typed_totals(with_all_fields(read_csv(spark, path, SLEEP_FIELDS, multiline=multiline), SLEEP_FIELDS))
 
 
-def write_csv(rows: DataFrame, path: str, fields: Sequence[Field]) -> list[str]:
+def with_typed_totals(sleep_text: DataFrame) -> DataFrame:
+    """Raw sleep records with their three totals as integers."""
+    return sleep_text.withColumns({measure: parse_integer(F.col(measure)) for measure in SLEEP_MEASURES})
+
+
+def write_csv(rows: DataFrame, path: str, fields: Sequence[Field], **options: object) -> list[str]:
     """Replace the export at `path` with those fields that the rows have, and return its header names."""
     present = [field for field in fields if field.column in rows.columns]
     named = rows.select(*[F.col(field.column).alias(field.header) for field in present])
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    replace_folder(rows.sparkSession, named.write.format("csv").options(**_DIALECT, **untrimmed), path)
+    replace_folder(rows.sparkSession, named.write.format("csv").options(**_DIALECT, **untrimmed, **options), path)
     return [field.header for field in present]

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from stridelake.errors import MissingInput
+from stridelake.errors import MissingInput, StrideLakeError
 from stridelake.plans.exploration import explore_export
 from stridelake.plans.extract import export_wellness, read_extract
 from stridelake.schemas import ACTIVITY_FIELDS
@@ -120,6 +120,14 @@ def test_of_equal_header_names_the_first_counts(spark, tmp_path):
     assert_rows(read_activity_csv(spark, str(tmp_path / "a.csv")), [("first", "2")])
 
 
+def test_a_name_that_looks_like_a_renamed_repeat_is_another_column(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Id,ActivityDate,TotalSteps2,TotalSteps,Calories4\nu,3/1/2024,1,2,3\n")
+    assert_rows(read_activity_csv(spark, str(tmp_path)), [("u", "3/1/2024", "2")])
+    (tmp_path / "b.csv").write_text("Id,TotalSteps,TotalSteps2,ActivityDate,Calories4\nu,2,1,3/1/2024,3\n")
+    with pytest.raises(StrideLakeError, match="different headers"):
+        read_activity_csv(spark, str(tmp_path))
+
+
 def test_any_text_survives_writing_and_reading(spark, tmp_path):
     # Made-up text, crowded with the characters that mean something to a CSV parser.
     rng = random.Random(0)
