@@ -116,8 +116,14 @@ def date_dimension(seen: DataFrame) -> DataFrame:
     """The rows of `dim_date`: every date from the first to the last `activity_date`."""
     day_number = F.unix_date("activity_date")
     span = seen.agg(F.min(day_number).alias("first"), F.max(day_number).alias("last"))
-    date = F.date_from_unix_date("day")
-    return span.select(F.explode(F.sequence("first", "last")).alias("day")).select(
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    return calendar_rows(days.select(F.date_from_unix_date("day").alias("activity_date")))
+
+
+def calendar_rows(dates: DataFrame) -> DataFrame:
+    """The row of `dim_date` for each `activity_date`."""
+    date = F.col("activity_date")
+    return dates.select(
         date_key(date).alias("date_key"),
         date.alias("full_date"),
         day_name(date).alias("day_name"),

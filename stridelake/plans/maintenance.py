@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.errors import StrideLakeError
 from stridelake.functions.dates import utc_date
 from stridelake.functions.parsing import non_empty
 from stridelake.operators.cleaning import rejected_reports
@@ -32,16 +31,13 @@ def quarantine_reports(bronze: DataFrame, quarantine_dir: str) -> DataFrame:
 def compact_bronze(bronze: DataFrame, output_dir: str) -> DataFrame:
     """Rewrite Bronze with one folder and few files per arrival date, check that no row was lost, and return it.
 
-    The source is left as it is, and a repeated run replaces the earlier copy.
+    The source is left as it is. A repeated run replaces the earlier copy, but only once the check has passed.
     """
     table = ParquetTable(f"{output_dir}/bronze_by_arrival", f"{BRONZE}, arrival_date date", "arrival_date")
-    table.replace(bronze.withColumn("arrival_date", utc_date(F.col("kafka_timestamp"))))
-    compacted = table.read(bronze.sparkSession)
-    expected, written = bronze.count(), compacted.count()
-    if written != expected:
-        raise StrideLakeError(f"{table.path} has {written} rows, but Bronze has {expected}")
-    log.info("compacted %d rows into %s", written, table.path)
-    return compacted
+    row_count = bronze.count()
+    table.replace(bronze.withColumn("arrival_date", utc_date(F.col("kafka_timestamp"))), expected_rows=row_count)
+    log.info("compacted %d rows into %s", row_count, table.path)
+    return table.read(bronze.sparkSession)
 
 
 def describe_arrival_dates(compacted: DataFrame) -> DataFrame:

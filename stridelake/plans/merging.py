@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from stridelake.operators.skew import HotKeys, lookup_join
 from stridelake.operators.star import FACT_KEY, date_dimension, merged_users
 from stridelake.sources.parquet_table import ParquetTable
-from stridelake.sources.scratch import cached, materialize
+from stridelake.sources.scratch import materialize, temporary_table
 from stridelake.sources.tables import small_table
 
-_CHANGES = ("updated", "inserted")
-
 
 def merge_users(dimension: ParquetTable, new_users: DataFrame) -> DataFrame:
     """Add new users and move first-seen dates back; return the merged rows, each with its `merge_action`."""
@@ -24,15 +22,32 @@ def merge_users(dimension: ParquetTable, new_users: DataFrame) -> DataFrame:
 def note_users(dimension: ParquetTable, new_users: DataFrame) -> None:
     """`merge_users` for frequent small merges into a dimension with sound keys.
 
-    New users are appended. The table is rewritten only if a first-seen date moves back.
+    New users are appended. Only those partitions are rewritten in which a first-seen date moves back.
+    """
+    spark, action = new_users.sparkSession, F.col("merge_action")
+    stored = dimension.read_for_update(spark).join(new_users, "user_id", "left_semi")
+    with temporary_table(merged_users(stored, new_users).where(action != "unchanged")) as changes:
+        moved = changes.where(action == "updated").drop("merge_action")
+        if not moved.isEmpty():
+            dimension.replace_partitions(merged_users(dimension.read(spark, dimension.in_partitions_of(moved)), moved))
+        dimension.append(changes.where(action == "inserted"))
+
+
+def note_facts(fact: ParquetTable, current: DataFrame) -> None:
+    """`upsert_fact` for frequent small merges into a fact with sound keys.
+
+    New user-days are appended. Only those dates are rewritten on which a stored row differs from its current form.
     """
-    stored = dimension.read_for_update(new_users.sparkSession)
-    with cached(merged_users(stored.join(new_users, "user_id", "left_semi"), new_users)) as merged:
-        updates, inserts = merged.agg(*[F.count_if(F.col("merge_action") == kind) for kind in _CHANGES]).first()
-        if updates:
-            dimension.replace(merged_users(stored, new_users))
-        elif inserts:
-            dimension.append(merged.where(F.col("merge_action") == "inserted"))
+    spark, whole_row = current.sparkSession, F.struct(*fact.columns)
+    stored = fact.read_for_update(spark, fact.in_partitions_of(current)).join(current, list(FACT_KEY), "left_semi")
+    compared = current.join(stored.select(*FACT_KEY, whole_row.alias("stored")), list(FACT_KEY), "left")
+    differing = compared.where(~whole_row.eqNullSafe(F.col("stored"))).withColumn("stored", F.isnotnull("stored"))
+    with temporary_table(differing) as changes:
+        revised = changes.where("stored").drop("stored")
+        if not revised.isEmpty():
+            others = fact.read(spark, fact.in_partitions_of(revised)).join(revised, list(FACT_KEY), "left_anti")
+            fact.replace_partitions(others.unionByName(revised))
+        fact.append(changes.where(~F.col("stored")))
 
 
 def extend_calendar(calendar: ParquetTable, seen: DataFrame) -> None:

@@ -8,10 +8,8 @@ from stridelake.operators import star
 from stridelake.operators.cleaning import dated_stored_rows, stored_days
 from stridelake.schemas import MEASURES, SLEEP_MEASURES
 
-# The calendar has one row per date however large the facts are, so it is safe to broadcast.
 _BY_WEEKDAY = """
-SELECT /*+ BROADCAST(d) */
-       d.day_of_week, d.day_name, d.is_weekend,
+SELECT d.day_of_week, d.day_name, d.is_weekend,
        count(*) AS user_days,
        count(DISTINCT a.user_id) AS user_count,
        avg(a.total_steps) AS mean_steps,
@@ -29,11 +27,14 @@ GROUP BY d.day_of_week, d.day_name, d.is_weekend
 
 
 def conformed_star(users: DataFrame, activity: DataFrame, sleep: DataFrame) -> dict[str, DataFrame]:
-    """Stored tables with unenforced keys as star tables by name: one row per user and per user-day, and a calendar."""
+    """Stored tables with unenforced keys as star tables by name: one row per user and per user-day, and a calendar.
+
+    The calendar has only the dates that occur, so a placeholder key such as 99991231 adds one row and not millions.
+    """
     dates = [dated_stored_rows(fact).select("activity_date") for fact in (activity, sleep)]
     return {
         star.DIM_USER.name: star.distinct_users(users),
-        star.DIM_DATE.name: star.date_dimension(dates[0].unionByName(dates[1])),
+        star.DIM_DATE.name: star.calendar_rows(dates[0].unionByName(dates[1]).distinct()),
         star.FACT_ACTIVITY.name: stored_days(activity, MEASURES, star.FACT_KEY),
         star.FACT_SLEEP.name: stored_days(sleep, SLEEP_MEASURES, star.FACT_KEY),
     }

@@ -8,19 +8,20 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridelake.errors import StrideLakeError
+from stridelake.functions.aggregates import total, total_if
 from stridelake.functions.dates import date_from_key
 from stridelake.operators import star
 from stridelake.operators.cleaning import first_reports, stored_days, valid_reports
-from stridelake.operators.keys import stacked, star_violations
+from stridelake.operators.keys import stacked
 from stridelake.operators.sleep import daily_sleep, dated_sleep
 from stridelake.operators.star import DIM_DATE, DIM_USER, FACT_ACTIVITY, FACT_SLEEP, FACT_WELLNESS, StarTable
-from stridelake.plans.merging import extend_calendar, merge_users, upsert_fact
-from stridelake.schemas import MEASURES, SLEEP_MEASURES, USER_DAY
+from stridelake.plans.merging import extend_calendar, note_users, upsert_fact
+from stridelake.schemas import MEASURES, SLEEP_MEASURES, USER_BUCKET
 from stridelake.session import side_by_side
 from stridelake.sources import files
 from stridelake.sources.parquet_table import ParquetTable
@@ -35,13 +36,19 @@ _DIMENSION_DATES = {DIM_USER: "first_seen_date", DIM_DATE: "full_date"}
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The five star tables, each a Parquet folder below `root`. Facts are partitioned by `date_key`."""
+    """The five star tables, each a Parquet folder below `root`.
+
+    Facts are partitioned by `date_key` and users by a hash of their id, so that a change rewrites only its partition.
+    """
 
     root: str
 
     def table(self, table: StarTable) -> ParquetTable:
         """Where and how one table is stored."""
-        return ParquetTable(f"{self.root}/{table.name}", table.schema, "date_key" if table.is_fact else None)
+        path = f"{self.root}/{table.name}"
+        if table == DIM_USER:
+            return ParquetTable(path, table.schema, "user_bucket", USER_BUCKET)
+        return ParquetTable(path, table.schema, "date_key" if table.is_fact else None)
 
     def read(self, spark: SparkSession) -> dict[str, DataFrame]:
         """All five tables as they are now, by name."""
@@ -62,7 +69,7 @@ def _register_table(spark: SparkSession, stored: ParquetTable, name: str) -> Non
         f"{field.name} varchar({star.TEXT_WIDTHS[field.name]})"
         if field.name in star.TEXT_WIDTHS
         else f"{field.name} {field.dataType.simpleString()}"
-        for field in StructType.fromDDL(stored.schema)
+        for field in StructType.fromDDL(stored.stored_schema)
     ]
     partitioning = f"PARTITIONED BY ({stored.partition_by})" if stored.partition_by else ""
     files.make_folder(spark, stored.path)
@@ -162,7 +169,7 @@ def update_star(bronze: DataFrame, sleep_rows: DataFrame, warehouse: Warehouse)
     seen = star.sightings(user_days, sleep_days)
     side_by_side(
         spark,
-        partial(merge_users, warehouse.table(DIM_USER), star.user_dimension(seen)),
+        partial(note_users, warehouse.table(DIM_USER), star.user_dimension(seen)),
         partial(extend_calendar, warehouse.table(DIM_DATE), seen),
     )
     side_by_side(
@@ -178,25 +185,40 @@ def update_star(bronze: DataFrame, sleep_rows: DataFrame, warehouse: Warehouse)
     log.info("updated the star at %s", warehouse.root)
 
 
-def _control_columns(table: StarTable, rows: DataFrame) -> DataFrame:
-    if table.is_fact:
-        return star.with_activity_date(rows).select(*USER_DAY, F.col(_CONTROL_MEASURES[table]).alias("amount"))
-    dated = rows.withColumnRenamed(_DIMENSION_DATES[table], "activity_date")
-    return dated.select(*[column for column in USER_DAY if column in dated.columns])
+def _keys_of(table: StarTable, rows: DataFrame) -> DataFrame:
+    """Each row once for each `role` of a `key`: its own key as 'row', and the 'user_id' and 'date_key' it names."""
+    amount = F.col(_CONTROL_MEASURES[table]) if table.is_fact else F.lit(None)
+    date = F.lit(None) if table.is_fact else F.col(_DIMENSION_DATES[table])
+    keys = {"row": F.col(table.primary_key) if table.primary_key else F.lit(None)}
+    keys |= {name: F.col(name) for name in star.FACT_KEY if name in rows.columns}
+    entries = [F.struct(F.lit(role).alias("role"), key.cast("string").alias("key")) for role, key in keys.items()]
+    figures = amount.cast("double").alias("amount"), date.cast("date").alias("date")
+    return rows.select(*figures, F.inline(F.array(*entries)))
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per star table: rows, users, date range, a sum to reconcile with the source, and breaches of its keys."""
-    rows = stacked({table.name: _control_columns(table, tables[table.name]) for table in star.STAR_TABLES})
-    totals = rows.groupBy("table_name").agg(
-        F.count("weight").alias("row_count"),
-        F.when(F.col("table_name") != DIM_DATE.name, F.count_distinct("user_id")).alias("user_count"),
-        F.min("activity_date").alias("first_date"),
-        F.max("activity_date").alias("last_date"),
-        F.sum("amount").alias("control_total"),
+    """Per star table: rows, users, date range, a sum to reconcile with the source, and breaches of its keys.
+
+    Every table is scanned once. Keys are counted first, and the counts of a key in facts and dimensions then meet.
+    """
+    name, role, key, rows = (F.col(column) for column in ("table_name", "role", "key", "rows"))
+    counts = (
+        stacked({table.name: _keys_of(table, tables[table.name]) for table in star.STAR_TABLES})
+        .groupBy(name, role, key)
+        .agg(total("weight").alias("rows"), F.sum("amount").alias("amount"), F.min("date"), F.max("date"))
+        .withColumn("known", F.bool_or(name.isin(DIM_USER.name, DIM_DATE.name)).over(Window.partitionBy(role, key)))
+    )
+    fact_date = F.when((role == "date_key") & (name != DIM_DATE.name), date_from_key(key.try_cast("int"), first_year=1))
+    unkeyed = total_if((role == "row") & (name != FACT_WELLNESS.name), rows - key.isNotNull().cast("int"))
+    unknown = total_if((role != "row") & key.isNotNull() & ~F.col("known"), rows)
+    return counts.groupBy(name).agg(
+        total_if(role == "row", rows).alias("row_count"),
+        F.when(name != DIM_DATE.name, F.count(F.when(role == "user_id", key))).alias("user_count"),
+        F.min(F.coalesce(fact_date, "min(date)")).alias("first_date"),
+        F.max(F.coalesce(fact_date, "max(date)")).alias("last_date"),
+        F.sum(F.when(role == "row", F.col("amount"))).alias("control_total"),
+        (unkeyed + unknown).alias("key_violations"),
     )
-    violations = star_violations(tables).groupBy("table_name").agg(F.sum("violations").alias("key_violations"))
-    return totals.join(violations, "table_name")
 
 
 def publish_star(spark: SparkSession, warehouse: Warehouse, database: str) -> DataFrame:

@@ -53,6 +53,9 @@ SLEEP_MEASURES = tuple(field.column for field in SLEEP_FIELDS[2:])
 # The measures that reports correlate and compare.
 HEADLINE_MEASURES = ("total_steps", "total_distance", "very_active_minutes", "sedentary_minutes", "calories")
 
+# The partition of a user's row in a table that has no date, as SQL.
+USER_BUCKET = "pmod(hash(user_id), 32)"
+
 # Where in the CSV archive a backfilled row came from.
 ARCHIVE_POSITION = ("file_path", "record_number")
 
@@ -78,6 +81,7 @@ MESSAGES = "topic_offset bigint, topic_partition bigint, kafka_timestamp timesta
 BRONZE = f"{text_ddl(MESSAGE_FIELDS)}, kafka_timestamp timestamp"
 ARCHIVE_BRONZE = f"{BRONZE}, file_path string, record_number bigint"
 SILVER = f"{typed_ddl(MESSAGE_FIELDS)}, kafka_timestamp timestamp, processing_timestamp timestamp"
+LANDED_SLEEP = f"user_id string, sleep_day string, sleep_date date, {SLEEP_MEASURES_DDL}, status string"
 GOLD = (
     "user_id string, activity_date date, total_steps bigint, total_calories double, "
     "very_active_minutes bigint, sedentary_minutes bigint, wellness_score double"
@@ -86,3 +90,4 @@ GOLD = (
 STORED_USERS = "user_id string, first_seen_date date"
 STORED_ACTIVITY = f"activity_id string, user_id string, date_key int, {MEASURES_DDL}"
 STORED_SLEEP = f"sleep_id string, user_id string, date_key int, {SLEEP_MEASURES_DDL}"
+STORED_WELLNESS = "user_id string, date_key bigint, wellness_score double, activity_level string"

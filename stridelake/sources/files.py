@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.errors import MissingInput
 
@@ -48,6 +48,25 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def file_count(spark: SparkSession, folder: str) -> int:
+    """The number of files anywhere below a folder."""
+    file_system, location = resolve(spark, folder)
+    return file_system.getContentSummary(location).getFileCount()
+
+
+def input_file_count(rows: DataFrame) -> int:
+    """The number of files that a scan has listed, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The files that a scan has listed, empty ones included, as a table. Their names do not pass through Python."""
+    spark = rows.sparkSession
+    names = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = resolve(spark, folder)
@@ -69,14 +88,23 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file under a name that is not taken yet."""
-    file_system, location = resolve(spark, path)
+    """Make a small file appear at once, under a name that is not taken yet."""
+    hidden = unused_path(path.rpartition("/")[0] or ".", "_writing")
+    file_system, location = resolve(spark, hidden)
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
+    rename(spark, hidden, path)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is not taken yet."""
+    """Give a file or folder a name that is not taken yet."""
     file_system, new_location = resolve(spark, target)
     file_system.mkdirs(new_location.getParent())
     if file_system.exists(new_location) or not file_system.rename(resolve(spark, source)[1], new_location):

@@ -8,41 +8,58 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stridelake.errors import StrideLakeError
 from stridelake.sources.staged_writes import finish_replacement, replace_folder
 from stridelake.sources.tables import read_if_written
 
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder of Parquet files with a declared schema, optionally partitioned by one column. One writer at a time."""
+    """A folder of Parquet files with a declared schema, optionally partitioned by one column. One writer at a time.
+
+    With `derived_as`, that column is no part of the schema, but the value of this SQL expression.
+    """
 
     path: str
     schema: str
     partition_by: str | None = None
+    derived_as: str | None = None
 
     @property
     def columns(self) -> list[str]:
         """The column names in declared order."""
         return StructType.fromDDL(self.schema).names
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as it is now; empty if it was never written."""
-        return read_if_written(spark, self.path, self.schema).select(*self.columns)
+    @property
+    def stored_schema(self) -> str:
+        """The schema with the partition column, even if that is derived."""
+        return f"{self.schema}, {self.partition_by} int" if self.derived_as else self.schema
+
+    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+        """The table as it is now, or the partitions that `in_partitions_of` picks; empty if it was never written."""
+        rows = read_if_written(spark, self.path, self.stored_schema)
+        return (rows if where is None else rows.where(where)).select(*self.columns)
 
-    def read_for_update(self, spark: SparkSession) -> DataFrame:
+    def read_for_update(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
         """`read` for the table's writer, which first finishes any replacement that was interrupted."""
         finish_replacement(spark, self.path)
-        return self.read(spark)
+        return self.read(spark, where)
 
     def in_partitions_of(self, rows: DataFrame) -> Column:
         """A filter that prunes the table to the partitions in which the given rows would lie."""
-        values = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+        values = [value for (value,) in rows.selectExpr(self.derived_as or self.partition_by).distinct().collect()]
         listed = F.col(self.partition_by).isin(values)
         return listed | F.isnull(self.partition_by) if None in values else listed
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows. The new ones may be derived from the old."""
-        replace_folder(rows.sparkSession, self._writer(rows), self.path)
+    def replace(self, rows: DataFrame, expected_rows: int | None = None) -> None:
+        """Replace all rows, unless another number than `expected_rows` was written. They may derive from the old."""
+
+        def check(staged: str) -> None:
+            written = rows.sparkSession.read.schema(self.schema).parquet(staged).count()
+            if written != expected_rows:
+                raise StrideLakeError(f"{self.path} is left as it was: {written} rows instead of {expected_rows}")
+
+        replace_folder(rows.sparkSession, self._writer(rows), self.path, check=None if expected_rows is None else check)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, and leave the others untouched."""
@@ -56,5 +73,7 @@ class ParquetTable:
         rows = rows.select(*self.columns)
         if not self.partition_by:
             return rows.write.format("parquet")
+        if self.derived_as:
+            rows = rows.withColumn(self.partition_by, F.expr(self.derived_as))
         # Rebalancing gives a small partition one file and still splits a large one between many tasks.
         return rows.hint("rebalance", self.partition_by).write.format("parquet").partitionBy(self.partition_by)

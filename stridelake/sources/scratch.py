@@ -56,6 +56,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_reopen(rows, f"{folder}/rows")
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of the block, as a stream that never ends needs it."""
+    with files.temporary_folder(rows.sparkSession, scratch_root(rows.sparkSession), "table") as folder:
+        yield write_and_reopen(rows, f"{folder}/rows")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in memory or on local disk for the length of the block. Lost parts are recomputed."""

@@ -7,6 +7,7 @@ sight and then renamed into place, which needs a file system with atomic renames
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -22,20 +23,30 @@ def _beside(target: str, prefix: str) -> str:
     return f"{parent}{separator}{prefix}{name}"
 
 
-def create_folder(spark: SparkSession, writer: DataFrameWriter, target: str) -> None:
-    """Make the writer's output appear at once as a new folder."""
+def create_folder(
+    spark: SparkSession, writer: DataFrameWriter, target: str, check: Callable[[str], None] | None = None
+) -> None:
+    """Make the writer's output appear at once as a new folder, unless `check`, given its hidden path, raises."""
     with files.temporary_folder(spark, target.rpartition("/")[0] or ".", "_staging") as staging:
         writer.save(f"{staging}/rows")
+        if check:
+            check(f"{staging}/rows")
         files.rename(spark, f"{staging}/rows", target)
 
 
-def replace_folder(spark: SparkSession, writer: DataFrameWriter, target: str, by_partition: bool = False) -> None:
+def replace_folder(
+    spark: SparkSession,
+    writer: DataFrameWriter,
+    target: str,
+    by_partition: bool = False,
+    check: Callable[[str], None] | None = None,
+) -> None:
     """Let the writer's output take the place of a folder or, `by_partition`, of just those partitions that it has.
 
     The writer may read the folder. There must be no other writer at the same time.
     """
     finish_replacement(spark, target)
-    create_folder(spark, writer, _beside(target, _PENDING_PARTITIONS if by_partition else _PENDING_WHOLE))
+    create_folder(spark, writer, _beside(target, _PENDING_PARTITIONS if by_partition else _PENDING_WHOLE), check)
     finish_replacement(spark, target)
 
 

@@ -13,8 +13,17 @@ from stridelake.errors import StrideLakeError
 from stridelake.operators import star
 from stridelake.operators.keys import star_violations
 from stridelake.plans.merging import merge_users, upsert_fact
-from stridelake.plans.star_reports import weekday_report
-from stridelake.plans.warehouse import Warehouse, create_tables, load_star, publish_star, repair_star, update_star
+from stridelake.plans.star_reports import conformed_star, weekday_report
+from stridelake.plans.warehouse import (
+    Warehouse,
+    control_totals,
+    create_tables,
+    load_star,
+    publish_star,
+    register_views,
+    repair_star,
+    update_star,
+)
 from stridelake.schemas import BRONZE, RAW_SLEEP, STORED_ACTIVITY, STORED_SLEEP, STORED_USERS
 from stridelake.sources import files
 from stridelake.sources.parquet_table import ParquetTable
@@ -96,6 +105,17 @@ def test_every_declared_key_is_checked(spark):
     expected = [(t.name, rule, 1) for t in star.STAR_TABLES if t.primary_key for rule in ("null_key", "repeated_key")]
     expected += [(t.name, rule, 2) for t in star.STAR_TABLES if t.is_fact for rule in ("unknown_user", "unknown_date")]
     assert_rows(breaches(tables), expected)
+    in_all = [(table, sum(count for name, _, count in expected if name == table)) for table in tables]
+    assert_rows(control_totals(tables).select("table_name", "key_violations"), in_all)
+
+
+def test_a_placeholder_key_adds_one_date_to_the_weekday_report(spark):
+    day = {"user_id": "a", "date_key": 20240101, "total_steps": 10_000}
+    stored = {STORED_USERS: [("a", None)], STORED_ACTIVITY: [day], STORED_SLEEP: [{**day, "date_key": 99991231}]}
+    tables = conformed_star(*[frame(spark, schema, rows) for schema, rows in stored.items()])
+    assert_rows(tables["dim_date"].select("date_key"), [(20240101,), (99991231,)])
+    register_views(tables)
+    assert_rows(weekday_report(spark).select("day_name", "mean_wellness_score"), [("Monday", 50.0)])
 
 
 def test_keys_hold_after_every_batch_of_the_feed(spark, warehouse):
@@ -116,6 +136,16 @@ def test_the_feed_rewrites_no_dimension_for_a_new_user_on_a_known_date(spark, wa
     assert not Path(warehouse.root, "_superseded").exists()
 
 
+def test_a_late_report_rewrites_only_the_bucket_of_its_user(spark, warehouse):
+    add_reports(frame(spark, BRONZE, [report(f"u{n}", f"3/{1 + n % 2}/2024", 1) for n in range(40)]), warehouse)
+    before = set(Path(warehouse.root).rglob("*.parquet"))
+    add_reports(frame(spark, BRONZE, [report("u1", "3/1/2024", 1)]), warehouse)
+    (replaced,) = before - set(Path(warehouse.root).rglob("*.parquet"))
+    assert replaced.parent.name.startswith("user_bucket=") and len(before) > 20
+    first_seen = {f"u{n}": date(2024, 3, 1 + n % 2) for n in range(40)} | {"u1": date(2024, 3, 1)}
+    assert_rows(warehouse.table(star.DIM_USER).read(spark), first_seen.items())
+
+
 def test_a_repeated_user_merge_changes_nothing(spark, warehouse):
     early, late = date(2024, 1, 1), date(2024, 2, 1)
     users = warehouse.table(star.DIM_USER)
