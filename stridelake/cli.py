@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.errors import StrideLakeError
 from stridelake.functions.scores import STEP_GOAL
 from stridelake.operators.audits import layout_drift
+from stridelake.operators.keys import star_violations
 from stridelake.plans import exploration, extract, maintenance, publish, warehouse
 from stridelake.queries import inputs, named_queries, query_options
 from stridelake.session import build_session
 from stridelake.sources import files
-from stridelake.sources.csv_archive import folder_lines
+from stridelake.sources.csv_archive import CSV_NAMES, folder_lines
 from stridelake.sources.csv_export import read_sleep_csv
 from stridelake.sources.scratch import materialize
 from stridelake.sources.topic import open_topic
@@ -28,6 +29,7 @@ from stridelake.streaming.lake import Lake, backfill, run_lake
 from stridelake.streaming.runtime import UNTIL_DONE
 from stridelake.streaming.sessions import SESSION_GAP
 from stridelake.streaming.silver import Cutoff
+from stridelake.streaming.star_feed import run_star
 
 log = logging.getLogger("stridelake")
 
@@ -58,6 +60,7 @@ def _open_star(spark: SparkSession, star: warehouse.Warehouse, database: str) ->
     totals = materialize(warehouse.publish_star(spark, star, database))
     _show(totals)
     if not totals.where("key_violations > 0").isEmpty():
+        _show(star_violations(star.read(spark)).where("violations > 0"))
         raise StrideLakeError(f"the star at {star.root} breaks its keys")
 
 
@@ -71,12 +74,19 @@ def _lake(spark: SparkSession, args: Namespace) -> None:
     run_lake(spark, args.topic, _streaming_lake(args))
 
 
+def _feed(spark: SparkSession, args: Namespace) -> None:
+    """Stream a topic and arriving sleep CSV files into all five tables of the lake's star."""
+    messages = args.topic.subscribe(spark)
+    run_star(messages, args.sleep_csv, _streaming_lake(args), args.database, multiline=args.multiline)
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Run further streaming jobs on a lake."""
     feeds = Feeds(
         spark,
         _streaming_lake(args),
         topic=args.topic,
+        sleep_csv=args.sleep_csv,
         sleep_dir=args.sleep_dir,
         alert_topic=args.alert_topic,
         goal=args.goal,
@@ -88,12 +98,13 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of archived CSV files through Bronze, Silver and Gold."""
-    backfill(spark, args.archive, Lake(args.lake))
+    manifest = spark.read.parquet(args.manifest) if args.manifest else None
+    backfill(spark, args.archive, Lake(args.lake), args.pattern, manifest)
 
 
 def _drift(spark: SparkSession, args: Namespace) -> None:
     """Show how the files of an archive depart from the expected layout."""
-    _show(layout_drift(folder_lines(spark, args.archive)), args.output)
+    _show(layout_drift(folder_lines(spark, args.archive, args.pattern)), args.output)
 
 
 def _accounts(spark: SparkSession, args: Namespace) -> None:
@@ -207,7 +218,8 @@ def _parser() -> ArgumentParser:
             command.add_argument(name, **(_TOPIC if name == "topic" else {}))
         return command
 
-    csv, stream, table, star = (ArgumentParser(add_help=False) for _ in range(4))
+    archive, csv, stream, table, star = (ArgumentParser(add_help=False) for _ in range(5))
+    archive.add_argument("--pattern", default=CSV_NAMES, help=f"glob for the names of the files to read {_DEFAULT}")
     csv.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     stream.add_argument("--until-done", action="store_true", help="process what is there, then end")
     stream.add_argument("--every", default="10 seconds", help=f"time between batches {_DEFAULT}")
@@ -218,13 +230,17 @@ def _parser() -> ArgumentParser:
     command.add_argument("--clock", type=datetime.fromisoformat, help="ISO time to stamp the messages with")
 
     job(_lake, "topic", "lake", parents=[stream])
-    job(_backfill, "archive", "lake")
+    job(_feed, "topic", "sleep_csv", "lake", parents=[stream, star, csv])
+
+    command = job(_backfill, "archive", "lake", parents=[archive])
+    command.add_argument("--manifest", help="Parquet table with the file_path and modified_at of each archive entry")
 
     command = job(_follow, "lake", parents=[stream])
     command.add_argument("followers", nargs="+", choices=FOLLOWERS, metavar="follower", help="%(choices)s")
     command.add_argument("--topic", **_TOPIC)
     command.add_argument("--alert-topic", **_TOPIC)
-    command.add_argument("--sleep-dir", help="Parquet folder in which raw sleep rows arrive")
+    command.add_argument("--sleep-csv", help="folder in which sleep CSV files arrive, for the follower sleep")
+    command.add_argument("--sleep-dir", help="Parquet folder of raw sleep rows, to read instead of the lake's sleep")
     command.add_argument("--goal", type=int, default=STEP_GOAL, help=f"daily step goal {_DEFAULT}")
     command.add_argument("--days-late", type=int, default=Cutoff().days_late, help=f"longest timely lag {_DEFAULT}")
     command.add_argument("--session-gap", type=_minutes, default=SESSION_GAP, metavar="MINUTES", help=_DEFAULT)
@@ -242,7 +258,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--merge", action="store_true", help="upsert into the stored tables instead of rebuilding")
 
     job(_repair, "tables_dir", "warehouse", parents=[star])
-    job(_drift, "archive", parents=[table])
+    job(_drift, "archive", parents=[table, archive])
     job(_accounts, "lake", parents=[table])
     job(_quarantine, "lake", "output_dir").add_argument("--topic", **_TOPIC)
     job(_compact, "lake", "output_dir")

@@ -23,6 +23,12 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(raw_fields, _unquoted)).otherwise(F.split(line, ","))
 
 
+def split_records(text: Column) -> Column:
+    """The lines of a whole file, where a line break inside a quoted field does not end one."""
+    field = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\n]*+'
+    return F.regexp_extract_all(text, F.lit(f"{field}(?:,{field})*+"), 0)
+
+
 def without_byte_order_mark(text: Column) -> Column:
     """The text without the mark that some editors put at the start of a file."""
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.aggregates import pearson, total
 from stridelake.functions.labels import ALL, or_unknown
-from stridelake.functions.parsing import is_midnight, parse_sleep_date
+from stridelake.functions.parsing import is_midnight, non_empty, parse_sleep_date
 from stridelake.schemas import SLEEP_MEASURES, USER_DAY
 
 NIGHT_MEASURES = ("total_minutes_asleep", "total_time_in_bed")
+ACCEPTED = "accepted"
+
+
+def with_status(sleep_rows: DataFrame) -> DataFrame:
+    """Every raw sleep row with its `sleep_date` and a `status`: 'no_user', 'no_day' or else 'accepted'."""
+    date = parse_sleep_date(F.col("sleep_day"))
+    status = F.when(non_empty(F.col("user_id")).isNull(), "no_user").when(date.isNull(), "no_day").otherwise(ACCEPTED)
+    return sleep_rows.select("user_id", "sleep_day", date.alias("sleep_date"), *SLEEP_MEASURES, status.alias("status"))
 
 
 def dated_sleep(sleep_rows: DataFrame) -> DataFrame:

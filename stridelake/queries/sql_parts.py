@@ -81,6 +81,34 @@ def cleaned_sql(source: str, condition: str = "true", order: str | None = None)
         SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY user_id, activity_date ORDER BY {order}) = 1)"""
 
 
+def star_tables_sql(days: str, nights: str, known_users: str = "") -> str:
+    """The five tables, from relations with one row per user-day and from a statement that gives further users."""
+    return f"""
+    kept AS (SELECT *, {date_key_sql()} AS date_key FROM {days} WHERE length(user_id) <= 50),
+    slept AS (SELECT *, {date_key_sql()} AS date_key FROM {nights} WHERE length(user_id) <= 50),
+    seen AS (SELECT user_id, activity_date FROM kept UNION ALL SELECT user_id, activity_date FROM slept),
+    dim_user AS (
+        SELECT user_id, min(activity_date) AS first_seen_date
+        FROM (SELECT * FROM seen {known_users and f"UNION ALL {known_users}"}) GROUP BY ALL),
+    dim_date AS (
+        SELECT {date_key_sql("day")} AS date_key, day AS full_date, dayname(day) AS day_name,
+            isodow(day)::INTEGER AS day_of_week, monthname(day) AS month_name, month(day)::INTEGER AS month,
+            year(day)::INTEGER AS year, isodow(day) > 5 AS is_weekend
+        FROM (
+            SELECT unnest(generate_series(min(activity_date), max(activity_date), INTERVAL 1 DAY))::DATE AS day
+            FROM seen)),
+    fact_daily_activity AS (
+        SELECT user_id || '_' || date_key AS activity_id, user_id, date_key, {MEASURE_LIST} FROM kept),
+    fact_sleep AS (
+        SELECT user_id || '_' || date_key AS sleep_id, user_id, date_key,
+            {", ".join(f"TRY_CAST({measure} AS INTEGER) AS {measure}" for measure in SLEEP_MEASURES)}
+        FROM slept),
+    fact_wellness_kpi AS (
+        SELECT user_id, date_key, {steps_sleep_score_sql()} AS wellness_score,
+            {step_class_sql("total_steps", "Highly Active")} AS activity_level
+        FROM kept LEFT JOIN slept USING (user_id, date_key))"""
+
+
 def _stored_days_sql(name: str, table: str, measures: tuple[str, ...]) -> str:
     largest = ", ".join(f"max({measure}) FILTER (isfinite({measure}::DOUBLE)) AS {measure}" for measure in measures)
     return f"""{name} AS (
@@ -97,14 +125,14 @@ STEP_DAYS = f"{ACTIVITY_DAYS}, step_days AS (SELECT * FROM activity_days WHERE t
 SLEEP_DAYS = _stored_days_sql("sleep_days", "stored_sleep", SLEEP_MEASURES)
 
 _SLEEP_TOTALS = ", ".join(f"coalesce(sum({measure}), 0)::BIGINT AS {measure}" for measure in SLEEP_MEASURES)
-DAILY_SLEEP = f"""dated_sleep AS (
-    SELECT *, CASE
+SLEEP_DATE = f"""CASE
         WHEN regexp_full_match(sleep_day, '[0-9/]+( (0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M)?')
         THEN {typed_sql("split_part(sleep_day, ' ', 1)", "date")}
         WHEN regexp_full_match(sleep_day, '[0-9]{{4}}(-[0-9]{{2}}){{2}}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
             AND NOT starts_with(sleep_day, '0000')
-        THEN TRY_CAST(left(sleep_day, 10) AS DATE) END AS activity_date
-    FROM sleep_rows WHERE user_id <> '' AND activity_date IS NOT NULL),
+        THEN TRY_CAST(left(sleep_day, 10) AS DATE) END"""
+DAILY_SLEEP = f"""dated_sleep AS (
+    SELECT *, {SLEEP_DATE} AS activity_date FROM sleep_rows WHERE user_id <> '' AND activity_date IS NOT NULL),
     daily_sleep AS (SELECT user_id, activity_date, {_SLEEP_TOTALS} FROM dated_sleep GROUP BY ALL)"""
 
 _MESSAGE_FIELDS = ", ".join(f"json_extract_string(body, '$.{key}') AS {column}" for column, key, _ in MESSAGE_FIELDS)

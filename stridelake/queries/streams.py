@@ -25,7 +25,7 @@ from stridelake.streaming.live_tables import LiveTable
 from stridelake.streaming.replay import Replay
 from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
 from stridelake.streaming.sessions import read_sessions, start_sessions
-from stridelake.streaming.silver import Cutoff, lag_days, start_bounded_silver, start_late_reports, start_silver
+from stridelake.streaming.silver import Cutoff, lag_days, start_bounded_silver, start_silver
 from stridelake.streaming.star_feed import activity_with_dimensions, start_star_feed
 
 
@@ -99,10 +99,9 @@ def silver_late_cutoff_stream(
     lag.
     """
     bronze, lake = _prepare(spark, tables_dir, "bronze_activity")
-    cutoff = Cutoff(days_early, days_late)
+    cutoff, late_dir = Cutoff(days_early, days_late), lake.layer("silver_late").path
     with StreamGroup() as streams:
-        streams.add("silver", start_bounded_silver(bronze.stream, lake.layer("silver"), cutoff))
-        streams.add("silver_late", start_late_reports(bronze.stream, lake.layer("silver_late"), cutoff))
+        streams.add("silver", start_bounded_silver(bronze.stream, lake.layer("silver"), late_dir, cutoff))
         bronze.play(streams)
     silver = lake.read_silver(spark)
     return silver.select(*USER_DAY, "total_steps", "calories", "kafka_timestamp", lag_days().alias("lag_days"))

@@ -15,7 +15,6 @@ from stridelake.plans.star_reports import conformed_star, weekday_report
 from stridelake.plans.warehouse import Warehouse, load_star, publish_star, register_views, repair_star, update_star
 from stridelake.queries import inputs
 from stridelake.queries import sql_parts as sql
-from stridelake.schemas import SLEEP_MEASURES
 from stridelake.sources.parquet_table import ParquetTable
 from stridelake.sources.scratch import run_folder
 from stridelake.sources.tables import read_table
@@ -38,41 +37,13 @@ def _published(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return publish_star(spark, warehouse, f"star_{uuid.uuid4().hex}")
 
 
-def _star_sql(days: str, nights: str, known_users: str = "") -> str:
-    """The five tables, from relations with one row per user-day and from a statement that gives further users."""
-    return f"""
-    kept AS (SELECT *, {sql.date_key_sql()} AS date_key FROM {days} WHERE length(user_id) <= 50),
-    slept AS (SELECT *, {sql.date_key_sql()} AS date_key FROM {nights} WHERE length(user_id) <= 50),
-    seen AS (SELECT user_id, activity_date FROM kept UNION ALL SELECT user_id, activity_date FROM slept),
-    dim_user AS (
-        SELECT user_id, min(activity_date) AS first_seen_date
-        FROM (SELECT * FROM seen {known_users and f"UNION ALL {known_users}"}) GROUP BY ALL),
-    dim_date AS (
-        SELECT {sql.date_key_sql("day")} AS date_key, day AS full_date, dayname(day) AS day_name,
-            isodow(day)::INTEGER AS day_of_week, monthname(day) AS month_name, month(day)::INTEGER AS month,
-            year(day)::INTEGER AS year, isodow(day) > 5 AS is_weekend
-        FROM (
-            SELECT unnest(generate_series(min(activity_date), max(activity_date), INTERVAL 1 DAY))::DATE AS day
-            FROM seen)),
-    fact_daily_activity AS (
-        SELECT user_id || '_' || date_key AS activity_id, user_id, date_key, {sql.MEASURE_LIST} FROM kept),
-    fact_sleep AS (
-        SELECT user_id || '_' || date_key AS sleep_id, user_id, date_key,
-            {", ".join(f"TRY_CAST({measure} AS INTEGER) AS {measure}" for measure in SLEEP_MEASURES)}
-        FROM slept),
-    fact_wellness_kpi AS (
-        SELECT user_id, date_key, {sql.steps_sleep_score_sql()} AS wellness_score,
-            {sql.step_class_sql("total_steps", "Highly Active")} AS activity_level
-        FROM kept LEFT JOIN slept USING (user_id, date_key))"""
-
-
 def _fact_totals_sql(table: str, measure: str) -> str:
     return f"""
     SELECT '{table}', count(*), count(DISTINCT user_id), min(full_date), max(full_date), sum({measure})::DOUBLE, 0
     FROM {table} JOIN dim_date USING (date_key)"""
 
 
-_STAR = f"{sql.SILVER}, {sql.DAILY_SLEEP}, {_star_sql('silver', 'daily_sleep')}"
+_STAR = f"{sql.SILVER}, {sql.DAILY_SLEEP}, {sql.star_tables_sql('silver', 'daily_sleep')}"
 _STORED = f"{sql.USERS}, {sql.ACTIVITY_DAYS}, {sql.SLEEP_DAYS}"
 _KNOWN_USERS = "SELECT * FROM users WHERE length(user_id) <= 50"
 _CONTROL_TOTALS = f"""
@@ -114,7 +85,7 @@ def star_schema_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REPAIRED_STAR_TOTALS_SQL = f"""
-WITH {_STORED}, {_star_sql("activity_days", "sleep_days", _KNOWN_USERS)} {_CONTROL_TOTALS}
+WITH {_STORED}, {sql.star_tables_sql("activity_days", "sleep_days", _KNOWN_USERS)} {_CONTROL_TOTALS}
 """
 
 
@@ -138,7 +109,7 @@ days AS (
 nights AS (
     SELECT * REPLACE (TRY_CAST(total_minutes_asleep AS INTEGER) AS total_minutes_asleep) FROM daily_sleep
     UNION ALL SELECT * FROM sleep_days ANTI JOIN daily_sleep USING (user_id, activity_date)),
-{_star_sql("days", "nights", _KNOWN_USERS)} {_CONTROL_TOTALS}
+{sql.star_tables_sql("days", "nights", _KNOWN_USERS)} {_CONTROL_TOTALS}
 """
 
 

@@ -7,23 +7,26 @@ nothing, and a replayed batch finds its folder taken. This needs a file system w
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridelake.errors import StrideLakeError
 from stridelake.sources import files
 from stridelake.sources.staged_writes import create_folder
-from stridelake.sources.tables import read_if_written, small_table
+from stridelake.sources.tables import read_if_written, small_table, stream_options
 
-_BATCH = "batch_id"
+_BATCH, _DAY, _PART = "batch_id", "day", "part"
 
 
-def publish_folder(rows: DataFrame, parent: str, name: str) -> None:
+def publish_folder(rows: DataFrame, parent: str, name: str, partition_by: str | None = None) -> None:
     """Write the rows as Parquet and make them appear at once as the new folder `parent/name`."""
-    create_folder(rows.sparkSession, rows.write.format("parquet"), f"{parent}/{name}")
+    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+    create_folder(rows.sparkSession, writer.format("parquet"), f"{parent}/{name}")
 
 
 def discard(batch: DataFrame) -> None:
@@ -36,10 +39,20 @@ def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_if_written(spark, path, schema, recursiveFileLookup=True)
 
 
-def tail_folder(spark: SparkSession, path: str, schema: str | StructType, **options: object) -> DataFrame:
-    """`read_folder` as a stream, which may start before anything is written."""
+def read_by_date(spark: SparkSession, path: str, schema: str, date_column: str) -> DataFrame:
+    """`read_folder` for batches that were appended by date. A filter on that date skips the files of all others."""
+    rows = read_if_written(spark, path, f"{schema}, {_BATCH} bigint, {_DAY} date")
+    return rows.withColumn(date_column, F.col(_DAY)).drop(_BATCH, _DAY)
+
+
+def tail_folder(spark: SparkSession, path: str, schema: str | StructType, bounded: bool = False) -> DataFrame:
+    """`read_folder` as a stream, which may start before anything is written.
+
+    With `bounded`, a backlog comes in batches of limited size. Rows that arrived together may then be parted.
+    """
     files.make_folder(spark, path)
-    return spark.readStream.schema(schema).options(**options).parquet(path, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(**stream_options(spark, bounded))
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def _batch_ids(spark: SparkSession, path: str) -> list[int]:
@@ -47,8 +60,8 @@ def _batch_ids(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{_BATCH}="))
 
 
-def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Add a micro-batch to a folder, unless it is there already."""
+def append_batch(batch: DataFrame, batch_id: int, path: str, by_date: str | None = None) -> None:
+    """Add a micro-batch to a folder, unless it is there already; with a subfolder for each value of `by_date`."""
     spark, name = batch.sparkSession, f"{_BATCH}={batch_id}"
     replayed = files.exists(spark, f"{path}/{name}")
     # Only the latest batch can be replayed, and a new checkpoint counts from 0. Other batches skip the listing.
@@ -56,60 +69,101 @@ def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
         raise StrideLakeError(f"{path} holds batches after {batch_id}, so it was written under another checkpoint")
     if replayed:
         discard(batch)
+    elif by_date:
+        # The date stays in the files too, since a stream that begins on an empty folder cannot discover partitions.
+        publish_folder(batch.withColumn(_DAY, F.col(by_date)), path, name, _DAY)
     else:
         publish_folder(batch, path, name)
 
 
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class UpsertFolder:
     """A keyed table whose batches hold only the rows that changed; the latest batch wins for each key.
 
-    A write costs as much as the change, not as much as the table. Every `snapshot_every` batches the current rows
-    are written once in full, which bounds what a read has to merge. Nothing is ever removed here: batches up to
-    the latest snapshot are no longer read and can be left to the storage's retention rules.
+    `part_by` is a SQL expression that gives each key a number, such as that of its date. Every `snapshot_every`
+    batches, the parts that have changed are written in full, and an index notes the snapshot that holds each part. A
+    read merges just the later batches. Nothing is ever removed here: what the newest index does not name, and the
+    batches up to it, can be left to the storage's retention rules.
     """
 
     path: str
     schema: str
     keys: tuple[str, ...]
+    part_by: str
     snapshot_every: int = 100
 
     @property
     def _snapshots(self) -> str:
         return f"{self.path}_snapshots"
 
+    @property
+    def _indexes(self) -> str:
+        return f"{self._snapshots}/_indexes"
+
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Store a micro-batch with at most one row per key. A replay changes nothing."""
         append_batch(batch, batch_id, self.path)
         if (batch_id + 1) % self.snapshot_every == 0:
             self._snapshot(batch.sparkSession, batch_id)
 
-    def _snapshot(self, spark: SparkSession, batch_id: int) -> None:
-        if batch_id not in _batch_ids(spark, self._snapshots):
-            publish_folder(self.read(spark), self._snapshots, f"{_BATCH}={batch_id}")
-
-    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, restrict: Callable[[DataFrame], DataFrame] = _all_rows) -> DataFrame:
         """The current rows.
 
-        `where` is applied to the files before versions are merged, so that it can skip most of them. Once it holds
-        for a row, it must hold for all later versions of that row.
+        `restrict` picks rows before their versions are merged, so that it can skip most files and shuffle little. Once
+        it picks a row, it must pick all later versions of that row.
         """
-        snapshots = _batch_ids(spark, self._snapshots)[-1:]
-        batches = [number for number in _batch_ids(spark, self.path) if number > max(snapshots, default=-1)]
-        versions = self._read_batches(spark, self._snapshots, snapshots)
-        versions = versions.unionByName(self._read_batches(spark, self.path, batches))
-        if where is not None:
-            versions = versions.where(where)
-        columns = [name for name in versions.columns if name != _BATCH]
-        if len(snapshots) + len(batches) > 1:
+        last, homes = self._index(spark)
+        changes = self._changes_after(spark, last, restrict)
+        if not homes:
+            return changes
+        stored, touched = restrict(self._read_parts(spark, homes)), F.col(_PART).isin(self._parts_of(changes))
+        return self._applied(changes, stored.where(touched)).unionByName(stored.where(~touched).drop(_PART))
+
+    def _snapshot(self, spark: SparkSession, batch_id: int) -> None:
+        (last, homes), name = self._index(spark), f"{_BATCH}={batch_id}"
+        if last == batch_id:
+            return
+        changes = self._changes_after(spark, last, _all_rows)
+        parts = self._parts_of(changes)
+        if not files.exists(spark, f"{self._snapshots}/{name}"):
+            merged = self._applied(changes, self._read_parts(spark, homes).where(F.col(_PART).isin(parts)))
+            publish_folder(merged.withColumn(_PART, F.expr(self.part_by)), self._snapshots, name, _PART)
+        index = homes | dict.fromkeys(parts, batch_id)
+        files.write_bytes(spark, f"{self._indexes}/{name}", json.dumps(sorted(index.items())).encode())
+
+    def _index(self, spark: SparkSession) -> tuple[int, dict[int, int]]:
+        """The last batch that the snapshots cover, and the snapshot that holds each part."""
+        last = max(_batch_ids(spark, self._indexes), default=-1)
+        return last, dict(json.loads(files.read_bytes(spark, f"{self._indexes}/{_BATCH}={last}"))) if last >= 0 else {}
+
+    def _parts_of(self, rows: DataFrame) -> list[int]:
+        return [part for (part,) in rows.selectExpr(self.part_by).distinct().collect()]
+
+    def _changes_after(self, spark: SparkSession, last: int, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The latest version of each row in the batches after `last`."""
+        folders = [f"{self.path}/{_BATCH}={batch_id}" for batch_id in _batch_ids(spark, self.path) if batch_id > last]
+        versions = _read_subfolders(spark, self.path, folders, f"{self.schema}, {_BATCH} bigint")
+        columns, versions = versions.drop(_BATCH).columns, restrict(versions)
+        if len(folders) > 1:
             latest = [F.max_by(name, _BATCH).alias(name) for name in columns if name not in self.keys]
             versions = versions.groupBy(*self.keys).agg(*latest)
         return versions.select(*columns)
 
-    def _read_batches(self, spark: SparkSession, parent: str, batch_ids: list[int]) -> DataFrame:
-        """Some batches of a folder, without listing the files of the others."""
-        schema = f"{self.schema}, {_BATCH} bigint"
-        if not batch_ids:
-            return small_table(spark, [], schema)
-        folders = [f"{parent}/{_BATCH}={batch_id}" for batch_id in batch_ids]
-        return spark.read.schema(schema).option("basePath", parent).parquet(*folders)
+    def _applied(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        return changes.unionByName(stored.drop(_PART).join(changes, list(self.keys), "left_anti"))
+
+    def _read_parts(self, spark: SparkSession, homes: Mapping[int, int]) -> DataFrame:
+        folders = [f"{self._snapshots}/{_BATCH}={batch_id}/{_PART}={part}" for part, batch_id in homes.items()]
+        schema = f"{self.schema}, {_BATCH} bigint, {_PART} bigint"
+        return _read_subfolders(spark, self._snapshots, folders, schema).drop(_BATCH)
+
+
+def _read_subfolders(spark: SparkSession, parent: str, folders: list[str], schema: str) -> DataFrame:
+    """Some partitions of a folder, without listing the files of the others."""
+    if not folders:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", parent).parquet(*folders)

@@ -1,22 +1,42 @@
-"""Archived activity CSV files, each with a header of its own.
+"""Folders of CSV files, each with a header of its own.
 
 Spark's CSV reader applies one layout to a whole folder, and reading files whole would hand a huge file to a single
 task. So files are read as lines, in splittable blocks, and each line is joined with its file's header.
+
+Copying an archive often loses its files' names or times. A *manifest* restores them: a table that gives `file_path` and
+`modified_at` for each `entry`, the name of a file or folder directly below the archive.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stridelake.functions.csv_text import split_fields, without_byte_order_mark, without_carriage_return
+from stridelake.functions.csv_text import split_fields, split_records, without_byte_order_mark, without_carriage_return
 from stridelake.functions.parsing import non_empty
-from stridelake.schemas import ACTIVITY_FIELDS
+from stridelake.schemas import ACTIVITY_FIELDS, Field
 from stridelake.sources import files
 from stridelake.sources.scratch import work_folder, write_and_reopen
-from stridelake.sources.tables import ANY_FILE_AGE, small_table
+from stridelake.sources.tables import stream_options
+
+log = logging.getLogger(__name__)
+
+# Names that end in .csv, in any case, and perhaps in the suffix of a compression after that.
+CSV_NAMES = "*.[cC][sS][vV]{,.gz,.bz2}"
 
-_LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}"}
+
+def _listing(pattern: str) -> dict[str, object]:
+    return {"recursiveFileLookup": True, "pathGlobFilter": pattern}
+
+
+def _report_skipped(spark: SparkSession, folder: str, pattern: str) -> None:
+    files.require(spark, folder, "archive folder")
+    listed = files.input_file_count(spark.read.options(**_listing(pattern)).text(folder))
+    if (skipped := files.file_count(spark, folder) - listed - files.exists(spark, f"{folder}/_SUCCESS")) > 0:
+        log.warning("skipping %d files below %s that start with _ or . or do not match %s", skipped, folder, pattern)
 
 
 def _relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
@@ -25,25 +45,34 @@ def _relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
     return F.substr(decoded, F.lit(len(files.absolute_path(spark, folder).rstrip("/")) + 2))
 
 
-def _located(text: DataFrame) -> DataFrame:
-    return text.where(~F.col("value").isin("", "\r")).select(
+def _located(text: DataFrame, value: Column) -> DataFrame:
+    placed = text.select(
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block"),
-        without_carriage_return(F.col("value")).alias("line"),
+        value.alias("line"),
     )
+    return placed.where(~F.col("line").isin("", "\r")).withColumn("line", without_carriage_return(F.col("line")))
 
 
-def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty lines of the CSV files below a folder, with the file and the block that each lies in."""
-    files.require(spark, folder, "archive folder")
-    return _located(spark.read.options(**_LISTING).text(folder, lineSep="\n"))
+def scan_lines(spark: SparkSession, folder: str, pattern: str = CSV_NAMES) -> DataFrame:
+    """The non-empty lines of the files below a folder, with the file and the block that each lies in.
+
+    Files whose names do not match the glob `pattern`, or that Spark takes for hidden, are counted in a warning.
+    """
+    _report_skipped(spark, folder, pattern)
+    return _located(spark.read.options(**_listing(pattern)).text(folder, lineSep="\n"), F.col("value"))
 
 
-def tail_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`scan_lines` as a stream that delivers each file once."""
-    files.require(spark, folder, "archive folder")
-    return _located(spark.readStream.options(**_LISTING, maxFileAge=ANY_FILE_AGE).text(folder, lineSep="\n"))
+def tail_lines(spark: SparkSession, folder: str, pattern: str = CSV_NAMES, multiline: bool = False) -> DataFrame:
+    """`scan_lines` as a stream that delivers each file once, in batches of bounded size.
+
+    `multiline` allows line breaks inside quotes, at the price that each file is read whole.
+    """
+    _report_skipped(spark, folder, pattern)
+    reader = spark.readStream.options(**_listing(pattern), **stream_options(spark))
+    value = F.explode(split_records(without_byte_order_mark(F.col("value")))) if multiline else F.col("value")
+    return _located(reader.text(folder, wholetext=multiline, lineSep="\n"), value)
 
 
 def _in_reading_order(lines: DataFrame) -> DataFrame:
@@ -55,17 +84,18 @@ def _in_reading_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("ordinal", F.monotonically_increasing_id())
 
 
-def _block_layouts(lines: DataFrame, folder: str) -> DataFrame:
+def _block_layouts(lines: DataFrame, folder: str, fields: Sequence[Field]) -> DataFrame:
     """Per block: where its file keeps each field, and the shift that turns an ordinal into a record number."""
     so_far = Window.partitionBy("file_uri").orderBy("block")
-    positions = [F.array_position("header", field.header).cast("int") - 1 for field in ACTIVITY_FIELDS]
+    positions = [F.array_position("header", field.header).cast("int") - 1 for field in fields]
     return (
-        lines.groupBy("file_uri", "block")
+        lines.groupBy("file_uri", "block", "modified_at")
         .agg(F.min(F.struct("ordinal", "line")).alias("first"), F.count("*").alias("lines"))
         .withColumn("header", split_fields(F.first("first.line").over(so_far)))
         .select(
             "file_uri",
             "block",
+            "modified_at",
             _relative_path(lines.sparkSession, folder, F.col("file_uri")).alias("file_path"),
             (F.sum("lines").over(so_far) - F.col("lines") - F.col("first.ordinal")).alias("shift"),
             F.array(*positions).alias("positions"),
@@ -73,7 +103,21 @@ def _block_layouts(lines: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def records_by_header(lines: DataFrame, folder: str, work_dir: str) -> DataFrame:
+def _as_listed(layouts: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Give each file the name and time that the manifest has for it, if any."""
+    listed = manifest.select("entry", F.struct("file_path", "modified_at").alias("listed"))
+    joined = layouts.join(listed, F.substring_index("file_path", "/", 1) == F.col("entry"), "left")
+    restored = {name: F.coalesce(f"listed.{name}", name) for name in ("file_path", "modified_at")}
+    return joined.withColumns(restored).select(*layouts.columns)
+
+
+def records_by_header(
+    lines: DataFrame,
+    folder: str,
+    work_dir: str,
+    fields: Sequence[Field] = ACTIVITY_FIELDS,
+    manifest: DataFrame | None = None,
+) -> DataFrame:
     """Turn the lines scanned from a folder into `file_path`, `modified_at`, `record_number` and the fields as text.
 
     Absent columns, empty fields and the missing end of a short record are null; surplus fields are ignored.
@@ -82,34 +126,36 @@ def records_by_header(lines: DataFrame, folder: str, work_dir: str) -> DataFrame
     lines only if those are too many to broadcast. Even then no key is larger than one block, however large its file.
     """
     lines = write_and_reopen(_in_reading_order(lines), f"{work_dir}/lines")
-    layouts = write_and_reopen(_block_layouts(lines, folder), f"{work_dir}/layouts")
+    layouts = _block_layouts(lines, folder, fields)
+    layouts = write_and_reopen(layouts if manifest is None else _as_listed(layouts, manifest), f"{work_dir}/layouts")
     records = (
-        lines.join(layouts, ["file_uri", "block"])
+        lines.drop("modified_at")
+        .join(layouts, ["file_uri", "block"])
         .withColumn("record_number", F.col("ordinal") + F.col("shift"))
         .where(F.col("record_number") > 0)
     )
     # Spark still splits each line once. Picking the fields in a step of their own would merge that step with the typing
     # that follows into one generated method, which is too long for the JVM to compile.
-    fields = split_fields(F.col("line"))
-    values = [
-        non_empty(F.get(fields, F.col("positions")[index])).alias(field.column)
-        for index, field in enumerate(ACTIVITY_FIELDS)
-    ]
+    texts, positions = split_fields(F.col("line")), F.col("positions")
+    values = [non_empty(F.get(texts, positions[index])).alias(field.column) for index, field in enumerate(fields)]
     return records.select("file_path", "modified_at", "record_number", *values)
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the CSV files below a folder as raw text; `file_path` is relative to the folder."""
-    return records_by_header(scan_lines(spark, folder), folder, work_folder(spark, "archive"))
+def read_archive(
+    spark: SparkSession, folder: str, pattern: str = CSV_NAMES, manifest: DataFrame | None = None
+) -> DataFrame:
+    """Every record of the activity files below a folder as raw text; `file_path` is relative to the folder."""
+    lines = scan_lines(spark, folder, pattern)
+    return records_by_header(lines, folder, work_folder(spark, "archive"), manifest=manifest)
 
 
-def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+def folder_lines(spark: SparkSession, folder: str, pattern: str = CSV_NAMES) -> DataFrame:
     """`file_path`, a sortable `position` and `line` for the files below a folder.
 
     Each file also gets a row with a null line, so that empty files are seen.
     """
-    lines = _in_reading_order(scan_lines(spark, folder)).withColumn("position", F.struct("block", "ordinal"))
-    names = small_table(spark, [(uri,) for uri in lines.inputFiles()], "file_uri string")
+    lines = _in_reading_order(scan_lines(spark, folder, pattern)).withColumn("position", F.struct("block", "ordinal"))
+    names = files.input_files(lines).toDF("file_uri")
     return lines.unionByName(names, allowMissingColumns=True).select(
         _relative_path(spark, folder, F.col("file_uri")).alias("file_path"), "position", "line"
     )

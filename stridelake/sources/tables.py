@@ -21,6 +21,7 @@ TABLE_SCHEMAS = {
     "stored_users": schemas.STORED_USERS,
     "stored_activity": schemas.STORED_ACTIVITY,
     "stored_sleep": schemas.STORED_SLEEP,
+    "stored_wellness": schemas.STORED_WELLNESS,
 }
 
 # The session setting for the stored bytes that make one micro-batch, and its default for each shuffle partition.
@@ -28,7 +29,7 @@ BYTES_PER_BATCH = "spark.stridelake.bytesPerBatch"
 _BYTES_PER_PARTITION = 256 << 20
 
 # A file stream ignores files much older than the newest one unless told otherwise, and stored history is old.
-ANY_FILE_AGE = "36500d"
+_ANY_FILE_AGE = "36500d"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -47,12 +48,16 @@ def bytes_per_batch(spark: SparkSession) -> int:
     return int(spark.conf.get(BYTES_PER_BATCH, None) or partitions * _BYTES_PER_PARTITION)
 
 
+def stream_options(spark: SparkSession, bounded: bool = True) -> dict[str, object]:
+    """The options of a file stream that takes files of any age and, if `bounded`, one batch's worth at a time."""
+    return {"maxFileAge": _ANY_FILE_AGE} | ({"maxBytesPerTrigger": bytes_per_batch(spark)} if bounded else {})
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A source table as a stream of its files, in batches of bounded size and in no particular order."""
     # A stream's path must be a folder or a pattern, and a pattern matches a single file as well.
     pattern = table_path(tables_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.options(maxBytesPerTrigger=bytes_per_batch(spark), maxFileAge=ANY_FILE_AGE).parquet(pattern)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**stream_options(spark)).parquet(pattern)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +18,13 @@ from stridelake.errors import StrideLakeError
 from stridelake.schemas import MESSAGES
 from stridelake.sources import files
 from stridelake.sources.batch_folder import discard, publish_folder, read_folder, tail_folder
+from stridelake.sources.tables import bytes_per_batch
 
 _KAFKA_SCHEME = "kafka://"
 
+# About the size of one activity report.
+_BYTES_PER_MESSAGE = 512
+
 # `monotonically_increasing_id` numbers the rows of a task in its lower 33 bits.
 _OFFSETS_PER_DELIVERY = 1 << 33
 
@@ -28,8 +35,12 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Send the binary column `payload`. `delivery` names the sending, so that a repeat can be recognised."""
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """All messages from the earliest on, as a stream with the columns of `schemas.MESSAGES`."""
+    def subscribe(self, spark: SparkSession, bounded: bool = True) -> DataFrame:
+        """All messages from the earliest on, as a stream with the columns of `schemas.MESSAGES`.
+
+        A backlog comes in batches of limited size, which may part messages that arrived together; or, without
+        `bounded`, in one.
+        """
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now, with the same columns."""
@@ -45,6 +56,17 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _needing_connector(spark: SparkSession) -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        if "Failed to find data source: kafka" not in str(error):
+            raise
+        package = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{spark.version}"
+        raise StrideLakeError(f"Spark's Kafka connector is missing: submit with --packages {package}") from error
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector. Its sink is at-least-once: a retried task may send twice."""
@@ -66,15 +88,19 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Send the messages from all tasks in parallel."""
-        messages.select(F.col("payload").alias("value")).write.format("kafka").options(**self.sink_options).save()
+        with _needing_connector(messages.sparkSession):
+            messages.select(F.col("payload").alias("value")).write.format("kafka").options(**self.sink_options).save()
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+    def subscribe(self, spark: SparkSession, bounded: bool = True) -> DataFrame:
         """Stream the topic from its earliest offsets."""
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.source_options).load())
+        limit = {"maxOffsetsPerTrigger": math.ceil(bytes_per_batch(spark) / _BYTES_PER_MESSAGE)} if bounded else {}
+        with _needing_connector(spark):
+            return from_kafka_records(spark.readStream.format("kafka").options(**limit | self.source_options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The topic from its earliest to its latest offsets."""
-        return from_kafka_records(spark.read.format("kafka").options(**self.source_options).load())
+        with _needing_connector(spark):
+            return from_kafka_records(spark.read.format("kafka").options(**self.source_options).load())
 
 
 @dataclass(frozen=True)
@@ -99,9 +125,9 @@ class FolderTopic:
         )
         publish_folder(records, self.path, name)
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+    def subscribe(self, spark: SparkSession, bounded: bool = True) -> DataFrame:
         """Stream the folder, which need not exist yet."""
-        return tail_folder(spark, self.path, MESSAGES)
+        return tail_folder(spark, self.path, MESSAGES, bounded)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far."""

@@ -10,25 +10,37 @@ from stridelake.functions.scores import STEP_GOAL
 from stridelake.operators.cleaning import valid_reports
 from stridelake.operators.messages import decode_messages, json_payload
 from stridelake.schemas import USER_DAY
+from stridelake.sources import files
+from stridelake.sources.batch_folder import discard
 from stridelake.sources.topic import Topic
 from stridelake.streaming.runtime import Layer
-from stridelake.streaming.silver import first_per_key
+from stridelake.streaming.silver import first_of_new_keys, with_sightings
 
 ALERT = "user_id string, activity_date date, reached_at timestamp, total_steps int"
 
 
 def start_goal_alerts(messages: DataFrame, topic: Topic, layer: Layer, goal: int = STEP_GOAL) -> StreamingQuery:
-    """Publish one JSON alert per user-day, as soon as a valid message shows the goal reached."""
+    """Publish one JSON alert per user-day, as soon as a valid message shows the goal reached.
+
+    A receipt beside the checkpoint keeps a replayed batch from being sent again. Only a crash in the middle of sending
+    can repeat an alert on Kafka, and a receiver can tell that by its `alert_id`.
+    """
     reached = valid_reports(decode_messages(messages)).where(F.col("total_steps") >= goal)
-    alerts = first_per_key(reached, USER_DAY, F.struct(F.col("kafka_timestamp").alias("reached_at"), "total_steps"))
-    payload = json_payload({name: F.col(name) for name in (*USER_DAY, "reached_at", "total_steps")})
+    marked = with_sightings(reached, USER_DAY, F.struct(F.col("kafka_timestamp").alias("reached_at"), "total_steps"))
+    fields = {name: F.col(name) for name in (*USER_DAY, "reached_at", "total_steps")}
+    payload = json_payload({"alert_id": F.concat_ws("_", "user_id", F.col("activity_date").cast("string")), **fields})
 
     def send(batch: DataFrame, batch_id: int) -> None:
         # The query id lives in the checkpoint, so a replayed batch gets the name it had before.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        topic.publish(batch, delivery=f"{query_id}-{batch_id}")
-
-    return layer.for_each_batch(alerts.select(payload), send)
+        delivery = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        receipt = f"{layer.checkpoint}_sent/{delivery}"
+        if files.exists(batch.sparkSession, receipt):
+            discard(batch)
+        else:
+            topic.publish(first_of_new_keys(batch, USER_DAY).select(payload), delivery)
+            files.write_bytes(batch.sparkSession, receipt, b"")
+
+    return layer.for_each_batch(marked, send)
 
 
 def decode_alerts(messages: DataFrame) -> DataFrame:

@@ -14,51 +14,52 @@ from stridelake.errors import MissingInput
 from stridelake.functions.scores import STEP_GOAL
 from stridelake.operators.cleaning import rejected_reports
 from stridelake.operators.messages import malformed_messages
-from stridelake.schemas import ARCHIVE_BRONZE, MESSAGES, RAW_SLEEP, SILVER
+from stridelake.schemas import ARCHIVE_BRONZE, LANDED_SLEEP, MESSAGES, RAW_SLEEP
 from stridelake.sources import files
-from stridelake.sources.batch_folder import read_folder, tail_folder
-from stridelake.sources.tables import ANY_FILE_AGE
+from stridelake.sources.batch_folder import read_by_date, read_folder, tail_folder
 from stridelake.sources.topic import FolderTopic, Topic
 from stridelake.streaming import live_tables
 from stridelake.streaming.alerts import start_goal_alerts
 from stridelake.streaming.lake import Lake
 from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
 from stridelake.streaming.sessions import SESSION_GAP, read_sessions, start_sessions
-from stridelake.streaming.silver import Cutoff, start_bounded_silver, start_late_reports
-from stridelake.streaming.star_feed import start_star_feed
+from stridelake.streaming.silver import LATE_REPORTS, Cutoff, read_silver, start_bounded_silver
+from stridelake.streaming.sleep_feed import start_sleep
+from stridelake.streaming.star_feed import start_whole_star
 
 
 @dataclass(frozen=True)
 class Feeds:
     """What followers read, and the thresholds that they apply to it.
 
-    All of them need a lake; some also need its topic or a Parquet folder of raw sleep rows.
+    All of them need a lake; some also need its topic. Sleep comes from a folder of CSV files, or of Parquet rows.
     """
 
     spark: SparkSession
     lake: Lake
     topic: Topic | None = None
+    sleep_csv: str | None = None
     sleep_dir: str | None = None
     alert_topic: Topic | None = None
     goal: int = STEP_GOAL
     cutoff: Cutoff = Cutoff()
     session_gap: timedelta = SESSION_GAP
 
-    def messages(self) -> DataFrame:
+    def messages(self, bounded: bool = True) -> DataFrame:
         """The topic as a stream."""
         if self.topic is None:
             raise MissingInput("this job reads the topic, but none was given")
-        return self.topic.subscribe(self.spark)
+        return self.topic.subscribe(self.spark, bounded)
 
     def sleep(self) -> DataFrame:
-        """The raw sleep rows as a stream. Their files come from outside, and may be old when they are moved in."""
+        """The sleep rows as a stream: those in `sleep_dir` if that is given, else the lake's own."""
         if self.sleep_dir is None:
-            raise MissingInput("this job reads a folder of sleep rows, but none was given")
-        return tail_folder(self.spark, self.sleep_dir, RAW_SLEEP, maxFileAge=ANY_FILE_AGE)
+            return self.lake.tail_sleep(self.spark)
+        return tail_folder(self.spark, self.sleep_dir, RAW_SLEEP, bounded=True)
 
-    def bronze(self) -> DataFrame:
+    def bronze(self, bounded: bool = True) -> DataFrame:
         """The lake's Bronze as a stream."""
-        return self.lake.tail_bronze(self.spark)
+        return self.lake.tail_bronze(self.spark, bounded)
 
     def silver(self) -> DataFrame:
         """The lake's Silver as a stream."""
@@ -77,18 +78,29 @@ def _appended(schema: str) -> Callable[[SparkSession, Layer], DataFrame]:
 
 
 def _start_alerts(feeds: Feeds, layer: Layer) -> StreamingQuery:
-    return start_goal_alerts(feeds.messages(), feeds.alert_topic or FolderTopic(layer.path), layer, feeds.goal)
+    alert_topic = feeds.alert_topic or FolderTopic(layer.path)
+    return start_goal_alerts(feeds.messages(bounded=False), alert_topic, layer, feeds.goal)
 
 
+def _start_on_time(feeds: Feeds, layer: Layer) -> StreamingQuery:
+    return start_bounded_silver(feeds.bronze(bounded=False), layer, feeds.lake.layer("silver_late").path, feeds.cutoff)
+
+
+def _start_sleep(feeds: Feeds, _: Layer) -> StreamingQuery:
+    if feeds.sleep_csv is None:
+        raise MissingInput("this job reads a folder of sleep CSV files, but none was given")
+    return start_sleep(feeds.spark, feeds.sleep_csv, feeds.lake)
+
+
+# The folders in which followers set rows aside, with their schemas.
+_SET_ASIDE = {"silver_late": LATE_REPORTS, "sleep_quarantine": LANDED_SLEEP}
+
 FOLLOWERS = {
-    "silver_on_time": Follower(
-        start=lambda feeds, layer: start_bounded_silver(feeds.bronze(), layer, feeds.cutoff),
-        read=_appended(SILVER),
-    ),
-    "silver_late": Follower(
-        start=lambda feeds, layer: start_late_reports(feeds.bronze(), layer, feeds.cutoff),
-        read=_appended(SILVER),
+    "sleep": Follower(
+        start=_start_sleep,
+        read=lambda spark, layer: read_by_date(spark, layer.path, LANDED_SLEEP, "sleep_date"),
     ),
+    "silver_on_time": Follower(start=_start_on_time, read=read_silver),
     "rejects": Follower(
         start=lambda feeds, layer: layer.append_rows(rejected_reports(feeds.bronze())),
         read=_appended(f"{ARCHIVE_BRONZE}, reason string"),
@@ -129,7 +141,7 @@ FOLLOWERS = {
         start=lambda feeds, layer: start_sessions(feeds.bronze(), layer, feeds.session_gap),
         read=read_sessions,
     ),
-    "star": Follower(start=lambda feeds, layer: start_star_feed(feeds.bronze(), layer)),
+    "star": Follower(start=lambda feeds, _: start_whole_star(feeds.spark, feeds.lake)),
     "gold_console": Follower(start=lambda feeds, layer: live_tables.start_kpi_console(feeds.silver(), layer)),
     "goal_alerts": Follower(start=_start_alerts),
 }
@@ -149,4 +161,7 @@ def lake_tables(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     for name, follower in FOLLOWERS.items():
         if follower.read and files.exists(spark, lake.layer(name).checkpoint):
             tables[name] = follower.read(spark, lake.layer(name))
+    for name, schema in _SET_ASIDE.items():
+        if files.exists(spark, lake.layer(name).path):
+            tables[name] = lake.read(spark, name, schema)
     return tables

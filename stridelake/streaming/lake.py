@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.operators.audits import layer_accounts
 from stridelake.operators.messages import bronze_rows
 from stridelake.operators.wellness import kpi_of_each_row
-from stridelake.schemas import ARCHIVE_BRONZE, BRONZE, GOLD, SILVER
+from stridelake.schemas import ARCHIVE_BRONZE, BRONZE, GOLD, LANDED_SLEEP, SILVER
 from stridelake.sources import files
-from stridelake.sources.batch_folder import append_batch, read_folder, tail_folder
-from stridelake.sources.csv_archive import records_by_header, tail_lines
+from stridelake.sources.batch_folder import append_batch, read_by_date, read_folder, tail_folder
+from stridelake.sources.csv_archive import CSV_NAMES, records_by_header, tail_lines
 from stridelake.sources.topic import Topic
 from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
-from stridelake.streaming.silver import start_silver
+from stridelake.streaming.silver import read_silver, start_silver_on_files
 
 
 @dataclass(frozen=True)
@@ -45,22 +46,34 @@ class Lake:
         return self.read(spark, "bronze", BRONZE).unionByName(self.read(spark, "bronze_archive", BRONZE))
 
     def read_silver(self, spark: SparkSession) -> DataFrame:
-        """All accepted user-days."""
-        return self.read(spark, "silver", SILVER)
+        """All accepted user-days. A filter on `activity_date` skips the files of other dates."""
+        return read_silver(spark, self.layer("silver"))
 
     def read_gold(self, spark: SparkSession) -> DataFrame:
         """The daily KPIs of all accepted user-days."""
         return self.read(spark, "gold", GOLD)
 
-    def tail_bronze(self, spark: SparkSession) -> DataFrame:
-        """`read_bronze` as a stream, with the place in the archive of the rows that came from there."""
-        live = tail_folder(spark, self.layer("bronze").path, BRONZE)
-        archived = tail_folder(spark, self.layer("bronze_archive").path, ARCHIVE_BRONZE)
+    def read_sleep(self, spark: SparkSession) -> DataFrame:
+        """All accepted sleep records. A filter on `sleep_date` skips the files of other dates."""
+        return read_by_date(spark, self.layer("sleep").path, LANDED_SLEEP, "sleep_date")
+
+    def open_bronze(self, open_folder: Callable[[str, str], DataFrame], *extra: Column) -> DataFrame:
+        """Both Bronze folders, opened by path and schema, with the place in the archive of the rows from there."""
+        live = open_folder(self.layer("bronze").path, BRONZE).select("*", *extra)
+        archived = open_folder(self.layer("bronze_archive").path, ARCHIVE_BRONZE).select("*", *extra)
         return live.unionByName(archived, allowMissingColumns=True)
 
+    def tail_bronze(self, spark: SparkSession, bounded: bool = True) -> DataFrame:
+        """`read_bronze` as a stream. A job that relies on the order of arrival must not take it `bounded`."""
+        return self.open_bronze(partial(tail_folder, spark, bounded=bounded))
+
     def tail_silver(self, spark: SparkSession) -> DataFrame:
-        """`read_silver` as a stream."""
-        return tail_folder(spark, self.layer("silver").path, SILVER)
+        """`read_silver` as a stream of bounded batches."""
+        return tail_folder(spark, self.layer("silver").path, SILVER, bounded=True)
+
+    def tail_sleep(self, spark: SparkSession) -> DataFrame:
+        """`read_sleep` as a stream of bounded batches."""
+        return tail_folder(spark, self.layer("sleep").path, LANDED_SLEEP, bounded=True)
 
     def accounts(self, spark: SparkSession) -> DataFrame:
         """What became of the Bronze rows of each arrival date, counted in the written layers."""
@@ -73,15 +86,18 @@ def start_bronze(messages: DataFrame, layer: Layer, decoded: DataFrame | None =
     return layer.append_rows(rows if decoded is None else rows.unionByName(decoded))
 
 
-def start_archive_bronze(spark: SparkSession, archive_dir: str, layer: Layer) -> StreamingQuery:
+def start_archive_bronze(
+    spark: SparkSession, archive_dir: str, layer: Layer, pattern: str = CSV_NAMES, manifest: DataFrame | None = None
+) -> StreamingQuery:
     """Land every record of the CSV files below a folder, each file once; its modification time is its arrival."""
 
     def land(lines: DataFrame, batch_id: int) -> None:
         with files.temporary_folder(lines.sparkSession, layer.path, "_work") as work_dir:
-            rows = records_by_header(lines, archive_dir, work_dir).withColumnRenamed("modified_at", "kafka_timestamp")
+            records = records_by_header(lines, archive_dir, work_dir, manifest=manifest)
+            rows = records.withColumnRenamed("modified_at", "kafka_timestamp")
             append_batch(rows.withColumn("ingestion_timestamp", F.lit(None).cast("string")), batch_id, layer.path)
 
-    return layer.for_each_batch(tail_lines(spark, archive_dir), land)
+    return layer.for_each_batch(tail_lines(spark, archive_dir, pattern), land)
 
 
 def start_gold(silver: DataFrame, layer: Layer) -> StreamingQuery:
@@ -89,8 +105,19 @@ def start_gold(silver: DataFrame, layer: Layer) -> StreamingQuery:
     return layer.append_rows(kpi_of_each_row(silver))
 
 
+def start_lake_silver(spark: SparkSession, lake: Lake) -> StreamingQuery:
+    """Clean both Bronze folders into Silver, in bounded batches whose size does not change the result."""
+    written_at = F.col("_metadata.file_modification_time").alias("written_at")
+    stream = lake.open_bronze(partial(tail_folder, spark, bounded=True), written_at)
+
+    def landed(session: SparkSession) -> DataFrame:
+        return lake.open_bronze(partial(read_folder, session), written_at)
+
+    return start_silver_on_files(stream, landed, lake.layer("silver"))
+
+
 def _start_refining(spark: SparkSession, lake: Lake, streams: StreamGroup) -> None:
-    streams.add("silver", start_silver(lake.tail_bronze(spark), lake.layer("silver")))
+    streams.add("silver", start_lake_silver(spark, lake))
     streams.add("gold", start_gold(lake.tail_silver(spark), lake.layer("gold")))
 
 
@@ -100,22 +127,35 @@ def start_lake(messages: DataFrame, lake: Lake, streams: StreamGroup, decoded: D
     _start_refining(messages.sparkSession, lake, streams)
 
 
+def land_backlog(messages: DataFrame, lake: Lake, decoded: DataFrame | None = None) -> None:
+    """Before layers run side by side, let Bronze catch up alone, so that Silver never sees just part of a backlog."""
+    if lake.trigger != UNTIL_DONE:
+        with StreamGroup(one_by_one=True) as streams:
+            streams.add("bronze", start_bronze(messages, replace(lake, trigger=UNTIL_DONE).layer("bronze"), decoded))
+
+
 def run_lake(spark: SparkSession, topic: Topic, lake: Lake) -> None:
     """Feed the lake from a topic until interrupted or, on the `UNTIL_DONE` trigger, until it has caught up.
 
     If a layer fails, the others are stopped and `LayerFailed` names it.
     """
+    messages = topic.subscribe(spark)
+    land_backlog(messages, lake)
     with StreamGroup(one_by_one=lake.trigger == UNTIL_DONE) as streams:
-        start_lake(topic.subscribe(spark), lake, streams)
+        start_lake(messages, lake, streams)
         streams.wait()
 
 
-def backfill(spark: SparkSession, archive_dir: str, lake: Lake) -> None:
-    """Load the archived CSV files that are not loaded yet through all three layers, then end.
+def backfill(
+    spark: SparkSession, archive_dir: str, lake: Lake, pattern: str = CSV_NAMES, manifest: DataFrame | None = None
+) -> None:
+    """Load the archived CSV files that are not loaded yet through all three layers, in bounded batches, then end.
 
-    It shares Silver's and Gold's checkpoints with `run_lake`, so the two take turns on one lake.
+    `pattern` and `manifest` are those of `csv_archive`. The job shares Silver's and Gold's checkpoints with `run_lake`,
+    so the two take turns on one lake.
     """
     lake = replace(lake, trigger=UNTIL_DONE)
     with StreamGroup(one_by_one=True) as streams:
-        streams.add("bronze_archive", start_archive_bronze(spark, archive_dir, lake.layer("bronze_archive")))
+        landing = start_archive_bronze(spark, archive_dir, lake.layer("bronze_archive"), pattern, manifest)
+        streams.add("bronze_archive", landing)
         _start_refining(spark, lake, streams)

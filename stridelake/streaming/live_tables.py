@@ -22,7 +22,7 @@ from stridelake.operators.cleaning import in_arrival_order, typed, valid_reports
 from stridelake.operators.messages import decode_messages
 from stridelake.operators.sleep import dated_sleep
 from stridelake.operators.wellness import KPI_MEASURES, daily_kpi, kpi_of_each_row
-from stridelake.schemas import GOLD, MEASURES, USER_DAY
+from stridelake.schemas import GOLD, MEASURES, USER_BUCKET, USER_DAY
 from stridelake.sources.batch_folder import UpsertFolder
 from stridelake.streaming.runtime import Layer
 
@@ -34,6 +34,7 @@ class LiveTable:
     aggregate: Callable[..., DataFrame]
     schema: str
     keys: tuple[str, ...]
+    part_by: str = "unix_date(activity_date)"
 
     def start(self, layer: Layer, *streams: DataFrame, **parameters) -> StreamingQuery:
         """Upsert the aggregate of the streams into the layer, batch by batch."""
@@ -44,7 +45,7 @@ class LiveTable:
         return self._folder(layer).read(spark)
 
     def _folder(self, layer: Layer) -> UpsertFolder:
-        return UpsertFolder(layer.path, self.schema, self.keys)
+        return UpsertFolder(layer.path, self.schema, self.keys, self.part_by)
 
 
 def newest_kpi(messages: DataFrame) -> DataFrame:
@@ -165,22 +166,26 @@ RUNNING_SEGMENTS = LiveTable(
     running_segments,
     "user_id string, day_count bigint, total_steps bigint, last_date date, mean_steps double, user_segment string",
     ("user_id",),
+    USER_BUCKET,
 )
 SLIDING_KPI = LiveTable(
     sliding_kpi,
     "window_start date, user_days bigint, total_steps bigint, goal_days bigint, mean_wellness_score double",
     ("window_start",),
+    "year(window_start)",
 )
 HOURLY_THROUGHPUT = LiveTable(
     hourly_throughput,
     "hour_start timestamp, message_count bigint, payload_bytes bigint, malformed_count bigint, "
     "rejected_count bigint, valid_count bigint, late_count bigint",
     ("hour_start",),
+    "unix_seconds(hour_start) div (365 * 86400)",
 )
 CURRENT_STREAKS = LiveTable(
     current_streaks,
     "user_id string, last_date date, goal_days int, current_streak int, longest_streak int",
     ("user_id",),
+    USER_BUCKET,
 )
 
 

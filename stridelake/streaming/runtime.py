@@ -14,7 +14,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stridelake.errors import LayerFailed
 from stridelake.session import default_settings, sizing_settings
-from stridelake.sources.batch_folder import append_batch
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +41,6 @@ class Layer:
         """Append a stateless stream through Spark's own exactly-once Parquet sink."""
         return self._start(stream.sparkSession, stream.writeStream.format("parquet").option("path", self.path))
 
-    def append_updates(self, stream: DataFrame) -> StreamingQuery:
-        """Append, exactly once, the rows that a stateful stream emits in update mode."""
-        return self.for_each_batch(stream, lambda batch, batch_id: append_batch(batch, batch_id, self.path))
-
     def for_each_batch(self, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand the new or changed rows of each batch to `write`, which must put up with a replayed batch."""
         return self._start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(write))

@@ -72,13 +72,31 @@ def _changes(stored: DataFrame, pieces: DataFrame, gap_micros: int) -> DataFrame
 
 
 def _folder(layer: Layer) -> UpsertFolder:
-    return UpsertFolder(layer.path, _STORED_SESSION, ("user_id", "session_start"))
+    day_of_start = "unix_seconds(session_start) div 86400"
+    return UpsertFolder(layer.path, _STORED_SESSION, ("user_id", "session_start"), day_of_start)
 
 
-def read_sessions(spark: SparkSession, layer: Layer, ending_from: Column | None = None) -> DataFrame:
-    """All sessions so far, open ones included, or just those that end at or after an instant."""
-    recent = None if ending_from is None else F.col("session_end") >= ending_from
-    return _folder(layer).read(spark, recent).where(~F.col("absorbed")).drop("absorbed")
+def _standing(stored: DataFrame) -> DataFrame:
+    return stored.where(~F.col("absorbed")).drop("absorbed")
+
+
+def read_sessions(spark: SparkSession, layer: Layer) -> DataFrame:
+    """All sessions so far, open ones included."""
+    return _standing(_folder(layer).read(spark))
+
+
+def sessions_in_reach(pieces: DataFrame, layer: Layer, gap_micros: int) -> DataFrame:
+    """The stored sessions of just the users who have pieces, within one gap of the time that their pieces span."""
+    start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
+    spans = pieces.groupBy(F.col("user_id").alias("sender")).agg(F.min(start).alias("first"), F.max(end).alias("last"))
+    (earliest,) = spans.agg(F.min("first") - gap_micros).first()
+    near = (end >= F.col("first") - gap_micros) & (start <= F.col("last") + gap_micros)
+
+    def restrict(stored: DataFrame) -> DataFrame:
+        recent = stored.where(F.col("session_end") >= F.timestamp_micros(F.lit(earliest).cast("long")))
+        return recent.join(spans, (F.col("user_id") == F.col("sender")) & near, "left_semi")
+
+    return _standing(_folder(layer).read(pieces.sparkSession, restrict))
 
 
 def start_sessions(bronze: DataFrame, layer: Layer, gap: timedelta = SESSION_GAP) -> StreamingQuery:
@@ -87,9 +105,6 @@ def start_sessions(bronze: DataFrame, layer: Layer, gap: timedelta = SESSION_GAP
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(_pieces(batch, gap_micros)) as pieces:
-            (earliest,) = pieces.agg(F.min(F.unix_micros("session_start"))).first()
-            if earliest is not None:
-                in_reach = read_sessions(batch.sparkSession, layer, F.timestamp_micros(F.lit(earliest - gap_micros)))
-                _folder(layer).upsert(_changes(in_reach, pieces, gap_micros), batch_id)
+            _folder(layer).upsert(_changes(sessions_in_reach(pieces, layer, gap_micros), pieces, gap_micros), batch_id)
 
     return layer.for_each_batch(bronze.select("user_id", "activity_date", "kafka_timestamp"), merge)

@@ -2,50 +2,99 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.functions.dates import arrival_lag_days, utc_midnight
 from stridelake.operators.cleaning import in_arrival_order, valid_reports
-from stridelake.schemas import MESSAGE_COLUMNS, USER_DAY
+from stridelake.schemas import MESSAGE_COLUMNS, SILVER, USER_DAY
+from stridelake.sources.batch_folder import append_batch, read_by_date
+from stridelake.sources.scratch import cached
 from stridelake.streaming.runtime import Layer
 
+LATE_REPORTS = f"{SILVER}, reason string"
+
 _SILVER_COLUMNS = (*MESSAGE_COLUMNS, "kafka_timestamp", "processing_timestamp")
 
 # A watermark starts at the epoch and drops whatever is not after it, such as the dates that a reset clock gives.
 _EARLIEST_EVENT_TIME = datetime(1970, 1, 2, tzinfo=UTC)
 
 
-def first_per_key(stream: DataFrame, keys: Sequence[str], ordered_row: Column) -> DataFrame:
-    """In update mode, emit each key once: in the batch that first brings it, with that batch's smallest struct.
+def _sightings(stream: DataFrame, keys: Sequence[str], *earliest: str) -> DataFrame:
+    """In update mode, a row for each key of a batch, which tells whether the key `is_new`.
 
-    `dropDuplicates` would keep an arbitrary row of the batch and send every copy of a key to one task. An aggregate
-    picks the right row and combines copies before the shuffle. `processing_timestamp` is the time of the batch;
-    Spark logs it with the batch's offsets, so a replayed batch emits the same rows.
+    The state holds the key and a few timestamps, not the report. Unlike `dropDuplicates`, an aggregate combines the
+    copies of a key before the shuffle. Spark logs a batch's time with its offsets, so a replay emits the same rows.
     """
+    first, last = F.min("batch_time"), F.max("batch_time")
+    figures = [F.min(name).alias(name) for name in earliest]
     return (
-        stream.select(*keys, ordered_row.alias("row"))
-        .withColumn("batch_time", F.current_timestamp())
+        stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(
-            F.min("row").alias("first"),
-            F.min("batch_time").alias("processing_timestamp"),
-            F.max("batch_time").alias("last_seen"),
-        )
-        .where(F.col("processing_timestamp") == F.col("last_seen"))
+        .agg(first.alias("processing_timestamp"), (first == last).alias("is_new"), *figures)
+    )
+
+
+def with_sightings(stream: DataFrame, keys: Sequence[str], ordered_row: Column) -> DataFrame:
+    """A stream of every row, as its keys and the struct `row`, and of a mark for every key. See `first_of_new_keys`."""
+    rows = stream.select(*keys, ordered_row.alias("row"))
+    return _sightings(stream, keys).unionByName(rows, allowMissingColumns=True)
+
+
+def first_of_new_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From a batch of `with_sightings`, the smallest row of each key that no earlier batch had."""
+    return (
+        batch.groupBy(*keys)
+        .agg(F.min("row").alias("first"), *[F.max(name).alias(name) for name in ("is_new", "processing_timestamp")])
+        .where("is_new")
         .select(*keys, "first.*", "processing_timestamp")
     )
 
 
+def _append_silver(batch: DataFrame, batch_id: int, path: str) -> None:
+    append_batch(first_of_new_keys(batch, USER_DAY).select(*_SILVER_COLUMNS), batch_id, path, by_date="activity_date")
+
+
+def read_silver(spark: SparkSession, layer: Layer) -> DataFrame:
+    """All accepted user-days. A filter on `activity_date` skips the files of other dates."""
+    return read_by_date(spark, layer.path, SILVER, "activity_date")
+
+
 def start_silver(bronze: DataFrame, layer: Layer, require_keys: bool = True) -> StreamingQuery:
-    """Append the first valid report of each user-day. No report is too late, so no user-day is ever forgotten."""
+    """Append the first valid report of each user-day, from a stream whose batches come in the order of arrival.
+
+    No report is too late, so no user-day is ever forgotten.
+    """
     valid = valid_reports(bronze, require_keys)
-    return layer.append_updates(first_per_key(valid, USER_DAY, in_arrival_order(valid)).select(*_SILVER_COLUMNS))
+    marked = with_sightings(valid, USER_DAY, in_arrival_order(valid))
+    return layer.for_each_batch(marked, lambda batch, batch_id: _append_silver(batch, batch_id, layer.path))
+
+
+def start_silver_on_files(
+    bronze: DataFrame, landed: Callable[[SparkSession], DataFrame], layer: Layer
+) -> StreamingQuery:
+    """`start_silver` for a file stream that cuts its batches by size, wherever that falls in the order of arrival.
+
+    The stream only tells which user-days are new. Their reports are taken from `landed`, the same folder as it is now,
+    so a rival in a file that is still waiting competes too. Both have each row's file time as `written_at`. Older files
+    are not opened, and Parquet's statistics skip those in which everything arrived later.
+    """
+
+    def append(sightings: DataFrame, batch_id: int) -> None:
+        with cached(sightings.where("is_new")) as new:
+            written, arrived = F.col("written_at"), F.col("kafka_timestamp")
+            bounds = new.agg(F.min(F.unix_micros(written)), F.max(F.unix_micros(arrived))).first()
+            since, until = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in bounds)
+            waiting = landed(new.sparkSession).where((written >= since) & ((arrived <= until) | arrived.isNull()))
+            rivals = valid_reports(waiting).select(*USER_DAY, in_arrival_order(waiting).alias("row"))
+            _append_silver(new.unionByName(rivals, allowMissingColumns=True), batch_id, layer.path)
+
+    return layer.for_each_batch(_sightings(valid_reports(bronze), USER_DAY, "written_at", "kafka_timestamp"), append)
 
 
 def lag_days() -> Column:
@@ -64,26 +113,33 @@ class Cutoff(NamedTuple):
         return lag_days().between(-self.days_early, self.days_late)
 
 
-def start_bounded_silver(bronze: DataFrame, layer: Layer, cutoff: Cutoff = Cutoff()) -> StreamingQuery:
+def start_bounded_silver(bronze: DataFrame, layer: Layer, late_dir: str, cutoff: Cutoff = Cutoff()) -> StreamingQuery:
     """Append the first on-time report of each user-day, and forget user-days that can no longer arrive on time.
 
+    Every other valid report is a repeat or goes to `late_dir` with a `reason`: 'early', 'late', or 'forgotten' if it
+    was on time by its own arrival but, like backfilled history, is read only after its day has left the memory.
+
     Only on-time rows move the watermark, so a report dated far ahead makes no other late. The latest date seen is
     at most `days_early` past the arrival date, and later on-time rows are at most `days_late` before it. One more
     day keeps the boundary itself open, and another lets one topic partition trail the rest by up to a day.
     """
-    memory_days = cutoff.days_early + cutoff.days_late + 2
-    on_time = (
-        valid_reports(bronze)
-        .where(cutoff.on_time())
+    valid, memory_days = valid_reports(bronze), cutoff.days_early + cutoff.days_late + 2
+    remembered = (
+        valid.where(cutoff.on_time())
         .withColumn("day_start", F.greatest(utc_midnight(F.col("activity_date")), F.lit(_EARLIEST_EVENT_TIME)))
         .withWatermark("day_start", f"{memory_days} days")
     )
-    first = first_per_key(on_time, [*USER_DAY, "day_start"], in_arrival_order(on_time))
-    return layer.append_updates(first.select(*_SILVER_COLUMNS))
-
-
-def start_late_reports(bronze: DataFrame, layer: Layer, cutoff: Cutoff = Cutoff()) -> StreamingQuery:
-    """Append the valid reports that `start_bounded_silver` turns away, in Silver's layout."""
-    untimely = valid_reports(bronze).where(~cutoff.on_time())
-    stamped = untimely.withColumn("processing_timestamp", F.current_timestamp())
-    return layer.append_rows(stamped.select(*_SILVER_COLUMNS))
+    untimely = F.when(lag_days() < -cutoff.days_early, "early").when(lag_days() > cutoff.days_late, "late")
+    reports = valid.select(*USER_DAY, in_arrival_order(valid).alias("row"), untimely.alias("reason"))
+    marks = _sightings(remembered, [*USER_DAY, "day_start"]).drop("day_start")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            timely, marked = batch.where(F.isnull("reason")), batch.where(F.isnotnull("is_new"))
+            _append_silver(timely, batch_id, layer.path)
+            forgotten = timely.join(marked, list(USER_DAY), "left_anti").withColumn("reason", F.lit("forgotten"))
+            aside = batch.where(F.isnotnull("reason")).unionByName(forgotten).select(*USER_DAY, "row.*", "reason")
+            stamped = aside.withColumn("processing_timestamp", F.current_timestamp())
+            append_batch(stamped.select(*_SILVER_COLUMNS, "reason"), batch_id, late_dir)
+
+    return layer.for_each_batch(marks.unionByName(reports, allowMissingColumns=True), append)

@@ -1,7 +1,8 @@
-"""Feeding the star from the Bronze stream.
+"""Feeding the star from streams.
 
-The tables themselves are the memory: a user-day is new if its date's partition of the fact lacks it. So the feed can
-continue a star that a batch load began, and a replayed batch finds nothing left to add.
+The tables themselves are the memory: a row is new if its partition lacks it. So a feed can continue a star that a
+batch load began, and a replayed batch finds nothing left to change. Dimensions always go first, so the keys hold even
+after a crash.
 """
 
 from __future__ import annotations
@@ -9,28 +10,36 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.operators import star
 from stridelake.operators.cleaning import first_reports
-from stridelake.plans.merging import extend_calendar, note_users
-from stridelake.plans.warehouse import Warehouse
+from stridelake.operators.sleep import daily_sleep
+from stridelake.plans.merging import extend_calendar, note_facts, note_users
+from stridelake.plans.warehouse import Warehouse, create_tables
+from stridelake.schemas import USER_DAY
 from stridelake.session import side_by_side
-from stridelake.sources.scratch import cached
-from stridelake.streaming.runtime import Layer
+from stridelake.sources.scratch import cached, temporary_table
+from stridelake.streaming.lake import Lake, land_backlog, start_bronze, start_lake_silver
+from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
+from stridelake.streaming.sleep_feed import start_sleep
+
+
+def _extend_dimensions(seen: DataFrame, warehouse: Warehouse) -> None:
+    side_by_side(
+        seen.sparkSession,
+        partial(extend_calendar, warehouse.table(star.DIM_DATE), seen),
+        partial(note_users, warehouse.table(star.DIM_USER), star.user_dimension(seen)),
+    )
 
 
 def add_reports(bronze: DataFrame, warehouse: Warehouse) -> None:
-    """Add the user-days that the activity fact lacks. Dimensions go first, so the keys hold even after a crash."""
+    """Add the user-days that the activity fact lacks, and their users and dates."""
     fact = warehouse.table(star.FACT_ACTIVITY)
     with cached(star.activity_fact(first_reports(bronze))) as candidates:
-        known = fact.read_for_update(bronze.sparkSession).where(fact.in_partitions_of(candidates))
-        seen = star.with_activity_date(candidates)
-        side_by_side(
-            bronze.sparkSession,
-            partial(extend_calendar, warehouse.table(star.DIM_DATE), seen),
-            partial(note_users, warehouse.table(star.DIM_USER), star.user_dimension(seen)),
-        )
+        known = fact.read_for_update(bronze.sparkSession, fact.in_partitions_of(candidates))
+        _extend_dimensions(star.with_activity_date(candidates), warehouse)
         fact.append(candidates.join(known, list(star.FACT_KEY), "left_anti"))
 
 
@@ -39,6 +48,71 @@ def start_star_feed(bronze: DataFrame, layer: Layer) -> StreamingQuery:
     return layer.for_each_batch(bronze, lambda batch, _: add_reports(batch, Warehouse(layer.path)))
 
 
+def refresh_days(user_days: DataFrame, lake: Lake, warehouse: Warehouse) -> None:
+    """Bring all five tables up to date with what the lake's Silver and sleep now hold for the given user-days.
+
+    A night's totals are summed anew from its records, never added to the stored ones, which makes a repeat harmless.
+    """
+    spark = user_days.sparkSession
+    with temporary_table(user_days.distinct()) as keys:
+        dates = [date for (date,) in keys.select("activity_date").distinct().collect()]
+        on_their_dates = F.col("activity_date").isin(dates)
+        silver, sleep = lake.read_silver(spark), lake.read_sleep(spark).withColumnRenamed("sleep_date", "activity_date")
+        days, records = (rows.where(on_their_dates).join(keys, list(USER_DAY), "left_semi") for rows in (silver, sleep))
+        with temporary_table(days) as days, temporary_table(daily_sleep(records)) as nights:
+            _extend_dimensions(keys, warehouse)
+            side_by_side(
+                spark,
+                partial(note_facts, warehouse.table(star.FACT_ACTIVITY), star.activity_fact(days)),
+                partial(note_facts, warehouse.table(star.FACT_SLEEP), star.sleep_fact(nights)),
+                partial(note_facts, warehouse.table(star.FACT_WELLNESS), star.wellness_fact(days, nights)),
+            )
+
+
+def start_whole_star(spark: SparkSession, lake: Lake, database: str | None = None) -> StreamingQuery:
+    """Keep the lake's `star` current from Silver and sleep. A day is scored at once, and again when its night comes.
+
+    With `database`, the catalog lists the tables from the start, and their new partitions after every batch.
+    """
+    layer = lake.layer("star")
+    nights = lake.tail_sleep(spark).withColumnRenamed("sleep_date", "activity_date")
+
+    def declare() -> None:
+        if database:
+            create_tables(spark, Warehouse(layer.path), database)
+
+    def refresh(user_days: DataFrame, _: int) -> None:
+        refresh_days(user_days, lake, Warehouse(layer.path))
+        declare()
+
+    declare()
+    return layer.for_each_batch(star.sightings(lake.tail_silver(spark), nights), refresh)
+
+
+def run_star(
+    messages: DataFrame,
+    sleep_csv_dir: str,
+    lake: Lake,
+    database: str | None = None,
+    *,
+    decoded: DataFrame | None = None,
+    multiline: bool = False,
+) -> Warehouse:
+    """Run a stream of messages through Bronze and Silver, and arriving sleep files, into the lake's star.
+
+    It ends like `run_lake`, and returns the star. `decoded` is a further stream of rows that have Bronze's layout.
+    """
+    spark = messages.sparkSession
+    land_backlog(messages, lake, decoded)
+    with StreamGroup(one_by_one=lake.trigger == UNTIL_DONE) as streams:
+        streams.add("bronze", start_bronze(messages, lake.layer("bronze"), decoded))
+        streams.add("silver", start_lake_silver(spark, lake))
+        streams.add("sleep", start_sleep(spark, sleep_csv_dir, lake, multiline))
+        streams.add("star", start_whole_star(spark, lake, database))
+        streams.wait()
+    return Warehouse(lake.layer("star").path)
+
+
 def activity_with_dimensions(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The activity fact joined with its user and its date."""
     tables = (star.FACT_ACTIVITY, star.DIM_USER, star.DIM_DATE)

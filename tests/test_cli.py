@@ -25,13 +25,16 @@ SLEEP = "Id,SleepDay,TotalSleepRecords,TotalMinutesAsleep,TotalTimeInBed\na,3/1/
 def test_all_jobs_run_in_sequence(spark, tmp_path, capsys, caplog):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw" / "activity.csv").write_text(ACTIVITY)
-    (tmp_path / "sleep.csv").write_text(SLEEP)
+    (tmp_path / "nights").mkdir()
+    for path in ("sleep.csv", "nights/sleep.csv"):
+        (tmp_path / path).write_text(SLEEP)
     commands = [
         "publish @raw/activity.csv @topic --clock 2024-03-02T08:00:00",
         "lake @topic @lake --until-done",
         "drift @raw",
         "backfill @raw @lake",
-        f"follow @lake {' '.join(FOLLOWERS)} --topic @topic --sleep-dir @nights --until-done",
+        f"follow @lake {' '.join(FOLLOWERS)} --topic @topic --sleep-csv @nights --until-done",
+        "feed @topic @nights @lake --until-done --database fed_star",
         "accounts @lake --output @accounts",
         "quarantine @lake @quarantine --topic @topic",
         "compact @lake @compacted",
@@ -49,6 +52,8 @@ def test_all_jobs_run_in_sequence(spark, tmp_path, capsys, caplog):
     assert spark.read.parquet(str(tmp_path / "lake" / "goal_alerts")).count() == 1
     assert spark.read.parquet(str(tmp_path / "quarantine" / "rejected_reports")).count() == 2
     assert spark.read.parquet(str(tmp_path / "silver_report" / "scatter")).count() == 1
+    assert lake_tables(spark, Lake(str(tmp_path / "lake")))["wellness"].first().total_minutes_asleep == 420
+    assert spark.table("fed_star.fact_sleep").count() == 1
     assert "fact_wellness_kpi" in capsys.readouterr().out
 
     tables = "segments JOIN dim_user USING (user_id) JOIN streaks USING (user_id)"
@@ -74,7 +79,7 @@ def test_followers_take_their_thresholds(spark, tmp_path):
     rows = [report("a", "3/1/2024", 6000, "2024-03-04T08:00"), report("a", "3/3/2024", 6000, "2024-03-04T08:20")]
     frame(spark, BRONZE, rows).write.parquet(str(tmp_path / "bronze"))
     options = "--goal 6000 --days-late 2 --session-gap 10 --until-done".split()
-    assert main(["follow", str(tmp_path), "streaks", "silver_late", "sessions", *options]) == 0
+    assert main(["follow", str(tmp_path), "streaks", "silver_on_time", "sessions", *options]) == 0
     tables = lake_tables(spark, Lake(str(tmp_path)))
     assert (tables["streaks"].first().goal_days, tables["silver_late"].count(), tables["sessions"].count()) == (2, 1, 2)
 

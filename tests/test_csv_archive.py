@@ -49,10 +49,14 @@ def test_a_large_file_is_split_between_tasks_and_still_numbered_in_order(spark,
     assert_rows(found, [(number, str(number), "u") for number in range(1, 5001)])
 
 
-def test_compressed_files_are_read_and_other_files_are_not(spark, tmp_path):
-    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"Id\nzipped\n"))
-    (tmp_path / "notes.txt").write_text("Id\nignored\n")
-    assert_rows(read_archive(spark, str(tmp_path)).select("file_path", "user_id"), [("a.csv.gz", "zipped")])
+def test_csv_files_are_read_in_any_case_or_compression_and_others_are_reported(spark, tmp_path, caplog):
+    (tmp_path / "z.csv.gz").write_bytes(gzip.compress(b"Id\nzipped\n"))
+    for name in ("a.csv", "b.Csv", "_c.csv", "d.txt", "e.csv.1"):
+        (tmp_path / name).write_text("Id\nplain\n")
+    found = read_archive(spark, str(tmp_path)).select("file_path", "user_id")
+    assert_rows(found, [("a.csv", "plain"), ("b.Csv", "plain"), ("z.csv.gz", "zipped")])
+    assert "skipping 3 files" in caplog.text
+    assert read_archive(spark, str(tmp_path), pattern="*").count() == 5
 
 
 def test_drift_of_a_folder_is_that_of_the_same_files_in_a_table(spark, tmp_path):

@@ -45,9 +45,22 @@ def test_unquoted_values_keep_their_spelling(spark):
 
 
 def test_very_deep_or_long_unknown_values_do_no_harm(spark):
-    extras = ["[" * 200 + "]" * 200, json.dumps(list(range(20_000))), json.dumps('"' * 20_000)]
-    payloads = [f'{{"Extra": {extra}, "Id": "u", "TotalSteps": 7}}'.encode() for extra in extras]
-    assert decoded(spark, payloads) == [(True, "u", "7")] * 3
+    extras = ["[" * depth + "]" * depth for depth in (17, 200, 1001, 50_000)] + ['{"Id":' * 1001 + "1" + "}" * 1001]
+    extras += ["7" * 1200, json.dumps(list(range(20_000))), json.dumps('"' * 20_000), f'0, "{"k" * 60_000}": 0']
+    cases = {
+        f'{{"Extra": {extra}, "Id": {user}, "TotalSteps": {steps}}}'.encode(): (True, user.strip('"'), steps)
+        for extra in extras
+        for user, steps in (('"u"', "7"), ("1.10", "1e3"))
+    }
+    assert decoded(spark, cases) == list(cases.values())
+    assert malformed_messages(frame(spark, MESSAGES, [{"payload": payload} for payload in cases])).isEmpty()
+
+
+def test_very_deep_or_long_known_values_are_kept_as_written_or_refused(spark):
+    values = ["[ " * 3000 + "1.0" + "]" * 3000, "9" * 1200]
+    broken = ["[" * 3000 + "]" * 2999 + "}", "[" * 3000 + "1 2" + "]" * 3000, "[" * 3000 + "]" * 3001]
+    payloads = [f'{{"TotalSteps": {value}}}'.encode() for value in values + broken]
+    assert decoded(spark, payloads) == [(True, None, value) for value in values] + [(False, None, None)] * 3
 
 
 def test_a_malformed_payload_gives_none_of_its_fields(spark):
@@ -88,6 +101,7 @@ def test_decoding_agrees_with_python_on_mutated_payloads(spark):
         b'{"Id": "u1", "TotalSteps": "12"}',
         b'{"Id":"a\\"b","N":{"Id":[1,"}"]},"TotalSteps":1.50}',
         b'{"Id": [ 0 ]}',
+        b'{"Id":[[],{"a":[{}]}]}',
     ]
     pieces = [bytes([byte]) for byte in b'{}[]":,\\ \n\t0.e-\xff'] + [b"", b"", b"null", b'"Id":', b'": "']
     payloads = []
@@ -157,6 +171,13 @@ def test_kafka_addresses_become_connector_options():
         open_topic("kafka://a:9092")
 
 
+def test_a_missing_kafka_connector_is_named(spark):
+    topic = open_topic("kafka://nowhere.invalid:9092/activity")
+    for attempt in (topic.subscribe, topic.read, lambda session: topic.publish(frame(session, MESSAGES, []))):
+        with pytest.raises(StrideLakeError, match="spark-sql-kafka-0-10"):
+            attempt(spark)
+
+
 def test_kafka_records_get_the_layout_of_a_folder_topic(spark):
     layout = (
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"

@@ -12,6 +12,7 @@ from stridelake.errors import StrideLakeError
 from stridelake.operators.cleaning import valid_reports
 from stridelake.plans.maintenance import compact_bronze, describe_arrival_dates, quarantine_reports
 from stridelake.sources.batch_folder import UpsertFolder, append_batch
+from stridelake.sources.parquet_table import ParquetTable
 from stridelake.sources.scratch import materialize, scratch_root
 from stridelake.sources.tables import read_table
 from tests.building import frame
@@ -21,7 +22,7 @@ PAIRS = "key string, value int"
 
 
 def test_upserts_survive_replays_and_snapshots(spark, tmp_path):
-    table = UpsertFolder(str(tmp_path / "table"), PAIRS, ("key",), snapshot_every=2)
+    table = UpsertFolder(str(tmp_path / "table"), PAIRS, ("key",), "ascii(key) % 2", snapshot_every=2)
     current = {}
     for batch_id, rows in enumerate([{"a": 1, "b": 1}, {"a": None}, {"c": 3}, {}, {"b": 5}]):
         for _ in range(2):
@@ -33,6 +34,26 @@ def test_upserts_survive_replays_and_snapshots(spark, tmp_path):
     assert_rows(table.read(spark), current.items())
 
 
+def test_a_snapshot_writes_only_the_parts_that_changed(spark, tmp_path):
+    table = UpsertFolder(str(tmp_path / "table"), PAIRS, ("key",), "length(key)", snapshot_every=1)
+    table.upsert(frame(spark, PAIRS, [("a", 1), ("b", 1), ("cc", 1)]), 0)
+    for _ in range(2):
+        table.upsert(frame(spark, PAIRS, [("a", 2)]), 1)
+        assert_rows(table.read(spark), [("a", 2), ("b", 1), ("cc", 1)])
+        # As if the job had died between writing the snapshot and its index.
+        Path(f"{table.path}_snapshots", "_indexes", "batch_id=1").unlink()
+    written = {"/".join(folder.parts[-2:]) for folder in Path(f"{table.path}_snapshots").glob("*/part=*")}
+    assert written == {"batch_id=0/part=1", "batch_id=0/part=2", "batch_id=1/part=1"}
+
+
+def test_a_table_is_not_replaced_by_a_copy_that_has_lost_rows(spark, tmp_path):
+    table = ParquetTable(str(tmp_path / "table"), PAIRS)
+    table.replace(frame(spark, PAIRS, [("a", 1)]), expected_rows=1)
+    with pytest.raises(StrideLakeError, match="1 rows instead of 2"):
+        table.replace(frame(spark, PAIRS, [("b", 2)]), expected_rows=2)
+    assert_rows(table.read_for_update(spark), [("a", 1)])
+
+
 def test_a_folder_from_another_checkpoint_is_refused(spark, tmp_path):
     append_batch(frame(spark, PAIRS, [("a", 1)]), 7, str(tmp_path))
     with pytest.raises(StrideLakeError, match="another checkpoint"):

@@ -8,24 +8,29 @@ import random
 import uuid
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
 from stridelake.errors import LayerFailed
+from stridelake.operators.keys import star_violations
+from stridelake.operators.wellness import kpi_of_each_row
+from stridelake.plans.warehouse import Warehouse, load_star
 from stridelake.queries import streams as statements
-from stridelake.schemas import BRONZE, MESSAGES, RAW_SLEEP, SILVER
+from stridelake.schemas import BRONZE, LANDED_SLEEP, MESSAGES, RAW_SLEEP, SILVER
 from stridelake.sources.batch_folder import tail_folder
 from stridelake.sources.tables import BYTES_PER_BATCH, table_path
 from stridelake.sources.topic import FolderTopic
 from stridelake.streaming import live_tables
 from stridelake.streaming.alerts import decode_alerts, start_goal_alerts
 from stridelake.streaming.followers import Feeds, follow, lake_tables
-from stridelake.streaming.lake import Lake, backfill, run_lake, start_lake
+from stridelake.streaming.lake import Lake, backfill, run_lake, start_bronze, start_lake, start_lake_silver
 from stridelake.streaming.replay import Replay
 from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
-from stridelake.streaming.sessions import read_sessions, start_sessions
-from stridelake.streaming.silver import start_bounded_silver, start_late_reports, start_silver
+from stridelake.streaming.sessions import read_sessions, sessions_in_reach, start_sessions
+from stridelake.streaming.silver import LATE_REPORTS, start_bounded_silver, start_silver
+from stridelake.streaming.star_feed import activity_with_dimensions, run_star, start_star_feed
 from tests.building import arrow_table, at, awkward_tables, frame, message, report, write_archive, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, tuples
 
@@ -107,7 +112,7 @@ def test_silver_can_keep_reports_without_keys(spark, lake, bronze):
 
 def test_bounded_silver_forgets_old_days_but_loses_no_timely_one(spark, lake, bronze):
     def run():
-        query = start_bounded_silver(bronze.stream(), lake.layer("silver"))
+        query = start_bounded_silver(bronze.stream(), lake.layer("silver"), lake.layer("late").path)
         query.awaitTermination()
         return query.lastProgress["stateOperators"][0]
 
@@ -121,15 +126,17 @@ def test_bounded_silver_forgets_old_days_but_loses_no_timely_one(spark, lake, br
         report("a day early", "3/11/2024", 6, "2024-03-12"),
     )
     assert run()["numRowsDroppedByWatermark"] == 0
-    start_late_reports(bronze.stream(), lake.layer("late")).awaitTermination()
+    bronze.add(*[report("backfilled", "1/5/2024", 7, "2024-01-06")] * 2)
+    run()
     assert_rows(lake.read_silver(spark).select("total_steps"), [(1,), (3,), (4,)])
-    assert_rows(lake.read(spark, "late", SILVER).select("user_id"), [("far ahead",), ("too late",)])
+    set_aside = [("far ahead", "early"), ("too late", "late"), *[("backfilled", "forgotten")] * 2]
+    assert_rows(lake.read(spark, "late", LATE_REPORTS).select("user_id", "reason"), set_aside)
 
 
 def test_bounded_silver_keeps_the_dates_of_a_reset_clock(spark, lake, bronze):
     for steps in (1, 2):
         bronze.add(*[report("u", day, steps, arrival="1970-01-01") for day in ("12/31/1969", "1/1/1970")])
-        start_bounded_silver(bronze.stream(), lake.layer("silver")).awaitTermination()
+        start_bounded_silver(bronze.stream(), lake.layer("silver"), lake.layer("late").path).awaitTermination()
     kept = lake.read_silver(spark).select("activity_date", "total_steps")
     assert_rows(kept, [(date(1969, 12, 31), 1), (date(1970, 1, 1), 1)])
 
@@ -149,6 +156,39 @@ def test_lake_resumes_without_losing_or_doubling_rows(spark, lake, topic):
     assert_rows(lake.accounts(spark), [(date(2024, 3, 6), 2, 1, 0, 1, 10_000), (date(2024, 3, 7), 2, 0, 1, 1, 0)])
 
 
+def test_a_topic_file_is_landed_although_it_is_old(spark, lake, topic):
+    for offset, modified in enumerate(["2024-06-09", "2024-06-01"]):
+        os.utime(topic.add(message(offset, report("a", "3/5/2024", 1))), (at(modified).timestamp(),) * 2)
+        run_lake(spark, FolderTopic(str(topic.path)), lake)
+    assert lake.read_bronze(spark).count() == 2
+
+
+def batches_of(layer: Layer) -> int:
+    return sum(path.name.isdigit() for path in Path(layer.checkpoint, "commits").iterdir())
+
+
+def test_a_backlog_comes_in_bounded_batches_without_changing_silver(spark, lake, topic, tmp_path, configure):
+    messages = awkward_tables(seed=6)["topic_messages"]
+    for part in range(4):
+        topic.add(*messages[part::4])
+    configure(BYTES_PER_BATCH, 20_000)
+    with StreamGroup(one_by_one=True) as streams:
+        streams.add("bronze", start_bronze(FolderTopic(str(topic.path)).subscribe(spark), lake.layer("bronze")))
+        streams.add("silver", start_lake_silver(spark, lake))
+    assert min(batches_of(lake.layer(name)) for name in ("bronze", "silver")) > 1
+    tables_dir = write_tables(tmp_path / "tables", topic_messages=messages)
+    assert_matches_sql(kpi_of_each_row(lake.read_silver(spark)), statements.TOPIC_GOLD_SQL, tables_dir)
+
+
+def test_a_date_filter_on_silver_opens_no_other_dates_files(spark, lake, bronze):
+    bronze.add(report("a", "3/5/2024", 1), report("a", "3/6/2024", 2))
+    start_silver(bronze.stream(), lake.layer("silver")).awaitTermination()
+    (other_date,) = Path(lake.layer("silver").path).glob("*/day=2024-03-06/*.parquet")
+    # Made unreadable, so that opening it would fail the query.
+    other_date.write_text("not Parquet")
+    assert_rows(lake.read_silver(spark).where("activity_date < '2024-03-06'").select("total_steps"), [(1,)])
+
+
 def test_a_failed_layer_is_named_and_all_layers_stop(spark, tmp_path, topic):
     lake = Lake(str(tmp_path / "lake"))
     with pytest.raises(LayerFailed) as failure, StreamGroup() as streams:
@@ -161,6 +201,18 @@ def test_a_failed_layer_is_named_and_all_layers_stop(spark, tmp_path, topic):
     assert not spark.streams.active
 
 
+def test_a_backfill_in_batches_breaks_ties_like_one_batch(spark, lake, tmp_path, configure):
+    def csv_file(number: int) -> dict:
+        records = [f"{user},9/1/2023,{9 - number},1" for user in range(number + 1)]
+        text = "\n".join(["Id,ActivityDate,TotalSteps,Calories", *records])
+        return {"file_path": f"{number}.csv", "modified_at": at("2023-10-02"), "csv_text": text}
+
+    configure(BYTES_PER_BATCH, 1)
+    backfill(spark, write_archive(tmp_path / "archive", map(csv_file, (2, 0, 3, 1))), lake)
+    assert batches_of(lake.layer("bronze_archive")) == 4 <= batches_of(lake.layer("silver"))
+    assert_rows(lake.read_gold(spark).select("user_id", "total_steps"), [(str(user), 9 - user) for user in range(4)])
+
+
 def test_backfill_orders_records_by_file_and_is_safe_to_repeat(spark, lake, topic, tmp_path):
     def archive(path: str, modified: str, *records: str) -> str:
         text = "\n".join(["TotalSteps,Id,ActivityDate,Calories", *[f"{record},9/1/2023,1" for record in records]])
@@ -237,6 +289,74 @@ def test_an_alert_is_sent_once_even_after_a_crash(spark, lake, topic):
     assert json.loads(alerts.read(spark).first().payload)["reached_at"] == "2024-03-05T21:00:00.000001Z"
 
 
+def test_a_replayed_batch_sends_nothing_to_a_topic_that_cannot_tell_repeats(spark, lake, topic):
+    sent = []
+    forgetful = SimpleNamespace(publish=lambda messages, delivery: sent.extend(tuples(messages)))
+    topic.add(message(0, report("u", "3/5/2024", 10_000)))
+    for _ in range(2):
+        start_goal_alerts(topic.stream(), forgetful, lake.layer("alerts")).awaitTermination()
+        lose_last_commit(lake.layer("alerts"))
+    assert [json.loads(payload)["alert_id"] for (payload,) in sent] == ["u_2024-03-05"]
+
+
+def test_running_segments_resume_from_their_checkpoint(spark, lake, tmp_path):
+    silver, layer, table = Inbox(spark, tmp_path, SILVER), lake.layer("segments"), live_tables.RUNNING_SEGMENTS
+    for day, steps in ((6, 4000), (5, 16_000)):
+        silver.add({"user_id": "u", "activity_date": date(2024, 3, day), "total_steps": steps})
+        table.start(layer, silver.stream()).awaitTermination()
+        lose_last_commit(layer)
+    assert_rows(table.read(spark, layer), [("u", 2, 20_000, date(2024, 3, 6), 10_000.0, "Power User")])
+
+
+def test_star_feed_resumes_from_its_checkpoint(spark, lake, bronze):
+    layer = lake.layer("star")
+    for reports in ([report("a", "3/5/2024", 1)], [report("a", "3/5/2024", 2), report("a", "3/3/2024", 3)]):
+        bronze.add(*reports)
+        start_star_feed(bronze.stream(), layer).awaitTermination()
+        lose_last_commit(layer)
+    joined = activity_with_dimensions(spark, Warehouse(layer.path)).select("total_steps", "first_seen_date", "day_name")
+    assert_rows(joined, [(1, date(2024, 3, 3), "Tuesday"), (3, date(2024, 3, 3), "Sunday")])
+
+
+def test_streamed_star_rescores_late_nights_and_equals_one_load(spark, lake, topic, tmp_path):
+    nights = tmp_path / "nights"
+
+    def run():
+        tables = run_star(topic.stream(), str(nights), lake).read(spark)
+        assert star_violations(tables).where("violations > 0").isEmpty()
+        return tables
+
+    topic.add(message(0, report("a", "3/5/2024", 10_000)), message(1, report("c", "3/6/2024", 0)))
+    assert_rows(run()["fact_wellness_kpi"].select("user_id", "wellness_score"), [("a", 50.0), ("c", 0.0)])
+    other_date = set(Path(lake.layer("star").path).glob("fact_*/date_key=20240306/*"))
+
+    (nights / "1.csv").write_text("TotalMinutesAsleep,SleepDay,Id\n240,3/5/2024,a\n480,3/1/2024,b\n1,never,a\n1,never,")
+    assert_rows(run()["fact_wellness_kpi"].select("user_id", "wellness_score"), [("a", 75.0), ("c", 0.0)])
+    for name in ("sleep", "star"):
+        lose_last_commit(lake.layer(name))
+    (nights / "2.csv").write_text("Id,SleepDay,TotalMinutesAsleep\r\na,2024-03-05 14:00:00,240\r\n")
+    topic.add(message(2, report("b", "3/1/2024", 0)), message(3, report("a", "3/5/2024", 1, "2024-03-11")))
+    streamed = run()
+    scores = [("a", 100.0), ("b", 50.0), ("c", 0.0)]
+    assert_rows(streamed["fact_wellness_kpi"].select("user_id", "wellness_score"), scores)
+    assert_rows(lake.read(spark, "sleep_quarantine", LANDED_SLEEP).select("status"), [("no_day",), ("no_user",)])
+    assert other_date and all(path.exists() for path in other_date)
+
+    loaded = Warehouse(str(tmp_path / "loaded"))
+    load_star(lake.read_bronze(spark), lake.read_sleep(spark), loaded)
+    for name, rows in loaded.read(spark).items():
+        assert_rows(streamed[name], tuples(rows))
+
+
+def test_a_batch_meets_only_the_nearby_sessions_of_its_own_users(spark, lake, bronze):
+    bronze.add(*[report(user, None, None, f"2024-03-0{day}") for user in "abc" for day in (1, 5, 9)])
+    start_sessions(bronze.stream(), lake.layer("sessions")).awaitTermination()
+    spans = [("a", at("2024-03-01T00:30"), at("2024-03-01T00:40")), ("b", at("2024-03-08"), at("2024-03-08T23:30"))]
+    pieces = frame(spark, "user_id string, session_start timestamp, session_end timestamp", spans)
+    met = sessions_in_reach(pieces, lake.layer("sessions"), gap_micros=30 * 60 * 10**6)
+    assert_rows(met.select("user_id", "session_start"), [("a", at("2024-03-01")), ("b", at("2024-03-09"))])
+
+
 def test_a_late_row_joins_two_sessions(spark, lake, bronze):
     def sessions(*times):
         bronze.add(*[report("u", None, None, f"2024-03-{time}") for time in times])
