@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.operators import audits
+from stridelake.operators.staleness import wellness_findings
 from stridelake.plans import maintenance
 from stridelake.queries import sql_parts as sql
 from stridelake.schemas import ACTIVITY_FIELDS, MEASURES, MESSAGE_COLUMNS
@@ -239,3 +240,33 @@ def bronze_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     bronze = read_table(spark, tables_dir, "bronze_activity")
     return maintenance.describe_arrival_dates(maintenance.compact_bronze(bronze, run_folder(spark, "compaction")))
+
+
+def stale_wellness_audit(spark: SparkSession, tables_dir: str, tolerance: float = 0.001) -> DataFrame:
+    """Find the stored wellness scores that the stored activity and sleep no longer bear out.
+
+    Returns a row per user-day with the first finding that applies: it has no wellness row, no activity row, several
+    wellness rows, a score that is off by more than `tolerance`, or another level. Stored and expected values stand
+    side by side; where a fact repeats a user-day, its largest finite value counts.
+    """
+    facts = (read_table(spark, tables_dir, name) for name in ("stored_wellness", "stored_activity", "stored_sleep"))
+    return wellness_findings(*facts, tolerance)
+
+
+STALE_WELLNESS_SQL = f"""
+WITH {sql.ACTIVITY_DAYS}, {sql.SLEEP_DAYS},
+expected AS (
+    SELECT user_id, activity_date, true AS tracked, {sql.steps_sleep_score_sql()} AS expected_score,
+        {sql.step_class_sql("total_steps", "Highly Active")} AS expected_level
+    FROM activity_days LEFT JOIN sleep_days USING (user_id, activity_date)),
+scored AS (
+    SELECT user_id, {sql.key_date_sql()} AS activity_date, count(*) AS copies,
+        max(wellness_score) FILTER (isfinite(wellness_score)) AS stored_score, max(activity_level) AS stored_level
+    FROM stored_wellness WHERE user_id IS NOT NULL AND activity_date IS NOT NULL GROUP BY ALL)
+SELECT user_id, {sql.date_key_sql()} AS date_key,
+    CASE WHEN copies IS NULL THEN 'missing' WHEN tracked IS NULL THEN 'orphan' WHEN copies > 1 THEN 'repeated'
+        WHEN abs(stored_score - expected_score) > 0.001 OR (stored_score IS NULL) <> (expected_score IS NULL)
+        THEN 'score' WHEN stored_level IS DISTINCT FROM expected_level THEN 'level' END AS finding,
+    coalesce(copies, 0) AS wellness_rows, stored_score, expected_score, stored_level, expected_level
+FROM expected FULL JOIN scored USING (user_id, activity_date) WHERE finding IS NOT NULL
+"""

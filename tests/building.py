@@ -148,6 +148,14 @@ def _stored_row(rng: random.Random, id_column: str, measures: Mapping[str, str])
     return row
 
 
+def _stored_wellness(rng: random.Random, day: Mapping) -> dict:
+    sleepless = (day["total_steps"] or 0) / 200
+    score = rng.choice([sleepless, sleepless, sleepless + 0.0005, sleepless + 0.002, None, float("nan")])
+    key = rng.choice([day["date_key"]] * 20 + [20231201, 2**32 + 20240101])
+    level = rng.choice(["Sedentary", "Active", "Highly Active", "active", " Active", None])
+    return {"user_id": day["user_id"], "date_key": key, "wellness_score": score, "activity_level": level}
+
+
 def _csv_file(rng: random.Random, number: int) -> dict:
     fields = rng.choice([list(ACTIVITY_FIELDS), rng.sample(ACTIVITY_FIELDS, 15), rng.sample(ACTIVITY_FIELDS, 13)])
     extras = rng.sample(["Note", "calories", "Id", "a,b", ""], rng.randrange(3))
@@ -182,7 +190,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         {"file_path": path, "modified_at": at("2024-02-01"), "csv_text": text}
         for path, text in (("empty.csv", ""), ("blank.csv", "\ufeff\r\n\n"))
     ]
-    return {
+    tables = {
         "activity_rows": with_repeats([_raw_activity(rng) for _ in range(500)]),
         "bronze_activity": with_repeats([*(_raw_activity(rng) for _ in range(700)), undecoded]),
         "sleep_rows": with_repeats([_raw_sleep(rng) for _ in range(400)]),
@@ -192,6 +200,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "stored_activity": with_repeats([_stored_row(rng, "activity_id", activity_types) for _ in range(700)]),
         "stored_sleep": with_repeats([_stored_row(rng, "sleep_id", sleep_types) for _ in range(400)]),
     }
+    return tables | {"stored_wellness": [_stored_wellness(rng, day) for day in tables["stored_activity"][:500]]}
 
 
 def habitual_tables(seed: int, users: int = 400) -> dict[str, list[dict]]:

@@ -24,6 +24,7 @@ STATEMENTS = {
     audits.raw_column_quality: audits.RAW_COLUMN_QUALITY_SQL,
     audits.silver_rejects: audits.SILVER_REJECTS_SQL,
     audits.sleep_double_count_audit: audits.SLEEP_DOUBLE_COUNT_SQL,
+    audits.stale_wellness_audit: audits.STALE_WELLNESS_SQL,
     dashboards.activity_sleep_coverage: dashboards.SLEEP_COVERAGE_SQL,
     dashboards.cohort_retention: dashboards.COHORT_RETENTION_SQL,
     dashboards.daily_step_standing: dashboards.DAILY_STANDING_SQL,
