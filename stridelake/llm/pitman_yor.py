@@ -351,11 +351,13 @@ def _learn_and_score(work: Workspace, texts: DataFrame, n_blocks: int, sampling:
     model = _Model(layout, sampling, int(n_tokens), int(n_words), *discounts)
     samples = _sample_seatings(work, model, vocabulary, pairs)
 
-    word_shards = [vocabulary, returned(of_kind(words, "ids"))]
-    pair_shards = [of_kind(pairs, "dishes"), returned(of_kind(pairs, "places"))]
-    for sample in samples:
-        word_shards.append(of_kind(sample.words, "parent_seating"))
-        pair_shards.append(of_kind(sample.contexts, "seating"))
-    answers = [relay(word_shards, partial(_answer_words, model)), relay(pair_shards, partial(_answer_pairs, model))]
-    score = partial(_score_block, model, [sample.parent for sample in samples])
-    return parcels.deliver([*blocks, *answers], score, _SCORES)
+    # Each half of the model is given up as soon as it has answered, before the tokens are shuffled once more.
+    asked = [vocabulary, returned(of_kind(words, "ids")), *[of_kind(one.words, "parent_seating") for one in samples]]
+    word_answers = work.table(relay(asked, partial(_answer_words, model)))
+    work.release(*[one.words for one in samples])
+    asked = [of_kind(pairs, "dishes"), returned(of_kind(pairs, "places"))]
+    asked += [of_kind(one.contexts, "seating") for one in samples]
+    pair_answers = work.table(relay(asked, partial(_answer_pairs, model)))
+    work.release(pairs, *[one.contexts for one in samples])
+    score = partial(_score_block, model, [one.parent for one in samples])
+    return parcels.deliver([*blocks, word_answers, pair_answers], score, _SCORES)
