@@ -59,11 +59,6 @@ def digest(content: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once. Spark would otherwise repeat it for each element of a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def revised(docs: DataFrame, verdicts: DataFrame, new_text: Callable[[Column, Column], Column]) -> DataFrame:
     """The documents that have a row in `verdicts`, each with the text `new_text(text, verdict row)`.
 

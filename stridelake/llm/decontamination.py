@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.corpus import let, readable, texts_of, without, words
+from stridelake.functions.binding import let
+from stridelake.llm.corpus import readable, texts_of, without, words
 from stridelake.llm.workspace import workspace
 from stridelake.sources.scratch import materialize
 

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.corpus import WORD, let, revised, texts_of, words
+from stridelake.functions.binding import let
+from stridelake.llm.corpus import revised, texts_of, words
 from stridelake.llm.workspace import workspace
 from stridelake.sources.scratch import materialize
 
@@ -88,7 +89,7 @@ def _profile(text: Column) -> Column:
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()], entries.alias("lines"))
 
     def of_lines(lines: Column) -> Column:
-        split = F.transform(lines, lambda line: words(line, WORD))
+        split = F.transform(lines, lambda line: words(line))
         return let(split, lambda by_line: let(F.flatten(by_line), lambda flat: of_words(lines, by_line, flat)))
 
     return let(F.split(text, "\n"), of_lines)

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.functions.binding import let
 from stridelake.llm import arrays, stretches
-from stridelake.llm.corpus import WORD, digest, let, texts_of, words
+from stridelake.llm.corpus import WORD, digest, texts_of, words
 from stridelake.llm.tasks import Columns
 from stridelake.llm.workspace import Workspace, workspace
 from stridelake.sources.scratch import materialize

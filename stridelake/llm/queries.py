@@ -1,11 +1,14 @@
-"""Named queries: each applies one operator, with its production settings, to the whole table `documents`."""
+"""Named queries: each applies one operator, with its production settings, to the whole table `documents`.
+
+Where SQL can state a result, a `*_SQL` constant beside the query does so for DuckDB, and the tests compare the two.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm.corpus import read_benchmark, read_documents, words
+from stridelake.llm.corpus import WORD, read_benchmark, read_documents, words
 from stridelake.llm.decontamination import find_leaks
 from stridelake.llm.line_quality import judge_documents
 from stridelake.llm.lsh_forest import similarity_classes
@@ -19,6 +22,26 @@ from stridelake.llm.token_store import TokenStore, write_token_store
 from stridelake.llm.tokenizer_files import BYTE_BPE, PIECE_BPE, TokenizerFile
 from stridelake.sources.scratch import work_folder
 
+_WORDS = f"""texts AS (SELECT doc_id, source, coalesce(text, '') AS text FROM documents),
+worded AS (SELECT *, regexp_extract_all(text, '{WORD}') AS words FROM texts),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)"""
+
+
+def _phrases_sql(width: int) -> str:
+    """`phrases`: every word with the `phrase` of `width` words that it begins, which is null near the text's end."""
+    return f"""{_WORDS},
+    phrases AS (
+        SELECT *, CASE WHEN count(*) OVER ahead = {width} THEN string_agg(word, ' ') OVER ahead END AS phrase
+        FROM placed
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING))"""
+
+
+def _covered_sql(width: int) -> str:
+    """`covered`: the rows of `marked`, and whether each is `hit` by a window whose first row is `repeated`."""
+    return f"""covered AS (
+        SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS {width - 1} PRECEDING) AS hit
+        FROM marked)"""
+
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the documents that would let a model see its exam: a row for each document and item that it leaks."""
@@ -36,6 +59,24 @@ def suffix_array_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+KEPT_BYTES_SQL = f"""
+WITH contents AS (SELECT doc_id, encode(coalesce(text, '')) AS content FROM documents),
+strings AS (
+    SELECT doc_id, place, content[place : place + 99] AS string
+    FROM (SELECT *, unnest(range(1, octet_length(content) + 1)) AS place FROM contents)),
+marked AS (
+    SELECT *, octet_length(string) = 100 AND row_number() OVER (PARTITION BY string ORDER BY doc_id, place) > 1
+        AS repeated
+    FROM strings),
+{_covered_sql(100)},
+edged AS (SELECT *, lag(hit, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS hit_before FROM covered)
+SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (hit) AS n_removed,
+    count(*) FILTER (hit AND NOT hit_before) AS n_spans,
+    sha256(unhex(coalesce(string_agg(hex(string[1:1]), '' ORDER BY place) FILTER (NOT hit), ''))) AS kept_sha256
+FROM documents LEFT JOIN edged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def token_store_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token ids, and read each back through the index: its position, length and checksum."""
     tokenizer = TokenizerFile.read(BYTE_BPE, tokenizer_dir)
@@ -62,12 +103,58 @@ def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity_classes(read_documents(spark, tables_dir))
 
 
+SIMILARITY_CLASSES_SQL = f"""
+WITH RECURSIVE {_phrases_sql(5)},
+shingles AS (
+    SELECT doc_id, lower(phrase) AS shingle FROM phrases WHERE phrase IS NOT NULL
+    UNION SELECT doc_id, lower(coalesce(array_to_string(words, ' '), '')) FROM worded WHERE len(words) < 5),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))),
+reached AS (SELECT * FROM links UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON r.other = l.doc_id)
+SELECT * FROM (SELECT doc_id, min(other) AS class_id FROM reached GROUP BY 1)
+JOIN (SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY 1) USING (doc_id)
+"""
+
+
 def line_frequency_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure each document, and tell whether it is worth keeping without the lines that its source repeats."""
     verdicts = judge_documents(read_documents(spark, tables_dir))
     return verdicts.withColumn("n_removed_lines", F.size("removed_lines").cast("long")).drop("removed_lines")
 
 
+QUALITY_VERDICTS_SQL = f"""
+WITH {_phrases_sql(5)},
+marked AS (SELECT *, count(phrase) OVER (PARTITION BY doc_id, phrase) > 1 AS repeated FROM phrases),
+{_covered_sql(5)},
+counted AS (
+    SELECT doc_id, count(word) AS n_words, coalesce(sum(length(word)), 0)::BIGINT AS word_chars,
+        coalesce(sum(len(regexp_extract_all(word, '[#*$%&|<>]'))), 0)::BIGINT AS n_symbols,
+        count(*) FILTER (hit) AS n_repeat_words
+    FROM texts LEFT JOIN covered USING (doc_id) GROUP BY 1),
+lines AS (
+    SELECT *, regexp_extract_all(line, '{WORD}') AS words,
+        regexp_replace(lower(array_to_string(words, ' ')), '[0-9]+', '0', 'g') AS normalised
+    FROM (
+        SELECT doc_id, source, count(*) OVER (PARTITION BY source) AS peers, unnest(split(text, chr(10))) AS line
+        FROM texts)
+    WHERE len(words) > 0),
+judged AS (
+    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, normalised) > greatest(5, peers / 100) AS frequent
+    FROM lines),
+by_lines AS (
+    SELECT doc_id, count(line) - count(DISTINCT line) AS n_dup_lines, count(*) FILTER (frequent) AS n_removed_lines,
+        coalesce(sum(len(words)) FILTER (frequent), 0)::BIGINT AS lost
+    FROM texts LEFT JOIN judged USING (doc_id) GROUP BY 1)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
+    NOT base_failed AND n_words - lost >= greatest(10, 0.3 * n_words) AS kept,
+    n_words - lost AS n_words_left, n_removed_lines
+FROM counted JOIN by_lines USING (doc_id)
+"""
+
+
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell what is left of each document once every 50 words that an earlier document has too are removed."""
     kept = remove_repeated_passages(read_documents(spark, tables_dir)).withColumn("words", words("text"))
@@ -79,6 +166,16 @@ def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+KEPT_WORDS_SQL = f"""
+WITH {_phrases_sql(50)},
+marked AS (SELECT *, phrase IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY phrase) AS repeated FROM phrases),
+{_covered_sql(50)}
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (hit) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT hit), '')) AS kept_sha256
+FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
 def balanced_shards(spark: SparkSession, tables_dir: str, n_shards: int = 24) -> DataFrame:
     """Deal the documents into shards of near-equal bytes, with equal texts together as far as they fit.
 

@@ -16,8 +16,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.functions.binding import let
 from stridelake.llm import arrays, stretches
-from stridelake.llm.corpus import let, revised, texts_of
+from stridelake.llm.corpus import revised, texts_of
 from stridelake.llm.tasks import Columns
 from stridelake.llm.workspace import workspace
 from stridelake.sources.scratch import materialize

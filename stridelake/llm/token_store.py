@@ -254,6 +254,5 @@ def write_token_store(
     listed = {shard: (name, start) for (shard, name, *_), start in zip(shards, starts)}
     store = TokenStore(folder, id_type, n_parts, listed, {part: (name, n_keys) for part, name, n_keys in parts})
     manifest = {name: value for name, value in asdict(store).items() if name != "folder"}
-    files.write_bytes(spark, f"{folder}/_{_MANIFEST}", json.dumps(manifest).encode())
-    files.rename(spark, f"{folder}/_{_MANIFEST}", f"{folder}/{_MANIFEST}")
+    files.write_bytes(spark, f"{folder}/{_MANIFEST}", json.dumps(manifest).encode())
     return store

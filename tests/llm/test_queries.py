@@ -1,14 +1,14 @@
-"""The named queries and the pipeline on the sample documents, against brute force, and on empty tables."""
+"""The named queries and the pipeline on the sample documents, against SQL or brute force, and on empty tables."""
 
 from __future__ import annotations
 
-import hashlib
 import inspect
 import os
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,16 +16,16 @@ import corpus_pipeline
 from stridelake.llm import queries
 from stridelake.llm.tokenizer_files import BYTE_BPE, PIECE_BPE
 from stridelake.sources.scratch import materialize
-from tests.comparing import tuples
-from tests.llm.corpora import by_id, documents, numbered, split
+from tests.comparing import assert_matches_sql, tuples
+from tests.llm.corpora import by_id, documents, numbered
 from tests.llm.test_line_quality import base_counts
 from tests.llm.test_lsh_forest import classes
 from tests.llm.test_pitman_yor import assert_counts_and_base_scores
-from tests.llm.test_repeats import covered, spans, unmarked
+from tests.llm.test_repeats import covered
 from tests.llm.test_sharding import assert_sound
 from tests.llm.test_tokens import library_encoder
 
-QUERIES = [query for query in vars(queries).values() if inspect.getmodule(query) is queries]
+QUERIES = [query for name, query in vars(queries).items() if inspect.getmodule(query) is queries and name[0] != "_"]
 
 
 @pytest.fixture(scope="module")
@@ -55,22 +55,20 @@ def test_benchmark_leaks(spark, tables_dir, texts):
     assert expected and {row[:2] for row in tuples(queries.benchmark_leaks(spark, tables_dir))} == expected
 
 
-def test_suffix_array_dedup(spark, tables_dir, texts):
-    contents = {key: text.encode() for key, text in texts.items()}
-    expected = []
-    for key, marks in covered(contents, 100, within_document=True).items():
-        kept = hashlib.sha256(bytes(unmarked(contents[key], marks))).hexdigest()
-        expected.append((key, len(marks), sum(marks), len(spans(marks)), kept))
-    assert sorted(tuples(queries.suffix_array_dedup(spark, tables_dir))) == expected
+STATEMENTS = {
+    queries.suffix_array_dedup: queries.KEPT_BYTES_SQL,
+    queries.substring_dedup: queries.KEPT_WORDS_SQL,
+    queries.jaccard_join: queries.SIMILARITY_CLASSES_SQL,
+    queries.line_frequency_quality: queries.QUALITY_VERDICTS_SQL,
+}
 
 
-def test_substring_dedup(spark, tables_dir, texts):
-    words = {key: tuple(split(text)) for key, text in texts.items()}
-    expected = [
-        (key, len(marks), sum(marks), hashlib.sha256(" ".join(unmarked(words[key], marks)).encode()).hexdigest())
-        for key, marks in covered(words, 50, within_document=False).items()
-    ]
-    assert sorted(tuples(queries.substring_dedup(spark, tables_dir))) == expected
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_sql(spark, texts, tmp_path, query):
+    ids, with_odd_texts = zip(*numbered(list(texts.values())).items())
+    sources = [f"host {key % 2}" if key % 7 else None for key in ids]
+    pq.write_table(pa.table({"doc_id": ids, "text": with_odd_texts, "source": sources}), tmp_path / "documents.parquet")
+    assert_matches_sql(query(spark, str(tmp_path)), STATEMENTS[query], str(tmp_path))
 
 
 def test_token_store_round_trip(spark, tables_dir, texts):
@@ -89,15 +87,6 @@ def test_token_counts(spark, tables_dir, texts):
     assert found == [(*row, row[2] > 4096) for row in counts]
 
 
-def test_jaccard_join(spark, tables_dir, texts):
-    assert sorted(tuples(queries.jaccard_join(spark, tables_dir))) == classes(texts)
-
-
-def test_line_frequency_quality(spark, tables_dir, texts):
-    found = by_id(queries.line_frequency_quality(spark, tables_dir))
-    assert all(base_counts(text).items() <= found[key].items() for key, text in texts.items())
-
-
 def test_balanced_shards(spark, tables_dir, texts):
     found = by_id(queries.balanced_shards(spark, tables_dir))
     assert_sound(found, texts, 24)
