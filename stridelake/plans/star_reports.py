@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stridelake.functions.dates import date_from_key
 from stridelake.operators import star
-from stridelake.operators.cleaning import dated_stored_rows, stored_days
+from stridelake.operators.cleaning import stored_days
 from stridelake.schemas import MEASURES, SLEEP_MEASURES
 
 _BY_WEEKDAY = """
@@ -31,10 +33,12 @@ def conformed_star(users: DataFrame, activity: DataFrame, sleep: DataFrame) -> d
 
     The calendar has only the dates that occur, so a placeholder key such as 99991231 adds one row and not millions.
     """
-    dates = [dated_stored_rows(fact).select("activity_date") for fact in (activity, sleep)]
+    keys = activity.select("date_key").union(sleep.select("date_key")).distinct()
+    # Unlike a filter, a generator is not pushed into the scans, so each key is parsed once and not once per row.
+    dates = keys.select(F.explode(F.array_compact(F.array(date_from_key(F.col("date_key"))))).alias("activity_date"))
     return {
         star.DIM_USER.name: star.distinct_users(users),
-        star.DIM_DATE.name: star.calendar_rows(dates[0].unionByName(dates[1]).distinct()),
+        star.DIM_DATE.name: star.calendar_rows(dates),
         star.FACT_ACTIVITY.name: stored_days(activity, MEASURES, star.FACT_KEY),
         star.FACT_SLEEP.name: stored_days(sleep, SLEEP_MEASURES, star.FACT_KEY),
     }

@@ -17,11 +17,15 @@ from pyspark.sql.types import StructType
 
 from stridelake.errors import StrideLakeError
 from stridelake.sources import files
+from stridelake.sources.scratch import cached
 from stridelake.sources.staged_writes import create_folder
 from stridelake.sources.tables import read_if_written, small_table, stream_options
 
 _BATCH, _DAY, _PART = "batch_id", "day", "part"
 
+# A date gets a folder of its own with so many rows, or with such a share of its batch.
+_ROWS_WORTH_A_FOLDER, _SHARE_WORTH_A_FOLDER = 10_000, 0.005
+
 
 def publish_folder(rows: DataFrame, parent: str, name: str, partition_by: str | None = None) -> None:
     """Write the rows as Parquet and make them appear at once as the new folder `parent/name`."""
@@ -40,9 +44,10 @@ def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_by_date(spark: SparkSession, path: str, schema: str, date_column: str) -> DataFrame:
-    """`read_folder` for batches that were appended by date. A filter on that date skips the files of all others."""
+    """`read_folder` for batches that were appended by date. A filter on that date skips other dates' folders."""
     rows = read_if_written(spark, path, f"{schema}, {_BATCH} bigint, {_DAY} date")
-    return rows.withColumn(date_column, F.col(_DAY)).drop(_BATCH, _DAY)
+    in_own_folders = rows.where(F.isnotnull(_DAY)).withColumn(date_column, F.col(_DAY))
+    return in_own_folders.unionByName(rows.where(F.isnull(_DAY))).drop(_BATCH, _DAY)
 
 
 def tail_folder(spark: SparkSession, path: str, schema: str | StructType, bounded: bool = False) -> DataFrame:
@@ -60,8 +65,20 @@ def _batch_ids(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{_BATCH}="))
 
 
+def _publish_by_date(rows: DataFrame, parent: str, name: str, date: Column) -> None:
+    """Give each well-filled date a folder. Stragglers share one, or they would make hundreds of tiny files per batch.
+
+    The date stays in the files too, since a stream that begins on an empty folder cannot discover partitions.
+    """
+    with cached(rows):
+        counts = dict(rows.groupBy(F.unix_date(date)).count().collect())
+        enough = min(_ROWS_WORTH_A_FOLDER, _SHARE_WORTH_A_FOLDER * sum(counts.values()))
+        well_filled = F.unix_date(date).isin([day for day, count in counts.items() if count >= enough])
+        publish_folder(rows.withColumn(_DAY, F.when(well_filled, date)), parent, name, _DAY)
+
+
 def append_batch(batch: DataFrame, batch_id: int, path: str, by_date: str | None = None) -> None:
-    """Add a micro-batch to a folder, unless it is there already; with a subfolder for each value of `by_date`."""
+    """Add a micro-batch to a folder, unless it is there already; in subfolders by the column `by_date`, if given."""
     spark, name = batch.sparkSession, f"{_BATCH}={batch_id}"
     replayed = files.exists(spark, f"{path}/{name}")
     # Only the latest batch can be replayed, and a new checkpoint counts from 0. Other batches skip the listing.
@@ -70,8 +87,7 @@ def append_batch(batch: DataFrame, batch_id: int, path: str, by_date: str | None
     if replayed:
         discard(batch)
     elif by_date:
-        # The date stays in the files too, since a stream that begins on an empty folder cannot discover partitions.
-        publish_folder(batch.withColumn(_DAY, F.col(by_date)), path, name, _DAY)
+        _publish_by_date(batch, path, name, F.col(by_date))
     else:
         publish_folder(batch, path, name)
 

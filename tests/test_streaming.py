@@ -180,13 +180,15 @@ def test_a_backlog_comes_in_bounded_batches_without_changing_silver(spark, lake,
     assert_matches_sql(kpi_of_each_row(lake.read_silver(spark)), statements.TOPIC_GOLD_SQL, tables_dir)
 
 
-def test_a_date_filter_on_silver_opens_no_other_dates_files(spark, lake, bronze):
-    bronze.add(report("a", "3/5/2024", 1), report("a", "3/6/2024", 2))
+def test_a_date_filter_on_silver_finds_stragglers_and_opens_no_other_date(spark, lake, bronze):
+    on_the_sixth = [report(f"u{number}", "3/6/2024", 3) for number in range(300)]
+    bronze.add(report("a", "3/5/2023", 1), report("a", "3/5/2024", 2), report("b", "3/5/2024", 2), *on_the_sixth)
     start_silver(bronze.stream(), lake.layer("silver")).awaitTermination()
+    assert not list(Path(lake.layer("silver").path).glob("*/day=2023-03-05"))
     (other_date,) = Path(lake.layer("silver").path).glob("*/day=2024-03-06/*.parquet")
-    # Made unreadable, so that opening it would fail the query.
+    # Made unreadable for the test, so that opening it would fail the query.
     other_date.write_text("not Parquet")
-    assert_rows(lake.read_silver(spark).where("activity_date < '2024-03-06'").select("total_steps"), [(1,)])
+    assert_rows(lake.read_silver(spark).where("activity_date < '2024-03-06'").select("total_steps"), [(1,), (2,), (2,)])
 
 
 def test_a_failed_layer_is_named_and_all_layers_stop(spark, tmp_path, topic):
