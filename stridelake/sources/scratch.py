@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import functools
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,11 +20,16 @@ _SETTING = "spark.checkpoint.dir"
 
 @functools.cache
 def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="stridelake-")
+    folder = tempfile.mkdtemp(prefix="stridelake-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The library's part of the shared folder. Only a session on a single machine may leave the setting out."""
+    """The library's part of the shared folder.
+
+    Only a session on a single machine may leave the setting out. It gets a new folder that goes when the process ends.
+    """
     shared = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return f"{shared.rstrip('/')}/stridelake"
