@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm import arrays
 from stridelake.llm.corpus import texts_of
 from stridelake.llm.tasks import Columns, map_groups, map_texts
 from stridelake.llm.tokenizer_files import TokenizerFile

@@ -69,6 +69,6 @@ def draw_tables(customers: np.ndarray, rates: np.ndarray, discount: float, rando
     return tables
 
 
-def draw_openness(tables: np.ndarray | int, discount: float, concentration: float, random: Generator) -> np.ndarray:
+def draw_openness(tables: np.ndarray | float, discount: float, concentration: float, random: Generator) -> np.ndarray:
     """A restaurant's part of the rate, given the tables that it has in all."""
     return discount * random.gamma(concentration / discount + tables)
