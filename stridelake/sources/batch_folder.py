@@ -29,7 +29,12 @@ _ROWS_WORTH_A_FOLDER, _SHARE_WORTH_A_FOLDER = 10_000, 0.005
 
 def publish_folder(rows: DataFrame, parent: str, name: str, partition_by: str | None = None) -> None:
     """Write the rows as Parquet and make them appear at once as the new folder `parent/name`."""
-    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+    writer = rows.write
+    if partition_by:
+        # Ranges give a small partition one file and split a large one. A rebalance would too, but it needs adaptive
+        # execution, which stateful streams turn off.
+        scattered = F.xxhash64(*rows.columns, F.spark_partition_id())
+        writer = rows.repartitionByRange(partition_by, scattered).write.partitionBy(partition_by)
     create_folder(rows.sparkSession, writer.format("parquet"), f"{parent}/{name}")
 
 

@@ -135,10 +135,12 @@ def start_bounded_silver(bronze: DataFrame, layer: Layer, late_dir: str, cutoff:
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            timely, marked = batch.where(F.isnull("reason")), batch.where(F.isnotnull("is_new"))
-            _append_silver(timely, batch_id, layer.path)
-            forgotten = timely.join(marked, list(USER_DAY), "left_anti").withColumn("reason", F.lit("forgotten"))
-            aside = batch.where(F.isnotnull("reason")).unionByName(forgotten).select(*USER_DAY, "row.*", "reason")
+            _append_silver(batch.where(F.isnull("reason")), batch_id, layer.path)
+            # The watermark holds back the marks of whole dates, so the few dates that have any tell the rest.
+            day = F.unix_date("activity_date")
+            open_days = [number for (number,) in batch.dropna(subset="is_new").select(day).distinct().collect()]
+            reason = F.coalesce("reason", F.when(~day.isin(open_days), "forgotten")).alias("reason")
+            aside = batch.select(*USER_DAY, "row.*", reason).dropna(subset="reason")
             stamped = aside.withColumn("processing_timestamp", F.current_timestamp())
             append_batch(stamped.select(*_SILVER_COLUMNS, "reason"), batch_id, late_dir)
 

@@ -184,10 +184,14 @@ def test_a_date_filter_on_silver_finds_stragglers_and_opens_no_other_date(spark,
     on_the_sixth = [report(f"u{number}", "3/6/2024", 3) for number in range(300)]
     bronze.add(report("a", "3/5/2023", 1), report("a", "3/5/2024", 2), report("b", "3/5/2024", 2), *on_the_sixth)
     start_silver(bronze.stream(), lake.layer("silver")).awaitTermination()
-    assert not list(Path(lake.layer("silver").path).glob("*/day=2023-03-05"))
-    (other_date,) = Path(lake.layer("silver").path).glob("*/day=2024-03-06/*.parquet")
-    # Made unreadable for the test, so that opening it would fail the query.
-    other_date.write_text("not Parquet")
+    straggler, small, large = (
+        list(Path(lake.layer("silver").path).glob(f"*/day={day}/*.parquet"))
+        for day in ("2023-03-05", "2024-03-05", "2024-03-06")
+    )
+    assert (len(straggler), len(small)) == (0, 1) and len(large) > 1
+    for file in large:
+        # Made unreadable for the test, so that opening it would fail the query.
+        file.write_text("not Parquet")
     assert_rows(lake.read_silver(spark).where("activity_date < '2024-03-06'").select("total_steps"), [(1,), (2,), (2,)])
 
 
