@@ -13,11 +13,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.sources.scratch import materialize
 from stridelake.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# An entry is a few numbers, so this many take well under 100 MB.
+BROADCAST_ENTRIES = 1_000_000
+
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table `documents`: `doc_id`, `text`, `lang`, `source` and `n_chars`."""
@@ -59,27 +61,34 @@ def digest(content: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
+def to_join_with_texts(verdicts: DataFrame, listed: str | None = None) -> DataFrame:
+    """A written table of narrow rows, to be broadcast if that is safe, which spares the texts a shuffle.
+
+    Its rows and the entries of its array column `listed` are counted. Beyond `BROADCAST_ENTRIES`, the join shuffles.
+    """
+    entries = F.size(listed) + 1 if listed else F.lit(1)
+    return F.broadcast(verdicts) if (verdicts.agg(F.sum(entries)).first()[0] or 0) <= BROADCAST_ENTRIES else verdicts
+
+
 def revised(docs: DataFrame, verdicts: DataFrame, new_text: Callable[[Column, Column], Column]) -> DataFrame:
-    """The documents that have a row in `verdicts`, each with the text `new_text(text, verdict row)`.
+    """The documents, where one with a row in `verdicts` gets the text `new_text(text, row)`, or goes if that is empty.
 
-    All columns keep their place, a null text stays null, and `n_chars`, if there is one, follows a changed text.
+    All columns keep their place, and `n_chars`, if there is one, follows a changed text.
     """
     rows = identified(docs).select("doc_id", F.struct("*").alias("row"))
-    joined = rows.join(verdicts.select("doc_id", F.struct("*").alias("verdict")), "doc_id")
-    row, text = F.col("row"), F.col("text")
-    rewritten = new_text(readable(row["text"]), F.col("verdict"))
-    edited = joined.select(row, F.when(row["text"].isNotNull(), rewritten).alias("text"))
+    joined = rows.join(verdicts.select("doc_id", F.struct("*").alias("verdict")), "doc_id", "left")
+    row, verdict, text = F.col("row"), F.col("verdict"), F.col("text")
+    if_anything_is_left = F.array_remove(F.array(new_text(readable(row["text"]), verdict)), "")
+    outcome = F.when(verdict.isNull(), F.array(row["text"])).otherwise(if_anything_is_left)
     changes = {"text": text}
     if "n_chars" in docs.columns:
         length = F.length(text).cast(docs.schema["n_chars"].dataType)
         changes["n_chars"] = F.when(text != row["text"], length).otherwise(row["n_chars"])
+    edited = joined.select(row, F.explode(outcome).alias("text"))
     return edited.select(*[changes.get(name, row[name]).alias(name) for name in docs.columns])
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not in `unwanted`, with all their columns in place.
-
-    The ids are written first, so that the planner sees their size and shuffles no text if they are few.
-    """
-    rows, ids = identified(docs), materialize(unwanted.select("doc_id").distinct())
+    """The documents whose `doc_id` is not in the written table `unwanted`, with all their columns in place."""
+    rows, ids = identified(docs), to_join_with_texts(unwanted.select("doc_id"))
     return rows.join(ids, rows["doc_id"] == ids["doc_id"], "anti")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.binding import let
-from stridelake.llm.corpus import revised, texts_of, words
+from stridelake.llm.corpus import revised, texts_of, to_join_with_texts, words
 from stridelake.llm.workspace import workspace
 from stridelake.sources.scratch import materialize
 
@@ -145,10 +145,11 @@ def _without_lines(text: Column, verdict: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), verdict["removed_lines"])
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    return F.when(F.size(verdict["removed_lines"]) > 0, let(F.split(text, "\n"), remaining)).otherwise(text)
+    return F.when(verdict["kept"], let(F.split(text, "\n"), remaining)).otherwise("")
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that `judge_documents` keeps, without their frequent lines and with all their other columns."""
-    kept = judge_documents(docs, host, rules).where("kept").select("doc_id", "removed_lines")
-    return revised(docs, kept, _without_lines)
+    verdicts = judge_documents(docs, host, rules).select("doc_id", "kept", "removed_lines")
+    affected = verdicts.where(~F.col("kept") | (F.size("removed_lines") > 0))
+    return revised(docs, to_join_with_texts(affected, "removed_lines"), _without_lines)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm import arrays
+from stridelake.llm.corpus import to_join_with_texts
 from stridelake.llm.tasks import Columns, map_texts
 from stridelake.llm.workspace import Workspace
 
@@ -209,8 +210,8 @@ def merged_spans(spans: DataFrame) -> DataFrame:
 
 
 def with_spans(docs: DataFrame, merged: DataFrame) -> DataFrame:
-    """Add the `spans` and `n_removed` of `merged_spans`; a document without a row there has none."""
-    joined = docs.join(merged, "doc_id", "left")
+    """Add the `spans` and `n_removed` of written `merged_spans`; a document without a row there has none."""
+    joined = docs.join(to_join_with_texts(merged, "spans"), "doc_id", "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array())).fillna({"n_removed": 0})
 
 

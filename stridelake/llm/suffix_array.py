@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.binding import let
 from stridelake.llm import arrays, stretches
-from stridelake.llm.corpus import revised, texts_of
+from stridelake.llm.corpus import revised, texts_of, to_join_with_texts
 from stridelake.llm.tasks import Columns
 from stridelake.llm.workspace import workspace
 from stridelake.sources.scratch import materialize
@@ -164,12 +164,9 @@ def drop_repeated_text(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     A character that is only partly covered stays, so texts remain valid UTF-8. A document that loses all of its text
     goes; one that came null or empty stays so.
     """
-    texts = texts_of(docs)
-    sizes = texts.select("doc_id", F.octet_length("text").alias("n_bytes"))
-    verdicts = stretches.with_spans(sizes, _repeated_spans(texts, min_bytes, stretches.BUCKET_LIMIT))
-    left = verdicts.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes")))
+    merged = _repeated_spans(texts_of(docs), min_bytes, stretches.BUCKET_LIMIT)
 
     def shortened(text: Column, verdict: Column) -> Column:
         return let(text.cast("binary"), lambda content: _without_characters(content, verdict["spans"]))
 
-    return revised(docs, left, shortened)
+    return revised(docs, to_join_with_texts(merged, "spans"), shortened)

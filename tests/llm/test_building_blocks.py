@@ -6,11 +6,12 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stridelake.llm import arrays
+from stridelake.llm import arrays, corpus
 from stridelake.llm.components import smallest_connected
 from stridelake.llm.corpus import texts_of
 from stridelake.llm.tasks import bounded_tables
@@ -19,7 +20,8 @@ from stridelake.sources import files
 from stridelake.sources.scratch import scratch_root
 from stridelake.sources.tables import small_table
 from tests.comparing import tuples
-from tests.llm.corpora import documents, numbered, split
+from tests.llm.corpora import by_id, documents, numbered, split
+from tests.test_scaling import plan_of
 
 
 def test_rows_become_one_readable_text_per_id(spark):
@@ -30,6 +32,18 @@ def test_rows_become_one_readable_text_per_id(spark):
     assert tuples(texts_of(broken)) == [(0, "a\ufffdb")]
 
 
+@pytest.mark.parametrize("limit", [5, 4])
+def test_verdicts_apply_alike_whether_or_not_they_are_few_enough_to_broadcast(spark, configure, monkeypatch, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(corpus, "BROADCAST_ENTRIES", limit)
+    verdicts = small_table(spark, [(1, [1, 2, 3]), (2, [])], "doc_id long, letters array<int>")
+    docs = documents(spark, {1: "shortened", 2: "emptied", 3: "untouched", 4: None, 5: ""})
+    checked = corpus.to_join_with_texts(verdicts, "letters")
+    result = corpus.revised(docs, checked, lambda text, verdict: F.left(text, F.size(verdict["letters"])))
+    assert {key: row["text"] for key, row in by_id(result).items()} == {1: "sho", 3: "untouched", 4: None, 5: ""}
+    assert ("BroadcastHashJoin" in plan_of(result)) == (limit == 5)
+
+
 def test_workspace_leaves_nothing_behind(spark):
     before = files.child_names(spark, scratch_root(spark))
     with workspace(spark) as work:
