@@ -1,61 +1,76 @@
-"""Shuffling narrow tables in compressed slices.
+"""Shuffling narrow numeric tables in slices.
 
 A row for each token would cost Spark more than the work on it. So a task cuts its table into one slice per receiving
-group, and each slice travels as one row, the way blocked matrix factorisation moves its factors.
+group, and each slice travels as one row, a parcel, the way blocked matrix factorisation moves its factors.
+
+The more groups there are, the smaller parcels get. Small ones are therefore cut and joined without any step of their
+own, and at worst cost what plain rows would. Only large ones are compressed one by one.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
-from typing import NamedTuple
+import functools
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm import arrays
 from stridelake.llm.tasks import Columns, map_groups
 
-PARCELS = "receiver long, sender long, content binary, kind string"
+PARCELS = "receiver long, sender long, n_rows long, layout string, content binary, kind string"
+
+_COMPRESSED_FROM = 1024
+
 
-_COMPRESSED = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+def _narrowed(column: np.ndarray) -> np.ndarray:
+    natural = column.dtype.kind in "iu" and column.min(initial=0) >= 0
+    return column.astype(np.min_scalar_type(column.max(initial=0))) if natural else column
 
 
-class Parcel(NamedTuple):
-    """A slice of a table of some `kind`, on its way from one group to another."""
+def _recoded(contents: pa.Array, n_rows: np.ndarray, width: int, recode: Callable[[pa.Buffer, int], bytes]) -> pa.Array:
+    large = n_rows * width >= _COMPRESSED_FROM
+    recoded = [recode(contents[index].as_buffer(), int(n_rows[index])) for index in np.flatnonzero(large)]
+    return pc.replace_with_mask(contents, pa.array(large), pa.array(recoded, contents.type)) if recoded else contents
 
-    receiver: int
-    sender: int
-    content: bytes
-    kind: str
 
+def _compress(records: pa.Buffer, n_rows: int) -> bytes:
+    """The first bytes of all records, then their second ones and so on, compress far better than the records do."""
+    return pa.compress(np.frombuffer(records, np.uint8).reshape(n_rows, -1).T.tobytes(), "zstd", asbytes=True)
 
-def _narrowed(column: np.ndarray | pa.Array) -> np.ndarray | pa.Array:
-    whole = isinstance(column, np.ndarray) and column.dtype.kind in "iu"
-    return column.astype(np.min_scalar_type(column.max(initial=0))) if whole else column
 
+def _decompress(width: int, content: pa.Buffer, n_rows: int) -> bytes:
+    return np.frombuffer(pa.decompress(content, n_rows * width, "zstd"), np.uint8).reshape(width, n_rows).T.tobytes()
 
-def parcel(kind: str, sender: int, receiver: int, **columns: np.ndarray | pa.Array) -> Parcel:
-    """Wrap columns of equal length. NumPy integers must not be negative, and are stored as narrowly as they fit."""
-    table, sink = pa.table({name: _narrowed(column) for name, column in columns.items()}), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=_COMPRESSED) as writer:
-        writer.write_table(table)
-    return Parcel(int(receiver), int(sender), sink.getvalue().to_pybytes(), kind)
 
+def sliced(kind: str, sender: int, receivers: np.ndarray, n_rows: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """Cut columns of equal length into consecutive slices of `n_rows`, one for each receiver."""
+    records = np.rec.fromarrays([_narrowed(column) for column in columns.values()], names=list(columns))
+    contents = arrays.binary_array(records.view(np.uint8), arrays.offsets_of(n_rows) * records.itemsize)
+    return pa.table(
+        {
+            "receiver": receivers.astype(np.int64),
+            "sender": np.full(len(n_rows), sender),
+            "n_rows": n_rows,
+            "layout": pa.repeat(" ".join(map(":".join, records.dtype.descr)), len(n_rows)),
+            "content": _recoded(contents, n_rows, records.itemsize, _compress),
+            "kind": pa.repeat(kind, len(n_rows)),
+        }
+    )
 
-def scatter(kind: str, sender: int, receivers: np.ndarray, **columns: np.ndarray | pa.Array) -> Iterator[Parcel]:
-    """Cut rows that are sorted by their receivers into one parcel for each."""
-    for first, count in zip(*arrays.runs(arrays.changes(receivers))):
-        piece = {name: rows[first : first + count] for name, rows in columns.items()}
-        yield parcel(kind, sender, receivers[first], **piece)
 
+def parcel(kind: str, sender: int, receiver: int, **columns: np.ndarray) -> pa.Table:
+    """All rows in one parcel."""
+    return sliced(kind, sender, np.array([receiver]), np.array([len(next(iter(columns.values())))]), **columns)
 
-def unwrap(content: bytes) -> pa.Table:
-    """The table in a parcel."""
-    return pa.ipc.open_stream(content, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+def scatter(kind: str, sender: int, receivers: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """`sliced` for rows that each name their receiver, and are sorted by it."""
+    first, n_rows = arrays.runs(arrays.changes(receivers))
+    return sliced(kind, sender, receivers[first], n_rows, **columns)
 
 
 class Inbox:
@@ -63,46 +78,74 @@ class Inbox:
 
     def __init__(self, rows: pa.Table):
         self.number: int = rows["receiver"][0].as_py()
-        self._by_kind: dict[str, list[tuple[int, pa.Table]]] = defaultdict(list)
-        for row in rows.sort_by("sender").to_pylist():
-            self._by_kind[row["kind"]].append((row["sender"], unwrap(row["content"])))
-
-    def strings(self, kind: str, name: str) -> pa.Array:
-        """A text column of all parcels of a kind."""
-        return pa.concat_arrays([arrays.single(table[name]) for _, table in self._by_kind[kind]])
-
-    def numbers(self, kind: str, name: str, dtype: type = np.int64) -> np.ndarray:
-        """A numeric column of all parcels of a kind."""
-        columns = [table[name].to_numpy() for _, table in self._by_kind[kind]]
-        return np.concatenate([np.zeros(0, dtype), *columns], dtype=dtype, casting="unsafe")
-
-    def reply(self, asked: str, kind: str, **columns: np.ndarray) -> Iterator[Parcel]:
+        self._rows = rows.sort_by("sender")
+        self._opened: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+
+    def _of_kind(self, kind: str) -> pa.Table:
+        return self._rows.filter(pc.equal(self._rows["kind"], kind))
+
+    def _open(self, kind: str) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+        """For each layout among the parcels of a kind: which of all their rows have it, and those rows."""
+        received = self._of_kind(kind)
+        codes, layouts = arrays.factorize(received["layout"])
+        n_rows = received["n_rows"].to_numpy()
+        for code, layout in enumerate(layouts.to_pylist()):
+            record, chosen = np.dtype([tuple(field.split(":")) for field in layout.split()]), codes == code
+            contents, width = arrays.single(received["content"].filter(chosen)), record.itemsize
+            plain = _recoded(contents, n_rows[chosen], width, functools.partial(_decompress, width))
+            yield np.repeat(chosen, n_rows), arrays.flat_bytes(plain)[0].view(record)
+
+    def column(self, kind: str, name: str, dtype: type = np.int64) -> np.ndarray:
+        """A column of all parcels of a kind."""
+        if kind not in self._opened:
+            self._opened[kind] = list(self._open(kind))
+        values = np.zeros(sum(len(records) for _, records in self._opened[kind]), dtype)
+        for places, records in self._opened[kind]:
+            values[places] = records[name]
+        return values
+
+    def reply(self, asked: str, kind: str, **columns: np.ndarray) -> pa.Table:
         """Send back one row for each row of the parcels of the kind `asked`, in the same order."""
-        senders = [np.full(len(table), sender) for sender, table in self._by_kind[asked]]
-        return scatter(kind, self.number, np.concatenate([np.zeros(0, np.int64), *senders]), **columns)
+        received = self._of_kind(asked)
+        return sliced(kind, self.number, received["sender"].to_numpy(), received["n_rows"].to_numpy(), **columns)
 
 
-def as_columns(parcels: Iterable[Parcel]) -> Columns:
+def as_columns(sent: Iterable[pa.Table]) -> Columns:
     """Parcels as the rows of `PARCELS`."""
-    rows = list(parcels)
-    return {name: [getattr(row, name) for row in rows] for name in Parcel._fields}
+    rows = pa.concat_tables(sent)
+    return dict(zip(rows.column_names, rows.columns))
 
 
-def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
+def of_kind(sent: DataFrame, *kinds: str) -> DataFrame:
     """The parcels of these kinds."""
-    return parcels.where(F.col("kind").isin(*kinds))
+    return sent.where(F.col("kind").isin(*kinds))
 
 
-def returned(parcels: DataFrame) -> DataFrame:
+def returned(sent: DataFrame) -> DataFrame:
     """The same parcels, addressed to their senders."""
-    return parcels.select(F.col("sender").alias("receiver"), F.col("receiver").alias("sender"), "content", "kind")
+    return sent.withColumns({"receiver": F.col("sender"), "sender": F.col("receiver")})
 
 
 def deliver(sources: Iterable[DataFrame], handle: Callable[[Inbox], Columns], ddl: str) -> DataFrame:
     """The rows that `handle` makes of each receiver's parcels."""
-    return map_groups(reduce(DataFrame.unionByName, sources), ["receiver"], lambda rows: handle(Inbox(rows)), ddl)
+    sent = functools.reduce(DataFrame.unionByName, sources)
+    return map_groups(sent, ["receiver"], lambda rows: handle(Inbox(rows)), ddl)
 
 
-def relay(sources: Iterable[DataFrame], handle: Callable[[Inbox], Iterable[Parcel]]) -> DataFrame:
+def relay(sources: Iterable[DataFrame], handle: Callable[[Inbox], Iterable[pa.Table]]) -> DataFrame:
     """The parcels that `handle` makes of each receiver's parcels."""
     return deliver(sources, lambda inbox: as_columns(handle(inbox)), PARCELS)
+
+
+def subtotals(sender: int, *amounts: float) -> pa.Table:
+    """A group's share of a few totals. The amounts travel as text, so that Spark itself can add them."""
+    sent = scatter("totals", sender, np.arange(len(amounts)), amount=np.zeros(len(amounts)))
+    as_text = pa.array([f"{amount:.6f}" for amount in amounts], pa.large_binary())
+    return sent.set_column(sent.schema.get_field_index("content"), "content", as_text)
+
+
+def totals(sent: DataFrame, count: int) -> list[float]:
+    """The sums of the first `count` of all groups' `subtotals`. As decimals, they come out the same in any order."""
+    amount = F.col("content").cast("string").cast("decimal(28, 6)")
+    sums = [F.sum(F.when(F.col("receiver") == index, amount)) for index in range(count)]
+    return list(map(float, of_kind(sent, "totals").agg(*sums).first()))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from stridelake.llm import arrays, parcels
 from stridelake.llm.corpus import texts_of
-from stridelake.llm.parcels import PARCELS, Inbox, Parcel, of_kind, parcel, relay, returned, scatter
+from stridelake.llm.parcels import PARCELS, Inbox, of_kind, parcel, relay, returned, scatter
 from stridelake.llm.seating import draw_openness, draw_tables
 from stridelake.llm.tasks import Columns, bounded_tables, map_partitions
 from stridelake.llm.workspace import Workspace, workspace
@@ -89,8 +89,8 @@ class _Model(NamedTuple):
 class _Parent(NamedTuple):
     """The parent restaurant's totals after a sweep."""
 
-    customers: int
-    tables: int
+    customers: float
+    tables: float
     weight: float
 
 
@@ -102,41 +102,37 @@ def _cut_blocks(layout: _Layout, block_bytes: int, batches: Iterator[pa.RecordBa
         # The empty string, which is no word, ends a text. It is also the context of a text's first token.
         codes = np.insert(codes, np.cumsum(n_words), len(distinct))
         distinct = pa.concat_arrays([distinct, pa.array([""], distinct.type)])
-        counts = np.bincount(codes[np.repeat(texts["train"].to_numpy(), n_words + 1)], minlength=len(distinct))
+        train = texts["train"].to_numpy()
+        counts = np.bincount(codes[np.repeat(train, n_words + 1)], minlength=len(distinct))
         shards = arrays.hash_strings(distinct) % layout.word_shards
         order = np.lexsort([-counts, shards])
-        yield parcels.as_columns(
-            [
-                parcel("documents", block, block, doc_id=texts["doc_id"], train=texts["train"], n_tokens=n_words + 1),
-                parcel("tokens", block, block, word=np.argsort(order).astype(np.int32)[codes]),
-                *scatter("words", block, shards[order], word=distinct.take(order), count=counts[order]),
-            ]
-        )
+        letters, offsets = arrays.flat_bytes(distinct.take(order))
+        shards = shards[order]
+        first = np.flatnonzero(arrays.changes(shards))
+        n_letters = np.diff(offsets[first], append=len(letters))
+        sent = [
+            parcel("documents", block, block, doc_id=texts["doc_id"].to_numpy(), train=train, n_tokens=n_words + 1),
+            parcel("tokens", block, block, word=np.argsort(order).astype(np.int32)[codes]),
+            scatter("words", block, shards, length=np.diff(offsets), count=counts[order]),
+            parcels.sliced("letters", block, shards[first], n_letters, letter=letters),
+        ]
+        yield parcels.as_columns(sent)
 
 
 def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(groups, values, size).astype(np.int64)
 
 
-def _totals_parcel(sender: int, *totals: float) -> Parcel:
-    return parcel("totals", sender, 0, total=np.array(totals, float))
-
-
-def _totals(written: DataFrame) -> list[float]:
-    """The sums of the few numbers that each group has reported."""
-    reports = [parcels.unwrap(row.content)["total"].to_pylist() for row in of_kind(written, "totals").collect()]
-    return list(map(math.fsum, zip(*reports)))
-
-
-def _number_words(layout: _Layout, inbox: Inbox) -> Iterator[Parcel]:
+def _number_words(layout: _Layout, inbox: Inbox) -> Iterator[pa.Table]:
     """Count a shard's words, and give each an id that tells its shard and its place there."""
-    codes, distinct = arrays.factorize(inbox.strings("words", "word"))
-    counts = _sums(codes, inbox.numbers("words", "count"), len(distinct))
+    letters, lengths = inbox.column("letters", "letter", np.uint8), inbox.column("words", "length")
+    codes, distinct = arrays.factorize(arrays.binary_array(letters, arrays.offsets_of(lengths)))
+    counts = _sums(codes, inbox.column("words", "count"), len(distinct))
     ranked = pa.table({"count": counts, "word": distinct})
     order = pc.sort_indices(ranked, [("count", "descending"), ("word", "ascending")]).to_numpy()
     yield parcel("vocabulary", inbox.number, inbox.number, count=counts[order])
-    yield from inbox.reply("words", "ids", id=np.argsort(order)[codes] * layout.word_shards + inbox.number)
-    yield _totals_parcel(inbox.number, counts.sum(), (counts > 0).sum(), (counts == 1).sum(), (counts == 2).sum())
+    yield inbox.reply("words", "ids", id=np.argsort(order)[codes] * layout.word_shards + inbox.number)
+    yield parcels.subtotals(inbox.number, counts.sum(), (counts > 0).sum(), (counts == 1).sum(), (counts == 2).sum())
 
 
 def _distinct_pairs(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,14 +151,14 @@ class _Block:
     """A block's documents, and its distinct pairs in the order of the shards that hold them."""
 
     def __init__(self, layout: _Layout, inbox: Inbox):
-        self.lengths = inbox.numbers("documents", "n_tokens")
-        self.train = inbox.numbers("documents", "train", bool)
-        self.tokens = inbox.numbers("tokens", "word", np.int32)
-        self.ids = inbox.numbers("ids", "id")
+        self.lengths = inbox.column("documents", "n_tokens")
+        self.train = inbox.column("documents", "train", bool)
+        self.tokens = inbox.column("tokens", "word", np.int32)
+        self.ids = inbox.column("ids", "id")
         previous = np.roll(self.tokens, 1)
         rows, numbers = _distinct_pairs(previous, self.tokens)
         mixed = (arrays.mix(self.ids) >> 34).astype(np.uint32)
-        shards = ((3 * mixed[previous[rows]] ^ mixed[self.tokens[rows]]) % layout.pair_shards)
+        shards = (3 * mixed[previous[rows]] ^ mixed[self.tokens[rows]]) % layout.pair_shards
         order = np.argsort(shards.astype(np.min_scalar_type(layout.pair_shards)), kind="stable")
         self.shards, self.contexts, self.words = shards[order], previous[rows[order]], self.tokens[rows[order]]
         places = np.empty(len(order), np.int32)
@@ -174,29 +170,29 @@ class _Block:
         return np.add.reduceat(values, arrays.offsets_of(self.lengths)[:-1])
 
 
-def _count_pairs(layout: _Layout, inbox: Inbox) -> Iterator[Parcel]:
+def _count_pairs(layout: _Layout, inbox: Inbox) -> Iterator[pa.Table]:
     block = _Block(layout, inbox)
     counts = np.bincount(block.pair_of_token[np.repeat(block.train, block.lengths)], minlength=len(block.words))
     pairs = {"context": block.ids[block.contexts], "word": block.ids[block.words], "count": counts}
-    return scatter("pairs", inbox.number, block.shards, **pairs)
+    yield scatter("pairs", inbox.number, block.shards, **pairs)
 
 
-def _merge_pairs(layout: _Layout, inbox: Inbox) -> Iterator[Parcel]:
+def _merge_pairs(layout: _Layout, inbox: Inbox) -> Iterator[pa.Table]:
     """Count a shard's pairs. The repeated ones are its dishes, whose tables start at a power of their count."""
-    contexts, words = inbox.numbers("pairs", "context"), inbox.numbers("pairs", "word")
+    contexts, words = inbox.column("pairs", "context"), inbox.column("pairs", "word")
     rows, numbers = _distinct_pairs(contexts, words)
-    counts = _sums(numbers, inbox.numbers("pairs", "count"), len(rows))
+    counts = _sums(numbers, inbox.column("pairs", "count"), len(rows))
     repeated = counts > 1
     # Places 0 and 1 stand for all pairs that were seen so often; the dishes follow.
-    yield from inbox.reply("pairs", "places", place=np.where(repeated, np.cumsum(repeated) + 1, counts)[numbers])
-    yield _totals_parcel(inbox.number, (counts == 1).sum(), (counts == 2).sum())
+    yield inbox.reply("pairs", "places", place=np.where(repeated, np.cumsum(repeated) + 1, counts)[numbers])
+    yield parcels.subtotals(inbox.number, (counts == 1).sum(), (counts == 2).sum())
 
     guests, codes = np.unique(np.stack([contexts[rows[repeated]], words[rows[repeated]]]), return_inverse=True)
     order = np.argsort(guests % layout.word_shards, kind="stable")
     dishes = _Dishes(guests[order], *np.argsort(order)[codes.reshape(2, -1)], counts[repeated])
     yield parcel("named", inbox.number, inbox.number, id=dishes.ids)
     yield parcel("dishes", inbox.number, inbox.number, context=dishes.contexts, word=dishes.words, count=dishes.counts)
-    yield from dishes.report(layout, inbox.number, np.ceil(dishes.counts**0.8).astype(np.int64))
+    yield dishes.report(layout, inbox.number, np.ceil(dishes.counts**0.8).astype(np.int64))
 
 
 class _Dishes(NamedTuple):
@@ -207,7 +203,7 @@ class _Dishes(NamedTuple):
     words: np.ndarray
     counts: np.ndarray
 
-    def report(self, layout: _Layout, sender: int, tables: np.ndarray) -> Iterator[Parcel]:
+    def report(self, layout: _Layout, sender: int, tables: np.ndarray) -> pa.Table:
         """Tell each word how many customers joined a table instead of opening one, after it and as it."""
         joined = self.counts - tables
         after, as_word = (_sums(side, joined, len(self.ids)) for side in (self.contexts, self.words))
@@ -215,32 +211,33 @@ class _Dishes(NamedTuple):
         return scatter("joined", sender, shards, place=places, after=after, as_word=as_word)
 
 
-def _reseat_parent(model: _Model, sweep: int, openness: float, inbox: Inbox) -> Iterator[Parcel]:
+def _reseat_parent(model: _Model, sweep: int, openness: float, inbox: Inbox) -> Iterator[pa.Table]:
     """Seat a word shard's customers in the parent, and draw what the contexts' next seating depends on."""
     random = model.random(sweep, 0, inbox.number)
-    counts, places = inbox.numbers("vocabulary", "count"), inbox.numbers("joined", "place")
+    counts, places = inbox.column("vocabulary", "count"), inbox.column("joined", "place")
     # Every token is followed by one, so a word's restaurant has as many customers as the word has occurrences.
-    own_tables = counts - _sums(places, inbox.numbers("joined", "after"), len(counts))
-    customers = counts - _sums(places, inbox.numbers("joined", "as_word"), len(counts))
+    own_tables = counts - _sums(places, inbox.column("joined", "after"), len(counts))
+    customers = counts - _sums(places, inbox.column("joined", "as_word"), len(counts))
     tables = draw_tables(customers, np.full(len(counts), openness / (model.n_words + 1)), model.parent_discount, random)
     weights = random.gamma(customers - model.parent_discount * tables)
+    # A shard lists its words by falling count, so those seen in training keep their places here.
     own_openness = draw_openness(own_tables[counts > 0], model.discount, model.sampling.concentration, random)
     yield parcel("parent_seating", sweep, inbox.number, own_tables=own_tables, customers=customers, tables=tables)
-    yield _totals_parcel(inbox.number, customers.sum(), tables.sum(), weights.sum())
+    yield parcels.subtotals(inbox.number, customers.sum(), tables.sum(), weights.sum())
     drawn = {"openness": own_openness[places].astype(np.float32), "weight": weights[places].astype(np.float32)}
-    yield from inbox.reply("joined", "drawn", **drawn)
+    yield inbox.reply("joined", "drawn", **drawn)
 
 
-def _reseat_contexts(model: _Model, sweep: int, parent: _Parent, inbox: Inbox) -> Iterator[Parcel]:
+def _reseat_contexts(model: _Model, sweep: int, parent: _Parent, inbox: Inbox) -> Iterator[pa.Table]:
     """Seat the customers of a pair shard's dishes, given a draw of the parent's distribution."""
-    columns = [inbox.numbers("dishes", name) for name in ("context", "word", "count")]
-    dishes = _Dishes(inbox.numbers("named", "id"), *columns)
+    columns = [inbox.column("dishes", name) for name in ("context", "word", "count")]
+    dishes = _Dishes(inbox.column("named", "id"), *columns)
     reserve = model.sampling.concentration + model.parent_discount * parent.tables
-    in_parent = (inbox.numbers("drawn", "weight", float) + reserve / (model.n_words + 1)) / (parent.weight + reserve)
-    rates = inbox.numbers("drawn", "openness", float)[dishes.contexts] * in_parent[dishes.words]
+    in_parent = (inbox.column("drawn", "weight", float) + reserve / (model.n_words + 1)) / (parent.weight + reserve)
+    rates = inbox.column("drawn", "openness", float)[dishes.contexts] * in_parent[dishes.words]
     tables = draw_tables(dishes.counts, rates, model.discount, model.random(sweep, 1, inbox.number))
     yield parcel("seating", sweep, inbox.number, tables=tables)
-    yield from dishes.report(model.layout, inbox.number, tables)
+    yield dishes.report(model.layout, inbox.number, tables)
 
 
 class _Sample(NamedTuple):
@@ -252,11 +249,11 @@ class _Sample(NamedTuple):
 
 
 def _sample_seatings(work: Workspace, model: _Model, vocabulary: DataFrame, pairs: DataFrame) -> list[_Sample]:
-    def seat_parent(sweep: int, contexts: DataFrame, tables: int) -> _Sample:
+    def seat_parent(sweep: int, contexts: DataFrame, tables: float) -> _Sample:
         openness = draw_openness(tables, model.parent_discount, model.sampling.concentration, model.random(sweep, 2))
         reseat = partial(_reseat_parent, model, sweep, openness)
         words = work.table(relay([vocabulary, of_kind(contexts, "joined")], reseat), "kind")
-        return _Sample(contexts, words, _Parent(*_totals(words)))
+        return _Sample(contexts, words, _Parent(*parcels.totals(words, 3)))
 
     latest, kept = seat_parent(0, pairs, model.n_words), []
     for sweep in range(1, model.sampling.burn_in + model.sampling.samples + 1):
@@ -271,32 +268,32 @@ def _sample_seatings(work: Workspace, model: _Model, vocabulary: DataFrame, pair
     return kept
 
 
-def _answer_words(model: _Model, inbox: Inbox) -> Iterator[Parcel]:
-    places, counts = inbox.numbers("ids", "id") // model.layout.word_shards, inbox.numbers("vocabulary", "count")
+def _answer_words(model: _Model, inbox: Inbox) -> Iterator[pa.Table]:
+    places, counts = inbox.column("ids", "id") // model.layout.word_shards, inbox.column("vocabulary", "count")
     narrow = np.min_scalar_type(counts.max())
     columns = {"count": counts.astype(narrow)[places]}
     for name in ("own_tables", "customers", "tables"):
-        for sample, values in enumerate(inbox.numbers("parent_seating", name, narrow).reshape(-1, len(counts))):
+        for sample, values in enumerate(inbox.column("parent_seating", name, narrow).reshape(-1, len(counts))):
             columns[f"{name}_{sample}"] = values[places]
-    return inbox.reply("ids", "word_answers", **columns)
+    yield inbox.reply("ids", "word_answers", **columns)
 
 
-def _answer_pairs(model: _Model, inbox: Inbox) -> Iterator[Parcel]:
-    places, counts = inbox.numbers("places", "place"), inbox.numbers("dishes", "count")
-    joined = (counts - inbox.numbers("seating", "tables").reshape(model.sampling.samples, len(counts))).sum(axis=0)
+def _answer_pairs(model: _Model, inbox: Inbox) -> Iterator[pa.Table]:
+    places, counts = inbox.column("places", "place"), inbox.column("dishes", "count")
+    joined = (counts - inbox.column("seating", "tables").reshape(model.sampling.samples, len(counts))).sum(axis=0)
     counts, joined = np.append([0, 1], counts), np.append([0, 0], joined)
-    return inbox.reply("places", "pair_answers", count=counts[places], joined=joined[places])
+    yield inbox.reply("places", "pair_answers", count=counts[places], joined=joined[places])
 
 
 def _score_block(model: _Model, parents: list[_Parent], inbox: Inbox) -> Columns:
     block, concentration = _Block(model.layout, inbox), model.sampling.concentration
-    counts = inbox.numbers("word_answers", "count")
-    pair_counts = inbox.numbers("pair_answers", "count", float)
-    mean_tables = pair_counts - inbox.numbers("pair_answers", "joined", float) / len(parents)
+    counts = inbox.column("word_answers", "count")
+    pair_counts = inbox.column("pair_answers", "count", float)
+    mean_tables = pair_counts - inbox.column("pair_answers", "joined", float) / len(parents)
     weights = pair_counts - model.discount * mean_tables
     for sample, parent in enumerate(parents):
         own_tables, customers, tables = (
-            inbox.numbers("word_answers", f"{name}_{sample}") for name in ("own_tables", "customers", "tables")
+            inbox.column("word_answers", f"{name}_{sample}") for name in ("own_tables", "customers", "tables")
         )
         reserve = (concentration + model.parent_discount * parent.tables) / (model.n_words + 1)
         in_parent = (customers - model.parent_discount * tables + reserve) / (concentration + parent.customers)
@@ -305,7 +302,7 @@ def _score_block(model: _Model, parents: list[_Parent], inbox: Inbox) -> Columns
     log_probabilities = np.log10(weights / (concentration + counts)[block.contexts])
     baseline = np.log10((counts + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))
     return {
-        "doc_id": inbox.numbers("documents", "doc_id"),
+        "doc_id": inbox.column("documents", "doc_id"),
         "held_out": ~block.train,
         "n_tokens": block.lengths,
         "n_known": block.per_document((counts > 0)[block.tokens].astype(np.int32)),
@@ -342,12 +339,12 @@ def score_documents(docs: DataFrame, train: Column, sampling: Sampling = Samplin
 def _learn_and_score(work: Workspace, texts: DataFrame, n_blocks: int, sampling: Sampling) -> DataFrame:
     layout = _Layout(math.ceil(n_blocks / _BLOCKS_PER_WORD_SHARD), n_blocks)
     cut = work.table(map_partitions(texts, partial(_cut_blocks, layout, sampling.block_bytes), PARCELS), "kind")
-    words = work.table(relay([of_kind(cut, "words")], partial(_number_words, layout)), "kind")
+    words = work.table(relay([of_kind(cut, "words", "letters")], partial(_number_words, layout)), "kind")
     blocks, vocabulary = [of_kind(cut, "documents", "tokens"), of_kind(words, "ids")], of_kind(words, "vocabulary")
     pairs = work.table(relay([relay(blocks, partial(_count_pairs, layout))], partial(_merge_pairs, layout)), "kind")
 
-    n_tokens, n_words, *rare_words = _totals(words)
-    discounts = [sampling.discount or _estimated_discount(*rare) for rare in (_totals(pairs), rare_words)]
+    n_tokens, n_words, *rare_words = parcels.totals(words, 4)
+    discounts = [sampling.discount or _estimated_discount(*rare) for rare in (parcels.totals(pairs, 2), rare_words)]
     model = _Model(layout, sampling, int(n_tokens), int(n_words), *discounts)
     samples = _sample_seatings(work, model, vocabulary, pairs)
 
