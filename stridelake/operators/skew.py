@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.aggregates import or_zero, total
-from stridelake.sources.tables import small_table
 
 # Keys with fewer rows than this are not worth splitting, whatever their share.
 MIN_ROWS_PER_PIECE = 20_000
@@ -58,7 +57,9 @@ class HotKeys(NamedTuple):
         return self._with_piece_count(lookup).select(*lookup.columns, every_piece.alias("_piece"))
 
     def _with_piece_count(self, rows: DataFrame) -> DataFrame:
-        counts = F.broadcast(small_table(rows.sparkSession, self.pieces.items(), "_key_hash bigint, _pieces int"))
+        entries = F.map_from_arrays(F.lit(list(self.pieces)).cast("array<bigint>"), F.lit(list(self.pieces.values())))
+        one_row = rows.sparkSession.range(1, numPartitions=1)
+        counts = F.broadcast(one_row.select(F.explode(entries).alias("_key_hash", "_pieces")))
         return rows.join(counts, F.xxhash64(*self.columns) == F.col("_key_hash"), "left").fillna({"_pieces": 1})
 
 
