@@ -1,7 +1,8 @@
 """Quality rules by cross-document line frequency, in Spark SQL expressions alone.
 
 Menus, footers and notices are the lines that many documents of one host share. They are removed, and a document of
-which too little is left is rejected. Only hashes of lines are shuffled.
+which too little is left is rejected. Only hashes of lines are shuffled, and the largest hosts and the most frequent
+lines are salted in the joins.
 """
 
 from __future__ import annotations
@@ -13,11 +14,16 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.binding import let
 from stridelake.llm.corpus import revised, texts_of, to_join_with_texts, words
-from stridelake.llm.workspace import workspace
+from stridelake.llm.workspace import Workspace, workspace
+from stridelake.operators.skew import HotKeys, lookup_join
 from stridelake.sources.scratch import materialize
 
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 5
+_LINE_KEY = ("host", "line")
+
+# A host or a line with fewer documents is not salted, whatever its share of them.
+_DOCUMENTS_WORTH_SPLITTING = 1_000
 
 
 @dataclass(frozen=True)
@@ -95,6 +101,18 @@ def _profile(text: Column) -> Column:
     return let(F.split(text, "\n"), of_lines)
 
 
+def _frequent_lines(work: Workspace, profiles: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each `host` and `line` above the limits, with the number of documents that have it as `row_count`."""
+    documents = F.col("row_count")
+    hosts = work.table(profiles.groupBy("host").agg(F.count("*").alias("row_count")))
+    holders = profiles.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
+    shared = holders.groupBy(*_LINE_KEY).agg(F.count("*").alias("row_count")).where(documents > rules.max_documents)
+    limits = hosts.select("host", (documents * rules.max_share).alias("limit"))
+    large_hosts = HotKeys.among(hosts, ["host"], _DOCUMENTS_WORTH_SPLITTING)
+    limited = lookup_join(shared, limits, ["host"], large_hosts, "inner")
+    return work.table(limited.where(documents > F.col("limit")).drop("limit"))
+
+
 def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
     """Measure every document, find its frequent lines, and decide whether it is kept.
 
@@ -113,15 +131,11 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
         texts = texts_of(docs, F.xxhash64(host, F.isnull(host)).alias("host"))
         profiles = work.table(texts.select("doc_id", "host", F.inline(F.array(_profile(F.col("text"))))))
 
-        limit = F.greatest(F.lit(rules.max_documents), F.count("*") * rules.max_share)
-        limits = work.table(profiles.groupBy("host").agg(limit.alias("limit")))
-        holders = profiles.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
-        shared = work.table(holders.groupBy("host", "line").count().where(F.col("count") > rules.max_documents))
-        frequent = work.table(shared.join(limits, "host").where(F.col("count") > F.col("limit")).select("host", "line"))
-
+        frequent = _frequent_lines(work, profiles, rules)
+        hot_lines = HotKeys.among(frequent, _LINE_KEY, _DOCUMENTS_WORTH_SPLITTING)
+        lines = profiles.select("doc_id", "host", F.inline("lines"))
         removed = (
-            profiles.select("doc_id", "host", F.inline("lines"))
-            .join(frequent, ["host", "line"], "semi")
+            lookup_join(lines, frequent.select(*_LINE_KEY), _LINE_KEY, hot_lines, "semi")
             .groupBy("doc_id")
             .agg(F.sort_array(F.collect_list("number")).alias("numbers"), F.sum("words").alias("lost"))
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from stridelake.llm import line_quality
 from stridelake.llm.line_quality import QualityRules, judge_documents, keep_good_documents
 from tests.llm.corpora import by_id, documents, numbered, prose, split
 
@@ -59,3 +60,13 @@ def test_lines_over_both_limits_go_and_depleted_documents_are_rejected(spark):
     assert cleaned.dtypes == docs.dtypes
     found = {key: (row["text"], row["n_chars"]) for key, row in by_id(cleaned).items()}
     assert found == {key: (text, len(text)) for key, text in expected.items()}
+
+
+def test_a_salted_host_and_line_are_judged_like_any_other(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(line_quality, "_DOCUMENTS_WORTH_SPLITTING", 10)
+    texts = {key: f"Home About\n{prose(key, 20)}\nhome  about" for key in range(205)}
+    sources = {key: "large" if key < 200 else "small" for key in texts}
+    verdicts = by_id(judge_documents(documents(spark, texts, sources)))
+    found = {key: (row["removed_lines"], row["n_words_left"]) for key, row in verdicts.items()}
+    assert found == {key: ([0, 2], 20) if key < 200 else ([], 24) for key in texts}
