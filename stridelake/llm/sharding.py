@@ -3,6 +3,8 @@
 After Ugander and Backstrom (2013). Linked documents start evenly spread. In each pass, a document wishes to move to the
 shard with most of its neighbours, and each shard admits the wishes with the greatest gain as far as its quota of free
 bytes goes. Documents without links lose nothing wherever they lie, so they come last and level the shards.
+
+One document may be linked to a third of all others. The links of such hubs are salted in every join.
 """
 
 from __future__ import annotations
@@ -16,11 +18,15 @@ from pyspark.sql import functions as F
 
 from stridelake.llm.corpus import digest, texts_of
 from stridelake.llm.workspace import Workspace, workspace
+from stridelake.operators.skew import HotKeys, lookup_join
 from stridelake.sources.scratch import materialize
 
 # What a document takes in a shard besides its text: its id.
 RECORD_BYTES = 8
 
+# A document with fewer links is no hub, whatever its share of them.
+_LINKS_WORTH_SPLITTING = 1_000
+
 
 def _with_total_before(
     rows: DataFrame, value: Column, groups: Sequence[str] = (), ahead: Sequence[str] = ()
@@ -54,9 +60,19 @@ def _loads(placed: DataFrame, n_shards: int) -> list[int]:
     return [held.get(shard, 0) for shard in range(n_shards)]
 
 
-def _wishes(placed: DataFrame, edges: DataFrame, quotas: Column) -> DataFrame:
+def _hubs(work: Workspace, edges: DataFrame) -> HotKeys:
+    degrees = work.table(edges.groupBy("doc_id").agg(F.count("*").alias("row_count")))
+    return HotKeys.among(degrees, ["doc_id"], _LINKS_WORTH_SPLITTING)
+
+
+def _at_end(edges: DataFrame, end: str, documents: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The edges whose column `end` names one of the documents, with that document's other columns."""
+    return lookup_join(edges, documents.withColumnRenamed("doc_id", end), [end], HotKeys((end,), hubs.pieces), "inner")
+
+
+def _wishes(placed: DataFrame, edges: DataFrame, hubs: HotKeys, quotas: Column) -> DataFrame:
     """The documents that would cut fewer links in a `target` shard that has room for them, and by how many."""
-    neighbours = edges.join(placed.select("doc_id", "shard").toDF("neighbour", "target"), "neighbour")
+    neighbours = _at_end(edges, "neighbour", placed.select("doc_id", F.col("shard").alias("target")), hubs)
     votes, target, at_home = F.col("count"), F.col("target"), F.col("target") == F.col("shard")
     choice = F.when(~at_home & (F.col("size") <= quotas[target]), F.struct(votes, quotas[target], target))
     return (
@@ -75,30 +91,29 @@ def _wishes(placed: DataFrame, edges: DataFrame, quotas: Column) -> DataFrame:
     )
 
 
-def _without_clashes(wishes: DataFrame, edges: DataFrame) -> DataFrame:
+def _without_clashes(wishes: DataFrame, edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Of two neighbours, one of which would leave the shard that the other heads for, the better linked one waits.
 
     The remaining moves cannot spoil each other's gains, so every pass cuts fewer links than the one before.
     """
     wish = F.struct("shard", "target", F.struct("degree", F.xxhash64("doc_id"), "doc_id").alias("inertia"))
     own, other = F.col("own"), F.col("other")
-    pairs = edges.join(wishes.select("doc_id", wish.alias("own")), "doc_id").join(
-        wishes.select(F.col("doc_id").alias("neighbour"), wish.alias("other")), "neighbour"
-    )
+    of_movers = _at_end(edges, "doc_id", wishes.select("doc_id", wish.alias("own")), hubs)
+    pairs = _at_end(of_movers, "neighbour", wishes.select("doc_id", wish.alias("other")), hubs)
     clash = (own["target"] == other["shard"]) | (other["target"] == own["shard"])
     waiting = pairs.where(clash & (own["inertia"] > other["inertia"])).select("doc_id").distinct()
     return wishes.join(waiting, "doc_id", "anti")
 
 
 def _propagate(
-    work: Workspace, placed: DataFrame, edges: DataFrame, n_shards: int, capacity: int, passes: int
+    work: Workspace, placed: DataFrame, edges: DataFrame, hubs: HotKeys, n_shards: int, capacity: int, passes: int
 ) -> DataFrame:
     for _ in range(passes):
         quotas = F.lit([capacity - load for load in _loads(placed, n_shards)])
-        wishes = work.table(_wishes(placed, edges, quotas))
+        wishes = work.table(_wishes(placed, edges, hubs, quotas))
         if wishes.isEmpty():
             break
-        movers = work.table(_without_clashes(wishes, edges).withColumn("rank", -F.col("gain")))
+        movers = work.table(_without_clashes(wishes, edges, hubs).withColumn("rank", -F.col("gain")))
         queued = _with_total_before(movers, F.col("size"), ["target"], ["rank"])
         admitted = queued.where(F.col("before") + F.col("size") <= quotas[F.col("target")]).select("doc_id", "target")
         moved = placed.join(admitted, "doc_id", "left")
@@ -110,8 +125,11 @@ def _propagate(
 
 def _equal_text_links(work: Workspace, facts: DataFrame) -> DataFrame:
     """Link each document to the first with the same text: a star for each group, not all of its pairs."""
-    groups = facts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    return facts.join(work.table(groups.where(F.col("copies") > 1)), "digest").select("doc_id", "first")
+    groups = facts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("row_count"))
+    repeated = work.table(groups.where(F.col("row_count") > 1))
+    crowds = HotKeys.among(repeated, ["digest"], _LINKS_WORTH_SPLITTING)
+    members = lookup_join(facts.select("doc_id", "digest"), repeated, ["digest"], crowds, "inner")
+    return members.select("doc_id", "first")
 
 
 def _edges(links: DataFrame) -> DataFrame:
@@ -143,10 +161,10 @@ def shard_documents(
         size = (F.octet_length("text").cast("long") + RECORD_BYTES).alias("size")
         checksums = F.crc32("text").alias("text_crc32"), digest("text").alias("digest")
         facts = work.table(texts_of(docs).select("doc_id", size, *checksums))
-        if links is None:
-            edges = work.table(_edges(_equal_text_links(work, facts)))
-        else:
-            edges = work.table(_edges(links).join(facts.select("doc_id").toDF("neighbour"), "neighbour", "semi"))
+        edges = work.table(_edges(_equal_text_links(work, facts) if links is None else links))
+        hubs = _hubs(work, edges)
+        if links is not None:
+            edges = work.table(_at_end(edges, "neighbour", facts.select("doc_id"), hubs))
 
         has_links = edges.select("doc_id", F.lit(True).alias("linked")).distinct()
         sizes = work.table(facts.select("doc_id", "size").join(has_links, "doc_id", "left").fillna({"linked": False}))
@@ -154,7 +172,7 @@ def shard_documents(
         capacity = math.ceil(max(sum(totals.values()), totals[True] * (1 + slack)) / n_shards)
 
         spread = work.table(_poured(sizes.where("linked"), totals[True], [0] * n_shards))
-        linked = _propagate(work, spread, edges, n_shards, capacity, passes)
+        linked = _propagate(work, spread, edges, hubs, n_shards, capacity, passes)
         levelling = _poured(sizes.where(~F.col("linked")), totals[False], _loads(linked, n_shards))
         placed = work.table(linked.unionByName(levelling).join(facts.select("doc_id", "text_crc32"), "doc_id"))
         slotted = _with_total_before(placed, F.lit(1), ["shard"])

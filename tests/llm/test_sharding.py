@@ -6,7 +6,11 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from stridelake.llm import sharding
 from stridelake.llm.sharding import shard_documents
+from stridelake.llm.workspace import workspace
 from stridelake.sources.tables import small_table
 from tests.llm.corpora import by_id, documents, numbered, prose
 
@@ -24,7 +28,7 @@ def assert_sound(found: dict[int, dict], texts: dict[int, str | None], n_shards:
     assert max(loads.values()) <= (1 + slack) * loads.total() / n_shards + max(size for size, _ in facts.values())
 
 
-def test_equal_texts_end_up_together_unless_their_shard_is_full(spark, configure):
+def test_equal_texts_end_up_together_unless_their_shard_is_full(spark, configure, monkeypatch):
     flood = prose(0, 20)
     groups = [prose(seed, 10 + seed) for seed in range(1, 25) for _ in range(2 + seed % 4)]
     texts = numbered([*[flood] * 250, *groups, *[prose(seed, seed % 40) for seed in range(1001, 1400)]])
@@ -38,9 +42,24 @@ def test_equal_texts_end_up_together_unless_their_shard_is_full(spark, configure
     assert all(len(homes[text]) == 1 for text in groups if full_shard not in homes[text])
 
     configure("spark.sql.shuffle.partitions", 9)
+    monkeypatch.setattr(sharding, "_LINKS_WORTH_SPLITTING", 10)
     assert by_id(shard_documents(documents(spark, texts).repartition(2), 6)) == found
 
 
+def test_the_links_of_a_hub_are_joined_in_many_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+    ids = spark.range(20_001).toDF("doc_id")
+    with workspace(spark) as work:
+        edges = work.table(sharding._edges(ids.withColumn("hub", F.lit(0))))
+        hubs = sharding._hubs(work, edges)
+        for end in ("doc_id", "neighbour"):
+            by_task = dict(sharding._at_end(edges, end, ids, hubs).groupBy(F.spark_partition_id()).count().collect())
+            assert sum(by_task.values()) == 40_000
+            assert max(by_task.values()) < 8_000
+
+
 def test_propagation_cuts_far_fewer_given_links_than_the_start(spark):
     chance = random.Random(1)
     texts = {key: prose(key, 10) for key in range(400)}
