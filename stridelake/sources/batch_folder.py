@@ -8,6 +8,7 @@ nothing, and a replayed batch finds its folder taken. This needs a file system w
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -23,18 +24,22 @@ from stridelake.sources.tables import read_if_written, small_table, stream_optio
 
 _BATCH, _DAY, _PART = "batch_id", "day", "part"
 
-# A date gets a folder of its own with so many rows, or with such a share of its batch.
-_ROWS_WORTH_A_FOLDER, _SHARE_WORTH_A_FOLDER = 10_000, 0.005
+# A date gets a folder of its own with so many rows, or as one of the few fullest that have such a share of the batch.
+_ROWS_WORTH_A_FOLDER, _FULLEST_DATES, _SHARE_WORTH_A_FOLDER = 10_000, 7, 0.005
 
 
-def publish_folder(rows: DataFrame, parent: str, name: str, partition_by: str | None = None) -> None:
-    """Write the rows as Parquet and make them appear at once as the new folder `parent/name`."""
+def publish_folder(rows: DataFrame, parent: str, name: str, partition_by: str | None = None, *then_by: Column) -> None:
+    """Write the rows as Parquet and make them appear at once as the new folder `parent/name`.
+
+    The files of one partition hold successive ranges of `then_by`.
+    """
     writer = rows.write
     if partition_by:
         # Ranges give a small partition one file and split a large one. A rebalance would too, but it needs adaptive
         # execution, which stateful streams turn off.
         scattered = F.xxhash64(*rows.columns, F.spark_partition_id())
-        writer = rows.repartitionByRange(partition_by, scattered).write.partitionBy(partition_by)
+        ranges = rows.repartitionByRange(partition_by, *then_by, scattered)
+        writer = ranges.sortWithinPartitions(partition_by, *then_by).write.partitionBy(partition_by)
     create_folder(rows.sparkSession, writer.format("parquet"), f"{parent}/{name}")
 
 
@@ -73,13 +78,16 @@ def _batch_ids(spark: SparkSession, path: str) -> list[int]:
 def _publish_by_date(rows: DataFrame, parent: str, name: str, date: Column) -> None:
     """Give each well-filled date a folder. Stragglers share one, or they would make hundreds of tiny files per batch.
 
-    The date stays in the files too, since a stream that begins on an empty folder cannot discover partitions.
+    The shared files are in order of date, so that Parquet's statistics let a reader skip them. The date stays in the
+    other files too, since a stream that begins on an empty folder cannot discover partitions.
     """
     with cached(rows):
-        counts = dict(rows.groupBy(F.unix_date(date)).count().collect())
-        enough = min(_ROWS_WORTH_A_FOLDER, _SHARE_WORTH_A_FOLDER * sum(counts.values()))
-        well_filled = F.unix_date(date).isin([day for day, count in counts.items() if count >= enough])
-        publish_folder(rows.withColumn(_DAY, F.when(well_filled, date)), parent, name, _DAY)
+        counts = Counter(dict(rows.groupBy(F.unix_date(date)).count().collect()))
+        enough = _SHARE_WORTH_A_FOLDER * counts.total()
+        fullest = [day for day, count in counts.most_common(_FULLEST_DATES) if count >= enough]
+        large = [day for day, count in counts.items() if count >= _ROWS_WORTH_A_FOLDER]
+        well_filled = F.unix_date(date).isin([*fullest, *large])
+        publish_folder(rows.withColumn(_DAY, F.when(well_filled, date)), parent, name, _DAY, date)
 
 
 def append_batch(batch: DataFrame, batch_id: int, path: str, by_date: str | None = None) -> None:

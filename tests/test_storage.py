@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import date, timedelta
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stridelake.errors import StrideLakeError
 from stridelake.operators.cleaning import valid_reports
 from stridelake.plans.maintenance import compact_bronze, describe_arrival_dates, quarantine_reports
-from stridelake.sources.batch_folder import UpsertFolder, append_batch
+from stridelake.sources.batch_folder import UpsertFolder, append_batch, read_by_date
 from stridelake.sources.parquet_table import ParquetTable
 from stridelake.sources.scratch import materialize, scratch_root
 from stridelake.sources.tables import read_table
@@ -64,6 +68,20 @@ def session_like(master: str, settings: dict) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
 
+def test_thinly_filled_dates_share_a_few_files_in_order_of_date(spark, tmp_path):
+    schema, busy = "reported date, value int", date(2024, 3, 1)
+    rows = [(busy, value) for value in range(100)] + [(busy - timedelta(1 + value % 40), value) for value in range(200)]
+    append_batch(frame(spark, schema, rows), 0, str(tmp_path), by_date="reported")
+    folders = sorted(tmp_path.glob("batch_id=0/day=*"))
+    assert [folder.name for folder in folders[6:]] == ["day=2024-03-01", "day=__HIVE_DEFAULT_PARTITION__"]
+    shared = sorted(pq.ParquetFile(file).read()["reported"].to_pylist() for file in folders[-1].glob("*.parquet"))
+    assert len(shared) <= 4
+    assert all(one <= other for one, other in pairwise(day for days in shared for day in days))
+    stored = read_by_date(spark, str(tmp_path), schema, "reported")
+    for day in (busy, busy - timedelta(7)):
+        assert_rows(stored.where(F.col("reported") == day), [row for row in rows if row[0] == day])
+
+
 def test_scratch_space_is_local_only_on_a_single_machine():
     cluster = session_like("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
     assert scratch_root(cluster) == "hdfs:///shared/stridelake"
