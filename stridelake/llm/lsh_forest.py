@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stridelake.llm import arrays
 from stridelake.llm.components import smallest_connected
-from stridelake.llm.corpus import digest, texts_of, without
+from stridelake.llm.corpus import digest, texts_of, to_join_with_texts, without
 from stridelake.llm.tasks import Columns, map_groups, map_texts
 from stridelake.llm.workspace import Workspace, workspace
 from stridelake.sources.scratch import materialize
@@ -179,8 +179,8 @@ def _summarise_links(forest: Forest, meeting: pa.Table) -> Columns:
     return {"doc_id": ids[linked], "leader": ids[leaders[linked]], "links": links[linked]}
 
 
-def _visits(work: Workspace, distinct: DataFrame, forest: Forest) -> DataFrame:
-    """For each text that shares a subtree with another: its `block`, and the `others` blocks that reach into those."""
+def _shared_subtrees(work: Workspace, distinct: DataFrame, forest: Forest) -> DataFrame:
+    """A row for each text and `subtree` that it shares with another, with the smallest id there as `hub`."""
     label_bytes, prefix_bytes = DEPTH * _SYMBOL_BYTES, forest.shortest_prefix * _SYMBOL_BYTES
     prefixes = [
         F.xxhash64(F.lit(tree), F.substring("labels", 1 + tree * label_bytes, prefix_bytes))
@@ -189,36 +189,63 @@ def _visits(work: Workspace, distinct: DataFrame, forest: Forest) -> DataFrame:
     leaves = distinct.select("doc_id", F.explode(F.array(*prefixes)).alias("subtree"))
     spread = leaves.groupBy("subtree").agg(F.min("doc_id").alias("hub"), F.count("*").alias("texts"))
     shared = work.table(spread.where(F.col("texts") > 1).drop("texts"))
-    members = work.table(leaves.join(shared, "subtree"))
-
-    # A text follows the smallest id in any of its subtrees. Those who follow the same are split into blocks by weight.
-    weight = F.greatest(F.col("n_bytes") / forest.block_bytes, F.lit(1 / forest.block_texts)).alias("weight")
-    hubs = members.groupBy("doc_id").agg(F.min("hub").alias("hub"))
-    followers = work.table(hubs.join(distinct.select("doc_id", weight), "doc_id"))
-    splits = work.table(followers.groupBy("hub").agg(F.ceil(F.sum("weight")).alias("parts")).where(F.col("parts") > 1))
-    block = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))).alias("block")
-    blocks = followers.join(splits, "hub", "left").select("doc_id", block)
-    placed = work.table(members.drop("hub").join(blocks, "doc_id"))
-    present = work.table(placed.select("subtree", F.col("block").alias("other")).distinct())
-    return placed.join(present, "subtree").select("doc_id", "block", "other").distinct()
-
-
-def _join(work: Workspace, docs: DataFrame, forest: Forest, report: Callable, ddl: str) -> tuple[DataFrame, DataFrame]:
-    """Each document's `representative` and `copies`, and what `report` makes of every meeting of two blocks."""
-    texts = texts_of(docs)
-    columns = "doc_id long, digest binary, n_bytes long, labels binary"
-    signed = work.table(map_texts(texts.withColumn("digest", digest("text")), partial(_sign, forest), columns))
-    originals = work.table(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-    distinct = work.table(signed.drop("digest").join(originals.drop("digest"), "doc_id"))
-    meetings = (
-        _visits(work, distinct, forest)
-        .join(distinct, "doc_id")
-        .join(texts, "doc_id")
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
-    representatives = originals.withColumnRenamed("doc_id", "representative")
-    membership = signed.select("doc_id", "digest").join(representatives, "digest").drop("digest")
-    return membership, map_groups(meetings, ["low", "high"], partial(report, forest), ddl)
+    return work.table(leaves.join(shared, "subtree"))
+
+
+def _visits(work: Workspace, guests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each guest with its `block`, and every `other` block that has a host in the same `subtree`."""
+    present = work.table(hosts.select("subtree", F.col("block").alias("other")).distinct())
+    return guests.join(present, "subtree").select("doc_id", "block", "other")
+
+
+class _Index:
+    """The forest over the distinct texts of some documents.
+
+    `members` are its `_shared_subtrees`, and `membership` has each document's `representative` and `copies`.
+    """
+
+    def __init__(self, work: Workspace, docs: DataFrame, forest: Forest):
+        self._work, self._forest, self._texts = work, forest, texts_of(docs)
+        columns, digested = "doc_id long, digest binary, n_bytes long, labels binary", digest("text").alias("digest")
+        signed = work.table(map_texts(self._texts.select("*", digested), partial(_sign, forest), columns))
+        originals = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        originals = work.table(originals)
+        self._distinct = work.table(signed.drop("digest").join(to_join_with_texts(originals.drop("digest")), "doc_id"))
+        self.members = _shared_subtrees(work, self._distinct, forest)
+        representatives = originals.withColumnRenamed("doc_id", "representative")
+        self.membership = signed.select("doc_id", "digest").join(representatives, "digest").drop("digest")
+
+    def blocks(self, members: DataFrame) -> DataFrame:
+        """Each text follows its smallest `hub`. A hub's followers are split by weight: a `block`, and the `next`."""
+        work, forest = self._work, self._forest
+        weight = F.greatest(F.col("n_bytes") / forest.block_bytes, F.lit(1 / forest.block_texts)).alias("weight")
+        hubs = members.groupBy("doc_id").agg(F.min("hub").alias("hub"))
+        followers = work.table(hubs.join(self._distinct.select("doc_id", weight), "doc_id"))
+        splits = followers.groupBy("hub").agg(F.ceil(F.sum("weight")).alias("parts")).where(F.col("parts") > 1)
+        part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
+        return followers.join(work.table(splits), "hub", "left").select(
+            "doc_id", F.xxhash64("hub", part).alias("block"), F.xxhash64("hub", part + 1).alias("next")
+        )
+
+    def all_visits(self) -> DataFrame:
+        """The visits that bring together any two texts of a subtree."""
+        placed = self._work.table(self.members.join(self.blocks(self.members), "doc_id").drop("hub", "next"))
+        return _visits(self._work, placed, placed)
+
+    def meet(self, visits: DataFrame, report: Callable, ddl: str) -> DataFrame:
+        """What `report` makes of every meeting of two blocks. Visits must be mutual."""
+        visits = self._work.table(visits.distinct())
+        visitors = to_join_with_texts(self._work.table(visits.select("doc_id").distinct()))
+        meetings = (
+            visits.join(self._distinct.join(visitors, "doc_id", "semi"), "doc_id")
+            .join(self._texts.join(visitors, "doc_id", "semi"), "doc_id")
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        )
+        return map_groups(meetings, ["low", "high"], partial(report, self._forest), ddl)
+
+    def summaries(self, visits: DataFrame) -> DataFrame:
+        """`_summarise_links` of every meeting, as a table."""
+        return self._work.table(self.meet(visits, _summarise_links, "doc_id long, leader long, links long"))
 
 
 def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> tuple[DataFrame, DataFrame]:
@@ -229,8 +256,9 @@ def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> tuple[DataFrame
     of near copies has quadratically many links, so prefer `similarity_classes`, whose rules for odd input apply.
     """
     with workspace(docs.sparkSession) as work:
-        membership, links = _join(work, docs, forest, _list_links, "left_id long, right_id long, jaccard double")
-        return materialize(links), materialize(membership)
+        index = _Index(work, docs, forest)
+        links = index.meet(index.all_visits(), _list_links, "left_id long, right_id long, jaccard double")
+        return materialize(links), materialize(index.membership)
 
 
 def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -241,13 +269,13 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     Missing and repeated ids and other columns are as in `corpus`.
     """
     with workspace(docs.sparkSession) as work:
-        membership, reports = _join(work, docs, forest, _summarise_links, "doc_id long, leader long, links long")
-        reports = work.table(reports)
+        index = _Index(work, docs, forest)
+        reports = index.summaries(index.all_visits())
         roots = smallest_connected(work, reports.select("doc_id", "leader"))
         linked = reports.groupBy("doc_id").agg(F.sum("links").alias("links")).join(roots, "doc_id", "left")
         linked = work.table(linked.withColumnRenamed("doc_id", "representative"))
         return materialize(
-            membership.join(linked, "representative", "left").select(
+            index.membership.join(linked, "representative", "left").select(
                 "doc_id",
                 F.coalesce("root", "representative").alias("class_id"),
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
