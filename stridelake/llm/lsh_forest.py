@@ -6,7 +6,8 @@ has reached the target recall. What it finds is verified on the shingles themsel
 
 To spread this out, equal texts are folded, and the rest are put into blocks of bounded size along with their
 neighbours in the tries. Two blocks meet in a task only if they share a subtree. A crowd of near copies thus becomes
-many small tasks, which need to report only a row per text, never one per pair.
+many small tasks, which need to report only a row per text, never one per pair. Deduplication counts no links, so it
+skips the meetings of texts that are already known to be connected, and a crowd costs work in proportion to its size.
 """
 
 from __future__ import annotations
@@ -232,6 +233,30 @@ class _Index:
         placed = self._work.table(self.members.join(self.blocks(self.members), "doc_id").drop("hub", "next"))
         return _visits(self._work, placed, placed)
 
+    def chained_visits(self, blocks: DataFrame) -> DataFrame:
+        """The visits by which each block meets itself and its two neighbours. They connect most of a crowd."""
+        chain = blocks.select("doc_id", "block", F.explode(F.array("block", "next")).alias("subtree"))
+        return _visits(self._work, chain, chain)
+
+    def visits_across_classes(self, members: DataFrame) -> DataFrame:
+        """The visits that bring together any two of these members of a subtree that differ in their `root`.
+
+        At least one of the two is a stranger to the subtree's largest class. Large classes get blocks of their own,
+        or a few strangers in each would make them all meet.
+        """
+        work, count = self._work, F.col("count")
+        sizes = members.select("doc_id", "root").distinct().groupBy("root").count()
+        large = work.table(sizes.where(count > self._forest.block_texts))
+        hub = F.when(count.isNull(), F.col("hub")).otherwise(F.xxhash64("root"))
+        blocks = self.blocks(members.join(large, "root", "left").withColumn("hub", hub))
+
+        classes = members.groupBy("subtree", "root").count()
+        mixes = classes.groupBy("subtree").agg(F.max_by("root", F.struct(count, "root")).alias("main"))
+        placed = members.join(work.table(mixes), "subtree").join(blocks, "doc_id")
+        placed = work.table(placed.select("doc_id", "subtree", "block", (F.col("root") == F.col("main")).alias("home")))
+        residents, strangers = placed.where("home"), placed.where(~F.col("home"))
+        return _visits(work, strangers, placed).union(_visits(work, residents, strangers))
+
     def meet(self, visits: DataFrame, report: Callable, ddl: str) -> DataFrame:
         """What `report` makes of every meeting of two blocks. Visits must be mutual."""
         visits = self._work.table(visits.distinct())
@@ -283,7 +308,30 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
         )
 
 
+def _roots(work: Workspace, index: _Index) -> DataFrame:
+    """`smallest_connected` over all links, without looking for those that would connect nothing new."""
+    blocks = work.table(index.blocks(index.members))
+    roots = smallest_connected(work, index.summaries(index.chained_visits(blocks)).select("doc_id", "leader"))
+    known = blocks.join(roots, "doc_id", "left").select("doc_id", "block", F.coalesce("root", "doc_id").alias("root"))
+    members = work.table(index.members.join(known, "doc_id"))
+
+    # A subtree within one block has been searched in full, and one within one class has nothing to add.
+    is_open = (F.min("block") != F.max("block")) & (F.min("root") != F.max("root"))
+    unsettled = work.table(members.groupBy("subtree").agg(is_open.alias("open")).where("open"))
+    if unsettled.isEmpty():
+        return roots
+    remaining = work.table(members.drop("block").join(unsettled, "subtree", "semi"))
+    reports = index.summaries(index.visits_across_classes(remaining))
+    return smallest_connected(work, roots.union(reports.select("doc_id", "leader")))
+
+
 def keep_one_of_each_class(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """Of each of the `similarity_classes`, the document with the smallest id, with all its columns."""
-    surplus = similarity_classes(docs, forest).where(F.col("doc_id") != F.col("class_id")).select("doc_id")
+    """Of each of the `similarity_classes`, the document with the smallest id, with all its columns.
+
+    The classes and the rules for odd input are the same, but a crowd of near copies is not compared pair by pair.
+    """
+    with workspace(docs.sparkSession) as work:
+        index = _Index(work, docs, forest)
+        copies = index.membership.where(F.col("doc_id") != F.col("representative")).select("doc_id")
+        surplus = materialize(copies.union(_roots(work, index).select("doc_id")))
     return without(docs, surplus)

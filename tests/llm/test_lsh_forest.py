@@ -6,6 +6,7 @@ import itertools
 
 import pytest
 
+from stridelake.llm import lsh_forest
 from stridelake.llm.lsh_forest import Forest, keep_one_of_each_class, similar_pairs, similarity_classes
 from tests.comparing import tuples
 from tests.llm.corpora import altered, by_id, documents, numbered, prose, split
@@ -71,6 +72,29 @@ def test_smallest_id_of_each_class_stays_with_its_columns(spark):
     assert by_id(kept).keys() == {1, 2, 4}
 
 
+@pytest.mark.parametrize("forest", [Forest(block_texts=1), Forest(block_texts=6)])
+def test_deduplication_loses_no_link_between_blocks(spark, forest):
+    texts = crowded_corpus()
+    kept = keep_one_of_each_class(documents(spark, texts), forest)
+    assert by_id(kept).keys() == {class_id for _, class_id, _ in classes(texts)}
+
+
+def test_deduplicating_a_crowd_sends_each_text_to_few_meetings(spark, monkeypatch):
+    original, sent, map_groups = prose(1, 200), [], lsh_forest.map_groups
+    outliers = [altered(original, seed, 7) for seed in range(5)]
+    texts = dict(enumerate([*outliers, *[altered(original, seed, 1) for seed in range(10, 610)]]))
+
+    def counting(rows, *arguments):
+        sent.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(lsh_forest, "map_groups", counting)
+    kept = keep_one_of_each_class(documents(spark, texts), Forest(block_texts=10))
+    assert by_id(kept).keys() == {class_id for _, class_id, _ in classes(texts)}
+    # If all blocks met, each text would go to 60 meetings.
+    assert sum(sent) < 8 * len(texts)
+
+
 def test_prefixes_shorten_as_far_as_the_recall_demands():
     assert [Forest(threshold).shortest_prefix for threshold in (0.95, 0.8, 0.6)] == [8, 6, 2]
     assert Forest(recall=0.99).shortest_prefix == 8
