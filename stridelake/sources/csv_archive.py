@@ -4,13 +4,15 @@ Spark's CSV reader applies one layout to a whole folder, and reading files whole
 task. So files are read as lines, in splittable blocks, and each line is joined with its file's header.
 
 Copying an archive often loses its files' names or times. A *manifest* restores them: a table that gives `file_path` and
-`modified_at` for each `entry`, the name of a file or folder directly below the archive.
+`modified_at` for each `entry`. That is a file's path within the archive or, for files without an entry of their own,
+the name of the folder directly below the archive that holds them.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.csv_text import split_fields, split_records, without_byte_order_mark, without_carriage_return
 from stridelake.functions.parsing import non_empty
 from stridelake.schemas import ACTIVITY_FIELDS, Field
+from stridelake.session import default_settings, sizing_settings
 from stridelake.sources import files
 from stridelake.sources.scratch import work_folder, write_and_reopen
 from stridelake.sources.tables import stream_options
@@ -27,16 +30,31 @@ log = logging.getLogger(__name__)
 # Names that end in .csv, in any case, and perhaps in the suffix of a compression after that.
 CSV_NAMES = "*.[cC][sS][vV]{,.gz,.bz2}"
 
+# Spark reckons 4 MB for opening a file, which gives a task 32 files at most, however small they are.
+_OPEN_COST = {"spark.sql.files.openCostInBytes": "256k"}
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block a task lists many folders and reads many small files, unless the session chooses otherwise.
+
+    A file stream looks these settings up for each batch, so it gains only while it runs inside the block.
+    """
+    return default_settings(spark, {**sizing_settings(spark), **_OPEN_COST})
+
 
 def _listing(pattern: str) -> dict[str, object]:
     return {"recursiveFileLookup": True, "pathGlobFilter": pattern}
 
 
-def _report_skipped(spark: SparkSession, folder: str, pattern: str) -> None:
+def _list_and_report(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Open the matching files as lines, and warn of the files which that listing leaves out."""
     files.require(spark, folder, "archive folder")
-    listed = files.input_file_count(spark.read.options(**_listing(pattern)).text(folder))
+    with many_small_files(spark):
+        text = spark.read.options(**_listing(pattern)).text(folder, lineSep="\n")
+    listed = files.input_file_count(text)
     if (skipped := files.file_count(spark, folder) - listed - files.exists(spark, f"{folder}/_SUCCESS")) > 0:
         log.warning("skipping %d files below %s that start with _ or . or do not match %s", skipped, folder, pattern)
+    return text
 
 
 def _relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
@@ -60,8 +78,7 @@ def scan_lines(spark: SparkSession, folder: str, pattern: str = CSV_NAMES) -> Da
 
     Files whose names do not match the glob `pattern`, or that Spark takes for hidden, are counted in a warning.
     """
-    _report_skipped(spark, folder, pattern)
-    return _located(spark.read.options(**_listing(pattern)).text(folder, lineSep="\n"), F.col("value"))
+    return _located(_list_and_report(spark, folder, pattern), F.col("value"))
 
 
 def tail_lines(spark: SparkSession, folder: str, pattern: str = CSV_NAMES, multiline: bool = False) -> DataFrame:
@@ -69,10 +86,11 @@ def tail_lines(spark: SparkSession, folder: str, pattern: str = CSV_NAMES, multi
 
     `multiline` allows line breaks inside quotes, at the price that each file is read whole.
     """
-    _report_skipped(spark, folder, pattern)
+    _list_and_report(spark, folder, pattern)
     reader = spark.readStream.options(**_listing(pattern), **stream_options(spark))
     value = F.explode(split_records(without_byte_order_mark(F.col("value")))) if multiline else F.col("value")
-    return _located(reader.text(folder, wholetext=multiline, lineSep="\n"), value)
+    with many_small_files(spark):
+        return _located(reader.text(folder, wholetext=multiline, lineSep="\n"), value)
 
 
 def _in_reading_order(lines: DataFrame) -> DataFrame:
@@ -106,7 +124,10 @@ def _block_layouts(lines: DataFrame, folder: str, fields: Sequence[Field]) -> Da
 def _as_listed(layouts: DataFrame, manifest: DataFrame) -> DataFrame:
     """Give each file the name and time that the manifest has for it, if any."""
     listed = manifest.select("entry", F.struct("file_path", "modified_at").alias("listed"))
-    joined = layouts.join(listed, F.substring_index("file_path", "/", 1) == F.col("entry"), "left")
+    entries = manifest.select(F.col("entry").alias("own_entry")).distinct()
+    entry = F.coalesce("own_entry", F.substring_index("file_path", "/", 1))
+    looked_up = layouts.join(entries, F.col("file_path") == F.col("own_entry"), "left")
+    joined = looked_up.join(listed, entry == F.col("entry"), "left")
     restored = {name: F.coalesce(f"listed.{name}", name) for name in ("file_path", "modified_at")}
     return joined.withColumns(restored).select(*layouts.columns)
 
@@ -146,7 +167,8 @@ def read_archive(
 ) -> DataFrame:
     """Every record of the activity files below a folder as raw text; `file_path` is relative to the folder."""
     lines = scan_lines(spark, folder, pattern)
-    return records_by_header(lines, folder, work_folder(spark, "archive"), manifest=manifest)
+    with many_small_files(spark):
+        return records_by_header(lines, folder, work_folder(spark, "archive"), manifest=manifest)
 
 
 def folder_lines(spark: SparkSession, folder: str, pattern: str = CSV_NAMES) -> DataFrame:

@@ -16,7 +16,7 @@ from stridelake.operators.wellness import kpi_of_each_row
 from stridelake.schemas import ARCHIVE_BRONZE, BRONZE, GOLD, LANDED_SLEEP, SILVER
 from stridelake.sources import files
 from stridelake.sources.batch_folder import append_batch, read_by_date, read_folder, tail_folder
-from stridelake.sources.csv_archive import CSV_NAMES, records_by_header, tail_lines
+from stridelake.sources.csv_archive import CSV_NAMES, many_small_files, records_by_header, tail_lines
 from stridelake.sources.topic import Topic
 from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
 from stridelake.streaming.silver import read_silver, start_silver_on_files
@@ -156,6 +156,7 @@ def backfill(
     """
     lake = replace(lake, trigger=UNTIL_DONE)
     with StreamGroup(one_by_one=True) as streams:
-        landing = start_archive_bronze(spark, archive_dir, lake.layer("bronze_archive"), pattern, manifest)
-        streams.add("bronze_archive", landing)
+        with many_small_files(spark):
+            landing = start_archive_bronze(spark, archive_dir, lake.layer("bronze_archive"), pattern, manifest)
+            streams.add("bronze_archive", landing)
         _start_refining(spark, lake, streams)

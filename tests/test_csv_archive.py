@@ -15,7 +15,7 @@ from stridelake.operators.audits import layout_drift
 from stridelake.queries.audits import CSV_SCHEMA_DRIFT_SQL
 from stridelake.schemas import ACTIVITY_FIELDS
 from stridelake.sources.csv_archive import folder_lines, read_archive, scan_lines
-from tests.building import awkward_tables, frame, write_archive, write_tables
+from tests.building import at, awkward_tables, frame, write_archive, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, tuples
 
 
@@ -49,6 +49,36 @@ def test_a_large_file_is_split_between_tasks_and_still_numbered_in_order(spark,
     assert_rows(found, [(number, str(number), "u") for number in range(1, 5001)])
 
 
+def test_many_small_files_are_listed_once_and_share_tasks(spark, tmp_path):
+    # A new session has none of the recommended settings.
+    session, context = spark.newSession(), spark.sparkContext
+    cores, tracker = context.defaultParallelism, context.statusTracker()
+    paths = [f"{number}/day.csv" for number in range(100 * cores)]
+    archived = [{"file_path": path, "modified_at": at("2023-10-01"), "csv_text": f"Id\n{path}"} for path in paths]
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        records = read_archive(session, write_archive(tmp_path, archived))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(records.select("file_path", "user_id"), [(path, path) for path in paths])
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("small files")]
+    stages = [info for job in jobs for stage in job.stageIds if (info := tracker.getStageInfo(stage))]
+    assert max(stage.numTasks for stage in stages) <= 2 * cores
+    assert sum(stage.name.startswith("text at") for stage in stages) == 1
+    assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_a_manifest_names_a_file_by_its_own_entry_or_else_by_its_folder(spark, tmp_path):
+    copied, made = at("2023-10-05"), at("2023-10-01")
+    paths = ["top.csv", "box/a.csv", "box/b.csv", "other/c.csv"]
+    write_archive(tmp_path, [{"file_path": path, "modified_at": copied, "csv_text": f"Id\n{path}"} for path in paths])
+    entries = [("top.csv", "first", made), ("box/a.csv", "second", made), ("box", "third", made)]
+    manifest = frame(spark, "entry string, file_path string, modified_at timestamp", entries)
+    found = read_archive(spark, str(tmp_path), manifest=manifest).select("user_id", "file_path", "modified_at")
+    restored = [("top.csv", "first", made), ("box/a.csv", "second", made), ("box/b.csv", "third", made)]
+    assert_rows(found, [*restored, ("other/c.csv", "other/c.csv", copied)])
+
+
 def test_csv_files_are_read_in_any_case_or_compression_and_others_are_reported(spark, tmp_path, caplog):
     (tmp_path / "z.csv.gz").write_bytes(gzip.compress(b"Id\nzipped\n"))
     for name in ("a.csv", "b.Csv", "_c.csv", "d.txt", "e.csv.1"):
