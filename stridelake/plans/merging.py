Refresh the star without scratch copies of its keys and new facts

Symptom: star_schema_stream read 23.1 million rows to turn 1.7 million input rows into its five tables.
Evidence: The refresh wrote its keys out and scanned them five times, shuffled them again for each join, and scanned, copied and reread every fact even when nothing was stored to compare it with.
Fix: The two key columns stay cached in their partitioning for the batch, and meet pruned Silver rows and summed nights in one join each. Facts whose dates are not stored yet are appended directly; others are compared as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2086 -> 1820 s, shuffle 4.39 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 4.24 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 404 -> 235 MB; at 6 GB of input CPU 7722 -> 6320 s, shuffle 25.88 -> 22.62 GB, spill 0.87 -> 0.87 GB, read 39.18 -> 24.73 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1917 -> 1752 s, shuffle 3.91 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.07 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -37,9 +37,14 @@ def note_facts(fact: ParquetTable, current: DataFrame) -> None:
     """`upsert_fact` for frequent small merges into a fact with sound keys.
 
     New user-days are appended. Only those dates are rewritten on which a stored row differs from its current form.
+    If none of the dates is stored yet, there is nothing to compare and the rows go straight into the fact.
     """
     spark, whole_row = current.sparkSession, F.struct(*fact.columns)
-    stored = fact.read_for_update(spark, fact.in_partitions_of(current)).join(current, list(FACT_KEY), "left_semi")
+    on_their_dates = fact.read_partitions_for_update(current)
+    if on_their_dates.isEmpty():
+        fact.append(current)
+        return
+    stored = on_their_dates.join(current, list(FACT_KEY), "left_semi")
     compared = current.join(stored.select(*FACT_KEY, whole_row.alias("stored")), list(FACT_KEY), "left")
     differing = compared.where(~whole_row.eqNullSafe(F.col("stored"))).withColumn("stored", F.isnotnull("stored"))
     with temporary_table(differing) as changes:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridelake.errors import StrideLakeError
+from stridelake.sources import files
 from stridelake.sources.staged_writes import finish_replacement, replace_folder
 from stridelake.sources.tables import read_if_written
 
@@ -45,6 +46,12 @@ class ParquetTable:
         finish_replacement(spark, self.path)
         return self.read(spark, where)
 
+    def read_partitions_for_update(self, rows: DataFrame) -> DataFrame:
+        """`read_for_update` of the partitions in which the rows would lie. An unwritten table spares them the scan."""
+        spark = rows.sparkSession
+        finish_replacement(spark, self.path)
+        return self.read(spark, self.in_partitions_of(rows) if files.exists(spark, self.path) else None)
+
     def in_partitions_of(self, rows: DataFrame) -> Column:
         """A filter that prunes the table to the partitions in which the given rows would lie."""
         values = [value for (value,) in rows.selectExpr(self.derived_as or self.partition_by).distinct().collect()]

@@ -18,7 +18,7 @@ from stridelake.operators.cleaning import first_reports
 from stridelake.operators.sleep import daily_sleep
 from stridelake.plans.merging import extend_calendar, note_facts, note_users
 from stridelake.plans.warehouse import Warehouse, create_tables
-from stridelake.schemas import USER_DAY
+from stridelake.schemas import ACTIVITY_COLUMNS, USER_DAY
 from stridelake.session import side_by_side
 from stridelake.sources.scratch import cached, temporary_table
 from stridelake.streaming.lake import Lake, land_backlog, start_bronze, start_lake_silver
@@ -54,12 +54,16 @@ def refresh_days(user_days: DataFrame, lake: Lake, warehouse: Warehouse) -> None
     A night's totals are summed anew from its records, never added to the stored ones, which makes a repeat harmless.
     """
     spark = user_days.sparkSession
-    with temporary_table(user_days.distinct()) as keys:
+    # Unlike a written table, cached keys stay partitioned by user-day, so neither join shuffles them again.
+    with cached(user_days.distinct()) as keys:
         dates = [date for (date,) in keys.select("activity_date").distinct().collect()]
-        on_their_dates = F.col("activity_date").isin(dates)
-        silver, sleep = lake.read_silver(spark), lake.read_sleep(spark).withColumnRenamed("sleep_date", "activity_date")
-        days, records = (rows.where(on_their_dates).join(keys, list(USER_DAY), "left_semi") for rows in (silver, sleep))
-        with temporary_table(days) as days, temporary_table(daily_sleep(records)) as nights:
+        silver = lake.read_silver(spark).where(F.col("activity_date").isin(dates))
+        sleep = lake.read_sleep(spark).where(F.col("sleep_date").isin(dates))
+        # The keys are distinct. A semi join would run twice, for Silver's date folders and for its shared files.
+        days = silver.join(keys, list(USER_DAY)).select(*ACTIVITY_COLUMNS)
+        # Spark moves this join below the sums if the keys are few enough to broadcast.
+        nights = daily_sleep(sleep).join(keys, list(USER_DAY), "left_semi")
+        with temporary_table(days) as days, temporary_table(nights) as nights:
             _extend_dimensions(keys, warehouse)
             side_by_side(
                 spark,

@@ -18,8 +18,9 @@ from stridelake.operators.keys import star_violations
 from stridelake.operators.wellness import kpi_of_each_row
 from stridelake.plans.warehouse import Warehouse, load_star
 from stridelake.queries import streams as statements
-from stridelake.schemas import BRONZE, LANDED_SLEEP, MESSAGES, RAW_SLEEP, SILVER
-from stridelake.sources.batch_folder import tail_folder
+from stridelake.schemas import BRONZE, LANDED_SLEEP, MESSAGES, RAW_SLEEP, SILVER, USER_DAY
+from stridelake.sources import scratch
+from stridelake.sources.batch_folder import append_batch, tail_folder
 from stridelake.sources.tables import BYTES_PER_BATCH, table_path
 from stridelake.sources.topic import FolderTopic
 from stridelake.streaming import live_tables
@@ -30,7 +31,7 @@ from stridelake.streaming.replay import Replay
 from stridelake.streaming.runtime import UNTIL_DONE, Layer, StreamGroup
 from stridelake.streaming.sessions import read_sessions, sessions_in_reach, start_sessions
 from stridelake.streaming.silver import LATE_REPORTS, start_bounded_silver, start_silver
-from stridelake.streaming.star_feed import activity_with_dimensions, run_star, start_star_feed
+from stridelake.streaming.star_feed import activity_with_dimensions, refresh_days, run_star, start_star_feed
 from tests.building import arrow_table, at, awkward_tables, frame, message, report, write_archive, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, tuples
 
@@ -354,6 +355,50 @@ def test_streamed_star_rescores_late_nights_and_equals_one_load(spark, lake, top
         assert_rows(streamed[name], tuples(rows))
 
 
+def land_silver_and_sleep(spark, lake: Lake, days: list[tuple], nights: list[tuple]) -> None:
+    """Fill both folders from rows of user, day in March 2024, and steps or minutes asleep."""
+    silver = [(user, date(2024, 3, day), steps) for user, day, steps in days]
+    sleep = [(user, f"3/{day}/2024", date(2024, 3, day), 1, minutes) for user, day, minutes in nights]
+    append_batch(frame(spark, SILVER, silver), 0, lake.layer("silver").path, by_date="activity_date")
+    append_batch(frame(spark, LANDED_SLEEP, sleep), 0, lake.layer("sleep").path, by_date="sleep_date")
+
+
+def refresh(spark, lake: Lake, *keys: tuple) -> dict:
+    user_days = [(user, day and date(2024, 3, day)) for user, day in keys]
+    warehouse = Warehouse(lake.layer("star").path)
+    refresh_days(frame(spark, "user_id string, activity_date date", user_days), lake, warehouse)
+    return warehouse.read(spark)
+
+
+def test_new_dates_reach_the_star_without_copies_of_their_keys_or_facts(spark, lake, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    land_silver_and_sleep(spark, lake, [("a", 5, 10_000), ("a", 6, 0)], [("a", 5, 480), ("a", 6, 240)])
+    copied, write_and_reopen = [], scratch.write_and_reopen
+
+    def note_copy(rows, path):
+        copied.append(rows.columns)
+        return write_and_reopen(rows, path)
+
+    monkeypatch.setattr(scratch, "write_and_reopen", note_copy)
+    for day in (5, 6):
+        tables = refresh(spark, lake, ("a", day))
+    assert_rows(tables["fact_wellness_kpi"].select("date_key", "wellness_score"), [(20240305, 100.0), (20240306, 25.0)])
+    assert copied and list(USER_DAY) not in copied
+    assert not any({"date_key", "kafka_timestamp"} & set(columns) for columns in copied)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 200_000], ids=["many keys", "few keys"])
+def test_a_refresh_takes_each_given_day_once_and_no_other(spark, lake, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    nights = [("a", 5, 120), ("a", 5, 120), ("a", 5, None), ("night only", 5, None), ("not given", 5, 480)]
+    land_silver_and_sleep(spark, lake, [("a", 5, 10_000), ("a", 6, 1), ("not given", 5, 1)], nights)
+    assert all(rows.isEmpty() for rows in refresh(spark, lake).values())
+    tables = refresh(spark, lake, ("a", 5), ("a", 5), ("a", None), (None, 5), ("night only", 5))
+    assert_rows(tables["fact_daily_activity"].select("activity_id"), [("a_20240305",)])
+    assert_rows(tables["fact_sleep"].select("user_id", "total_minutes_asleep"), [("a", 240), ("night only", 0)])
+    assert_rows(tables["fact_wellness_kpi"].select("user_id", "wellness_score"), [("a", 75.0)])
+
+
 def test_a_batch_meets_only_the_nearby_sessions_of_its_own_users(spark, lake, bronze):
     bronze.add(*[report(user, None, None, f"2024-03-0{day}") for user in "abc" for day in (1, 5, 9)])
     start_sessions(bronze.stream(), lake.layer("sessions")).awaitTermination()
