Lay out date folders from known counts instead of rereading the batch

Symptom: lake_restart_resume cached every batch of finished Silver rows and went over it three times before writing it.
Evidence: One pass counted the rows per date, one sampled them for range bounds and one shuffled them, although the new keys already give exact counts per date.
Fix: The lake's Silver counts its new keys per date in the pass that finds their time bounds. append_batch derives even ranges from such counts, so the rows need no cache and no sample. Other streams with date folders still count, but no longer sample.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1534 -> 1459 s, shuffle 1.91 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.34 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 5039 -> 4579 s, shuffle 11.13 -> 11.11 GB, spill 0.00 -> 0.00 GB, read 25.11 -> 13.98 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1494 -> 1409 s, shuffle 1.70 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.28 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -11,6 +11,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,18 +28,26 @@ _BATCH, _DAY, _PART = "batch_id", "day", "part"
 # A date gets a folder of its own with so many rows, or as one of the few fullest that have such a share of the batch.
 _ROWS_WORTH_A_FOLDER, _FULLEST_DATES, _SHARE_WORTH_A_FOLDER = 10_000, 7, 0.005
 
+# The day number of rows without a date.
+_UNDATED = -(2**31)
 
-def publish_folder(rows: DataFrame, parent: str, name: str, partition_by: str | None = None, *then_by: Column) -> None:
+
+def _scattered(rows: DataFrame) -> Column:
+    return F.xxhash64(*rows.columns, F.spark_partition_id())
+
+
+def publish_folder(
+    rows: DataFrame, parent: str, name: str, partition_by: str | None = None, *then_by: Column, in_ranges: bool = False
+) -> None:
     """Write the rows as Parquet and make them appear at once as the new folder `parent/name`.
 
-    The files of one partition hold successive ranges of `then_by`.
+    The files of one partition hold successive ranges of `then_by`. Rows that come `in_ranges` are not shuffled again.
     """
     writer = rows.write
     if partition_by:
         # Ranges give a small partition one file and split a large one. A rebalance would too, but it needs adaptive
         # execution, which stateful streams turn off.
-        scattered = F.xxhash64(*rows.columns, F.spark_partition_id())
-        ranges = rows.repartitionByRange(partition_by, *then_by, scattered)
+        ranges = rows if in_ranges else rows.repartitionByRange(partition_by, *then_by, _scattered(rows))
         writer = ranges.sortWithinPartitions(partition_by, *then_by).write.partitionBy(partition_by)
     create_folder(rows.sparkSession, writer.format("parquet"), f"{parent}/{name}")
 
@@ -75,23 +84,51 @@ def _batch_ids(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{_BATCH}="))
 
 
-def _publish_by_date(rows: DataFrame, parent: str, name: str, date: Column) -> None:
+def day_number(date: Column | str) -> Column:
+    """The number under which a date's rows are counted for `append_batch`. It is never null."""
+    return F.coalesce(F.unix_date(date), F.lit(_UNDATED))
+
+
+def _in_even_ranges(rows: DataFrame, day: Column, counts: Mapping[int, int], tasks: int) -> DataFrame:
+    """Deal the rows evenly to the tasks, in the order in which `counts` has their days. A full day spans several tasks.
+
+    `repartitionByRange` would take one more pass over all rows, to estimate what the counts already tell.
+    """
+    starts = accumulate(counts.values(), initial=0)
+    spans = small_table(rows.sparkSession, zip(counts, starts, counts.values()), "_day int, _start long, _rows long")
+    place = F.col("_start") + F.pmod(_scattered(rows), "_rows")
+    task = (place / (sum(counts.values()) // tasks + 1)).cast("int").alias("_task")
+    placed = rows.join(F.broadcast(spans), day == F.col("_day"), "left").select(*rows.columns, task)
+    return placed.repartitionById(tasks, "_task").drop("_task")
+
+
+def _publish_by_date(rows: DataFrame, parent: str, name: str, date: Column, counts: Counter[int]) -> None:
     """Give each well-filled date a folder. Stragglers share one, or they would make hundreds of tiny files per batch.
 
     The shared files are in order of date, so that Parquet's statistics let a reader skip them. The date stays in the
     other files too, since a stream that begins on an empty folder cannot discover partitions.
     """
-    with cached(rows):
-        counts = Counter(dict(rows.groupBy(F.unix_date(date)).count().collect()))
-        enough = _SHARE_WORTH_A_FOLDER * counts.total()
-        fullest = [day for day, count in counts.most_common(_FULLEST_DATES) if count >= enough]
-        large = [day for day, count in counts.items() if count >= _ROWS_WORTH_A_FOLDER]
-        well_filled = F.unix_date(date).isin([*fullest, *large])
-        publish_folder(rows.withColumn(_DAY, F.when(well_filled, date)), parent, name, _DAY, date)
-
-
-def append_batch(batch: DataFrame, batch_id: int, path: str, by_date: str | None = None) -> None:
-    """Add a micro-batch to a folder, unless it is there already; in subfolders by the column `by_date`, if given."""
+    enough = _SHARE_WORTH_A_FOLDER * counts.total()
+    fullest = {day for day, count in counts.most_common(_FULLEST_DATES) if count >= enough}
+    well_filled = fullest | {day for day, count in counts.items() if count >= _ROWS_WORTH_A_FOLDER}
+    days = sorted(counts, key=lambda day: (day in well_filled, day))
+    in_folder_order = {day: counts[day] for day in days if counts[day]}
+    # A task for each folder, the shared one included, and more as the batch grows.
+    wanted = len(well_filled) + 1 + counts.total() // _ROWS_WORTH_A_FOLDER
+    tasks = min(wanted, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges = _in_even_ranges(rows, day_number(date), in_folder_order, tasks)
+    folder = F.when(day_number(date).isin(well_filled), date)
+    publish_folder(ranges.withColumn(_DAY, folder), parent, name, _DAY, date, in_ranges=True)
+
+
+def append_batch(
+    batch: DataFrame, batch_id: int, path: str, by_date: str | None = None, counts: Mapping[int, int] | None = None
+) -> None:
+    """Add a micro-batch to a folder, unless it is there already; in subfolders by the column `by_date`, if given.
+
+    A caller who knows the `counts` of rows by `day_number` spares the batch a cache and a pass. They only decide the
+    layout, never which rows are written.
+    """
     spark, name = batch.sparkSession, f"{_BATCH}={batch_id}"
     replayed = files.exists(spark, f"{path}/{name}")
     # Only the latest batch can be replayed, and a new checkpoint counts from 0. Other batches skip the listing.
@@ -99,10 +136,14 @@ def append_batch(batch: DataFrame, batch_id: int, path: str, by_date: str | None
         raise StrideLakeError(f"{path} holds batches after {batch_id}, so it was written under another checkpoint")
     if replayed:
         discard(batch)
-    elif by_date:
-        _publish_by_date(batch, path, name, F.col(by_date))
-    else:
+    elif not by_date:
         publish_folder(batch, path, name)
+    elif counts is not None:
+        _publish_by_date(batch, path, name, F.col(by_date), Counter(counts))
+    else:
+        with cached(batch):
+            counts = dict(batch.groupBy(day_number(by_date)).count().collect())
+            _publish_by_date(batch, path, name, F.col(by_date), Counter(counts))
 
 
 def _all_rows(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stridelake.functions.dates import arrival_lag_days, utc_midnight
 from stridelake.operators.cleaning import in_arrival_order, valid_reports
 from stridelake.schemas import MESSAGE_COLUMNS, SILVER, USER_DAY
-from stridelake.sources.batch_folder import append_batch, read_by_date
+from stridelake.sources.batch_folder import append_batch, day_number, read_by_date
 from stridelake.sources.scratch import cached
 from stridelake.streaming.runtime import Layer
 
@@ -56,8 +56,9 @@ def first_of_new_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _append_silver(batch: DataFrame, batch_id: int, path: str) -> None:
-    append_batch(first_of_new_keys(batch, USER_DAY).select(*_SILVER_COLUMNS), batch_id, path, by_date="activity_date")
+def _append_silver(batch: DataFrame, batch_id: int, path: str, counts: Mapping[int, int] | None = None) -> None:
+    rows = first_of_new_keys(batch, USER_DAY).select(*_SILVER_COLUMNS)
+    append_batch(rows, batch_id, path, by_date="activity_date", counts=counts)
 
 
 def read_silver(spark: SparkSession, layer: Layer) -> DataFrame:
@@ -88,11 +89,16 @@ def start_silver_on_files(
     def append(sightings: DataFrame, batch_id: int) -> None:
         with cached(sightings.where("is_new")) as new:
             written, arrived = F.col("written_at"), F.col("kafka_timestamp")
-            bounds = new.agg(F.min(F.unix_micros(written)), F.max(F.unix_micros(arrived))).first()
-            since, until = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in bounds)
+            bounds = F.min(F.unix_micros(written)).alias("since"), F.max(F.unix_micros(arrived)).alias("until")
+            by_day = new.groupBy(day_number("activity_date").alias("day"))
+            days = by_day.agg(F.count("*").alias("new_keys"), *bounds).collect()
+            first = min((row.since for row in days), default=None)
+            last = max((row.until for row in days if row.until is not None), default=None)
+            since, until = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last))
             waiting = landed(new.sparkSession).where((written >= since) & ((arrived <= until) | arrived.isNull()))
             rivals = valid_reports(waiting).select(*USER_DAY, in_arrival_order(waiting).alias("row"))
-            _append_silver(new.unionByName(rivals, allowMissingColumns=True), batch_id, layer.path)
+            counts = {row.day: row.new_keys for row in days}
+            _append_silver(new.unionByName(rivals, allowMissingColumns=True), batch_id, layer.path, counts)
 
     return layer.for_each_batch(_sightings(valid_reports(bronze), USER_DAY, "written_at", "kafka_timestamp"), append)
 

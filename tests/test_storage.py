@@ -82,6 +82,21 @@ def test_thinly_filled_dates_share_a_few_files_in_order_of_date(spark, tmp_path)
         assert_rows(stored.where(F.col("reported") == day), [row for row in rows if row[0] == day])
 
 
+@pytest.mark.parametrize("busy", [date(2024, 3, 1), None], ids=["dated", "undated"])
+def test_a_flooded_date_is_written_evenly_by_all_tasks(spark, tmp_path, busy):
+    rows = [(busy, value) for value in range(40_000)] + [(date(2023, 1, 1), 0)]
+    append_batch(frame(spark, "reported date, value int", rows), 0, str(tmp_path), by_date="reported")
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("batch_id=0/*/*.parquet")]
+    assert sum(sizes) == len(rows) and max(sizes) < 0.3 * len(rows)
+
+
+@pytest.mark.parametrize("counts", [{}, {0: 1}, {0: 0, 7: 1_000_000}])
+def test_wrong_counts_lose_no_row_of_a_batch(spark, tmp_path, counts):
+    schema, rows = "reported date, value int", [(date(1970, 1, 1), 1)] * 2 + [(date(2024, 3, 1), None), (None, 2)]
+    append_batch(frame(spark, schema, rows), 0, str(tmp_path), by_date="reported", counts=counts)
+    assert_rows(read_by_date(spark, str(tmp_path), schema, "reported"), rows)
+
+
 def test_scratch_space_is_local_only_on_a_single_machine():
     cluster = session_like("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
     assert scratch_root(cluster) == "hdfs:///shared/stridelake"

@@ -74,6 +74,16 @@ def lose_last_commit(layer: Layer) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
+def stages_run(spark, query) -> int:
+    """Wait for the query to end, and count the stages in which it ran tasks."""
+    query.awaitTermination()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(stage.numCompletedTasks > 0 for stage in stages if stage)
+
+
 def test_silver_keeps_the_first_valid_report_across_restarts_and_replays(spark, lake, bronze):
     def run():
         start_silver(bronze.stream(), lake.layer("silver")).awaitTermination()
@@ -157,6 +167,22 @@ def test_lake_resumes_without_losing_or_doubling_rows(spark, lake, topic):
     assert_rows(lake.accounts(spark), [(date(2024, 3, 6), 2, 1, 0, 1, 10_000), (date(2024, 3, 7), 2, 0, 1, 1, 0)])
 
 
+def test_lake_silver_lays_out_its_reports_without_counting_or_sampling_them(spark, lake):
+    frame(spark, BRONZE, [report("a", f"3/{day}/2024", 1) for day in (5, 6)]).write.parquet(lake.layer("bronze").path)
+    assert 0 < stages_run(spark, start_lake_silver(spark, lake)) <= 7
+    assert lake.read_silver(spark).count() == 2
+
+
+def test_lake_silver_puts_up_with_nulls_copies_and_batches_without_news(spark, lake):
+    untimed = {**report("untimed", "3/5/2024", 1), "kafka_timestamp": None}
+    copy = report("copied", "3/6/2024", 2)
+    for rows in ([untimed, report(None, "3/5/2024", 3)], [copy, copy, report("a", None, 4)], [copy, untimed], [{}]):
+        frame(spark, BRONZE, rows).write.mode("append").parquet(lake.layer("bronze").path)
+        start_lake_silver(spark, lake).awaitTermination()
+    silver = lake.read_silver(spark).where("processing_timestamp IS NOT NULL")
+    assert_rows(silver.select("user_id", "total_steps"), [("untimed", 1), ("copied", 2)])
+
+
 def test_a_topic_file_is_landed_although_it_is_old(spark, lake, topic):
     for offset, modified in enumerate(["2024-06-09", "2024-06-01"]):
         os.utime(topic.add(message(offset, report("a", "3/5/2024", 1))), (at(modified).timestamp(),) * 2)
