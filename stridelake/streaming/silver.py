@@ -141,11 +141,12 @@ def start_bounded_silver(bronze: DataFrame, layer: Layer, late_dir: str, cutoff:
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            _append_silver(batch.where(F.isnull("reason")), batch_id, layer.path)
             # The watermark holds back the marks of whole dates, so the few dates that have any tell the rest.
-            day = F.unix_date("activity_date")
-            open_days = [number for (number,) in batch.dropna(subset="is_new").select(day).distinct().collect()]
-            reason = F.coalesce("reason", F.when(~day.isin(open_days), "forgotten")).alias("reason")
+            day = day_number("activity_date")
+            new_keys = dict(batch.dropna(subset="is_new").groupBy(day).agg(F.count_if("is_new")).collect())
+            is_open = day.isin(list(new_keys))
+            _append_silver(batch.where(F.isnull("reason") & is_open), batch_id, layer.path, new_keys)
+            reason = F.coalesce("reason", F.when(~is_open, "forgotten")).alias("reason")
             aside = batch.select(*USER_DAY, "row.*", reason).dropna(subset="reason")
             stamped = aside.withColumn("processing_timestamp", F.current_timestamp())
             append_batch(stamped.select(*_SILVER_COLUMNS, "reason"), batch_id, late_dir)

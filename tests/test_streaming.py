@@ -152,6 +152,34 @@ def test_bounded_silver_keeps_the_dates_of_a_reset_clock(spark, lake, bronze):
     assert_rows(kept, [(date(1969, 12, 31), 1), (date(1970, 1, 1), 1)])
 
 
+def test_bounded_silver_counts_once_and_shuffles_no_reports_to_move_its_watermark(spark, lake, bronze):
+    bronze.add(report("timely", "3/9/2024", 1), report("late", "1/1/2024", 2))
+    query = start_bounded_silver(bronze.stream(), lake.layer("silver"), lake.layer("late").path)
+    assert 0 < stages_run(spark, query) <= 12
+    assert batches_of(lake.layer("silver")) == 2
+
+
+def test_bounded_silver_puts_up_with_nulls_copies_and_replays(spark, lake, bronze, configure):
+    # Otherwise the last batch, which is replayed below, would only move the watermark.
+    configure("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+
+    def run():
+        start_bounded_silver(bronze.stream(), lake.layer("silver"), lake.layer("late").path).awaitTermination()
+
+    untimed = {**report("untimed", "3/1/2024", 1), "kafka_timestamp": None}
+    copies = [report("copied", "3/9/2024", 2), report("late", "1/1/2024", 3)] * 2
+    bronze.add(*copies, untimed, {**untimed, "activity_date": "3/9/2024"}, report(None, "3/9/2024", 4), {})
+    run()
+    bronze.add(report("copied", "3/9/2024", 0), report("new", "3/10/2024", 5), report("new", None, 6))
+    run()
+    lose_last_commit(lake.layer("silver"))
+    run()
+    silver = lake.read_silver(spark).where("processing_timestamp IS NOT NULL")
+    assert_rows(silver.select("user_id", "total_steps"), [("copied", 2), ("new", 5)])
+    set_aside = [("late", "late"), ("late", "late"), ("untimed", "forgotten")]
+    assert_rows(lake.read(spark, "late", LATE_REPORTS).select("user_id", "reason"), set_aside)
+
+
 def test_lake_resumes_without_losing_or_doubling_rows(spark, lake, topic):
     source = FolderTopic(str(topic.path))
     run_lake(spark, source, lake)
