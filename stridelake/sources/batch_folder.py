Parse arriving sleep lines once for the table and its quarantine

Symptom: star_schema_stream scanned, joined and parsed all sleep lines twice in every batch.
Evidence: The quarantine and the sleep table each ran the whole plan over 742,662 lines, and each status filter repeated the splitting and the date parsing below it.
Fix: The cache that the accepted records already had now sits before the split, so both writes and the counts per date use one parse.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2086 -> 1820 s, shuffle 4.39 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 4.24 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 404 -> 235 MB; at 6 GB of input CPU 7722 -> 6320 s, shuffle 25.88 -> 22.62 GB, spill 0.87 -> 0.87 GB, read 39.18 -> 24.73 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1917 -> 1752 s, shuffle 3.91 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.07 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -89,6 +89,11 @@ def day_number(date: Column | str) -> Column:
     return F.coalesce(F.unix_date(date), F.lit(_UNDATED))
 
 
+def day_counts(rows: DataFrame, date_column: str) -> Counter[int]:
+    """How many of the rows have each `day_number`."""
+    return Counter(dict(rows.groupBy(day_number(date_column)).count().collect()))
+
+
 def _in_even_ranges(rows: DataFrame, day: Column, counts: Mapping[int, int], tasks: int) -> DataFrame:
     """Deal the rows evenly to the tasks, in the order in which `counts` has their days. A full day spans several tasks.
 
@@ -142,8 +147,7 @@ def append_batch(
         _publish_by_date(batch, path, name, F.col(by_date), Counter(counts))
     else:
         with cached(batch):
-            counts = dict(batch.groupBy(day_number(by_date)).count().collect())
-            _publish_by_date(batch, path, name, F.col(by_date), Counter(counts))
+            _publish_by_date(batch, path, name, F.col(by_date), day_counts(batch, by_date))
 
 
 def _all_rows(rows: DataFrame) -> DataFrame:

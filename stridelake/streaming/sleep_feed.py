@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from stridelake.operators.sleep import ACCEPTED, with_status
 from stridelake.schemas import SLEEP_FIELDS
 from stridelake.sources import files
-from stridelake.sources.batch_folder import append_batch
+from stridelake.sources.batch_folder import append_batch, day_counts
 from stridelake.sources.csv_archive import records_by_header, tail_lines
 from stridelake.sources.csv_export import with_typed_totals
+from stridelake.sources.scratch import cached
 from stridelake.streaming.lake import Lake
 
 
@@ -27,8 +28,11 @@ def start_sleep(spark: SparkSession, csv_dir: str, lake: Lake, multiline: bool =
     def land(lines: DataFrame, batch_id: int) -> None:
         with files.temporary_folder(lines.sparkSession, layer.path, "_work") as work_dir:
             records = with_status(with_typed_totals(records_by_header(lines, csv_dir, work_dir, SLEEP_FIELDS)))
-            append_batch(records.where(~accepted), batch_id, quarantine.path)
-            append_batch(records.where(accepted), batch_id, layer.path, by_date="sleep_date")
+            # Cached before they part, or each side would parse every line, and once more for its filter.
+            with cached(records):
+                append_batch(records.where(~accepted), batch_id, quarantine.path)
+                kept = records.where(accepted)
+                append_batch(kept, batch_id, layer.path, by_date="sleep_date", counts=day_counts(kept, "sleep_date"))
 
     files.make_folder(spark, csv_dir)
     return layer.for_each_batch(tail_lines(spark, csv_dir, multiline=multiline), land)

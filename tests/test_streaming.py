@@ -23,7 +23,7 @@ from stridelake.sources import scratch
 from stridelake.sources.batch_folder import append_batch, tail_folder
 from stridelake.sources.tables import BYTES_PER_BATCH, table_path
 from stridelake.sources.topic import FolderTopic
-from stridelake.streaming import live_tables
+from stridelake.streaming import live_tables, sleep_feed
 from stridelake.streaming.alerts import decode_alerts, start_goal_alerts
 from stridelake.streaming.followers import Feeds, follow, lake_tables
 from stridelake.streaming.lake import Lake, backfill, run_lake, start_bronze, start_lake, start_lake_silver
@@ -34,6 +34,7 @@ from stridelake.streaming.silver import LATE_REPORTS, start_bounded_silver, star
 from stridelake.streaming.star_feed import activity_with_dimensions, refresh_days, run_star, start_star_feed
 from tests.building import arrow_table, at, awkward_tables, frame, message, report, write_archive, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, tuples
+from tests.test_scaling import plan_of
 
 
 class Inbox:
@@ -409,6 +410,25 @@ def test_streamed_star_rescores_late_nights_and_equals_one_load(spark, lake, top
         assert_rows(streamed[name], tuples(rows))
 
 
+def test_sleep_and_its_quarantine_share_one_parse_of_the_lines(spark, lake, tmp_path, monkeypatch):
+    plans = []
+
+    def note_plan(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        append_batch(rows, *arguments, **options)
+
+    monkeypatch.setattr(sleep_feed, "append_batch", note_plan)
+    # Made-up records: an exact repeat, and others that are spoilt on purpose.
+    lines = ["Id,SleepDay,TotalMinutesAsleep", "a,3/5/2024,1", "a,3/5/2024,1", "b,3/5/2024,x", ",3/5/2024,2", "", "c"]
+    (tmp_path / "nights").mkdir()
+    (tmp_path / "nights" / "1.csv").write_text("\n".join(lines))
+    sleep_feed.start_sleep(spark, str(tmp_path / "nights"), lake).awaitTermination()
+    assert ["InMemoryTableScan" in plan for plan in plans] == [True, True]
+    assert_rows(lake.read_sleep(spark).select("user_id", "total_minutes_asleep"), [("a", 1), ("a", 1), ("b", None)])
+    set_aside = lake.read(spark, "sleep_quarantine", LANDED_SLEEP)
+    assert_rows(set_aside.select("user_id", "status"), [(None, "no_user"), ("c", "no_day")])
+
+
 def land_silver_and_sleep(spark, lake: Lake, days: list[tuple], nights: list[tuple]) -> None:
     """Fill both folders from rows of user, day in March 2024, and steps or minutes asleep."""
     silver = [(user, date(2024, 3, day), steps) for user, day, steps in days]
